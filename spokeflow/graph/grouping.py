@@ -1,0 +1,110 @@
+"""Connected components and communities, both found by contracting the graph step by step."""
+
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spokeflow.graph import EDGES_PER_TASK, kernels
+from spokeflow.scratch import materialize, materialize_counting
+
+_LABELS = "node BIGINT, label BIGINT"
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Per ``node``, its component's least node as ``group_id`` and its ``group_size``.
+
+    Direction doesn't matter, and an edge from a node to itself just names the node. Each step
+    merges every node into its neighbour of least hash, which shrinks even a long chain by a
+    constant factor (Bögeholz et al., "In-database connected component analysis", 2020).
+    """
+    unweighted = edges.select("source", "target", F.lit(1).alias("weight"))
+    return _contract(unweighted, _join_least_neighbour, kernels.label_components, edges_per_task)
+
+
+def communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Divide the nodes into connected groups of high modularity, by whole-numbered ``weight``.
+
+    The result is laid out like that of :func:`connected_components` and is the same in every run.
+    """
+    return _contract(edges, _join_best_neighbour, kernels.label_communities, edges_per_task)
+
+
+def _contract(
+    edges: DataFrame,
+    choose_moves: Callable[[DataFrame, int], DataFrame],
+    finish: Callable,
+    edges_per_task: int,
+) -> DataFrame:
+    """Merge nodes until none wants to move or the remaining edges are few enough for ``finish``."""
+    edges, edge_count = materialize_counting(_undirected(edges))
+    labels = _from_both_ends(edges).select("node", F.col("node").alias("label")).distinct()
+    for step in count():
+        if edge_count <= edges_per_task:
+            labels = _relabel(labels, "label", edges.groupBy().applyInArrow(finish, _LABELS))
+            break
+        moves, move_count = materialize_counting(choose_moves(edges, step))
+        if not move_count:
+            break
+        labels = materialize(_relabel(labels, "label", moves))
+        moved = _relabel(_relabel(edges, "source", moves), "target", moves)
+        edges, edge_count = materialize_counting(_undirected(moved))
+
+    labels = materialize(labels)
+    groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return labels.join(groups, "label").drop("label")
+
+
+def _join_least_neighbour(edges: DataFrame, step: int) -> DataFrame:
+    least = F.min_by("neighbour", _rank("neighbour", step)).alias("label")
+    return _from_both_ends(edges).groupBy("node").agg(least).where(_rank("label", step) < _rank("node", step))
+
+
+def _join_best_neighbour(edges: DataFrame, step: int) -> DataFrame:
+    """Moves that raise modularity even when all are made at once; none only if no merge would."""
+    total = 2.0 * edges.agg(F.sum("weight")).first()[0]
+    ends = _from_both_ends(edges)
+    degrees = materialize(ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
+    gain = F.col("weight") * total - F.col("degree") * F.col("host_degree")
+    tie_break = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"), F.lit(step))
+    wish = F.struct(gain.alias("gain"), tie_break, "neighbour", "weight", "degree", "host_degree")
+    wishes = materialize(
+        ends.where(F.col("node") != F.col("neighbour"))
+        .join(degrees, "node")
+        .join(degrees.toDF("neighbour", "host_degree"), "neighbour")
+        .where(gain > 0)
+        .groupBy("node")
+        .agg(F.max(wish).alias("wish"))
+        .select("node", "wish.gain", "wish.neighbour", "wish.weight", "wish.degree", "wish.host_degree")
+    )
+    # A node moves only towards a lower rank, and only to a host that stays where it is.
+    leaving = wishes.where(_rank("neighbour", step) < _rank("node", step))
+    guests = leaving.join(leaving.select(F.col("node").alias("neighbour")), "neighbour", "left_anti")
+    hosts = guests.groupBy("neighbour").agg(
+        F.sum("degree").alias("guest_degree"), F.max_by("node", F.struct("gain", "node")).alias("first")
+    )
+    others = F.col("host_degree") + F.col("guest_degree") - F.col("degree")
+    gains_anyway = F.col("weight") * total > F.col("degree") * others
+    admitted = guests.join(hosts, "neighbour").where(gains_anyway | (F.col("node") == F.col("first")))
+    return admitted.select("node", F.col("neighbour").alias("label"))
+
+
+def _rank(node: str, step: int) -> Column:
+    """A strict order of the nodes that is shuffled anew for each step."""
+    return F.array(F.xxhash64(node, F.lit(step)), F.col(node))
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
+
+
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    both = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
+    return both.toDF("node", "neighbour", "weight")
+
+
+def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    moved = rows.join(moves.toDF(column, "moved_to"), column, "left")
+    return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
