@@ -7,6 +7,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"Z|[+-]\d\d:\d\d"
 _ISO_TIME = rf"\A({_DATE}(?:{_TIME_OF_DAY}|\z))(?:{_OFFSET})?\z"
+# Even try_to_timestamp fails on a year that overflows its clock.
+_HUGE_YEAR = r"(?<!\d)[+-]\d{6}"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -20,8 +22,8 @@ def parse_time(text: Column) -> Column:
 def parse_time_as(text: Column, pattern: str) -> Column:
     """A time written in a Spark datetime pattern without zone fields, else null."""
     # Read as UTC, where no hour is skipped for daylight saving.
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    time = utc_wall_clock(instant)
+    in_utc = F.when(~text.rlike(_HUGE_YEAR), F.concat(text, F.lit(" Z")))
+    time = utc_wall_clock(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
     return F.when(F.year(time).between(1, 9999), time)
 
 

@@ -50,12 +50,11 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_task: int = E
     while True:
         busy = blocks.holding(state.where("is_open"))
         shortened = blocks.apply(kernels.relax_distances, state, "node BIGINT, distance DOUBLE", busy)
-        # A shortened node is open while another block may have edges from it.
-        both = state.withColumn("is_open", F.lit(False)).union(shortened.select("*", F.lit(blocks.count > 1)))
-        state, seen = materialize_observing(
-            both.groupBy("node").agg(F.min("distance").alias("distance"), F.max("is_open").alias("is_open")),
-            open_nodes=F.count_if("is_open"),
-        )
+        # Other blocks may go on from a shortened node. An offer that only ties leaves it closed.
+        offers = shortened.withColumn("is_open", F.lit(blocks.count > 1))
+        both = state.withColumn("is_open", F.lit(False)).union(offers)
+        best = both.groupBy("node").agg(F.min(F.struct("distance", "is_open")).alias("best"))
+        state, seen = materialize_observing(best.select("node", "best.*"), open_nodes=F.count_if("is_open"))
         if not seen["open_nodes"]:
             return state.drop("is_open")
 

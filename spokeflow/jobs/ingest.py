@@ -1,7 +1,7 @@
 """Turning a drop folder of raw trip exports into clean months."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.scratch import materialize_observing, scratch_scope
 from spokeflow.sources.csv_files import is_readable, read_rows
 from spokeflow.sources.files import listing_fingerprint, open_folder
-from spokeflow.sources.month_tables import write_month_csv
+from spokeflow.sources.month_tables import write_month_csv, write_month_files, write_months
 from spokeflow.sources.tables import append_batch
 
 log = logging.getLogger(__name__)
 
+LAYOUTS = {"csv": write_month_csv, "parquet": write_months, "single-csv": write_month_files}
 SKIPPED_FILES = "_skipped_files"
 MAX_COLUMNS = 2_000
 
@@ -36,17 +37,14 @@ class IngestReport:
 
 
 def ingest_trips(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    formats: Sequence[str] = (),
-    write: Callable[[DataFrame, str], list[str]] = write_month_csv,
+    spark: SparkSession, source: str, output: str, formats: Sequence[str] = (), layout: str = "csv"
 ) -> IngestReport:
     """Read the CSV files of a drop folder and replace, under ``output``, the months they contain.
 
     Every column of every file is carried through as text, after the usual trip columns. Rows
-    without a valid departure are dropped. Unreadable files are skipped whole and listed in
-    ``<output>/_skipped_files``. ``write`` is one of the writers in ``sources.month_tables``.
+    whose departure is neither ISO nor in one of the ``formats`` are dropped. Unreadable files are
+    skipped whole and listed in ``<output>/_skipped_files``. The ``layout`` is a folder per month
+    with ``csv`` or ``parquet`` parts, or ``single-csv``, one file ``yyyy-MM.csv`` per month.
 
     Nothing is written if no readable file has a departure column. A file with two columns that
     differ only in case raises ``ValueError``, because one of them would be lost.
@@ -82,7 +80,7 @@ def ingest_trips(
 
         columns = [*TRIP_COLUMNS, *sorted(present - set(TRIP_COLUMNS))]
         trips = clean_trips(read_rows(files, columns), formats).select(*map(quoted, columns), "period")
-        return IngestReport(*figures, write(trips, output), columns)
+        return IngestReport(*figures, LAYOUTS[layout](trips, output), columns)
 
 
 def _without_period_column(files: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.frames import empty_frame
 from spokeflow.functions.numbers import is_positive
 from spokeflow.functions.times import is_weekend
-from spokeflow.models.linear import fit_linear, predict_linear
+from spokeflow.models.linear import INTERCEPT, fit_linear, predict_linear
 from spokeflow.operators.daily import plausible_temperature
 from spokeflow.paths import read_note, write_note
 from spokeflow.schemas import STATION_NAMES
@@ -24,6 +25,9 @@ from spokeflow.scratch import materialize, materialize_observing
 log = logging.getLogger(__name__)
 
 MAX_RIDE_METRES = 100_000
+# What a site without any history is expected to see.
+USUAL_SECONDS_PER_METRE = 0.3
+USUAL_SECONDS = 720.0
 # A trip is typical if its pace is within this factor of the median pace.
 PACE_FACTOR = 2.0
 # A station's effect counts half when it rests on this many trips.
@@ -58,7 +62,10 @@ class DurationModel:
             F.median(F.ceil(F.least("duration", F.lit(_LONGEST_MEDIAN_SECONDS)))),
         ).first()
         if median_pace is None:
-            raise ValueError("there are no measured trips to train on")
+            log.warning("no measured trips to train on; assuming a usual city pace")
+            no_effects = empty_frame(trips.sparkSession, _EFFECTS_SCHEMA)
+            untrained = dict.fromkeys(_terms(), 0.0) | {INTERCEPT: math.log(USUAL_SECONDS_PER_METRE)}
+            return cls(untrained, USUAL_SECONDS, no_effects)
 
         typical = examples.where(F.abs(F.col("log_pace") - median_pace) < math.log(PACE_FACTOR))
         cells = typical.groupBy(*_conditions()).agg(F.avg("log_pace").alias("mean"), F.count("*").alias("trips"))

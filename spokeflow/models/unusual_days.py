@@ -60,11 +60,7 @@ def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
         dispersion=F.try_divide(F.sum(excess_variance / expected), F.sum(expected)),
     )
     dispersion = max(round(spread["dispersion"] or 0, 4), _MIN_DISPERSION)
-    suggests = (
-        F.when(F.col("score") > 0, "event")
-        .when(F.col("trips") < LOST_DATA_SHARE * F.col("normal_trips"), "lost_data")
-        .otherwise("outage")
-    )
+    suggests = F.when(F.col("score") > 0, "event").when(_is_lost(), "lost_data").otherwise("outage")
     return (
         days.withColumn("score", _deviance_residual(moves, expected, dispersion))
         .where(F.abs("score") >= threshold)
@@ -122,17 +118,26 @@ def _station_days(counts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _with_expected(days: DataFrame, moves: Column) -> DataFrame:
-    """Scale the network's normal day to each station. A window holds one row per date at most."""
-    station = Window.partitionBy("station_name")
-    level = F.sum(moves).over(station) / F.sum("normal_trips").over(station)
-    days = days.withColumn("expected", F.col("normal_trips") * level)
+    """Scale the network's normal day to each station. A window holds one row per date at most.
+
+    A day is corrected by the station's other days, so that it can't explain itself away, and never
+    by days on which the network lost data.
+    """
+    days = days.withColumn("expected", F.col("normal_trips"))
+    trusted = [F.when(_is_lost(), 0).otherwise(count) for count in (moves, F.col("expected"))]
+    seen, usual = (F.sum(count).over(Window.partitionBy("station_name")) for count in trusted)
+    days = days.withColumn("expected", F.col("expected") * F.try_divide(seen, usual))
     for circumstance in (F.trunc("date", "month"), F.weekday("date"), F.floor("warmth")):
         alike = Window.partitionBy("station_name", circumstance)
-        seen, usual = (F.sum(count).over(alike) + _PRIOR_MOVES for count in (moves, "expected"))
+        seen, usual = (F.sum(count).over(alike) - count + _PRIOR_MOVES for count in trusted)
         days = days.withColumn("expected", F.col("expected") * seen / usual)
     return days.withColumn("expected", F.greatest(F.round("expected", 6), F.lit(1e-6)))
 
 
+def _is_lost() -> Column:
+    return F.col("trips") < LOST_DATA_SHARE * F.col("normal_trips")
+
+
 def _deviance_residual(seen: Column, expected: Column, dispersion: float) -> Column:
     """How far a count lies from a negative binomial mean, on the scale of standard deviations."""
     size = 1 / dispersion

@@ -19,7 +19,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,7 @@ names. These ``mapInArrow`` functions list, fetch and write exactly the named fi
 parse nothing, and hold no more than a block of a file at a time.
 """
 
+import errno
 import posixpath
 import shutil
 import uuid
@@ -90,8 +91,14 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _file_info(uri: str) -> fs.FileInfo:
+    """A name that no file can have counts as missing, so that one bad message can't block a queue."""
     file_system, path = _locate(uri)
-    return file_system.get_file_info(path)
+    try:
+        return file_system.get_file_info(path)
+    except (OSError, pa.ArrowInvalid) as error:
+        if isinstance(error, OSError) and error.errno != errno.ENAMETOOLONG:
+            raise
+        return fs.FileInfo(path, fs.FileType.NotFound)
 
 
 def _children(folder: str, deep: bool, name_prefix: str) -> Iterator[dict]:
