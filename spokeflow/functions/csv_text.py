@@ -40,24 +40,20 @@ def split_lines(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included; see :func:`field_value`."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The texts of a line's fields, with their quoting undone."""
+    unquoted = F.transform(_written_fields(line), _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_count(line: Column) -> Column:
     """The number of fields in a line, without building them where counting commas will do."""
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.array_size(split_fields(line))).otherwise(commas + 1)
+    return F.when(line.contains('"'), F.array_size(_written_fields(line))).otherwise(commas + 1)
 
 
 def field_value(field: Column) -> Column:
-    """The text that a written field stands for; null if it is empty, quoted or not."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
-    )
+    """A field's text, or null if it is empty."""
+    return F.when(field != "", field)
 
 
 def format_line(values: Iterable[Column]) -> Column:
@@ -65,6 +61,15 @@ def format_line(values: Iterable[Column]) -> Column:
     return F.concat_ws(",", *[_format_field(value.cast("string")) for value in values])
 
 
+def _written_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _format_field(text: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(F.coalesce(text, F.lit("")))

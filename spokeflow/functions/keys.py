@@ -18,14 +18,19 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def raw_key(path: Column) -> Column:
+def name_in_zone(key: Column) -> Column:
+    """A key without its first segment."""
+    return F.substr(key, F.instr(key, "/") + 1)
+
+
+def raw_key(file_name: Column) -> Column:
     """Where a monthly trip file lands: ``raw/<name>``."""
-    return F.concat(F.lit(f"{RAW_ZONE}/"), base_name(path))
+    return F.concat(F.lit(f"{RAW_ZONE}/"), file_name)
 
 
-def metrics_key(path: Column) -> Column:
+def metrics_key(file_name: Column) -> Column:
     """Where the counts of a monthly trip file are published: ``metrics/metrics_<name>``."""
-    return F.concat(F.lit(f"{METRICS_ZONE}/{METRICS_FILE_PREFIX}"), base_name(path))
+    return F.concat(F.lit(f"{METRICS_ZONE}/{METRICS_FILE_PREFIX}"), file_name)
 
 
 def month_file_name(period: Column) -> Column:

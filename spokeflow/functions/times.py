@@ -15,8 +15,19 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def parse_time(text: Column) -> Column:
     """An existing ISO date or date and time, else null. An offset is accepted and ignored."""
-    wall_clock = F.regexp_extract(text, _ISO_TIME, 1)
-    return F.nullif(wall_clock, F.lit("")).try_cast("timestamp_ntz")
+    wall_clock = F.when(text.rlike(_ISO_TIME), F.regexp_extract(text, _ISO_TIME, 1))
+    return F.when(_has_usual_shape(text), text).otherwise(wall_clock).try_cast("timestamp_ntz")
+
+
+def _has_usual_shape(text: Column) -> Column:
+    """Whether the cast can read the text only as ``yyyy-MM-dd HH:mm:ss``, if at all.
+
+    Nearly all times look so, and testing a few bytes instead of the pattern halves the parse.
+    """
+    content = text.cast("binary")
+    separators = F.concat(*[F.substring(content, place, 1) for place in (5, 8, 14, 17)])
+    ends_in_digit = F.substring(content, 19, 1).between(b"0", b"9")
+    return (F.octet_length(text) == 19) & (text >= "0001") & (separators == b"--::") & ends_in_digit
 
 
 def parse_time_as(text: Column, pattern: str) -> Column:

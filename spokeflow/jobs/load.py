@@ -12,7 +12,7 @@ from spokeflow.operators import items, puts
 from spokeflow.operators.flow import station_flow
 from spokeflow.operators.trip_files import skipped_files
 from spokeflow.schemas import ITEM_KEY, OBJECT_NAME, STATION_NAMES
-from spokeflow.scratch import materialize, scratch_scope
+from spokeflow.scratch import materialize, materialize_observing, scratch_scope
 from spokeflow.sources.csv_files import has_columns, inspect_csv, read_rows
 from spokeflow.sources.keyed_table import metrics_table
 from spokeflow.sources.object_store import ObjectStore
@@ -57,9 +57,10 @@ def load_metrics_files(files: DataFrame, table: str, rejected: str, batch: int |
 
     An item from a later file is never replaced, so the order of loading doesn't matter.
     """
-    append_batch(items.rejected_rows(files), rejected, batch)
-    target = metrics_table(files.sparkSession, table)
-    return target.upsert(items.items_from_files(files), items.FILE_VERSION)
+    rows, found = materialize_observing(items.versioned_rows(files), rejected=F.count("reason"))
+    if found["rejected"]:
+        append_batch(items.rejected_rows(rows), rejected, batch)
+    return metrics_table(files.sparkSession, table).upsert(items.latest_items(rows), items.FILE_VERSION)
 
 
 def apply_puts(requests: DataFrame, table: str, quarantine: str, batch: str | None = None) -> int:

@@ -32,23 +32,33 @@ class Site:
     queue: str
 
 
-def load_raw_zone(spark: SparkSession, source: str, store_root: str, bucket: str | None = None) -> int:
-    """Copy the waiting monthly files to ``raw/`` in their buckets; return how many landed.
+@dataclass(frozen=True)
+class UploadReport:
+    """How many of the waiting files were taken and how many were passed over."""
+
+    files_taken: int
+    files_skipped: int
+
+
+def load_raw_zone(
+    spark: SparkSession, source: str, store_root: str, bucket: str | None = None
+) -> UploadReport:
+    """Copy the waiting monthly files to ``raw/`` in their buckets, which are made if missing.
 
     Each replaces any earlier upload, byte for byte. Unreadable files and left-over metrics files
-    replace nothing. See :func:`open_month_files` for ``source`` and ``bucket``.
+    replace nothing. ``source`` has a sub-folder per bucket, unless ``bucket`` names the only one.
     """
     require_apart(spark, source, store_root)
     with scratch_scope(spark):
-        is_left_over = F.col("file_name").startswith(keys.METRICS_FILE_PREFIX)
-        files = _readable_csv(open_month_files(spark, source, bucket).where(~is_left_over))
-        return _land(files, ObjectStore(spark, store_root)).count()
+        waiting = open_month_files(spark, source, bucket)
+        files = _readable_csv(waiting.where(~F.col("file_name").startswith(keys.METRICS_FILE_PREFIX)))
+        return _report(waiting, _land(files, ObjectStore(spark, store_root)).count())
 
 
 def publish_station_metrics(
     spark: SparkSession, source: str, store_root: str, queue: str, bucket: str | None = None
-) -> int:
-    """Land each monthly trip file, publish its station counts and announce them; return how many.
+) -> UploadReport:
+    """Land each monthly trip file, publish its station counts and announce them to the loader.
 
     All files are counted in one plan, and only their counts are gathered per file. Files that are
     unreadable or lack a station name column are skipped.
@@ -56,12 +66,13 @@ def publish_station_metrics(
     require_apart(spark, source, store_root, queue)
     store = ObjectStore(spark, store_root)
     with scratch_scope(spark):
-        files = _readable_csv(open_month_files(spark, source, bucket))
-        files = files.where(has_columns(*STATION_NAMES))
-        names = _land(files, store).withColumn("object_key", keys.metrics_key(F.col("object_key")))
+        waiting = open_month_files(spark, source, bucket)
+        files = _readable_csv(waiting).where(has_columns(*STATION_NAMES))
+        landed_name = keys.name_in_zone(F.col("object_key"))
+        names = _land(files, store).withColumn("object_key", keys.metrics_key(landed_name))
         destined = files.withColumn("object_key", keys.metrics_key(F.col("file_name")))
         flow = station_flow(read_rows(destined, STATION_NAMES, OBJECT_NAME), by=OBJECT_NAME)
-        return announce(store.put_csv(names, flow, METRICS_COLUMNS), queue)
+        return _report(waiting, announce(store.put_csv(names, flow, METRICS_COLUMNS), queue))
 
 
 def publish_months(trips: DataFrame, site: Site) -> Sequence[str]:
@@ -120,5 +131,9 @@ def _land(files: DataFrame, store: ObjectStore) -> DataFrame:
     return store.put(files.withColumn("object_key", keys.raw_key(F.col("file_name"))))
 
 
+def _report(waiting: DataFrame, taken: int) -> UploadReport:
+    return UploadReport(taken, waiting.count() - taken)
+
+
 def _wall_clock(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")

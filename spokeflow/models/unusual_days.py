@@ -1,32 +1,25 @@
 """Finding the days on which a station's flow was far from normal.
 
 A regression on the whole network's daily trips learns how season, weekday and temperature matter.
-Each station then gets its own level and its own corrections by weekday, month and warmth.
+Each station is then compared with it on its own, from at most one row per date.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.frames import empty_frame
 from spokeflow.models.linear import fit_linear, predict_linear
+from spokeflow.models.station_days import SCHEMA, unusual_days
 from spokeflow.operators.daily import plausible_temperature
 from spokeflow.operators.flow import named_stations, trip_ends
-from spokeflow.scratch import materialize, materialize_counting, materialize_observing
+from spokeflow.scratch import materialize, materialize_counting
 
-SCHEMA = (
-    "station_name STRING, date DATE, departures BIGINT, returns BIGINT, expected DOUBLE, "
-    "score DOUBLE, suggests STRING"
-)
-
-MIN_ACTIVE_DAYS = 14
-# Below this share of its expected trips, the whole network is taken to have lost data.
+# Below this share of its normal trips, the whole network is taken to have lost data.
 LOST_DATA_SHARE = 0.25
-# A station's correction counts half when it rests on this many moves.
-_PRIOR_MOVES = 50
 _NEARBY_DAYS = 7
-_MIN_DISPERSION = 0.01
 
 
 def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -35,8 +28,28 @@ def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
     Days without any move count, between a station's first and last. ``suggests`` is ``event`` for
     a surge. A shortfall is ``lost_data`` if the whole network fell short, else ``outage``.
     """
+    schema = from_arrow_schema(SCHEMA)
+    counts = materialize(_daily_counts(trips))
+    service_days, day_count = materialize_counting(_service_days(counts))
+    if not day_count:
+        return empty_frame(trips.sparkSession, schema.toDDL())
+
+    # One row per date, however many trips and stations there are.
+    normal_days = _normal_days(service_days).toArrow().sort_by("day")
+    calendar = {name: normal_days[name].to_numpy() for name in normal_days.column_names}
+    return (
+        named_stations(counts)
+        .join(service_days, "date", "left_semi")
+        .select("station_name", F.unix_date("date").alias("day"), "departures", "returns")
+        .groupBy("station_name")
+        .applyInArrow(lambda own: unusual_days(own, calendar, threshold), schema)
+    )
+
+
+def _daily_counts(trips: DataFrame) -> DataFrame:
+    # Decimals add up to the same sum in any order.
     temperature = F.when(F.col("departs"), plausible_temperature()).cast("decimal(8, 4)")
-    counts = materialize(
+    return (
         trip_ends(trips, ["departure", "temperature"])
         .groupBy("station_name", F.to_date("departure").alias("date"))
         .agg(
@@ -46,29 +59,9 @@ def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
             F.count(temperature).alias("temperature_count"),
         )
     )
-    calendar, service_days = materialize_counting(_service_calendar(counts))
-    if not service_days:
-        return empty_frame(trips.sparkSession, SCHEMA)
-
-    coefficients = fit_linear(calendar, _terms(), F.ln(F.col("trips") + 0.5), F.col("trips"))
-    calendar = calendar.withColumn("normal_trips", F.exp(predict_linear(coefficients, _terms())))
-    moves, expected = F.col("departures") + F.col("returns"), F.col("expected")
-    # Capping each day's share keeps the very days that are sought from widening the yardstick.
-    excess_variance = F.least((moves - expected) ** 2, 9 * expected + expected**2) - expected
-    days, spread = materialize_observing(
-        _with_expected(_station_days(counts, calendar), moves),
-        dispersion=F.try_divide(F.sum(excess_variance / expected), F.sum(expected)),
-    )
-    dispersion = max(round(spread["dispersion"] or 0, 4), _MIN_DISPERSION)
-    suggests = F.when(F.col("score") > 0, "event").when(_is_lost(), "lost_data").otherwise("outage")
-    return (
-        days.withColumn("score", _deviance_residual(moves, expected, dispersion))
-        .where(F.abs("score") >= threshold)
-        .select("station_name", "date", "departures", "returns", "expected", "score", suggests.alias("suggests"))
-    )
 
 
-def _service_calendar(counts: DataFrame) -> DataFrame:
+def _service_days(counts: DataFrame) -> DataFrame:
     """The dates amid days with trips, with their ``trips`` and ``warmth`` in tens of degrees.
 
     This takes in short spells without any trip and leaves out stray dates from unset clocks.
@@ -92,6 +85,20 @@ def _service_calendar(counts: DataFrame) -> DataFrame:
     )
 
 
+def _normal_days(service_days: DataFrame) -> DataFrame:
+    """Each service day's normal number of trips, and the circumstances in which stations differ."""
+    terms, trips = _terms(), F.col("trips")
+    normal_trips = F.exp(predict_linear(fit_linear(service_days, terms, F.ln(trips + 0.5), trips), terms))
+    return service_days.select(
+        F.unix_date("date").alias("day"),
+        normal_trips.alias("normal_trips"),
+        (trips < LOST_DATA_SHARE * normal_trips).alias("is_lost"),
+        (F.year("date") * 12 + F.month("date")).alias("month"),
+        F.weekday("date").alias("weekday"),
+        F.floor("warmth").alias("warmth_band"),
+    )
+
+
 def _terms() -> dict[str, Column]:
     year_angle = f"{2 * math.pi / 365.25}D * unix_date(date)"
     terms = {
@@ -102,45 +109,3 @@ def _terms() -> dict[str, Column]:
         **{f"weekday_{day}": f"weekday(date) = {day}" for day in range(1, 7)},
     }
     return {name: F.expr(term) for name, term in terms.items()}
-
-
-def _station_days(counts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every service day in the life of each station that was active on enough of them."""
-    active = named_stations(counts).join(calendar, "date", "left_semi")
-    lives = (
-        active.groupBy("station_name")
-        .agg(F.count("*").alias("active_days"), F.sequence(F.min("date"), F.max("date")).alias("dates"))
-        .where(F.col("active_days") >= MIN_ACTIVE_DAYS)
-        .select("station_name", F.explode("dates").alias("date"))
-    )
-    moves = counts.select("station_name", "date", "departures", "returns")
-    return lives.join(calendar, "date").join(moves, ["station_name", "date"], "left").fillna(0)
-
-
-def _with_expected(days: DataFrame, moves: Column) -> DataFrame:
-    """Scale the network's normal day to each station. A window holds one row per date at most.
-
-    A day is corrected by the station's other days, so that it can't explain itself away, and never
-    by days on which the network lost data.
-    """
-    days = days.withColumn("expected", F.col("normal_trips"))
-    trusted = [F.when(_is_lost(), 0).otherwise(count) for count in (moves, F.col("expected"))]
-    seen, usual = (F.sum(count).over(Window.partitionBy("station_name")) for count in trusted)
-    days = days.withColumn("expected", F.col("expected") * F.try_divide(seen, usual))
-    for circumstance in (F.trunc("date", "month"), F.weekday("date"), F.floor("warmth")):
-        alike = Window.partitionBy("station_name", circumstance)
-        seen, usual = (F.sum(count).over(alike) - count + _PRIOR_MOVES for count in trusted)
-        days = days.withColumn("expected", F.col("expected") * seen / usual)
-    return days.withColumn("expected", F.greatest(F.round("expected", 6), F.lit(1e-6)))
-
-
-def _is_lost() -> Column:
-    return F.col("trips") < LOST_DATA_SHARE * F.col("normal_trips")
-
-
-def _deviance_residual(seen: Column, expected: Column, dispersion: float) -> Column:
-    """How far a count lies from a negative binomial mean, on the scale of standard deviations."""
-    size = 1 / dispersion
-    own = F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
-    deviance = 2 * (own - (seen + size) * F.ln((seen + size) / (expected + size)))
-    return F.signum(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.keys import is_csv, metrics_key, period_from_raw_key, raw_key
+from spokeflow.functions.keys import base_name, is_csv, metrics_key, period_from_raw_key, raw_key
 from spokeflow.functions.times import month_period, parse_time, whole_seconds
 from spokeflow.operators.items import read_metric_rows
 from spokeflow.schemas import COUNTS, ITEM_KEY, OBJECT_NAME, STATION_NAMES
@@ -22,11 +22,11 @@ def validate_month_files(files: DataFrame) -> DataFrame:
         .when(~name.rlike(_MONTH_FILE_NAME), "bad_name")
     )
     # As the file's problem, a fault also keeps its rows from being parsed.
-    judged = inspect_csv(files).withColumn("problem", fault)
+    checked = inspect_csv(files).withColumn("problem", fault)
     per_file = ["bucket", "file_name", "problem", "data_rows"]
     in_month = month_period(parse_time(F.col("departure"))) == period_from_raw_key(name)
     counted = (
-        read_rows(judged, ["departure"], per_file, keep_empty=True)
+        read_rows(checked, ["departure"], per_file, keep_empty=True)
         .groupBy(*per_file)
         .agg((F.col("data_rows") - F.count_if(in_month)).alias("stray_rows"))
     )
@@ -60,9 +60,9 @@ def metrics_balance(files: DataFrame) -> DataFrame:
 def months_awaiting_metrics(raw_files: DataFrame, metrics_files: DataFrame) -> DataFrame:
     """Tell for each raw month whether its metrics are missing, unreadable, stale or current."""
     key = F.col("object_key")
-    months = inspect_csv(raw_files.where(is_csv(key) & (key == raw_key(key)))).select(
+    months = inspect_csv(raw_files.where(is_csv(key) & (key == raw_key(base_name(key))))).select(
         *OBJECT_NAME,
-        metrics_key(key).alias("metrics_key"),
+        metrics_key(base_name(key)).alias("metrics_key"),
         "modified_at",
         F.col("data_rows").alias("trips"),
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import decimal_number, finite
 from spokeflow.functions.times import parse_date
+from spokeflow.operators.trips import with_return_time
 from spokeflow.schemas import DAILY_COLUMNS, DAILY_MEANS, MEASURES
 from spokeflow.sources.csv_files import read_rows
 
@@ -87,6 +88,36 @@ def ridership_by_temperature(trips: DataFrame, band_width: int = 5) -> DataFrame
     )
 
 
+def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
+    """Per date, the most bikes that were out at the start of any minute, and the first such minute.
+
+    A ride over midnight is counted anew from 00:00, so each date is a window of its own over at
+    most 1440 rows. Bikes kept for more than a day count as lost rather than ridden.
+    """
+    departure, returned_at, midnight = F.col("departure"), F.col("returned_at"), F.col("midnight")
+
+    def change(time: Column, bikes: int) -> Column:
+        seconds = (F.greatest(time, midnight) - midnight).cast("decimal(12, 6)")
+        return F.struct(F.ceil(seconds.cast("double") / 60).alias("minute"), F.lit(bikes).alias("bikes"))
+
+    is_ride = (returned_at > departure) & (returned_at <= departure + F.expr("INTERVAL 24 HOURS"))
+    minutes = (
+        with_return_time(trips)
+        .where(is_ride)
+        .withColumn("date", F.explode(F.array_distinct(F.array(F.to_date(departure), F.to_date(returned_at)))))
+        .withColumn("midnight", F.col("date").cast("timestamp_ntz"))
+        .select("date", F.inline(F.array(change(departure, 1), change(returned_at, -1))))
+        .where(F.col("minute") < 24 * 60)
+        .groupBy("date", "minute")
+        .agg(F.sum("bikes").alias("bikes"))
+        .withColumn("in_use", F.sum("bikes").over(Window.partitionBy("date").orderBy("minute")))
+    )
+    peak_minute = F.min_by("minute", F.struct(-F.col("in_use"), "minute"))
+    peak_at = F.timestamp_add("MINUTE", peak_minute, F.col("date").cast("timestamp_ntz"))
+    busy = minutes.where(F.col("in_use") > 0)
+    return busy.groupBy("date").agg(F.max("in_use").alias("peak_bikes"), peak_at.alias("peak_at"))
+
+
 def plausible_temperature() -> Column:
     """A trip's temperature, or null if no weather explains it."""
     return F.when(F.col("temperature").between(*PLAUSIBLE_TEMPERATURES), F.col("temperature"))

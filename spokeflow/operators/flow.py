@@ -108,6 +108,20 @@ def flow_without_repeats(raw: DataFrame) -> DataFrame:
     )
 
 
+def flow_by_identity(flow: DataFrame, identities: DataFrame) -> DataFrame:
+    """Monthly flow under each station's main name, with the number of ``names`` that it had then.
+
+    ``identities`` maps ``station_name`` to ``main_name``; other names stand for themselves.
+    """
+    main_names = identities.select("station_name", "main_name").distinct()
+    return (
+        named_stations(flow)
+        .join(main_names, "station_name", "left")
+        .groupBy("period", F.coalesce("main_name", "station_name").alias("station_name"))
+        .agg(*[F.sum(count).alias(count) for count in COUNTS], F.count("*").alias("names"))
+    )
+
+
 def cross_month_returns(trips: DataFrame) -> DataFrame:
     """Where a station's monthly returns depend on counting them by departure or by return time."""
     returns = with_return_time(trips.where(is_named(F.col("return_name"))))

@@ -45,18 +45,19 @@ def labelled_rows(files: DataFrame) -> DataFrame:
     return read_metric_rows(files, OBJECT_NAME).select(*OBJECT_NAME, period, *METRICS_COLUMNS)
 
 
-def rejected_rows(files: DataFrame) -> DataFrame:
-    """The rows of inspected metrics files that can't become items, as they were written."""
-    return (
-        read_metric_rows(files, OBJECT_NAME)
-        .where(F.col("reason").isNotNull())
-        .select(*OBJECT_NAME, "station_name", "departure_text", "return_text", "reason")
-    )
+def versioned_rows(files: DataFrame) -> DataFrame:
+    """The rows of inspected metrics files, each with the name and time of its file."""
+    return read_metric_rows(files.withColumnRenamed("modified_at", "written_at"), FILE_VERSION)
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """The versioned rows that can't become items, as they were written."""
+    rejected = rows.where(F.col("reason").isNotNull())
+    return rejected.select(*OBJECT_NAME, "station_name", "departure_text", "return_text", "reason")
 
 
-def items_from_files(files: DataFrame) -> DataFrame:
-    """The items that inspected metrics files stand for, each from the latest file that has it."""
-    rows = read_metric_rows(files.withColumnRenamed("modified_at", "written_at"), FILE_VERSION)
+def latest_items(rows: DataFrame) -> DataFrame:
+    """The items that versioned rows stand for, each from the latest file that has it."""
     accepted = rows.where(F.col("reason").isNull())
     items = to_items(accepted, period_from_metrics_key(F.col("object_key")), FILE_VERSION)
     return latest_per_key(items, ITEM_KEY, FILE_VERSION)

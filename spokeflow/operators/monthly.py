@@ -28,6 +28,18 @@ def month_coverage(trips: DataFrame) -> DataFrame:
     )
 
 
+def month_completeness(trips: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """The share of each month's trips that had arrived some days after its end.
+
+    This tells how long to wait before publishing a month, and for how long to keep refreshing it.
+    """
+    days_late = F.datediff(F.to_date("received_at"), F.last_day(F.to_date("departure")))
+    shares = [(F.count_if(days_late <= days) / F.count("*")).alias(f"share_by_day_{days}") for days in waits]
+    return trips.groupBy("period").agg(
+        F.count("*").alias("trips"), *shares, F.greatest(F.max(days_late), F.lit(0)).alias("days_to_complete")
+    )
+
+
 def run_counts(raw: DataFrame, items: DataFrame) -> DataFrame:
     """One row: trips loaded and dropped, their months and stations, and the items exported."""
     flow = station_flow(with_departure_time(raw))

@@ -11,6 +11,7 @@ from spokeflow.functions.keys import is_listed
 from spokeflow.functions.numbers import decimal_number, whole_number
 from spokeflow.functions.times import parse_time
 from spokeflow.schemas import TRIP_COLUMNS
+from spokeflow.scratch import materialize, materialize_observing
 from spokeflow.sources.csv_files import inspect_csv, is_readable, read_fields, read_rows
 
 
@@ -73,6 +74,28 @@ def file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def copied_files(files: DataFrame) -> DataFrame:
+    """The inspected files whose trips an older file already has, though perhaps in another layout.
+
+    An ingest counts such trips again. Files are compared by the sum of their rows' hashes, which
+    ignores the order of rows and can be taken in parts.
+    """
+    per_file = ["file_path", "modified_at"]
+    row_hash = F.xxhash64(F.to_json(F.array(*TRIP_COLUMNS))).cast("decimal(38, 0)")
+    signatures = materialize(
+        read_rows(lowercase_headers(files), TRIP_COLUMNS, per_file)
+        .groupBy(*per_file)
+        .agg(F.count("*").alias("data_rows"), F.sum(row_hash).alias("signature"))
+    )
+    oldest = F.min_by("file_path", F.struct("modified_at", "file_path")).alias("copy_of")
+    originals = signatures.groupBy("data_rows", "signature").agg(oldest)
+    return (
+        signatures.join(originals, ["data_rows", "signature"])
+        .where(F.col("file_path") != F.col("copy_of"))
+        .select("file_path", "copy_of", "data_rows")
+    )
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per inspected file and column, the narrowest type that fits all its values, and their range."""
     value = F.col("value")
@@ -100,35 +123,28 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per lower-cased column name: how many inspected files have it, how it varies, how full it is."""
-    totals = F.struct(F.count("*").alias("files"), F.sum("data_rows").alias("rows"))
-    columns = (
+    is_first = F.col("column_no") == 0
+    columns, total = materialize_observing(
         _cells(files)
-        .groupBy("file_path", "column_no", F.col("column_name").alias("spelling"))
-        .agg(F.count("value").alias("filled"))
-        .groupBy(F.lower("spelling").alias("column_name"))
-        .agg(
-            F.count_distinct("file_path").alias("files_with"),
-            F.count_distinct("spelling").alias("spellings"),
-            F.count_distinct("column_no").alias("positions"),
-            F.sum("filled").alias("filled"),
-        )
+        .groupBy("file_path", "data_rows", "column_no", F.col("column_name").alias("spelling"))
+        .agg(F.count("value").alias("filled")),
+        files=F.count_if(is_first),
+        rows=F.sum(F.when(is_first, F.col("data_rows"))),
     )
-    return columns.withColumn("totals", files.where(is_readable()).agg(totals).scalar()).select(
-        "column_name",
-        "files_with",
-        (F.col("totals.files") - F.col("files_with")).alias("files_without"),
-        "spellings",
-        "positions",
-        "filled",
-        (F.col("totals.rows") - F.col("filled")).alias("missing"),
+    files_with, filled = F.count_distinct("file_path"), F.sum("filled")
+    return columns.groupBy(F.lower("spelling").alias("column_name")).agg(
+        files_with.alias("files_with"),
+        (F.lit(total["files"]) - files_with).alias("files_without"),
+        F.count_distinct("spelling").alias("spellings"),
+        F.count_distinct("column_no").alias("positions"),
+        filled.alias("filled"),
+        (F.lit(total["rows"]) - filled).alias("missing"),
     )
 
 
 def _cells(files: DataFrame) -> DataFrame:
     """One row per column and data row of the readable files; a file without rows gets null values."""
-    records = read_fields(files.where(is_readable()), ["file_path", "header"], keep_empty=True)
-    values = F.transform(F.coalesce("fields", F.array()), field_value).alias("value")
-    cells = F.arrays_zip(F.col("header").alias("column_name"), values)
-    return records.select("file_path", F.posexplode(cells).alias("column_no", "cell")).select(
-        "file_path", "column_no", "cell.*"
-    )
+    per_file = ["file_path", "data_rows"]
+    records = read_fields(files.where(is_readable()), [*per_file, "header"], keep_empty=True)
+    cells = records.select(*per_file, "fields", F.posexplode("header").alias("column_no", "column_name"))
+    return cells.withColumn("value", field_value(F.get("fields", "column_no"))).drop("fields")

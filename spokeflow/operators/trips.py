@@ -1,7 +1,8 @@
 """From reported trips to clean ones, and from trips to the moves at their two ends."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,11 @@ def with_departure_time(raw: DataFrame, formats: Sequence[str] = ()) -> DataFram
     """
     text = F.col("departure")
     time = F.coalesce(parse_time(text), *[parse_time_as(text, pattern) for pattern in formats])
-    parsed = compute_once(require_columns(raw, ["departure"]), departure=time)
-    return parsed.withColumn("period", month_period(F.col("departure")))
+    parsed = compute_once(require_columns(raw, ["departure"]), _departed_at=time)
+    departed_at = F.col("_departed_at")
+    # An ISO text starts with its month, which is cheaper to cut out than to format anew.
+    period = month_period(departed_at) if formats else F.when(departed_at.isNotNull(), text.substr(1, 7))
+    return parsed.withColumns({"departure": departed_at, "period": period}).drop("_departed_at")
 
 
 def clean_trips(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
@@ -75,13 +79,20 @@ def count_copies(raw: DataFrame) -> DataFrame:
 
 
 def first_reports(raw: DataFrame) -> DataFrame:
-    """Each distinct trip once, however far apart its reports arrive. Works on streams."""
+    """Each distinct trip of a stream once, however far apart its reports arrive."""
     # Stream state compares keys by their bytes, in which zeros have signs and NaNs payloads.
     canonical = {
         name: F.when(F.isnan(name), float("nan")).when(F.col(name) == 0, 0.0).otherwise(F.col(name))
         for name in MEASURES
     }
-    return raw.select(*TRIP_COLUMNS).withColumns(canonical).dropDuplicates()
+    trips = raw.select(*TRIP_COLUMNS).withColumns(canonical)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    # Unlike a batch query, a stream would shuffle every copy of a much re-sent trip to one task.
+    return trips.mapInArrow(thin_out, trips.schema.toNullable()).dropDuplicates()
 
 
 def station_moves(trips: DataFrame) -> DataFrame:

@@ -54,5 +54,10 @@ def ridership_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.ridership_by_temperature(inputs.trips(spark, data_dir))
 
 
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes that were out at once on each day, which bounds the fleet that was needed."""
+    return daily.peak_bikes_in_use(inputs.trips(spark, data_dir))
+
+
 def _daily_series(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return daily.read_daily_series(inspect_csv(read_table(spark, data_dir, "daily_files")), keep)

@@ -61,6 +61,11 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(files, TRIP_COLUMNS, ["file_path"])
 
 
+def copied_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that only repeat an older one, and so inflate the counts."""
+    return trip_files.copied_files(inputs.exports(spark, data_dir))
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each file, inferred from all its rows."""
     return trip_files.infer_column_types(inputs.exports(spark, data_dir))

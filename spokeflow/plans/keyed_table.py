@@ -7,7 +7,7 @@ from spokeflow.jobs import export, load
 from spokeflow.operators import audits, items, puts
 from spokeflow.operators.flow import station_flow
 from spokeflow.plans import inputs
-from spokeflow.schemas import COUNTS, ITEM_COLUMNS, OBJECT_NAME
+from spokeflow.schemas import ITEM_COLUMNS, OBJECT_NAME
 from spokeflow.scratch import new_folder
 from spokeflow.sources import json_lines
 from spokeflow.sources.keyed_table import metrics_table
@@ -49,7 +49,7 @@ def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_store_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on which the keyed table and the metrics files disagree."""
-    expected = items.items_from_files(inputs.metrics_files(spark, data_dir))
+    expected = items.latest_items(items.versioned_rows(inputs.metrics_files(spark, data_dir)))
     return audits.reconcile_items(expected, scan_metrics(spark, data_dir))
 
 

@@ -53,6 +53,11 @@ def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.month_coverage(inputs.trips(spark, data_dir))
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after its end each month's trips had all arrived."""
+    return monthly.month_completeness(inputs.trips(spark, data_dir))
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a run: rows loaded and dropped, months, stations and rows exported."""
     raw, items = (read_table(spark, data_dir, name) for name in ("raw_trips", "stored_metrics"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import network
+from spokeflow.operators.flow import flow_by_identity, station_flow
+from spokeflow.plans import inputs
 from spokeflow.sources.tables import read_table
 
 
@@ -11,6 +13,12 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.identity_groups(read_table(spark, data_dir, "raw_trips"))
 
 
+def station_flow_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly station flow with each station's names and spellings counted together."""
+    flow = station_flow(inputs.trips(spark, data_dir))
+    return flow_by_identity(flow, station_identity_groups(spark, data_dir))
+
+
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks of stations between which bikes move."""
     return network.station_networks(read_table(spark, data_dir, "raw_trips"))

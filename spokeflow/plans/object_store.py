@@ -88,7 +88,8 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows of metrics files whose counts can't be used, and read them back."""
-    quarantine, rows = new_folder(spark, "quarantine"), items.rejected_rows(inputs.metrics_files(spark, data_dir))
+    rows = items.rejected_rows(items.versioned_rows(inputs.metrics_files(spark, data_dir)))
+    quarantine = new_folder(spark, "quarantine")
     append_batch(rows, quarantine)
     return read_if_present(spark, quarantine, rows.schema.toDDL())
 

@@ -46,6 +46,11 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
     )
 
 
+def settle(files: DataFrame) -> DataFrame:
+    """Make inspected files cheap to use again. Loose ones are already; packed ones are copied."""
+    return materialize(files.drop("content")) if is_packed(files) else files
+
+
 def is_readable() -> Column:
     """Whether an inspected file can be read. A file is used whole or not at all."""
     return F.col("problem").isNull()
@@ -57,7 +62,7 @@ def has_columns(*names: str) -> Column:
 
 
 def read_fields(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per data row of the readable files: the ``keep`` columns and its written ``fields``.
+    """One row per data row of the readable files: the ``keep`` columns and its ``fields``.
 
     With ``keep_empty`` every other file gives one row with null fields, so that a report on all
     files needs neither a second pass nor a join.
@@ -154,11 +159,14 @@ def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    needed = dict.fromkeys([*keep, "uri", "size", "is_utf8", "header_offset", "problem"])
-    blocks = _with_lines(read_blocks(files.select(*needed)), F.col("offset") == 0)
+    """The data lines of each block that has any, and one empty batch for a file that has none."""
+    needed = dict.fromkeys([*keep, "uri", "size", "is_utf8", "header_offset", "problem", "data_rows"])
+    starts_file = F.col("offset") == 0
+    blocks = _with_lines(read_blocks(files.select(*needed)), starts_file)
     first_line = F.when(F.col("offset") == F.col("header_offset"), 2).otherwise(1)
     lines = F.when(is_readable(), F.slice("lines", first_line, F.array_size("lines")))
-    return compute_once(blocks, lines=lines).select(*keep, "lines")
+    stands_for_file = starts_file & (~is_readable() | (F.col("data_rows") == 0))
+    return compute_once(blocks, lines=lines).where((F.array_size("lines") > 0) | stands_for_file)
 
 
 def _fills_cluster(files: DataFrame) -> bool:

@@ -31,8 +31,8 @@ def is_packed_location(location: str) -> bool:
 
 
 def is_packed(files: DataFrame) -> bool:
-    """Whether a file frame carries the bytes of its files."""
-    return "content" in files.columns
+    """Whether a file frame carries its files itself, instead of pointing to them."""
+    return "uri" not in files.columns
 
 
 def open_folder(spark: SparkSession, location: str, deep: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ from spokeflow.scratch import materialize_observing, observe, scratch_scope
 from spokeflow.session import task_count
 from spokeflow.sources.tables import read_if_present, replacing_partitions
 
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_TASK = 1_000_000
 _PENDING = "_pending"
 _MONTHS_NOTE = "_months"
 _END_OF_NOTE = "end"
@@ -53,7 +53,7 @@ class KeyedTable:
         """
         for folder, saved_months in self._interrupted():
             saved = self._scan(folder)
-            self._replace_months(saved, len(saved_months), saved.count())
+            self._replace_months(saved, saved.count())
             write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
 
         layout = empty_frame(self.spark, self.schema)
@@ -69,7 +69,7 @@ class KeyedTable:
             if any(f"month={month}" in stored for month in months):
                 self._merge(changes, months, version)
             elif months:
-                self._replace_months(changes, len(months), seen["row_count"])
+                self._replace_months(changes, seen["row_count"])
         return seen["row_count"]
 
     def _merge(self, changes: DataFrame, months: list[str], version: Sequence[str]) -> None:
@@ -82,7 +82,7 @@ class KeyedTable:
         folder = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
         merged.write.parquet(folder)
         write_note(self.spark, f"{folder}/{_MONTHS_NOTE}", " ".join([*months, _END_OF_NOTE]))
-        self._replace_months(self._scan(folder), len(months), observation.get["row_count"])
+        self._replace_months(self._scan(folder), observation.get["row_count"])
         # The note goes first: a half-removed copy must never look like one that is still needed.
         write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
         file_system, located = hadoop_path(self.spark, folder)
@@ -98,12 +98,14 @@ class KeyedTable:
                 found.append((folder, words[:-1]))
         return found
 
-    def _replace_months(self, rows: DataFrame, month_count: int, row_count: int) -> None:
-        # Ranges of equal size split a large month and leave each file with a narrow span of keys.
-        tasks = max(min(month_count, task_count(self.spark)), math.ceil(row_count / _ROWS_PER_FILE))
-        order = ["month", *self.key]
-        arranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        replacing_partitions(arranged, "month").parquet(self.path)
+    def _replace_months(self, rows: DataFrame, row_count: int) -> None:
+        order, tasks = ["month", *self.key], task_count(self.spark)
+        if row_count <= _ROWS_PER_TASK:
+            arranged = rows.repartition(tasks, "month")
+        else:
+            # Ranges of equal size split a large month and leave each file a narrow span of keys.
+            arranged = rows.repartitionByRange(max(tasks, math.ceil(row_count / _ROWS_PER_TASK)), *order)
+        replacing_partitions(arranged.sortWithinPartitions(*order), "month").parquet(self.path)
 
     def _month(self) -> Column:
         """Labels that are no month share one folder, which bounds the number of folders."""

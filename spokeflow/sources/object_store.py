@@ -9,7 +9,6 @@ from spokeflow import schemas
 from spokeflow.functions.keys import METRICS_ZONE, RAW_ZONE, is_csv, is_metrics_key
 from spokeflow.paths import literal_pattern, qualified
 from spokeflow.schemas import OBJECT_NAME
-from spokeflow.scratch import materialize
 from spokeflow.sources.csv_sinks import write_csv_files
 from spokeflow.sources.files import (
     copy_files,
@@ -72,11 +71,11 @@ class ObjectStore:
         return files.where(is_metrics_key(F.col("object_key")))
 
     def lookup(self, names: DataFrame) -> DataFrame:
-        """Those of the named objects that exist, each once, as they are now."""
+        """Those of the named objects that exist, each once. A folder is not listed for this."""
         names = names.select(*OBJECT_NAME).distinct()
         if is_packed_location(self.root):
-            return materialize(self.objects().join(names, list(OBJECT_NAME), "left_semi"))
-        return self._named(materialize(find_files(names.select(self._uri().alias("uri")))))
+            return self.objects().join(names, list(OBJECT_NAME), "left_semi")
+        return self._named(find_files(names.select(self._uri().alias("uri"))))
 
     def put(self, files: DataFrame) -> DataFrame:
         """Store each file under its bucket and key, replacing what is there; return the names."""

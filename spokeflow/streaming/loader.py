@@ -8,7 +8,7 @@ from spokeflow import schemas
 from spokeflow.jobs.load import load_metrics_files
 from spokeflow.operators import notifications
 from spokeflow.scratch import materialize
-from spokeflow.sources.csv_files import inspect_csv
+from spokeflow.sources.csv_files import inspect_csv, settle
 from spokeflow.sources.object_store import ObjectStore
 from spokeflow.sources.tables import append_batch, stream_table
 from spokeflow.streaming.runner import start_appending, start_batches
@@ -76,6 +76,6 @@ def _announced_files(
 ) -> DataFrame:
     """Inspect the files that a batch names, and set aside the entries that lead to no usable one."""
     entries = materialize(entries, store.spark)
-    files = inspect_csv(store.lookup(entries.where(F.col("reason").isNull())))
+    files = settle(inspect_csv(store.lookup(entries.where(F.col("reason").isNull()))))
     append_batch(notifications.dead_letters(entries, files), dead_letters, batch_id)
     return files

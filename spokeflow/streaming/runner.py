@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.scratch import scratch_scope
 
-# State never expires, so it is kept on disk and only its changes go to the checkpoint.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,8 +37,7 @@ def start_batches(
             handle(batch, batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
-    with _defaults(spark, _STATE_SETTINGS):
-        return _scheduled(writer, checkpoint, interval).start()
+    return _scheduled(writer, checkpoint, interval).start()
 
 
 def start_appending(
@@ -47,19 +47,19 @@ def start_appending(
     return _scheduled(rows.writeStream.format("parquet"), checkpoint, interval).start(table)
 
 
-def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in the block keep their state in RocksDB, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)

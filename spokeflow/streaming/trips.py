@@ -15,7 +15,7 @@ from spokeflow.operators.stations import hourly_flow
 from spokeflow.operators.trips import clean_trips, first_reports
 from spokeflow.sources.keyed_table import KeyedTable, metrics_table
 from spokeflow.sources.tables import stream_table
-from spokeflow.streaming.runner import start_batches
+from spokeflow.streaming.runner import start_batches, state_on_disk
 
 
 def daily_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,7 +54,8 @@ def start_hourly_flow(
     The state remembers every distinct trip, because a copy may arrive at any later time.
     """
     counts = hourly_flow(clean_trips(first_reports(_reported(spark, trips))))
-    return _keep_current(counts, hourly_table(spark, table), checkpoint, interval)
+    with state_on_disk(spark):
+        return _keep_current(counts, hourly_table(spark, table), checkpoint, interval)
 
 
 def _reported(spark: SparkSession, trips: str) -> DataFrame:

@@ -114,6 +114,7 @@ def _month_files() -> dict:
         "a/2024-04.csv.tmp": _trip_csv(10),
         "a/_100% [odd]*{name}:+.csv": _trip_csv(11),
         "a/.csv": _trip_csv(12),
+        "a/redo/2024-06.csv": _trip_csv(21),
         "b/2024-01.csv": "departure,departure_name,return_name\n",
         "b/2024-02.csv": "",
         "b/2024-03.csv": "departure,departure_name,return_name\n2024-03-31T23:00:00-05:00,,\n",

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -8,7 +9,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -16,7 +17,9 @@ def spark():
         # Clocks here skip an hour in spring, which would show if any result went through the zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = get_session("local[*]", settings)
+    # Started elsewhere, the executors can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

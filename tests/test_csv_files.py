@@ -70,13 +70,19 @@ def test_one_late_byte_makes_the_whole_file_latin1(open_files):
     assert_rows(inspect_csv(found).select("problem"), [("not_utf8",)])
 
 
-def test_files_without_rows_can_be_kept(open_files):
-    contents = {"empty": "", "blank": "\ufeff\r\n\n", "header": "a", "long": "a\n1,2"}
-    inspected = inspect_csv(open_files(contents))
-    assert read_rows(inspected, ["a"]).isEmpty()
+def test_each_file_without_rows_can_be_kept_as_one_null_row(open_files):
+    contents = {"empty": "", "blank": "\ufeff\r\n\n", "header": "a,long name", "long": "a\n1,23456789"}
+    inspected = inspect_csv(open_files(contents | {"filled": "a,long name\n123456789"}))
+    assert_rows(read_rows(inspected, ["a"]), [("123456789",)])
     assert_rows(
-        read_rows(inspected, ["a"], ["file_path", "problem"], keep_empty=True).distinct(),
-        [("empty", "no_header", None), ("blank", "no_header", None), ("header", None, None), ("long", "long_row", None)],
+        read_rows(inspected, ["a"], ["file_path", "problem"], keep_empty=True),
+        [
+            ("empty", "no_header", None),
+            ("blank", "no_header", None),
+            ("header", None, None),
+            ("long", "long_row", None),
+            ("filled", None, "123456789"),
+        ],
     )
 
 

@@ -1,3 +1,6 @@
+import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
 from urllib.parse import quote_plus
 
@@ -36,6 +39,23 @@ def test_anything_else_is_no_time(spark):
     assert_maps(spark, times.parse_time, dict.fromkeys(texts))
 
 
+def test_near_misses_of_the_usual_shape_agree_with_a_plain_parser(spark):
+    rng, texts = random.Random(0), set()
+    for _ in range(30_000):
+        letters = list(rng.choice(["2024-01-01 01:01:01", "0001-10-10T10:10:10"]))
+        for place in rng.sample(range(19), rng.randint(1, 3)):
+            letters[place] = rng.choice("019 \t:-+.TZ")
+        texts.add("".join(letters))
+
+    def plainly(text: str) -> datetime | None:
+        with suppress(ValueError):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d", text):
+                return datetime(*map(int, re.findall(r"\d+", text)))
+        return None
+
+    assert_maps(spark, times.parse_time, {text: plainly(text) for text in texts})
+
+
 def test_declared_format_is_exact_and_never_fails(spark):
     wrong = ["1.3.2024 08:00", "31.02.2024 08:00", "01.03.2024 24:00", "01.03.2024 08:00:00"]
     absurd_years = ["01.03.0000 08:00", "01.03.-2024 08:00", "01.03.+999999999 08:00"]
@@ -74,8 +94,9 @@ def test_only_finite_values_count(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (keys.raw_key, {"in/2024-05.csv": "raw/2024-05.csv"}),
-        (keys.metrics_key, {"raw/2024-05.csv": "metrics/metrics_2024-05.csv"}),
+        (keys.base_name, {"a/b/c.csv": "c.csv", "c.csv": "c.csv", "a/": ""}),
+        (keys.raw_key, {"2024-05.csv": "raw/2024-05.csv"}),
+        (keys.metrics_key, {"2024-05.csv": "metrics/metrics_2024-05.csv"}),
         (keys.period_from_metrics_key, {"metrics/x/metrics_metrics_2024-05.csv.bak": "2024-05.bak"}),
         (keys.period_from_raw_key, {"raw/metrics_2024-05.csv": "metrics_2024-05"}),
         (keys.is_metrics_key, {"metrics/done": True, "Metrics/a.csv": False, "metrics_old/a.csv": False}),

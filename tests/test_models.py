@@ -18,7 +18,6 @@ from tests.compare import assert_rows, sorted_rows
 
 START = date(2024, 9, 2)
 DAILY = "station_name STRING, date DATE, departures BIGINT"
-SHARES = "station_name STRING, departures BIGINT, profile ARRAY<DOUBLE>"
 
 
 @pytest.fixture(params=["small_data", "medium_data"])

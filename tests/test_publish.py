@@ -3,7 +3,14 @@ from datetime import datetime
 import pytest
 
 from spokeflow import schemas
-from spokeflow.jobs.publish import Site, load_raw_zone, publish_months, publish_station_metrics, refresh_months
+from spokeflow.jobs.publish import (
+    Site,
+    UploadReport,
+    load_raw_zone,
+    publish_months,
+    publish_station_metrics,
+    refresh_months,
+)
 from spokeflow.operators.notifications import metrics_announcements
 from spokeflow.operators.trips import clean_trips
 from spokeflow.sources.object_store import ObjectStore
@@ -29,9 +36,9 @@ def test_landing_replaces_uploads_byte_for_byte_and_nothing_else(spark, tmp_path
         "b/metrics_2022-01.csv": METRICS_HEADER,
         "new/2024-05.csv": MAY,
     }
-    landed = load_raw_zone(spark, write_files(tmp_path / "in", waiting), write_files(tmp_path / "store", before))
+    source, store = write_files(tmp_path / "in", waiting), write_files(tmp_path / "store", before)
 
-    assert landed == 3
+    assert load_raw_zone(spark, source, store) == UploadReport(files_taken=3, files_skipped=3)
     assert files_below(tmp_path / "store") == before | {
         "b/raw/2024-05.csv": MAY.encode(),
         "b/raw/2024-06.csv": HEADER_ONLY.encode(),
@@ -50,7 +57,8 @@ def test_each_monthly_file_gets_one_announced_metrics_file(spark, tmp_path):
     }
     keys = [("b", "metrics/metrics_2024-05 +ä.csv"), ("b", "metrics/metrics_2024-06.csv")]
     for run in (1, 2):
-        assert publish_station_metrics(spark, source, str(tmp_path / "store"), str(tmp_path / "queue"), "b") == 2
+        report = publish_station_metrics(spark, source, f"{tmp_path}/store", f"{tmp_path}/queue", "b")
+        assert report == UploadReport(files_taken=2, files_skipped=1)
         assert files_below(tmp_path / "store") == {name: text.encode() for name, text in expected.items()}
         assert_rows(announced(spark, tmp_path / "queue"), keys * run)
     assert set(files_below(tmp_path / "in")) == set(waiting)
