@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
-from spokeflow.jobs import end_to_end, export, ingest, load, publish
+from spokeflow.jobs import end_to_end, export, ingest, load, publish, restore
 from spokeflow.operators.trips import clean_trips
 from spokeflow.plans.catalog import all_queries
 from spokeflow.session import get_session
@@ -52,6 +52,8 @@ COMMANDS: dict[str, Callable] = {
     "backfill": load.backfill_metrics,
     "apply-puts": _apply_puts,
     "replay": load.replay_metrics,
+    "restore-table": restore.restore_table,
+    "restore-store": restore.restore_store,
     "export": export.export_station_metrics,
     "export-daily": _export_daily,
     "route": loader.start_router,

@@ -43,8 +43,8 @@ def label_communities(edges: pa.Table) -> pa.Table:
 def push_visits(edges: pa.Table, sources: pa.Table, damping: float, tolerance: float) -> pa.Table:
     """Pass each source's ``pending`` visits along its edges, and on while they stay in the block.
 
-    Returns per node the ``visits`` that arrived and how many of them are still ``pending``, because
-    some of the node's edges are in other blocks.
+    Returns per node the visits that ``arrived`` and those of them ``not_passed_on``, because some
+    of the node's edges are in other blocks. Negative visits take back earlier ones.
     """
     nodes, source, target = _numbered(edges)
     weight = edges["weight"].to_numpy()
@@ -53,11 +53,11 @@ def push_visits(edges: pa.Table, sources: pa.Table, damping: float, tolerance: f
     is_local = (out_weight > 0) & (np.bincount(source, weight, len(nodes)) == out_weight)
 
     visits, moving = np.zeros(len(nodes)), _by_node(nodes, sources, "pending", 0.0)
-    while moving.max() > tolerance:
+    while np.abs(moving).max() > tolerance:
         arriving = np.bincount(target, moving[source] * share, len(nodes))
         visits += arriving
         moving = np.where(is_local, arriving, 0.0)
-    return pa.table({"node": nodes, "visits": visits, "pending": np.where(is_local, 0.0, visits)})
+    return pa.table({"node": nodes, "arrived": visits, "not_passed_on": np.where(is_local, 0.0, visits)})
 
 
 def relax_distances(edges: pa.Table, sources: pa.Table) -> pa.Table:

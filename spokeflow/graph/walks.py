@@ -8,13 +8,19 @@ passes are needed, and stations of one site tend to have neighbouring ids.
 import math
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.graph import EDGES_PER_TASK, kernels
 from spokeflow.scratch import materialize, materialize_counting, materialize_observing
 
+_MIXED_PASSES = 6
+# Mixing is no longer tried after this many passes, because only plain passes are sure to converge.
+_LAST_MIXING_PASS = 60
+
 
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, edges_per_task: int = EDGES_PER_TASK
@@ -23,24 +29,55 @@ def page_rank(
 
     One walk starts at every node and ends at its first jump, so scores are in proportion to the
     expected visits. ``tolerance`` bounds the relative error of every node's visits.
+
+    A pass starts from the mix of the last passes' results that leaves the least pending (Anderson
+    acceleration), which saves most of the passes that walks through a hub would otherwise take.
     """
     blocks = _Blocks(edges, edges_per_task)
     exits = blocks.edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
     nodes = exits.union(blocks.edges.select("target", F.lit(0))).groupBy("node")
-    state = nodes.agg(F.sum("out_weight").alias("out_weight")).withColumns(
-        {"visits": F.lit(1.0), "pending": F.lit(1.0)}
+    history = nodes.agg(F.sum("out_weight").alias("out_weight")).withColumns(
+        {"past_visits": F.lit([1.0]), "past_pending": F.lit([1.0])}
     )
-    push = partial(kernels.push_visits, damping=damping, tolerance=tolerance / 1000)
-    while True:
-        arrivals = blocks.apply(push, state, "node BIGINT, visits DOUBLE, pending DOUBLE")
-        both = state.withColumn("pending", F.lit(0.0)).unionByName(arrivals, allowMissingColumns=True)
-        state, seen = materialize_observing(
-            both.groupBy("node").agg(*[F.sum(name).alias(name) for name in state.columns[1:]]),
-            unsettled=F.count_if((F.col("out_weight") > 0) & (F.col("pending") > tolerance)),
-            visits=F.sum("visits"),
+    push, mix = partial(kernels.push_visits, damping=damping, tolerance=tolerance / 1000), [1.0]
+    for pass_no in count():
+        state = history.withColumns({name: _mixed(f"past_{name}", mix) for name in ("visits", "pending")})
+        sources = state.select("node", "out_weight", "pending")
+        arrivals = blocks.apply(push, sources, "node BIGINT, arrived DOUBLE, not_passed_on DOUBLE")
+        depth = min(len(mix) + 1, _MIXED_PASSES) if pass_no < _LAST_MIXING_PASS else 1
+        products = (f"sum(past_pending[{i}] * past_pending[{j}])" for i in range(depth) for j in range(depth))
+        history, seen = materialize_observing(
+            _with_arrivals(state, arrivals, depth),
+            unsettled=F.count_if(F.abs(F.col("past_pending")[0]) > tolerance),
+            visits=F.sum(F.col("past_visits")[0]),
+            products=F.array(*map(F.expr, products)),
         )
         if not seen["unsettled"]:
-            return state.select("node", (F.col("visits") / F.lit(seen["visits"])).alias("score"))
+            return history.select("node", (F.col("past_visits")[0] / F.lit(seen["visits"])).alias("score"))
+        mix = _shortest_mix(np.reshape(seen["products"], (depth, depth)))
+
+
+def _with_arrivals(state: DataFrame, arrivals: DataFrame, depth: int) -> DataFrame:
+    """Put the result of a pass in front of each node's history. Walks end at nodes without exits."""
+    sums = arrivals.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("arrived", "not_passed_on")])
+    newest = {
+        "past_visits": F.col("visits") + F.col("arrived"),
+        "past_pending": F.when(F.col("out_weight") > 0, F.col("not_passed_on")).otherwise(0.0),
+    }
+    pasts = [F.slice(F.array_prepend(name, value), 1, depth).alias(name) for name, value in newest.items()]
+    return state.join(sums, "node", "left").fillna(0.0, sums.columns[1:]).select("node", "out_weight", *pasts)
+
+
+def _mixed(past: str, mix: list[float]) -> Column:
+    return sum(F.col(past)[age] * share for age, share in enumerate(mix))
+
+
+def _shortest_mix(products: np.ndarray) -> list[float]:
+    """The shares, summing to 1, that combine vectors with these inner products into the shortest."""
+    scale = 1 / np.sqrt(products.diagonal())
+    steadied = products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
+    shares = scale * np.linalg.solve(steadied, scale)
+    return (shares / shares.sum()).tolist()
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

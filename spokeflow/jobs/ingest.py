@@ -13,7 +13,7 @@ from spokeflow.operators.trips import clean_trips
 from spokeflow.paths import require_apart
 from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.scratch import materialize_observing, scratch_scope
-from spokeflow.sources.csv_files import is_readable, read_rows
+from spokeflow.sources.csv_files import is_readable, read_rows, skipped_files
 from spokeflow.sources.files import listing_fingerprint, open_folder
 from spokeflow.sources.month_tables import write_month_csv, write_month_files, write_months
 from spokeflow.sources.tables import append_batch
@@ -75,7 +75,7 @@ def ingest_trips(
 
         if found["skipped"]:
             report = f"{output}/{SKIPPED_FILES}"
-            append_batch(trip_files.skipped_files(headers), report, found["delivery"])
+            append_batch(skipped_files(headers), report, found["delivery"])
             log.warning("skipped %d unreadable files; see %s", found["skipped"], report)
 
         columns = [*TRIP_COLUMNS, *sorted(present - set(TRIP_COLUMNS))]

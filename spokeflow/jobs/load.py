@@ -10,10 +10,9 @@ from spokeflow.functions import keys
 from spokeflow.jobs.publish import announce
 from spokeflow.operators import items, puts
 from spokeflow.operators.flow import station_flow
-from spokeflow.operators.trip_files import skipped_files
 from spokeflow.schemas import ITEM_KEY, OBJECT_NAME, STATION_NAMES
 from spokeflow.scratch import materialize, materialize_observing, scratch_scope
-from spokeflow.sources.csv_files import has_columns, inspect_csv, read_rows
+from spokeflow.sources.csv_files import has_columns, inspect_csv, read_rows, skipped_files
 from spokeflow.sources.keyed_table import metrics_table
 from spokeflow.sources.object_store import ObjectStore
 from spokeflow.sources.tables import append_batch

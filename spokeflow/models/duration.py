@@ -20,7 +20,7 @@ from spokeflow.models.linear import INTERCEPT, fit_linear, predict_linear
 from spokeflow.operators.daily import plausible_temperature
 from spokeflow.paths import read_note, write_note
 from spokeflow.schemas import STATION_NAMES
-from spokeflow.scratch import materialize, materialize_observing
+from spokeflow.scratch import materialize, materialize_counting, materialize_observing
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,7 @@ USUAL_SECONDS = 720.0
 PACE_FACTOR = 2.0
 # A station's effect counts half when it rests on this many trips.
 STATION_PRIOR_TRIPS = 30
+_PACE_BAND = 0.1
 _LONGEST_MEDIAN_SECONDS = 86_400
 _EFFECTS_SCHEMA = "role STRING, station_name STRING, effect DOUBLE"
 
@@ -46,32 +47,27 @@ class DurationModel:
 
     @classmethod
     def train(cls, trips: DataFrame) -> "DurationModel":
-        """Fit on clean trips. Regression sees only bounded cells of like trips, not the trips."""
-        examples = materialize(
-            _with_conditions(measured_trips(trips)).select(
-                *STATION_NAMES,
-                *_conditions(),
-                "duration",
-                # Decimals add up to the same sum in any order.
-                (F.ln("duration") - F.ln("distance")).cast("decimal(8, 4)").alias("log_pace"),
-            )
-        )
-        # Both columns have a bounded number of distinct values, which is all that a median keeps.
-        median_pace, median_duration = examples.agg(
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round(log_pace, 2))"),
-            F.median(F.ceil(F.least("duration", F.lit(_LONGEST_MEDIAN_SECONDS)))),
+        """Fit on clean trips in two passes. The regression sees only cells of like trips."""
+        # Decimals add up to the same sum in any order.
+        log_pace = (F.ln("duration") - F.ln("distance")).cast("decimal(8, 4)")
+        examples = _with_conditions(measured_trips(trips)).withColumn("log_pace", log_pace)
+        examples = examples.withColumn("pace_band", F.floor(F.col("log_pace").cast("double") / _PACE_BAND))
+        histogram = materialize(_histogram(examples))
+        median_pace, median_duration = histogram.agg(
+            *[F.percentile(name, 0.5, F.col("trips")) for name in ("pace_band", "seconds")]
         ).first()
-        if median_pace is None:
-            log.warning("no measured trips to train on; assuming a usual city pace")
-            no_effects = empty_frame(trips.sparkSession, _EFFECTS_SCHEMA)
+        is_typical = F.abs(F.col("pace_band") - F.lit(median_pace)) * _PACE_BAND < math.log(PACE_FACTOR)
+        sums = [F.sum(name).alias(name) for name in ("trips", "log_pace")]
+        cells, cell_count = materialize_counting(histogram.where(is_typical).groupBy(*_conditions()).agg(*sums))
+        if not cell_count:
+            log.warning("no typical trips to train on; assuming a usual city pace")
             untrained = dict.fromkeys(_terms(), 0.0) | {INTERCEPT: math.log(USUAL_SECONDS_PER_METRE)}
-            return cls(untrained, USUAL_SECONDS, no_effects)
+            return cls(untrained, USUAL_SECONDS, empty_frame(trips.sparkSession, _EFFECTS_SCHEMA))
 
-        typical = examples.where(F.abs(F.col("log_pace") - median_pace) < math.log(PACE_FACTOR))
-        cells = typical.groupBy(*_conditions()).agg(F.avg("log_pace").alias("mean"), F.count("*").alias("trips"))
-        coefficients = fit_linear(cells, _terms(), F.col("mean").cast("double"), F.col("trips"))
-        residual = F.col("log_pace") - predict_linear(coefficients, _terms())
-        return cls(coefficients, median_duration, _station_effects(typical, residual))
+        terms = _terms()
+        coefficients = fit_linear(cells, terms, F.col("log_pace").cast("double") / F.col("trips"), F.col("trips"))
+        residual = F.col("log_pace") - predict_linear(coefficients, terms)
+        return cls(coefficients, median_duration, _station_effects(examples.where(is_typical), residual))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DurationModel":
@@ -121,10 +117,10 @@ def _conditions() -> dict[str, Column]:
     """What the model knows about a trip, in steps coarse enough to bound their combinations."""
     metres = F.least(F.greatest("distance", F.lit(20.0)), F.lit(MAX_RIDE_METRES))
     return {
-        "log_distance": F.round(F.ln(metres) * 4) / 4,
+        "log_distance": F.rint(F.ln(metres) * 4) / 4,
         "hour": F.hour("departure"),
         "is_weekend": is_weekend(F.col("departure")),
-        "warmth": F.round(plausible_temperature() / 3) * 0.3,
+        "warmth": F.rint(plausible_temperature() / 3) * 0.3,
         "is_loop": F.coalesce(F.col("departure_name") == F.col("return_name"), F.lit(False)),
     }
 
@@ -133,6 +129,17 @@ def _with_conditions(trips: DataFrame) -> DataFrame:
     return trips.withColumns(_conditions())
 
 
+def _histogram(examples: DataFrame) -> DataFrame:
+    """Trips by conditions and pace, and apart from that by duration. Its size has a fixed bound."""
+    cell = [*_conditions(), "pace_band"]
+    seconds = F.ceil(F.least("duration", F.lit(_LONGEST_MEDIAN_SECONDS)))
+    return (
+        examples.withColumn("seconds", seconds)
+        .groupingSets([cell, ["seconds"]], *cell, "seconds")
+        .agg(F.count("*").alias("trips"), F.sum("log_pace").alias("log_pace"))
+    )
+
+
 def _terms() -> dict[str, Column]:
     terms = {
         "log_distance": "log_distance",

@@ -23,6 +23,8 @@ MIN_ACTIVE_DAYS = 14
 # A station's correction counts half when it rests on this many moves.
 _PRIOR_MOVES = 50
 _MIN_DISPERSION = 0.01
+# A spell flags all its days, so it has to be this many deviations more unusual than a single day.
+_SPELL_MARGIN = 1.0
 
 
 def unusual_days(counts: pa.Table, calendar: dict[str, np.ndarray], threshold: float) -> pa.Table:
@@ -40,6 +42,7 @@ def unusual_days(counts: pa.Table, calendar: dict[str, np.ndarray], threshold: f
     moves, trusted = departures + returns, ~life["is_lost"]
     expected = _expected_moves(moves, life, trusted)
     score = _deviance_residual(moves, expected, _dispersion(moves[trusted], expected[trusted]))
+    score = _with_silent_spells(score, moves, trusted, threshold + _SPELL_MARGIN)
     suggests = np.select([score > 0, life["is_lost"]], ["event", "lost_data"], "outage")
 
     found = np.flatnonzero(np.abs(score) >= threshold)
@@ -67,6 +70,13 @@ def _dispersion(moves: np.ndarray, expected: np.ndarray) -> float:
     return max((excess / expected).sum() / expected.sum(), _MIN_DISPERSION)
 
 
+def _with_silent_spells(score: np.ndarray, moves: np.ndarray, trusted: np.ndarray, threshold: float) -> np.ndarray:
+    """Score successive days without a move together, as a quiet station shows no outage in one day."""
+    spell, is_silent = np.cumsum(moves > 0), (moves == 0) & trusted
+    together = np.sqrt(np.bincount(spell, score**2 * is_silent))[spell]
+    return np.where(is_silent & (together >= threshold), -together, score)
+
+
 def _deviance_residual(seen: np.ndarray, expected: np.ndarray, dispersion: float) -> np.ndarray:
     """How far counts lie from negative binomial means, on the scale of standard deviations."""
     size = 1 / dispersion

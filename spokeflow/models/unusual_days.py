@@ -25,8 +25,9 @@ _NEARBY_DAYS = 7
 def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The station days whose departures plus returns lie ``threshold`` deviations from ``expected``.
 
-    Days without any move count, between a station's first and last. ``suggests`` is ``event`` for
-    a surge. A shortfall is ``lost_data`` if the whole network fell short, else ``outage``.
+    Days without any move count too, between a station's first and last, and a spell of them is
+    scored as a whole. ``suggests`` is ``event`` for a surge. A shortfall is ``lost_data`` if the
+    whole network fell short, else ``outage``.
     """
     schema = from_arrow_schema(SCHEMA)
     counts = materialize(_daily_counts(trips))

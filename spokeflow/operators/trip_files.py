@@ -1,7 +1,5 @@
 """Raw trip exports: files whose encodings and headers vary from one to the next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +32,6 @@ def has_repeated_column() -> Column:
     return is_readable() & (F.array_size(F.array_distinct("header")) < F.array_size("header"))
 
 
-def skipped_files(files: DataFrame, name: Sequence[str] = ("file_path",)) -> DataFrame:
-    """The names of the inspected files that can't be read, with their ``problem``."""
-    return files.where(~is_readable()).select(*name, "problem")
-
-
 def encoding_name() -> Column:
     """The encoding in which an inspected export is read."""
     return F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.jobs.export import export_daily_series, read_daily_export
-from spokeflow.operators import daily
+from spokeflow.operators import daily, fleet
 from spokeflow.plans import inputs
 from spokeflow.schemas import DAILY_MEANS
 from spokeflow.scratch import new_folder
@@ -56,7 +56,7 @@ def ridership_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes that were out at once on each day, which bounds the fleet that was needed."""
-    return daily.peak_bikes_in_use(inputs.trips(spark, data_dir))
+    return fleet.peak_bikes_in_use(inputs.trips(spark, data_dir))
 
 
 def _daily_series(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -11,7 +11,7 @@ from spokeflow.operators import trip_files
 from spokeflow.plans import inputs
 from spokeflow.schemas import STATION_NAMES, TRIP_COLUMNS
 from spokeflow.scratch import new_folder
-from spokeflow.sources.csv_files import read_rows
+from spokeflow.sources.csv_files import read_rows, skipped_files
 from spokeflow.sources.month_tables import read_month_csv
 from spokeflow.sources.tables import read_table, table_path
 
@@ -45,7 +45,7 @@ def raw_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_skip_unreadable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed files that an ingest skips whole, with the reason."""
-    return trip_files.skipped_files(inputs.exports(spark, data_dir))
+    return skipped_files(inputs.exports(spark, data_dir))
 
 
 def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

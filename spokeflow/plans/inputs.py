@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.jobs.restore import restore_table
 from spokeflow.operators.trip_files import inspect_exports
 from spokeflow.operators.trips import clean_trips
 from spokeflow.sources.csv_files import inspect_csv
@@ -32,6 +33,5 @@ def metrics_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_table(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
     """A copy of the keyed table at ``path``, for a job to change."""
-    table = metrics_table(spark, path)
-    table.upsert(read_table(spark, data_dir, "stored_metrics"))
-    return table
+    restore_table(spark, table_path(data_dir, "stored_metrics"), path)
+    return metrics_table(spark, path)

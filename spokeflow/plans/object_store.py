@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions import keys
 from spokeflow.jobs import publish
 from spokeflow.jobs.end_to_end import Workspace
+from spokeflow.jobs.restore import restore_store
 from spokeflow.operators import audits, items
 from spokeflow.plans import inputs
 from spokeflow.schemas import COUNTS, ITEM_KEY, METRICS_COLUMNS, OBJECT_NAME, STATION_NAMES, TRIP_COLUMNS
@@ -44,7 +45,7 @@ def first_csv_under_prefix(spark: SparkSession, data_dir: str, prefix: str = key
 def load_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the waiting files in a copy of the store, and read the raw zone's trips back."""
     store = ObjectStore(spark, new_folder(spark, "store"))
-    store.put(inputs.store(spark, data_dir).objects())
+    restore_store(spark, table_path(data_dir, "bucket_objects"), store.root)
     publish.load_raw_zone(spark, table_path(data_dir, "month_files"), store.root)
     landed = inspect_csv(store.raw_zone().where(keys.is_csv(F.col("object_key"))))
     return read_rows(landed, ["departure", *STATION_NAMES], OBJECT_NAME)

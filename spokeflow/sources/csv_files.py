@@ -56,6 +56,11 @@ def is_readable() -> Column:
     return F.col("problem").isNull()
 
 
+def skipped_files(files: DataFrame, name: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The names of the inspected files that can't be read, with their ``problem``."""
+    return files.where(~is_readable()).select(*name, "problem")
+
+
 def has_columns(*names: str) -> Column:
     """Whether the header of an inspected file has all these names, spelled exactly so."""
     return F.array_size(F.array_except(F.lit(list(names)), "header")) == 0
@@ -152,10 +157,8 @@ def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     starts = F.sequence(F.lit(2), last_line.cast("int"), F.lit(LINES_PER_BATCH))
     some_lines = F.when(is_readable(), F.slice("lines", F.col("first_line"), LINES_PER_BATCH))
     starting = files.withColumn("first_line", F.explode(starts))
-    batches = compute_once(starting, lines=some_lines).select(*keep, "first_line", "lines")
-    if _fills_cluster(files):
-        return batches
-    return batches.repartition(task_count(files.sparkSession), *keep, "first_line", F.get("lines", 0))
+    batches = compute_once(starting, lines=some_lines).select(*keep, "lines")
+    return batches if _fills_cluster(files) else batches.repartition(task_count(files.sparkSession))
 
 
 def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:

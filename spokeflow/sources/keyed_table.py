@@ -28,6 +28,8 @@ class KeyedTable:
     An upsert rewrites only the months that it touches. Replacing a month's folder is not atomic,
     so the merged months are first saved under ``_pending``. If a run stops after that, readers see
     the saved months and the next upsert puts them in place. There may be one writer at a time.
+
+    A plain Parquet table can be read as well, but not changed.
     """
 
     spark: SparkSession
@@ -51,11 +53,8 @@ class KeyedTable:
         Columns that the rows lack are null. A stored row stays only if its ``version`` columns are
         greater than the new row's, so neither repeats nor the order of upserts matter.
         """
-        for folder, saved_months in self._interrupted():
-            saved = self._scan(folder)
-            self._replace_months(saved, saved.count())
-            write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
-
+        self._finish_interrupted()
+        stored_months = self._stored_months()
         layout = empty_frame(self.spark, self.schema)
         aligned = layout.unionByName(rows, allowMissingColumns=True).select(*layout.columns)
         with scratch_scope(self.spark):
@@ -65,8 +64,7 @@ class KeyedTable:
                 months=F.collect_set("month"),
             )
             months = sorted(seen["months"])
-            stored = set(child_names(self.spark, self.path))
-            if any(f"month={month}" in stored for month in months):
+            if stored_months.intersection(months):
                 self._merge(changes, months, version)
             elif months:
                 self._replace_months(changes, seen["row_count"])
@@ -88,6 +86,19 @@ class KeyedTable:
         file_system, located = hadoop_path(self.spark, folder)
         file_system.delete(located, True)
 
+    def _stored_months(self) -> set[str]:
+        visible = [name for name in child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+        if not all(name.startswith("month=") for name in visible):
+            raise ValueError(f"{self.path} is not divided by month; upsert its rows into a new table")
+        return {name.removeprefix("month=") for name in visible}
+
+    def _finish_interrupted(self) -> None:
+        """Put saved merges in place. They are another run's files, so they are only marked as done."""
+        for folder, _ in self._interrupted():
+            saved = self._scan(folder)
+            self._replace_months(saved, saved.count())
+            write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
+
     def _interrupted(self) -> list[tuple[str, list[str]]]:
         """Saved merges that may not be in place yet, with their months."""
         found = []

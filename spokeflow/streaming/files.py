@@ -10,7 +10,7 @@ from spokeflow.jobs.ingest import SKIPPED_FILES
 from spokeflow.operators import trip_files
 from spokeflow.operators.items import labelled_rows
 from spokeflow.operators.trips import clean_trips
-from spokeflow.sources.csv_files import inspect_csv
+from spokeflow.sources.csv_files import inspect_csv, skipped_files
 from spokeflow.sources.files import watch_folder
 from spokeflow.sources.month_tables import by_month
 from spokeflow.sources.object_store import ObjectStore
@@ -40,7 +40,7 @@ def start_trip_ingest(
         ambiguous = F.when(trip_files.has_repeated_column(), "repeated_column")
         files = trip_files.lowercase_headers(trip_files.inspect_exports(arrived))
         files = files.withColumn("problem", F.coalesce("problem", ambiguous))
-        append_batch(trip_files.skipped_files(files), f"{table}/{SKIPPED_FILES}", batch_id)
+        append_batch(skipped_files(files), f"{table}/{SKIPPED_FILES}", batch_id)
         trips = clean_trips(trip_files.read_whole_trips(files)).withColumn("batch", F.lit(batch_id))
         replacing_partitions(by_month(trips), "period", "batch").parquet(table)
 

@@ -5,7 +5,7 @@ import pytest
 from spokeflow import schemas
 from spokeflow.jobs import load
 from spokeflow.sources.keyed_table import KeyedTable, metrics_table
-from tests.builders import METRICS_HEADER, files_below, frame, tagged, write_files
+from tests.builders import METRICS_HEADER, add_parquet, files_below, frame, tagged, write_files
 from tests.compare import assert_rows
 
 SCHEMA = "date STRING, name STRING, value INT, version INT"
@@ -64,6 +64,13 @@ def test_a_stop_in_the_middle_of_replacing_a_month_loses_nothing(table, tmp_path
     assert_rows(table.read(), [*survivors, ("2024-05", "b", 4, 4), ("2024-06", "a", 3, 3)])
 
 
+def test_a_plain_parquet_table_is_read_only(table, tmp_path):
+    add_parquet(tmp_path / "table", [("2024-05", "a", 1, 1)], SCHEMA)
+    with pytest.raises(ValueError, match="not divided by month"):
+        put(table, ("2024-05", "a", 2, 2))
+    assert_rows(table.read(), [("2024-05", "a", 1, 1)])
+
+
 def test_the_last_put_wins_across_batches_and_bad_ones_are_set_aside(spark, tmp_path):
     early, late = datetime(2024, 6, 1), datetime(2024, 6, 2)
     first = [(2, late, tagged(departures="2")), (3, late, tagged(return_count=None)), (4, late, "{cut")]

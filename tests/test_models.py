@@ -129,10 +129,12 @@ def test_planted_unusual_days_are_found_and_weather_is_not_mistaken_for_them(spa
         for name in (f"s{station}" for station in range(6)):
             count = random.poisson(usual * planted.get((name, day), 1))
             rows += [trip(str(when), name, None, temperature=temperature)] * count
+        rows += [trip(str(when), "quiet", None, temperature=temperature)] * (0 if 40 <= day < 55 else 2)
 
     found = unusual_station_days(clean_trips(frame(spark, rows))).collect()
     assert {(row.station_name, (row.date - first).days): row.suggests for row in found} == {
         ("s0", 30): "event",
         ("s1", 60): "outage",
+        **{("quiet", day): "outage" for day in range(40, 55)},
         **{(f"s{station}", 90): "lost_data" for station in range(6)},
     }
