@@ -35,12 +35,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
 
 
-def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
-    """Return the rows unchanged, or fail before any work is done if a column is missing."""
+def require_columns(rows: DataFrame, needed: Iterable[str]) -> None:
+    """Fail before any work is done if a column is missing."""
     missing = sorted(set(needed) - set(rows.columns))
     if missing:
         raise ValueError(f"input lacks the columns {missing}")
-    return rows
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -42,7 +42,7 @@ def month_completeness(trips: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> D
 
 def run_counts(raw: DataFrame, items: DataFrame) -> DataFrame:
     """One row: trips loaded and dropped, their months and stations, and the items exported."""
-    flow = station_flow(with_departure_time(raw))
+    flow = station_flow(with_departure_time(raw).withColumn("period", F.trunc(F.to_date("departure"), "month")))
     is_kept = F.col("period").isNotNull()
     figures = flow.agg(
         F.coalesce(F.sum("departure_count"), F.lit(0)).alias("rows_loaded"),

@@ -7,7 +7,7 @@ from spokeflow.frames import compute_once, latest_per_key
 from spokeflow.functions.json_text import parse_object, text_at
 from spokeflow.functions.names import is_named
 from spokeflow.functions.numbers import whole_number
-from spokeflow.operators.versions import change_history
+from spokeflow.operators.versions import ChangeLog
 from spokeflow.schemas import COUNTS, ITEM_COLUMNS, ITEM_KEY, METRICS_COLUMNS
 
 # The type tag of each attribute: "S" for text, "N" for a number written as text.
@@ -75,5 +75,5 @@ def last_writes(decoded: DataFrame) -> DataFrame:
 
 def item_history(decoded: DataFrame) -> DataFrame:
     """Every version that the good puts gave each item, with the time for which it was valid."""
-    good = decoded.where(is_good()).select(*ITEM_COLUMNS, "sent_at", "put_id").distinct()
-    return change_history(good, ITEM_KEY, METRICS_COLUMNS, time="sent_at", tiebreak="put_id")
+    good = decoded.where(is_good()).select(*ITEM_COLUMNS, "sent_at", "put_id")
+    return ChangeLog(ITEM_KEY, METRICS_COLUMNS, time="sent_at", tiebreak="put_id").history(good)

@@ -16,22 +16,25 @@ LATE_AFTER = "INTERVAL 48 HOURS"
 
 
 def with_departure_time(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
-    """Replace the ``departure`` text by its time and add its ``period``; both null if invalid.
+    """Replace the ``departure`` text by its time, or by null if it is invalid.
 
     ISO times are always understood. ``formats`` declares further Spark datetime patterns.
     """
     text = F.col("departure")
     time = F.coalesce(parse_time(text), *[parse_time_as(text, pattern) for pattern in formats])
-    parsed = compute_once(require_columns(raw, ["departure"]), _departed_at=time)
-    departed_at = F.col("_departed_at")
-    # An ISO text starts with its month, which is cheaper to cut out than to format anew.
-    period = month_period(departed_at) if formats else F.when(departed_at.isNotNull(), text.substr(1, 7))
-    return parsed.withColumns({"departure": departed_at, "period": period}).drop("_departed_at")
+    return compute_once(raw, departure=time)
 
 
 def clean_trips(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
-    """The trips with a valid departure, parsed and labelled with its month. Repeats stay."""
-    return with_departure_time(raw, formats).where(F.col("departure").isNotNull())
+    """The trips with a valid departure, parsed and labelled with its ``period``. Repeats stay."""
+    require_columns(raw, ["departure"])
+    departure = F.col("departure")
+    if formats:
+        trips = with_departure_time(raw, formats).withColumn("period", month_period(departure))
+    else:
+        # An ISO text starts with its month, so a filter on the month can run before the parser.
+        trips = with_departure_time(raw.withColumn("period", departure.substr(1, 7)))
+    return trips.where(departure.isNotNull())
 
 
 def classify_departures(raw: DataFrame, formats: Sequence[str]) -> DataFrame:

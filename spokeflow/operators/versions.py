@@ -1,76 +1,99 @@
 """Version history for keys with any number of writes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.scratch import materialize
+from spokeflow.scratch import materialize, materialize_counting
+from spokeflow.session import task_count
 
+BUSY_KEY_WRITES = 50_000
 
-def change_history(
-    writes: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    time: str,
-    tiebreak: str,
-    chunks: int | None = None,
-) -> DataFrame:
-    """The writes that changed their key's values, numbered, each valid until the next.
 
-    A window per key would put all writes of a busy key in one task. Instead the writes are cut
-    into equal ranges of ``(key, time, tiebreak)``, windows run within those chunks, and one summary
-    per key and chunk carries the last values and the version count across the cuts.
-    """
-    order = [time, tiebreak]
-    in_chunk = Window.partitionBy(*key, "chunk").orderBy(*order)
-    ranges = writes.repartitionByRange(*([chunks] if chunks else []), *key, *order)
-    # Range bounds come from a sample, so the chunk numbers are written down before they are used.
-    chunked = materialize(ranges.withColumn("chunk", F.spark_partition_id()))
-    candidates = (
-        chunked.withColumn("values", F.struct(*values))
-        .withColumn("previous", F.lag("values").over(in_chunk))
-        .where(~F.col("values").eqNullSafe(F.col("previous")))
-        .withColumn("place", F.row_number().over(in_chunk))
-        .withColumn("next_time", F.lead(time).over(in_chunk))
-    )
-    return (
-        candidates.join(_across_chunks(candidates, key, time), [*key, "chunk"])
-        .where(F.col("place") > F.col("repeats"))
-        .select(
-            *key,
-            (F.col("before") + F.col("place") - F.col("repeats")).cast("int").alias("version_no"),
-            tiebreak,
-            *values,
-            F.col(time).alias("valid_from"),
-            F.coalesce("next_time", "next_change").alias("valid_to"),
+@dataclass(frozen=True)
+class ChangeLog:
+    """The layout of a log of writes. A key's writes are ordered by ``time``, then ``tiebreak``."""
+
+    key: Sequence[str]
+    values: Sequence[str]
+    time: str
+    tiebreak: str
+
+    def history(self, writes: DataFrame, busy_key_writes: int = BUSY_KEY_WRITES) -> DataFrame:
+        """The writes that changed their key's values, numbered, each valid until the next.
+
+        Most keys take one window. Keys with more than ``busy_key_writes`` are shared among tasks.
+        """
+        writes, key = materialize(writes), list(self.key)
+        busy_keys, busy_count = materialize_counting(
+            writes.groupBy(*key).count().where(F.col("count") > busy_key_writes)
         )
-    )
+        if not busy_count:
+            return self._history_by_key(writes)
+        quiet, busy = (writes.join(busy_keys, key, how) for how in ("left_anti", "left_semi"))
+        return self._history_by_key(quiet).union(self._history_by_chunk(busy.distinct()))
 
+    def _history_by_key(self, writes: DataFrame) -> DataFrame:
+        return self._as_versions(self._changes(writes, self.key), F.col("place"), F.col("next_time"))
 
-def _across_chunks(candidates: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """What each chunk of a key needs to know about the others.
+    def _history_by_chunk(self, writes: DataFrame) -> DataFrame:
+        """Find the changes within equal ranges of the log, and then mend the cuts between them."""
+        ranges = writes.repartitionByRange(task_count(writes.sparkSession), *self.key, self.time, self.tiebreak)
+        # Range bounds come from a sample, so the chunk numbers are written down before they are used.
+        chunked = materialize(ranges.withColumn("chunk", F.spark_partition_id()))
+        key_and_chunk = [*self.key, "chunk"]
+        candidates = self._changes(chunked, key_and_chunk)
+        mended = candidates.join(self._across_chunks(candidates), key_and_chunk)
+        return self._as_versions(
+            mended.where(F.col("place") > F.col("repeats")),
+            version_no=F.col("before") + F.col("place") - F.col("repeats"),
+            valid_to=F.coalesce("next_time", "next_change"),
+        )
+
+    def _changes(self, writes: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Each group's first write and those that differ from the one before. Retries never do."""
+        in_order = Window.partitionBy(*group).orderBy(self.time, self.tiebreak)
+        return (
+            writes.withColumn("values", F.struct(*self.values))
+            .withColumn("previous", F.lag("values").over(in_order))
+            .where(~F.col("values").eqNullSafe(F.col("previous")))
+            .withColumns({"place": F.row_number().over(in_order), "next_time": F.lead(self.time).over(in_order)})
+        )
 
-    ``repeats`` is 1 if its first write only repeats the previous chunk's last values, ``before``
-    counts the versions in earlier chunks, and ``next_change`` is the first change in later ones.
-    """
-    summaries = candidates.groupBy(*key, "chunk").agg(
-        F.count("*").alias("candidates"),
-        F.min_by("values", "place").alias("first_values"),
-        F.max_by("values", "place").alias("last_values"),
-        F.min(time).alias("first_time"),
-        F.min("next_time").alias("second_time"),
-    )
-    forward = Window.partitionBy(*key).orderBy("chunk")
-    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*key).orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    repeats = F.col("first_values").eqNullSafe(F.lag("last_values").over(forward)).cast("int")
-    versions = F.col("candidates") - F.col("repeats")
-    first_change = F.when(F.col("repeats") == 0, F.col("first_time")).otherwise(F.col("second_time"))
-    return summaries.withColumn("repeats", repeats).select(
-        *key,
-        "chunk",
-        "repeats",
-        F.coalesce(F.sum(versions).over(earlier), F.lit(0)).alias("before"),
-        F.min(first_change).over(later).alias("next_change"),
-    )
+    def _across_chunks(self, candidates: DataFrame) -> DataFrame:
+        """What each chunk of a key needs to know about the others.
+
+        ``repeats`` is 1 if its first write only repeats the previous chunk's last values, ``before``
+        counts the versions in earlier chunks, and ``next_change`` is the first change in later ones.
+        """
+        summaries = candidates.groupBy(*self.key, "chunk").agg(
+            F.count("*").alias("candidates"),
+            F.min_by("values", "place").alias("first_values"),
+            F.max_by("values", "place").alias("last_values"),
+            F.min(self.time).alias("first_time"),
+            F.min("next_time").alias("second_time"),
+        )
+        forward, backward = (Window.partitionBy(*self.key).orderBy(way("chunk")) for way in (F.asc, F.desc))
+        earlier, later = (order.rowsBetween(Window.unboundedPreceding, -1) for order in (forward, backward))
+        repeats = F.col("first_values").eqNullSafe(F.lag("last_values").over(forward)).cast("int")
+        versions = F.col("candidates") - F.col("repeats")
+        first_change = F.when(F.col("repeats") == 0, F.col("first_time")).otherwise(F.col("second_time"))
+        return summaries.withColumn("repeats", repeats).select(
+            *self.key,
+            "chunk",
+            "repeats",
+            F.coalesce(F.sum(versions).over(earlier), F.lit(0)).alias("before"),
+            F.min(first_change).over(later).alias("next_change"),
+        )
+
+    def _as_versions(self, changes: DataFrame, version_no: Column, valid_to: Column) -> DataFrame:
+        return changes.select(
+            *self.key,
+            version_no.cast("int").alias("version_no"),
+            self.tiebreak,
+            *self.values,
+            F.col(self.time).alias("valid_from"),
+            valid_to.alias("valid_to"),
+        )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokeflow import schemas
 from spokeflow.frames import empty_frame, latest_per_key
 from spokeflow.paths import child_names, hadoop_path, read_note, write_note
-from spokeflow.scratch import materialize_observing, observe, scratch_scope
+from spokeflow.scratch import materialize_observing, scratch_scope
 from spokeflow.session import task_count
 from spokeflow.sources.tables import read_if_present, replacing_partitions
 
@@ -65,22 +65,23 @@ class KeyedTable:
             )
             months = sorted(seen["months"])
             if stored_months.intersection(months):
-                self._merge(changes, months, version)
+                self._save_and_replace(self._merged(changes, seen["row_count"], months, version), months)
             elif months:
-                self._replace_months(changes, seen["row_count"])
+                self._replace_months(self._arranged(changes, seen["row_count"]))
         return seen["row_count"]
 
-    def _merge(self, changes: DataFrame, months: list[str], version: Sequence[str]) -> None:
+    def _merged(self, changes: DataFrame, change_count: int, months: list[str], version: Sequence[str]) -> DataFrame:
+        """The months with the changes applied. One shuffle both matches keys and lays out files."""
         stored = self._scan(self.path).where(F.col("month").isin(months))
         both = stored.withColumn("is_new", F.lit(False)).union(changes.select("*", F.lit(True)))
-        merged, observation = observe(
-            latest_per_key(both, self.key, [*version, "is_new"]).drop("is_new"),
-            row_count=F.count("*"),
-        )
+        arranged = self._arranged(both, stored.count() + change_count)
+        return latest_per_key(arranged, ["month", *self.key], [*version, "is_new"]).drop("is_new")
+
+    def _save_and_replace(self, rows: DataFrame, months: list[str]) -> None:
         folder = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
-        merged.write.parquet(folder)
+        rows.write.parquet(folder)
         write_note(self.spark, f"{folder}/{_MONTHS_NOTE}", " ".join([*months, _END_OF_NOTE]))
-        self._replace_months(self._scan(folder), observation.get["row_count"])
+        self._replace_months(self._scan(folder))
         # The note goes first: a half-removed copy must never look like one that is still needed.
         write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
         file_system, located = hadoop_path(self.spark, folder)
@@ -95,8 +96,7 @@ class KeyedTable:
     def _finish_interrupted(self) -> None:
         """Put saved merges in place. They are another run's files, so they are only marked as done."""
         for folder, _ in self._interrupted():
-            saved = self._scan(folder)
-            self._replace_months(saved, saved.count())
+            self._replace_months(self._scan(folder))
             write_note(self.spark, f"{folder}/{_MONTHS_NOTE}")
 
     def _interrupted(self) -> list[tuple[str, list[str]]]:
@@ -109,14 +109,15 @@ class KeyedTable:
                 found.append((folder, words[:-1]))
         return found
 
-    def _replace_months(self, rows: DataFrame, row_count: int) -> None:
-        order, tasks = ["month", *self.key], task_count(self.spark)
+    def _arranged(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Gather rows by month. Many rows are cut into equal key ranges, which splits large months."""
+        tasks = max(task_count(self.spark), math.ceil(row_count / _ROWS_PER_TASK))
         if row_count <= _ROWS_PER_TASK:
-            arranged = rows.repartition(tasks, "month")
-        else:
-            # Ranges of equal size split a large month and leave each file a narrow span of keys.
-            arranged = rows.repartitionByRange(max(tasks, math.ceil(row_count / _ROWS_PER_TASK)), *order)
-        replacing_partitions(arranged.sortWithinPartitions(*order), "month").parquet(self.path)
+            return rows.repartition(tasks, "month")
+        return rows.repartitionByRange(tasks, "month", *self.key)
+
+    def _replace_months(self, arranged: DataFrame) -> None:
+        replacing_partitions(arranged.sortWithinPartitions("month", *self.key), "month").parquet(self.path)
 
     def _month(self) -> Column:
         """Labels that are no month share one folder, which bounds the number of folders."""

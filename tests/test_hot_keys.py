@@ -7,14 +7,15 @@ from statistics import median_low
 
 import pytest
 
+from spokeflow.operators import versions
 from spokeflow.operators.medians import lower_medians
-from spokeflow.operators.versions import change_history
 from tests.builders import frame
 from tests.compare import assert_rows
 
 
-@pytest.mark.parametrize("chunks", [1, 7, 40])
-def test_history_is_stitched_across_chunks(spark, chunks):
+@pytest.mark.parametrize(("chunks", "busy_key_writes"), [(1, 1000), (1, 100), (7, 100), (40, 1)])
+def test_history_is_stitched_across_chunks(spark, monkeypatch, chunks, busy_key_writes):
+    monkeypatch.setattr(versions, "task_count", lambda _: chunks)
     rng, value, writes = random.Random(chunks), None, []
     for number in range(400):
         value = rng.choice([None, 1, 2]) if rng.random() < 0.15 else value
@@ -28,8 +29,9 @@ def test_history_is_stitched_across_chunks(spark, chunks):
             expected.append((key, version, number, value, time, end))
 
     rng.shuffle(writes)
-    rows = frame(spark, writes, "key STRING, time INT, number INT, value INT")
-    assert_rows(change_history(rows, ["key"], ["value"], "time", "number", chunks), expected)
+    rows = frame(spark, writes + writes[:50], "key STRING, time INT, number INT, value INT")
+    log = versions.ChangeLog(["key"], ["value"], "time", "number")
+    assert_rows(log.history(rows, busy_key_writes), expected)
 
 
 @pytest.mark.parametrize("max_sorted", [1_000_000, 5])

@@ -4,6 +4,7 @@ import pytest
 
 from spokeflow import schemas
 from spokeflow.jobs import load
+from spokeflow.sources import keyed_table
 from spokeflow.sources.keyed_table import KeyedTable, metrics_table
 from tests.builders import METRICS_HEADER, add_parquet, files_below, frame, tagged, write_files
 from tests.compare import assert_rows
@@ -64,6 +65,14 @@ def test_a_stop_in_the_middle_of_replacing_a_month_loses_nothing(table, tmp_path
     assert_rows(table.read(), [*survivors, ("2024-05", "b", 4, 4), ("2024-06", "a", 3, 3)])
 
 
+def test_a_large_month_is_merged_and_written_by_many_tasks(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_ROWS_PER_TASK", 100)
+    put(table, *[("2024-05", str(number), 1, 1) for number in range(1000)])
+    put(table, *[("2024-05", str(number), 2, 2) for number in range(900, 1100)])
+    assert_rows(table.read().groupBy("value").count(), [(1, 900), (2, 200)])
+    assert len(list((tmp_path / "table" / "month=2024-05").glob("*.parquet"))) > 1
+
+
 def test_a_plain_parquet_table_is_read_only(table, tmp_path):
     add_parquet(tmp_path / "table", [("2024-05", "a", 1, 1)], SCHEMA)
     with pytest.raises(ValueError, match="not divided by month"):
