@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,45 +51,36 @@ def ingest_trips(
     """
     require_apart(spark, source, output)
     with scratch_scope(spark):
-        files = _without_period_column(
-            trip_files.lowercase_headers(
-                trip_files.inspect_exports(open_folder(spark, source, deep=False))
-            )
-        )
+        files = _inspect(open_folder(spark, source, deep=False))
         headers, found = materialize_observing(
             files.select("file_path", "modified_at", "header", "problem", "data_rows"),
             files=F.count("*"),
             skipped=F.count("problem"),
             rows=F.coalesce(F.sum("data_rows"), F.lit(0)),
             ambiguous=F.min(F.when(trip_files.has_repeated_column(), F.col("file_path"))),
-            delivery=listing_fingerprint(),
+            fingerprint=listing_fingerprint(),
         )
         if found["ambiguous"]:
             raise ValueError(f"{found['ambiguous']} has two columns that differ at most in case")
 
-        figures = found["files"], found["skipped"], found["rows"]
-        present = _column_names(headers)
+        report, present = IngestReport(found["files"], found["skipped"], found["rows"]), _column_names(headers)
         if "departure" not in present:
-            log.warning("nothing to ingest in %s: %d files, %d unreadable", source, *figures[:2])
-            return IngestReport(*figures)
-
-        if found["skipped"]:
-            report = f"{output}/{SKIPPED_FILES}"
-            append_batch(skipped_files(headers), report, found["delivery"])
-            log.warning("skipped %d unreadable files; see %s", found["skipped"], report)
+            log.warning("no readable file in %s has a departure column: %s", source, report)
+            return report
+        if report.files_skipped:
+            append_batch(skipped_files(headers), f"{output}/{SKIPPED_FILES}", found["fingerprint"])
+            log.warning("skipped %d unreadable files; see %s/%s", report.files_skipped, output, SKIPPED_FILES)
 
         columns = [*TRIP_COLUMNS, *sorted(present - set(TRIP_COLUMNS))]
         trips = clean_trips(read_rows(files, columns), formats).select(*map(quoted, columns), "period")
-        return IngestReport(*figures, LAYOUTS[layout](trips, output), columns)
-
-
-def _without_period_column(files: DataFrame) -> DataFrame:
-    """Carry an input column named like the month label as ``source_period``."""
+        return replace(report, months=LAYOUTS[layout](trips, output), columns=columns)
 
-    def renamed(name):
-        return F.when(name == "period", "source_period").otherwise(name)
 
-    return files.withColumn("header", F.transform("header", renamed))
+def _inspect(files: DataFrame) -> DataFrame:
+    """Inspect the exports. An input column named like the month label becomes ``source_period``."""
+    inspected = trip_files.lowercase_headers(trip_files.inspect_exports(files))
+    header = F.transform("header", lambda name: F.when(name == "period", "source_period").otherwise(name))
+    return inspected.withColumn("header", header)
 
 
 def _column_names(files: DataFrame) -> set[str]:

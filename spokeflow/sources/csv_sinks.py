@@ -13,10 +13,11 @@ from spokeflow.paths import qualified
 from spokeflow.scratch import new_folder, scratch_scope
 from spokeflow.sources.files import assemble_files, list_files
 
-# Make Spark's CSV source double quotes and keep padding; by default it does neither.
+# Make Spark's CSV source double quotes and keep padding and NUL characters; by default it doesn't.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

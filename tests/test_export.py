@@ -1,6 +1,9 @@
 import csv
 import json
 from datetime import date, datetime
+from itertools import product
+
+import pytest
 
 from spokeflow import schemas
 from spokeflow.jobs import export
@@ -30,6 +33,15 @@ def test_the_export_is_one_marked_file_that_any_csv_reader_gets_back(spark, tmp_
     assert_rows(read_back, [(name, 1, 0) for name in NAMES] * 2)
 
 
+@pytest.mark.parametrize("letters", ['a ,"\\#\t\r\0\ufeff', 'a ,"\\\r\n'])
+def test_any_name_comes_back_from_the_export(spark, tmp_path, letters):
+    names = ["".join(name) for length in (1, 2, 3, 4) for name in product(letters, repeat=length)]
+    table = add_parquet(tmp_path / "table", [("may", name, name, 1, 2) for name in names], schemas.ITEMS)
+    report = export.export_station_metrics(spark, table, f"{tmp_path}/bi.csv")
+    read_back = export.read_station_export(spark, f"{tmp_path}/bi.csv", multi_line=report.multi_line)
+    assert_rows(read_back, [(name, 1, 2) for name in names])
+
+
 def test_an_empty_table_exports_nothing(spark, tmp_path):
     assert export.export_station_metrics(spark, str(tmp_path / "table"), str(tmp_path / "bi.csv")).rows == 0
     assert not files_below(tmp_path)

@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from datetime import datetime
 
 import pytest
@@ -5,6 +8,8 @@ import pytest
 from spokeflow.jobs.ingest import ingest_trips
 from spokeflow.operators.flow import station_flow
 from spokeflow.schemas import TRIP_COLUMNS
+from spokeflow.sources.csv_files import inspect_csv, read_rows
+from spokeflow.sources.files import open_folder
 from spokeflow.sources.month_tables import read_month, read_month_csv
 from tests.builders import files_below, write_files
 from tests.compare import assert_rows
@@ -80,6 +85,20 @@ def test_unknown_columns_are_carried_through_unchanged(spark, tmp_path, layout):
     ]
 
 
+@pytest.mark.parametrize("layout", ["csv", "single-csv"])
+def test_any_text_comes_back_from_the_months(spark, tmp_path, layout):
+    rng, text = random.Random(0), io.StringIO()
+    rows = [["".join(rng.choices('a ,"\\#\t\r\0\ufeff', k=rng.randint(1, 4))) for _ in "ab"] for _ in range(3000)]
+    csv.writer(text).writerows([["departure", "return_name", "note"], *[["2020-05-01", *row] for row in rows]])
+    output = str(tmp_path / "out")
+    report = ingest_trips(spark, write_files(tmp_path / "in", {"x.csv": text.getvalue()}), output, layout=layout)
+
+    written = inspect_csv(open_folder(spark, output).where("file_path LIKE '%.csv'"))
+    assert_rows(read_rows(written, ["return_name", "note"]), rows)
+    if layout == "csv":
+        assert_rows(read_month_csv(spark, output, report.columns).select("return_name", "note"), rows)
+
+
 def test_one_month_is_read_without_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
     ingest_trips(spark, write_files(tmp_path / "in", DROP_FOLDER), output, layout="parquet")
