@@ -2,23 +2,29 @@
 
 :func:`inspect_csv` settles those facts per file and :func:`read_rows` then picks columns by header
 name. Both are one plan over a file frame, however many layouts there are.
+
+One file may hold much of all data. A loose file is therefore read in blocks, by all tasks. A large
+packed file is made loose first, and the lines of the others are dealt out in batches. Neither is
+needed for a table that keeps the cluster busy anyway: a packed file is at most 2 GB of it.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.frames import compute_once
 from spokeflow.functions import csv_text
-from spokeflow.paths import file_size
 from spokeflow.scratch import materialize
 from spokeflow.session import task_count
-from spokeflow.sources.files import is_packed, read_blocks
+from spokeflow.sources.files import loose_copies, per_form, read_blocks, scans_more_than
 
 LINES_PER_BATCH = 5_000
+# From about this size on, making a packed file loose takes less time than inspecting it in place.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+# A table below this size is unlikely to unpack to such a file, and gets no pass to look for one.
+SMALL_TABLE_BYTES = LARGE_FILE_BYTES // 4
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
@@ -31,7 +37,7 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
       ``latin1_fallback`` the last is no problem and the whole file is read as Latin-1.
     * ``data_rows``: the number of its non-empty lines after the header, null if it is unreadable.
     """
-    measured = _measure_packed(files) if is_packed(files) else _measure_loose(files)
+    measured = per_form(files, _measure_packed, _measure_loose)
     names = csv_text.split_fields(F.col("header_line"))
     problem = F.when(F.col("header").isNull(), "no_header").when(
         F.col("widest") > F.array_size("header"), "long_row"
@@ -47,8 +53,10 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
 
 
 def settle(files: DataFrame) -> DataFrame:
-    """Make inspected files cheap to use again. Loose ones are already; packed ones are copied."""
-    return materialize(files.drop("content")) if is_packed(files) else files
+    """Make inspected files cheap to read again. Loose ones are; of packed ones the lines are kept."""
+    if "content" not in files.columns:
+        return files
+    return materialize(files.withColumn("content", F.lit(None).cast("binary")))
 
 
 def is_readable() -> Column:
@@ -74,7 +82,7 @@ def read_fields(files: DataFrame, keep: Sequence[str], keep_empty: bool = False)
     """
     if not keep_empty:
         files = files.where(is_readable())
-    batches = _packed_lines(files, keep) if is_packed(files) else _loose_lines(files, keep)
+    batches = per_form(files, partial(_packed_lines, keep=keep), partial(_loose_lines, keep=keep))
     explode = F.explode_outer if keep_empty else F.explode
     lines = batches.select(*keep, explode("lines").alias("line"))
     return compute_once(lines, fields=csv_text.split_fields(F.col("line"))).drop("line")
@@ -130,8 +138,14 @@ def _measure_blocks(blocks: DataFrame, starts_file: Column) -> DataFrame:
 
 
 def _measure_packed(files: DataFrame) -> DataFrame:
-    """A packed file is one block, so its facts need no shuffle."""
-    return _measure_blocks(files, F.lit(True))
+    """A packed file counts as one block, whose facts need no shuffle, unless it would hold up the job."""
+    may_straggle = scans_more_than(files, SMALL_TABLE_BYTES) and not _fills_cluster(files)
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    large = loose_copies(files.where(is_large)) if may_straggle else None
+    if large is None:
+        return _measure_blocks(files, F.lit(True))
+    small = _measure_blocks(files.where(~is_large), F.lit(True))
+    return small.unionByName(_measure_loose(large), allowMissingColumns=True)
 
 
 def _measure_loose(files: DataFrame) -> DataFrame:
@@ -174,7 +188,4 @@ def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _fills_cluster(files: DataFrame) -> bool:
     """Whether the scan has more than one wave of tasks, which evens out large files unaided."""
-    spark = files.sparkSession
-    one_wave = task_count(spark) * _BYTES_PER_SCAN_TASK
-    sizes = (file_size(spark, unquote(uri)) for uri in files.inputFiles())
-    return any(total > one_wave for total in accumulate(sizes))
+    return scans_more_than(files, task_count(files.sparkSession) * _BYTES_PER_SCAN_TASK)

@@ -8,7 +8,10 @@ Files come in two forms, and every job takes both:
 A location that ends in ``.parquet`` is a packed table. Any other is a folder.
 """
 
+from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +19,14 @@ from pyspark.sql.types import BinaryType, StructType
 
 from spokeflow import schemas
 from spokeflow.functions.times import utc_wall_clock
-from spokeflow.paths import literal_pattern, qualified
-from spokeflow.scratch import materialize
+from spokeflow.paths import file_size, literal_pattern, qualified
+from spokeflow.scratch import materialize, materialize_counting, new_folder
 from spokeflow.session import task_count
 from spokeflow.sources import blobs
 from spokeflow.sources.tables import file_stream, stream_table
 
+Transform = Callable[[DataFrame], DataFrame]
+
 BLOCK_BYTES = 8 * 1024 * 1024
 
 
@@ -30,9 +35,15 @@ def is_packed_location(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def is_packed(files: DataFrame) -> bool:
-    """Whether a file frame carries its files itself, instead of pointing to them."""
-    return "uri" not in files.columns
+def per_form(files: DataFrame, packed: Transform, loose: Transform) -> DataFrame:
+    """Apply one transformation to the packed files of a frame and another to the loose ones."""
+    if "uri" not in files.columns:
+        return packed(files)
+    if "content" not in files.columns:
+        return loose(files)
+    is_loose = F.col("uri").isNotNull()
+    from_loose = loose(files.where(is_loose).drop("content"))
+    return packed(files.where(~is_loose)).unionByName(from_loose, allowMissingColumns=True)
 
 
 def open_folder(spark: SparkSession, location: str, deep: bool = True) -> DataFrame:
@@ -130,13 +141,33 @@ def read_blocks(files: DataFrame) -> DataFrame:
 
 def copy_files(files: DataFrame, target: Column) -> DataFrame:
     """Copy each file, byte for byte, over whatever is at its target; return the written ``uri``."""
-    if is_packed(files):
-        pieces = files.select(target.alias("target"), "content")
-    else:
-        pieces = _dealt_out(files.select(target.alias("target"), "uri"), "target")
+    pieces = per_form(
+        files.withColumn("target", target),
+        packed=lambda some: some.select("target", "content"),
+        loose=lambda some: _dealt_out(some.select("target", "uri"), "target"),
+    )
     return materialize(pieces.mapInArrow(blobs.write_pieces, "uri STRING"))
 
 
+def loose_copies(packed: DataFrame) -> DataFrame | None:
+    """The same files under the same names, but loose in scratch space; None if there are none."""
+    spark, names = packed.sparkSession, packed.drop("content").columns
+    folder = qualified(spark, new_folder(spark, "unpacked"))
+    uri = F.concat(F.lit(f"{folder}/"), F.sha2(F.to_json(F.struct(*names)), 256))
+    size = F.octet_length("content").cast("bigint")
+    copies, copy_count = materialize_counting(packed.select(*names, uri.alias("uri"), size.alias("size")))
+    if not copy_count:
+        return None
+    copy_files(packed, uri)
+    return copies
+
+
+def scans_more_than(files: DataFrame, byte_count: int) -> bool:
+    """Whether the tables behind a frame take up more than so many bytes."""
+    sizes = (file_size(files.sparkSession, unquote(uri)) for uri in files.inputFiles())
+    return any(total > byte_count for total in accumulate(sizes))
+
+
 def assemble_files(pieces: DataFrame) -> DataFrame:
     """Write one file per ``target`` from pieces in ``piece_no`` order; return the written ``uri``.
 

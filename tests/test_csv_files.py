@@ -1,4 +1,4 @@
-"""The CSV reader against Python's own, for packed files and for loose ones cut into tiny blocks."""
+"""The CSV reader against Python's own, for packed and loose files, whole and cut into tiny blocks."""
 
 import csv
 import io
@@ -6,22 +6,25 @@ import random
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from spokeflow.sources import csv_files, files
 from spokeflow.sources.csv_files import inspect_csv, read_rows
 from spokeflow.sources.files import open_folder
-from tests.builders import pack_files, write_files
+from tests.builders import files_below, pack_files, write_files
 from tests.compare import assert_rows
 
 COLUMNS = ["a", "b", "ä", "d.e"]
 
 
-@pytest.fixture(params=["packed", "loose", "loose in tiny blocks"])
+@pytest.fixture(params=["packed", "loose", "packed in tiny blocks", "loose in tiny blocks"])
 def open_files(request, spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_BATCH", 3)
     if request.param.endswith("tiny blocks"):
         monkeypatch.setattr(files, "BLOCK_BYTES", 7)
-    store = pack_files if request.param == "packed" else write_files
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 10)
+        monkeypatch.setattr(csv_files, "SMALL_TABLE_BYTES", 0)
+    store = pack_files if request.param.startswith("packed") else write_files
     return lambda contents: open_folder(spark, store(tmp_path / "in", contents))
 
 
@@ -98,6 +101,14 @@ def test_other_columns_go_into_a_map(open_files):
     assert_rows(read_rows(inspected, ["a"], rest="rest"), [("2", {"y": None, "z": "1"}), ("3", {})])
 
 
+def test_inspected_files_can_be_copied_or_settled(open_files, tmp_path):
+    contents = {"small": b"a\n1", "large": b"\xef\xbb\xbfa\r\n2\r\n3\r\n"}
+    inspected = inspect_csv(open_files(contents))
+    files.copy_files(inspected, F.concat(F.lit(f"file:{tmp_path}/out/"), "file_path"))
+    assert files_below(tmp_path / "out") == contents
+    assert_rows(read_rows(csv_files.settle(inspected), ["a"]), zip("123"))
+
+
 def test_listing_shows_hidden_empty_and_nested_files(spark, tmp_path):
     names = [".hidden", "_under", "a [1]*:%20.csv", "sub/deep/x.csv"]
     folder = write_files(tmp_path, dict.fromkeys(names, ""))
