@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
 from spokeflow.jobs import end_to_end, export, ingest, load, publish, restore
-from spokeflow.operators.trips import clean_trips
+from spokeflow.operators.trips import clean_trips, with_numbers
 from spokeflow.plans.catalog import all_queries
 from spokeflow.session import get_session
 from spokeflow.sources.json_lines import read_put_log
+from spokeflow.sources.month_tables import read_month_csv
 from spokeflow.streaming import files, loader, trips
 
 
@@ -27,10 +28,13 @@ def _apply_puts(spark: SparkSession, put_log: str, table: str, quarantine: str):
     return load.apply_puts(read_put_log(spark, put_log), table, quarantine)
 
 
-def _export_daily(spark: SparkSession, reported_trips: str, output: str):
-    """Write the dashboard's daily series from a Parquet table of reported trips."""
-    reported = spark.read.schema(schemas.TRIPS).parquet(reported_trips)
-    export.export_daily_series(clean_trips(reported), output)
+def _export_daily(spark: SparkSession, source: str, output: str, from_months: bool = False):
+    """Write the dashboard's daily series from a table of reported trips, or from ingested CSV months."""
+    if from_months:
+        clean = with_numbers(read_month_csv(spark, source, schemas.TRIP_COLUMNS))
+    else:
+        clean = clean_trips(spark.read.schema(schemas.TRIPS).parquet(source))
+    export.export_daily_series(clean, output)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None):

@@ -51,9 +51,9 @@ def field_count(line: Column) -> Column:
     return F.when(line.contains('"'), F.array_size(_written_fields(line))).otherwise(commas + 1)
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, or null if it is empty."""
-    return F.when(field != "", field)
+def field_value(field: Column, null_values: Iterable[str] = ()) -> Column:
+    """A field's text, or null if it is empty or one of the ``null_values``."""
+    return F.when(~field.isin("", *null_values), field)
 
 
 def format_line(values: Iterable[Column]) -> Column:

@@ -13,7 +13,7 @@ from spokeflow.operators.trips import clean_trips
 from spokeflow.paths import require_apart
 from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.scratch import materialize_observing, scratch_scope
-from spokeflow.sources.csv_files import is_readable, read_rows, skipped_files
+from spokeflow.sources.csv_files import column_names, read_rows, skipped_files
 from spokeflow.sources.files import listing_fingerprint, open_folder
 from spokeflow.sources.month_tables import write_month_csv, write_month_files, write_months
 from spokeflow.sources.tables import append_batch
@@ -22,7 +22,6 @@ log = logging.getLogger(__name__)
 
 LAYOUTS = {"csv": write_month_csv, "parquet": write_months, "single-csv": write_month_files}
 SKIPPED_FILES = "_skipped_files"
-MAX_COLUMNS = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,12 @@ class IngestReport:
 
 
 def ingest_trips(
-    spark: SparkSession, source: str, output: str, formats: Sequence[str] = (), layout: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    formats: Sequence[str] = (),
+    layout: str = "csv",
+    null_values: Sequence[str] = (),
 ) -> IngestReport:
     """Read the CSV files of a drop folder and replace, under ``output``, the months they contain.
 
@@ -45,6 +49,7 @@ def ingest_trips(
     whose departure is neither ISO nor in one of the ``formats`` are dropped. Unreadable files are
     skipped whole and listed in ``<output>/_skipped_files``. The ``layout`` is a folder per month
     with ``csv`` or ``parquet`` parts, or ``single-csv``, one file ``yyyy-MM.csv`` per month.
+    Only empty fields are null, unless ``null_values`` names further texts such as ``NA``.
 
     Nothing is written if no readable file has a departure column. A file with two columns that
     differ only in case raises ``ValueError``, because one of them would be lost.
@@ -63,7 +68,7 @@ def ingest_trips(
         if found["ambiguous"]:
             raise ValueError(f"{found['ambiguous']} has two columns that differ at most in case")
 
-        report, present = IngestReport(found["files"], found["skipped"], found["rows"]), _column_names(headers)
+        report, present = IngestReport(found["files"], found["skipped"], found["rows"]), column_names(headers)
         if "departure" not in present:
             log.warning("no readable file in %s has a departure column: %s", source, report)
             return report
@@ -72,7 +77,8 @@ def ingest_trips(
             log.warning("skipped %d unreadable files; see %s/%s", report.files_skipped, output, SKIPPED_FILES)
 
         columns = [*TRIP_COLUMNS, *sorted(present - set(TRIP_COLUMNS))]
-        trips = clean_trips(read_rows(files, columns), formats).select(*map(quoted, columns), "period")
+        texts = read_rows(files, columns, null_values=null_values)
+        trips = clean_trips(texts, formats).select(*map(quoted, columns), "period")
         return replace(report, months=LAYOUTS[layout](trips, output), columns=columns)
 
 
@@ -81,10 +87,3 @@ def _inspect(files: DataFrame) -> DataFrame:
     inspected = trip_files.lowercase_headers(trip_files.inspect_exports(files))
     header = F.transform("header", lambda name: F.when(name == "period", "source_period").otherwise(name))
     return inspected.withColumn("header", header)
-
-
-def _column_names(files: DataFrame) -> set[str]:
-    names = files.where(is_readable()).select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"over {MAX_COLUMNS} column names: do some files lack their header?")
-    return {name for (name,) in names}

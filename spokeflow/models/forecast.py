@@ -9,10 +9,11 @@ import logging
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import is_weekend
+from spokeflow.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,10 @@ HALF_LIFE_DAYS = 21
 LEAN_PRIOR_TRIPS = 20
 # The odds, before looking at its last days, that a recently active station has closed.
 CLOSURE_ODDS = 0.02
+# A day counts as at most this many busy days. More is an event or a flood of re-sent trips.
+SPIKE_FACTOR = 3
+# The network as a whole is not expected to move further than this factor from its last week.
+MAX_NETWORK_SWING = 2.5
 _YEAR_DAYS = 364
 _SEASON_DAYS = 35
 _SEASON_PRIOR_TRIPS = 100
@@ -32,40 +37,27 @@ def forecast_departures(daily: DataFrame, start: date, horizon: int = 14) -> Dat
 
     ``daily`` has ``station_name``, ``date`` and ``departures``.
     """
-    history = daily.where(F.col("date") < start)
-    index = _network_index(history, start, horizon)
-    days = np.arange(RECENT_DAYS)
-    weights = 0.5 ** ((RECENT_DAYS - 1 - days) / HALF_LIFE_DAYS)
-    exposure = weights * index[:RECENT_DAYS]
-    weekend_share = exposure[(start.weekday() + days - RECENT_DAYS) % 7 >= 5].sum() / exposure.sum()
-
+    if not 0 < horizon <= _YEAR_DAYS - _SEASON_DAYS:
+        raise ValueError(f"can't forecast {horizon} days from last year's season")
+    # Days are numbered from the first of the recent ones.
     day = F.datediff("date", F.lit(start)) + RECENT_DAYS
-    # Decimals add up to the same sum in any order.
-    weighted = (F.col("departures") * _at(weights, day)).cast("decimal(24, 6)")
-    stations = history.groupBy("station_name").agg(
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
-        F.sum(weighted).cast("double").alias("trips"),
-        F.sum(F.when(is_weekend(F.col("date")), weighted)).cast("double").alias("weekend_trips"),
-    )
-
-    # A new station is measured from its opening, but over no less than two weeks.
-    opened = F.least(F.greatest("first_day", F.lit(0)), F.lit(RECENT_DAYS - 14))
-    level = F.col("trips") / _at(_sums_from(exposure), opened)
-    missed_trips = level * _at(_sums_from(index[:RECENT_DAYS]), F.col("last_day") + 1)
-    is_open = 1 / (1 + CLOSURE_ODDS * F.expm1(missed_trips))
-
-    weekend_trips, on_weekend = F.coalesce("weekend_trips", F.lit(0.0)), is_weekend(F.col("date"))
-    seen = F.when(on_weekend, weekend_trips).otherwise(F.col("trips") - weekend_trips)
-    usual = F.col("trips") * F.when(on_weekend, weekend_share).otherwise(1 - weekend_share)
-    lean = (seen + LEAN_PRIOR_TRIPS) / (usual + LEAN_PRIOR_TRIPS)
+    history = daily.where(F.col("date") < start).withColumn("day", day)
+    totals = _network_totals(history)
+    index = _network_index(totals, horizon)
 
     dates = F.sequence(F.lit(start), F.date_add(F.lit(start), horizon - 1))
-    return (
-        stations.where(F.col("last_day") >= 0)
+    level = F.when(is_weekend(F.col("date")), F.col("weekend_level")).otherwise(F.col("weekday_level"))
+    forecasts, summed = materialize_observing(
+        _station_levels(history, start, index[:RECENT_DAYS])
         .withColumn("date", F.explode(dates))
-        .select("station_name", "date", (level * is_open * lean * _at(index, day)).alias("forecast"))
+        .select("station_name", "date", (level * _at(index, day)).alias("forecast")),
+        trips=_steady_sum(F.col("forecast")),
     )
+    if not summed["trips"]:
+        return forecasts
+    as_last_week = totals[-7:].mean() * horizon / summed["trips"]
+    correction = np.clip(1, as_last_week / MAX_NETWORK_SWING, as_last_week * MAX_NETWORK_SWING)
+    return forecasts.withColumn("forecast", F.col("forecast") * float(correction))
 
 
 def with_actuals(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
@@ -98,16 +90,16 @@ def evaluate(compared: DataFrame, daily: DataFrame, start: date) -> dict[str, fl
     return errors
 
 
-def _network_index(history: DataFrame, start: date, horizon: int) -> np.ndarray:
-    """How busy the calendar makes each of the recent days and the days of the horizon."""
-    if not 0 < horizon <= _YEAR_DAYS - _SEASON_DAYS:
-        raise ValueError(f"can't forecast {horizon} days from last year's season")
-    span = _YEAR_DAYS + RECENT_DAYS + _SEASON_DAYS // 2
-    day = (F.datediff("date", F.lit(start)) + span).alias("day")
-    totals = np.zeros(span)
-    for row in history.groupBy(day).sum("departures").where(F.col("day") >= 0).collect():
-        totals[row[0]] = row[1]
+def _network_totals(history: DataFrame) -> np.ndarray:
+    """All stations' departures for each day back to the season a year before the recent days."""
+    earliest = -_YEAR_DAYS - _SEASON_DAYS // 2
+    known = dict(history.where(F.col("day") >= earliest).groupBy("day").sum("departures").collect())
+    return np.array([known.get(day, 0) for day in range(earliest, RECENT_DAYS)], float)
 
+
+def _network_index(totals: np.ndarray, horizon: int) -> np.ndarray:
+    """How busy the calendar makes each of the recent days and the days of the horizon."""
+    totals = np.minimum(totals, SPIKE_FACTOR * (np.sort(totals)[-3] + 1))
     by_weekday = totals[-_YEAR_DAYS:].reshape(-1, 7).sum(axis=0) + LEAN_PRIOR_TRIPS
     index = (by_weekday / by_weekday.mean())[np.arange(-RECENT_DAYS, horizon) % 7]
     if not totals[:7].any():
@@ -116,6 +108,53 @@ def _network_index(history: DataFrame, start: date, horizon: int) -> np.ndarray:
     return index * np.clip(season / season[RECENT_DAYS - 1], 0.5, 2.0)
 
 
+def _station_levels(history: DataFrame, start: date, index: np.ndarray) -> DataFrame:
+    """Each recently active station's departures per unit of the index, on weekdays and at weekends."""
+    days = np.arange(RECENT_DAYS)
+    weights = 0.5 ** (days[::-1] / HALF_LIFE_DAYS)
+    exposure = weights * index
+    weekend_share = exposure[(start.weekday() + days - RECENT_DAYS) % 7 >= 5].sum() / exposure.sum()
+
+    trips = F.col("weekday_trips") + F.col("weekend_trips")
+    # A new station is measured from its opening, but over no less than two weeks.
+    opened = F.least(F.greatest("first_day", F.lit(0)), F.lit(RECENT_DAYS - 14))
+    level = trips / _at(_sums_from(exposure), opened)
+    missed_trips = level * _at(_sums_from(index), F.col("last_day") + 1)
+    chance_open = 1 / (1 + CLOSURE_ODDS * F.expm1(missed_trips))
+
+    def level_on(kind: str, usual_share: float) -> Column:
+        lean = (F.col(f"{kind}_trips") + LEAN_PRIOR_TRIPS) / (trips * usual_share + LEAN_PRIOR_TRIPS)
+        return (level * chance_open * lean).alias(f"{kind}_level")
+
+    levels = level_on("weekday", 1 - weekend_share), level_on("weekend", weekend_share)
+    return _recent_trips(history, weights).select("station_name", *levels)
+
+
+def _recent_trips(history: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Each recently active station's first and last day, and its weighted trips without spikes."""
+    on_weekend, recent = is_weekend(F.col("date")), F.when(F.col("day") >= 0, F.col("departures"))
+    busiest_first = Window.partitionBy("station_name").orderBy(recent.desc())
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.coalesce(F.nth_value(recent, 3).over(all_days), F.lit(0)) + 1
+    weighted = F.least("departures", SPIKE_FACTOR * busy_day) * _at(weights, F.col("day"))
+    return (
+        history.withColumn("trips", weighted)
+        .groupBy("station_name")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            _steady_sum(F.when(~on_weekend, F.col("trips"))).alias("weekday_trips"),
+            _steady_sum(F.when(on_weekend, F.col("trips"))).alias("weekend_trips"),
+        )
+        .where(F.col("last_day") >= 0)
+    )
+
+
+def _steady_sum(values: Column) -> Column:
+    """A sum that is the same in any order, because it is taken in decimals; 0 if there is no value."""
+    return F.coalesce(F.sum(values.cast("decimal(24, 6)")).cast("double"), F.lit(0.0))
+
+
 def _sums_from(values: np.ndarray) -> np.ndarray:
     """For each position, one past the end included, the sum of the values from there on."""
     return np.append(np.cumsum(values[::-1])[::-1], 0.0)

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.frames import compute_once
+from spokeflow.frames import compute_once, quoted
 from spokeflow.functions.csv_text import field_value
 from spokeflow.functions.keys import is_listed
 from spokeflow.functions.numbers import decimal_number, whole_number
 from spokeflow.functions.times import parse_time
 from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.scratch import materialize, materialize_observing
-from spokeflow.sources.csv_files import inspect_csv, is_readable, read_fields, read_rows
+from spokeflow.sources.csv_files import column_names, inspect_csv, is_readable, read_fields, read_rows
 
 
 def inspect_exports(files: DataFrame) -> DataFrame:
@@ -114,6 +114,15 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def read_inferred(files: DataFrame) -> DataFrame:
+    """The rows of inspected files, each column with the narrowest type that fits it in all of them."""
+    files, kinds = lowercase_headers(files), ["bigint", "double", "string"]
+    names = sorted(column_names(files))
+    widest = F.max_by("inferred_type", F.array_position(F.lit(kinds), F.col("inferred_type")))
+    types = dict(infer_column_types(files).where(F.col("filled") > 0).groupBy("column_name").agg(widest).collect())
+    return read_rows(files, names).select(*[F.col(quoted(name)).cast(types.get(name, "string")) for name in names])
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """Per lower-cased column name: how many inspected files have it, how it varies, how full it is."""
     is_first = F.col("column_no") == 0

@@ -27,7 +27,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str, start: date = date(2
 def station_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 9, 2)) -> DataFrame:
     """Each station's forecast departures for two weeks from ``start``, beside the actual ones."""
     daily = materialize(daily_departures(inputs.trips(spark, data_dir)))
-    compared = materialize(forecast.with_actuals(forecast.forecast_departures(daily, start), daily))
+    compared = forecast.with_actuals(forecast.forecast_departures(daily, start), daily.where(F.col("date") >= start))
     errors = forecast.evaluate(compared, daily, start)
     write_note(spark, f"{new_folder(spark, 'forecast')}/errors.json", json.dumps(errors))
     return compared

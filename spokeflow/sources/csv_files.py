@@ -20,6 +20,7 @@ from spokeflow.scratch import materialize
 from spokeflow.session import task_count
 from spokeflow.sources.files import loose_copies, per_form, read_blocks, scans_more_than
 
+MAX_COLUMNS = 2_000
 LINES_PER_BATCH = 5_000
 # From about this size on, making a packed file loose takes less time than inspecting it in place.
 LARGE_FILE_BYTES = 128 * 1024 * 1024
@@ -45,7 +46,7 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
     if not latin1_fallback:
         problem = problem.when(~F.col("is_utf8"), "not_utf8")
     return (
-        compute_once(measured, header=F.transform(names, csv_text.field_value))
+        compute_once(measured, header=F.transform(names, lambda name: csv_text.field_value(name)))
         .withColumn("problem", problem)
         .withColumn("data_rows", F.when(is_readable(), F.col("line_count").cast("bigint") - 1))
         .drop("header_line", "widest", "line_count")
@@ -74,6 +75,14 @@ def has_columns(*names: str) -> Column:
     return F.array_size(F.array_except(F.lit(list(names)), "header")) == 0
 
 
+def column_names(files: DataFrame) -> set[str]:
+    """All names in the headers of the readable files."""
+    names = files.where(is_readable()).select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"over {MAX_COLUMNS} column names: do some files lack their header?")
+    return {name for (name,) in names}
+
+
 def read_fields(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per data row of the readable files: the ``keep`` columns and its ``fields``.
 
@@ -94,32 +103,32 @@ def read_rows(
     keep: Sequence[str] = (),
     keep_empty: bool = False,
     rest: str | None = None,
+    null_values: Sequence[str] = (),
 ) -> DataFrame:
     """The union by header name of the readable files, as text, with their ``keep`` columns.
 
-    A column that a file lacks, a missing last field and an empty field are all null. ``rest``
-    names a map that takes the columns not asked for; headers must then be filled and distinct.
+    A column that a file lacks, a missing last field, an empty field and the ``null_values`` are all
+    null. ``rest`` names a map for the columns not asked for; headers must then be filled and distinct.
     """
+
+    def place(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    def value(at: Column) -> Column:
+        return csv_text.field_value(F.get("fields", at), null_values)
+
     wanted = F.lit(list(columns))
-    layout = {"places": F.transform(wanted, _place)}
+    layout = {"places": F.transform(wanted, place)}
     if rest:
         others = F.array_except("header", wanted)
-        layout["other_places"] = F.map_from_arrays(others, F.transform(others, _place))
+        layout["other_places"] = F.map_from_arrays(others, F.transform(others, place))
     records = read_fields(compute_once(files, **layout), [*keep, *layout], keep_empty)
-    values = [_value(F.col("places")[index]).alias(name) for index, name in enumerate(columns)]
+    values = [value(F.col("places")[index]).alias(name) for index, name in enumerate(columns)]
     if rest:
-        values.append(F.transform_values("other_places", lambda _, at: _value(at)).alias(rest))
+        values.append(F.transform_values("other_places", lambda _, at: value(at)).alias(rest))
     return records.select(*keep, *values)
 
 
-def _place(name: Column) -> Column:
-    return F.array_position("header", name).cast("int") - 1
-
-
-def _value(place: Column) -> Column:
-    return csv_text.field_value(F.get("fields", place))
-
-
 def _with_lines(blocks: DataFrame, starts_file: Column) -> DataFrame:
     content = F.col("content")
     body = F.when(starts_file, csv_text.without_byte_order_mark(content)).otherwise(content)

@@ -31,7 +31,7 @@ def start_loader(
 
     A file is read as it is now, once per batch however often it was announced, so an old
     notification can't bring back old counts. What can't be loaded is kept in ``notifications`` and
-    ``rows`` under ``dead_letters``. Storage errors fail the batch, which is then retried.
+    ``rows`` under ``dead_letters``. A storage error stops the query; a restart repeats the batch.
     """
     store = ObjectStore(spark, store_root)
 

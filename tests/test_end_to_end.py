@@ -50,6 +50,15 @@ def test_the_commands_chain_from_drop_folder_to_export(tmp_path):
     assert_rows(exported(f"{tmp_path}/bi.csv"), MAY + JUNE)
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_daily_series_can_be_made_from_ingested_months(tmp_path):
+    content = "departure,distance,speed\n2020-05-01,100,-1\n01.05.2020,300,9\n"
+    source, months = write_files(tmp_path / "in", {"x.csv": content}), f"{tmp_path}/months"
+    cli.main(["ingest", source, months, "--formats", "dd.MM.yyyy", "--null-values", "NA", "-1"])
+    cli.main(["export-daily", months, f"{tmp_path}/daily.csv", "--from-months"])
+    assert (tmp_path / "daily.csv").read_text().splitlines()[1:] == ["2020-05-01,200.0,,9.0,"]
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, small_data, tmp_path):
     cli.main(["query", "run_counts", small_data, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().rows_loaded > 0

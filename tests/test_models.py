@@ -83,6 +83,13 @@ def test_the_forecast_notices_openings_and_closures_but_not_the_future(spark):
     assert sorted_rows(with_future) == sorted_rows(predicted)
 
 
+@pytest.mark.parametrize(("days_ago", "expected"), [(10, 11), (370, 10), (3, 10**6 / 7 / 2.5)])
+def test_a_flood_of_copies_moves_the_forecast_only_as_far_as_last_week_demands(spark, days_ago, expected):
+    rows = [("A", START - timedelta(day), 10**6 if day == days_ago else 10) for day in range(1, 500)]
+    predicted = forecast.forecast_departures(frame(spark, rows, DAILY), START)
+    assert predicted.agg(F.avg("forecast")).first()[0] == pytest.approx(expected, rel=0.1)
+
+
 def best_of_ten_k_means(points: np.ndarray) -> float:
     random, costs = np.random.default_rng(1), []
     for _ in range(10):

@@ -101,6 +101,14 @@ def test_a_copy_is_recognized_in_another_layout_and_encoding(spark, tmp_path):
     assert_rows(trip_files.copied_files(files), [("copy.csv", "z.csv", 2)])
 
 
+def test_inferred_types_fit_every_file(spark, tmp_path):
+    contents = {"a.csv": "Id,km (a.b),name,unused\n007,1,1,\n,2,2,\n", "b.csv": "name,km (a.b),id\nNA,2.5,\n"}
+    files = trip_files.inspect_exports(open_folder(spark, pack_files(tmp_path / "in", contents)))
+    rows = trip_files.read_inferred(files)
+    assert rows.dtypes == [("id", "bigint"), ("km (a.b)", "double"), ("name", "string"), ("unused", "string")]
+    assert_rows(rows, [(7, 1.0, "1", None), (None, 2.0, "2", None), (None, 2.5, "NA", None)])
+
+
 def test_renames_and_new_ids_chain_into_one_station(spark):
     uses = [(7, "Old"), (7, "New"), (3, "New"), (3, "NEW"), (3, " "), (9, " "), (9, "Other"), (None, "Old")]
     trips = frame(spark, [trip(start=name, departure_id=number, return_id=None) for number, name in uses])
