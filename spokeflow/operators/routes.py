@@ -9,6 +9,7 @@ from spokeflow.schemas import STATION_NAMES
 
 # A sketch keeps 2^14 hashes, at most 128 KiB, for a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
+_MERGE_SHARES = 256
 
 
 def route_flow(trips: DataFrame) -> DataFrame:
@@ -60,14 +61,18 @@ def frequent_routes(trips: DataFrame, places: int = 100) -> DataFrame:
 def monthly_route_sketches(trips: DataFrame) -> DataFrame:
     """Per month, the number of trips and a small summary of its routes that merges with others.
 
-    A theta sketch holds the smallest hashes, so neither repeats nor row order change it.
+    A theta sketch holds the smallest hashes, so neither repeats nor row order change it. Every scan
+    task makes one per month; they are merged in two steps so that no task has to take them all.
     """
     # With the length in the hash, where one name ends and the other begins is unambiguous.
     route = F.xxhash64(F.octet_length("departure_name"), *STATION_NAMES)
     return (
         between_named_stations(trips)
-        .groupBy("period")
+        .withColumn("share", F.spark_partition_id() % _MERGE_SHARES)
+        .groupBy("period", "share")
         .agg(F.count("*").alias("trips"), F.theta_sketch_agg(route, SKETCH_LOG_SIZE).alias("sketch"))
+        .groupBy("period")
+        .agg(F.sum("trips").alias("trips"), F.theta_union_agg("sketch", SKETCH_LOG_SIZE).alias("sketch"))
     )
 
 

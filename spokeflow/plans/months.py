@@ -28,16 +28,17 @@ def parse_departure_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_month(spark: SparkSession, data_dir: str, period: str = "2024-06") -> DataFrame:
     """Store all clean trips by month, then fetch one month without touching the others."""
-    table, clean = new_folder(spark, "months"), drop_null_departures(spark, data_dir)
+    table, clean = new_folder(spark, "months"), inputs.trips(spark, data_dir)
     month_tables.write_months(clean, table)
-    return month_tables.read_month(spark, table, period, clean.schema)
+    return month_tables.read_month(spark, table, period, clean.schema).select(*TRIP_COLUMNS)
 
 
 def replace_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips by month, ingest the drop folder over them, and tell what became of each month."""
-    table, stored = new_folder(spark, "months"), drop_null_departures(spark, data_dir)
+    table, stored = new_folder(spark, "months"), inputs.trips(spark, data_dir)
     files = trip_files.lowercase_headers(inputs.exports(spark, data_dir))
-    arrived = trips.with_numbers(trips.clean_trips(read_rows(files, TRIP_COLUMNS)))
+    texts = read_rows(files, TRIP_COLUMNS, ["modified_at"]).withColumnRenamed("modified_at", "received_at")
+    arrived = trips.with_numbers(trips.clean_trips(texts))
     old_months = month_tables.write_months(stored, table)
     new_months = month_tables.write_months(arrived.select(*stored.columns), table)
 

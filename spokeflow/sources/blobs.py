@@ -160,7 +160,7 @@ def _write_file(target: str, pieces: Iterable[dict]) -> str:
 
 @contextmanager
 def _replacing(uri: str) -> Iterator[pa.NativeFile]:
-    """An output that appears whole: object stores publish on close, a disk needs a rename."""
+    """An output that readers don't see half-written: object stores publish on close, disks on rename."""
     file_system, path = _locate(uri)
     written = path
     if isinstance(file_system, fs.LocalFileSystem):

@@ -6,7 +6,7 @@ import pytest
 
 from spokeflow import schemas
 from spokeflow.operators import daily, fleet, flow, monthly, network, routes, stations, trip_files
-from spokeflow.operators.trips import clean_trips
+from spokeflow.operators.trips import classify_departures, clean_trips, unparsed_rows
 from spokeflow.sources.files import open_folder
 from tests.builders import frame, pack_files, trip
 from tests.compare import assert_rows
@@ -22,6 +22,12 @@ def test_input_without_departures_is_refused(spark):
         clean_trips(spark.range(1))
 
 
+def test_rows_that_no_format_reads_are_set_aside_whole(spark):
+    rows = [trip(text) for text in ("2024-05-01", "01.05.2024", "junk", "", None)]
+    set_aside = unparsed_rows(classify_departures(frame(spark, rows), ["dd.MM.yyyy"]))
+    assert_rows(set_aside, [(*rows[2], "invalid"), (*rows[3], "missing"), (*rows[4], "missing")])
+
+
 def test_null_names_never_pair_up_but_empty_ones_do(clean):
     trips = clean(trip(start=None, end=None), trip(start="", end=""), trip(), trip(), trip("junk"))
     expected = [(None, 1, 0), (None, 0, 1), ("", 1, 1), ("A", 2, 0), ("B", 0, 2)]

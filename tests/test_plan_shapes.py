@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from spokeflow.operators.routes import monthly_route_sketches
+from spokeflow.plans import inputs
 from spokeflow.plans.catalog import all_queries
 
 
@@ -57,6 +59,17 @@ def test_station_flow_reads_three_columns_and_parses_once(plan_of):
     assert plan.count("regexp_extract") == 1
 
 
+def test_route_sketches_read_three_columns(spark, small_data, capsys):
+    monthly_route_sketches(inputs.trips(spark, small_data)).explain("formatted")
+    assert "ReadSchema: struct<departure:string,departure_name:string,return_name:string>" in capsys.readouterr().out
+
+
+def test_a_filter_on_the_month_runs_before_the_parser(spark, small_data, capsys):
+    inputs.trips(spark, small_data).where("period = '2024-06'").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("regexp_extract") < plan.index("2024-06")
+
+
 def test_ranking_is_cut_short_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_stations_monthly")
 
