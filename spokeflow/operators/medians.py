@@ -5,31 +5,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.scratch import materialize_observing
+from spokeflow.scratch import materialize, materialize_counting, materialize_observing
 
 _BANDS = 1024
 
 
-def lower_medians(rows: DataFrame, key: Sequence[str], value: str, max_sorted: int = 1_000_000) -> DataFrame:
+def lower_medians(rows: DataFrame, key: Sequence[str], value: str, max_sorted: int = 200_000) -> DataFrame:
     """Per key, the middle of its positive finite values, the lower one if their number is even.
 
-    Spark's ``median`` holds a whole group in one task. Here each key keeps only the range that its
-    median lies in. Ranges are narrowed by counting until none has more than ``max_sorted`` values,
-    and only those are sorted.
+    Spark's ``median`` holds a whole group in one task. Here equal values are counted first, and a
+    key's distinct values are sorted only if there are at most ``max_sorted`` of them.
     """
-    number, low, high = F.col(value), F.col("low"), F.col("high")
-    figures = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size")
+    key = list(key)
+    counts = materialize(rows.groupBy(*key, F.col(value).alias("low")).agg(F.count("*").alias("size")))
+    crowded, crowded_count = materialize_counting(
+        counts.groupBy(*key)
+        .agg(*_band_figures("low"), F.count("*").alias("distinct"))
+        .where(F.col("distinct") > max_sorted)
+    )
+    sparse = counts.join(crowded, key, "left_anti") if crowded_count else counts
+    middle = F.shiftright(F.sum("size").over(Window.partitionBy(*key)) + 1, 1)
+    medians = _band_at_rank(sparse.withColumn("rank", middle), key).select(*key, "low")
+    if crowded_count:
+        medians = medians.union(_by_narrowing(counts, crowded, key).select(*key, "low"))
+    return medians.withColumnRenamed("low", value)
+
+
+def _by_narrowing(counts: DataFrame, crowded: DataFrame, key: list[str]) -> DataFrame:
+    """Cut each key's range into bands and keep the one with its median, until that is one value."""
+    values = counts.withColumnRenamed("low", "value")
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # Grouped by its parts, the count would rely on the join's partitions, and a hot key couldn't be split.
+    band = F.struct(*key, "rank", F.floor(F.try_divide(value - low, high - low) * _BANDS).alias("number"))
+    ranges = crowded.withColumn("rank", F.shiftright(F.col("size") + 1, 1))
+    while True:
+        inside = values.join(ranges.drop("size"), key).where(value.between(low, high))
+        bands = inside.groupBy(band.alias("band")).agg(*_band_figures("value"))
+        narrowed = _band_at_rank(bands.select("band.*", "low", "high", "size").drop("number"), key)
+        ranges, seen = materialize_observing(narrowed, wide=F.count_if(low < high))
+        if not seen["wide"]:
+            return ranges
 
-    def band_of_median(ranges: DataFrame, band: Column) -> DataFrame:
-        inside = rows.join(ranges, list(key)).where(number.between(low, high))
-        bands = inside.groupBy(*key, "rank", band.alias("band")).agg(*figures).drop("band")
-        below = F.sum("size").over(Window.partitionBy(*key).orderBy("low")) - F.col("size")
-        return bands.withColumn("rank", F.col("rank") - below).where(F.col("rank").between(1, F.col("size")))
 
-    ranges = rows.groupBy(*key).agg(*figures).withColumn("rank", F.expr("(size + 1) div 2"))
-    while True:
-        is_crowded = (F.col("size") > max_sorted) & (low < high)
-        ranges, seen = materialize_observing(ranges, crowded=F.count_if(is_crowded))
-        if not seen["crowded"]:
-            return band_of_median(ranges, number).select(*key, low.alias(value))
-        ranges = band_of_median(ranges, F.floor(F.try_divide(number - low, high - low) * _BANDS))
+def _band_figures(value: str) -> list[Column]:
+    return [F.min(value).alias("low"), F.max(value).alias("high"), F.sum("size").alias("size")]
+
+
+def _band_at_rank(bands: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's band that holds the value of its ``rank``, with that value's rank inside the band."""
+    below = F.sum("size").over(Window.partitionBy(*key).orderBy("low")) - F.col("size")
+    return bands.withColumn("rank", F.col("rank") - below).where(F.col("rank").between(1, F.col("size")))
