@@ -2,7 +2,6 @@
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -79,48 +78,56 @@ def run_all_stages(
     folder is unchanged, and a stage that was cut short is simply done again.
     """
     require_apart(spark, source, workspace.root)
-    progress = _Progress(spark, f"{workspace.root}/progress.json", _fingerprint(spark, source))
-    done = progress.stages
-
-    def publish() -> None:
-        if months := done["ingest"]["months"]:
-            trips = read_month_csv(spark, workspace.raw_zone, TRIP_COLUMNS)
-            publish_months(trips.where(F.col("period").isin(months)), workspace.site)
-
-    steps: dict[str, Callable] = {
-        "ingest": lambda: ingest_trips(spark, source, workspace.raw_zone),
-        "publish": publish,
-        "load": lambda: workspace.load_announced(spark),
-        "export": lambda: export_station_metrics(spark, workspace.table, workspace.export, True),
-    }
-    waiting = tuple(stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in done)
+    note = f"{workspace.root}/progress.json"
+    progress = _Progress.resume(read_note(spark, note), _fingerprint(spark, source))
+    waiting = STAGES[progress.stages_done : STAGES.index(stop_after) + 1]
     for stage in waiting:
-        outcome = steps[stage]()
-        progress.note(stage, asdict(outcome) if outcome else {})
+        _run_stage(spark, stage, source, workspace, progress)
+        progress.stages_done += 1
+        write_note(spark, note, json.dumps(asdict(progress)))
 
-    ingested, exported = done["ingest"], done.get("export", {}).get("rows", 0)
-    report = RunReport(
-        ingested["rows_loaded"], ingested["files_skipped"], len(ingested["months"]), exported, waiting
-    )
+    report = RunReport(progress.rows_loaded, progress.files_skipped, progress.months, progress.rows_exported, waiting)
     log.info("%s", report)
     return report
 
 
+@dataclass
 class _Progress:
-    """The stages finished for one state of the drop folder, with their figures."""
-
-    def __init__(self, spark: SparkSession, path: str, fingerprint: str):
-        self._spark, self._path, self._fingerprint = spark, path, fingerprint
+    """How far the run for one state of the drop folder has come, and its figures so far."""
+
+    fingerprint: str
+    unpublished_months: list[str]
+    stages_done: int = 0
+    rows_loaded: int = 0
+    files_skipped: int = 0
+    months: int = 0
+    rows_exported: int = 0
+
+    @classmethod
+    def resume(cls, note: str | None, fingerprint: str) -> "_Progress":
+        """The noted progress. New input starts over, but still owes the months left unpublished."""
         try:
-            saved = json.loads(read_note(spark, path) or "{}")
+            saved = cls(**json.loads(note or ""))
         except json.JSONDecodeError:
-            log.warning("%s was cut short; starting from the first stage", path)
-            saved = {}
-        self.stages: dict[str, dict] = saved.get(fingerprint, {})
-
-    def note(self, stage: str, figures: dict) -> None:
-        self.stages[stage] = figures
-        write_note(self._spark, self._path, json.dumps({self._fingerprint: self.stages}))
+            return cls(fingerprint, [])
+        return saved if saved.fingerprint == fingerprint else cls(fingerprint, saved.unpublished_months)
+
+
+def _run_stage(spark: SparkSession, stage: str, source: str, workspace: Workspace, progress: _Progress) -> None:
+    if stage == "ingest":
+        ingested = ingest_trips(spark, source, workspace.raw_zone)
+        progress.rows_loaded, progress.files_skipped = ingested.rows_loaded, ingested.files_skipped
+        progress.months = len(ingested.months)
+        progress.unpublished_months = sorted({*progress.unpublished_months, *ingested.months})
+    elif stage == "publish" and progress.unpublished_months:
+        trips = read_month_csv(spark, workspace.raw_zone, TRIP_COLUMNS)
+        publish_months(trips.where(F.col("period").isin(progress.unpublished_months)), workspace.site)
+        progress.unpublished_months = []
+    elif stage == "load":
+        workspace.load_announced(spark)
+    elif stage == "export":
+        exported = export_station_metrics(spark, workspace.table, workspace.export, include_period=True)
+        progress.rows_exported = exported.rows
 
 
 def _fingerprint(spark: SparkSession, source: str) -> str:

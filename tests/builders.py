@@ -19,6 +19,24 @@ from spokeflow import schemas
 METRICS_HEADER = "station_name,departure_count,return_count\n"
 EPOCH = datetime(1970, 1, 1)
 
+# Two readable exports in different layouts, two unreadable ones and a file that isn't listed.
+DROP_FOLDER = {
+    "a.csv": (
+        "Departure,Departure_Name,Return_Name\n"
+        "2020-05-01 08:00:00,Market,Törö\n"
+        "2020-05-01 09:00:00,Market,Market\n"
+        '2020-05-31 23:59:59,"Yard ""A"", east",Hill\n'
+        "2020-05-02 10:00:00,,Market\n"
+        "2020-05-03 10:00:00,Market,\n"
+        "not-a-date,Market,Hill\n"
+        ",Market,Hill\n"
+    ),
+    "b.csv": ("Return_Name,Departure,Departure_Name,Note\n" + "Market,2020-06-01,Törö,x\n" * 2).encode("latin-1"),
+    "c.csv": "",
+    "d.csv": "departure\n2020-07-01\n2020-07-02,too many\n",
+    "notes.txt": "departure\n2020-08-01\n",
+}
+
 
 def trip(departure="2024-05-01 08:00:00", start="A", end="B", **changes) -> tuple:
     """One reported trip; any column can be given by name."""

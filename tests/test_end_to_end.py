@@ -4,9 +4,8 @@ import pytest
 
 from spokeflow import cli
 from spokeflow.jobs.end_to_end import STAGES, Workspace, run_all_stages
-from tests.builders import write_files
+from tests.builders import DROP_FOLDER, write_files
 from tests.compare import assert_rows
-from tests.test_ingest import DROP_FOLDER
 
 MAY = [
     ("2020-05", "Market", "3", "2"),
@@ -40,6 +39,13 @@ def test_a_run_resumes_after_any_stage_and_starts_over_for_new_input(spark, tmp_
     assert_rows(exported(workspace.export), [*MAY, ("2020-06", "Törö", "4", "0"), ("2020-06", "Market", "0", "4")])
 
 
+def test_months_ingested_before_a_stop_are_published_even_if_their_files_are_gone(spark, tmp_path):
+    workspace = Workspace(str(tmp_path / "work"))
+    run_all_stages(spark, write_files(tmp_path / "may", {"a.csv": DROP_FOLDER["a.csv"]}), workspace, "ingest")
+    run_all_stages(spark, write_files(tmp_path / "june", {"b.csv": DROP_FOLDER["b.csv"]}), workspace)
+    assert_rows(exported(workspace.export), MAY + JUNE)
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_commands_chain_from_drop_folder_to_export(tmp_path):
     months, store, queue, table = (str(tmp_path / name) for name in ("months", "store", "queue", "table"))

@@ -11,27 +11,9 @@ from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.sources.csv_files import inspect_csv, read_rows
 from spokeflow.sources.files import open_folder
 from spokeflow.sources.month_tables import read_month, read_month_csv
-from tests.builders import files_below, write_files
+from tests.builders import DROP_FOLDER, files_below, write_files
 from tests.compare import assert_rows
 
-# Made up for the tests.
-DROP_FOLDER = {
-    "a.csv": (
-        "Departure,Departure_Name,Return_Name\n"
-        "2020-05-01 08:00:00,Market,Törö\n"
-        "2020-05-01 09:00:00,Market,Market\n"
-        '2020-05-31 23:59:59,"Yard ""A"", east",Hill\n'
-        "2020-05-02 10:00:00,,Market\n"
-        "2020-05-03 10:00:00,Market,\n"
-        "not-a-date,Market,Hill\n"
-        ",Market,Hill\n"
-    ),
-    "b.csv": ("Return_Name,Departure,Departure_Name,Note\n" + "Market,2020-06-01,Törö,x\n" * 2).encode("latin-1"),
-    "c.csv": "",
-    "d.csv": "departure\n2020-07-01\n2020-07-02,too many\n",
-    "notes.txt": "departure\n2020-08-01\n",
-}
-
 
 def test_mixed_files_become_clean_months(spark, tmp_path):
     output = str(tmp_path / "out")
