@@ -1,4 +1,4 @@
-"""CSV text with one record per line, commas between fields and doubled quotes inside quotes.
+"""CSV text with commas between fields and doubled quotes inside quotes.
 
 Spark's CSV source and ``from_csv`` take one layout and encoding per scan. These expressions work
 on any width, so one scan serves files whose headers all differ.
@@ -14,6 +14,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # Quantifiers are possessive, so long fields neither backtrack nor fill the stack.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
+_FIELD_OVER_LINES = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD_OVER_LINES = rf"({_FIELD_OVER_LINES}(?:,{_FIELD_OVER_LINES})*+)\r?\n"
 
 
 def without_byte_order_mark(content: Column) -> Column:
@@ -39,6 +41,11 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(uniform, "\n"), "")
 
 
+def split_records(text: Column) -> Column:
+    """Like :func:`split_lines`, but a line break inside quotes belongs to its field."""
+    return F.array_remove(F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD_OVER_LINES), 1), "")
+
+
 def split_fields(line: Column) -> Column:
     """The texts of a line's fields, with their quoting undone."""
     unquoted = F.transform(_written_fields(line), _unquote)

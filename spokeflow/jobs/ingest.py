@@ -42,6 +42,7 @@ def ingest_trips(
     formats: Sequence[str] = (),
     layout: str = "csv",
     null_values: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> IngestReport:
     """Read the CSV files of a drop folder and replace, under ``output``, the months they contain.
 
@@ -50,13 +51,14 @@ def ingest_trips(
     skipped whole and listed in ``<output>/_skipped_files``. The ``layout`` is a folder per month
     with ``csv`` or ``parquet`` parts, or ``single-csv``, one file ``yyyy-MM.csv`` per month.
     Only empty fields are null, unless ``null_values`` names further texts such as ``NA``.
+    ``multi_line`` allows line breaks inside quotes, but has each file read by one task.
 
     Nothing is written if no readable file has a departure column. A file with two columns that
     differ only in case raises ``ValueError``, because one of them would be lost.
     """
     require_apart(spark, source, output)
     with scratch_scope(spark):
-        files = _inspect(open_folder(spark, source, deep=False))
+        files = _inspect(open_folder(spark, source, deep=False), multi_line)
         headers, found = materialize_observing(
             files.select("file_path", "modified_at", "header", "problem", "data_rows"),
             files=F.count("*"),
@@ -82,8 +84,8 @@ def ingest_trips(
         return replace(report, months=LAYOUTS[layout](trips, output), columns=columns)
 
 
-def _inspect(files: DataFrame) -> DataFrame:
+def _inspect(files: DataFrame, multi_line: bool) -> DataFrame:
     """Inspect the exports. An input column named like the month label becomes ``source_period``."""
-    inspected = trip_files.lowercase_headers(trip_files.inspect_exports(files))
+    inspected = trip_files.lowercase_headers(trip_files.inspect_exports(files, multi_line))
     header = F.transform("header", lambda name: F.when(name == "period", "source_period").otherwise(name))
     return inspected.withColumn("header", header)

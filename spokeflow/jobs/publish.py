@@ -83,13 +83,7 @@ def publish_months(trips: DataFrame, site: Site) -> Sequence[str]:
         "object_key": keys.metrics_key(keys.month_file_name(F.col("period"))),
     }
     with scratch_scope(spark):
-        flow, found = materialize_observing(
-            station_flow(trips).withColumns(name),
-            months=F.collect_set("period"),
-            unwritable=F.min(F.when(F.col("station_name").contains("\n"), F.col("station_name"))),
-        )
-        if found["unwritable"]:
-            raise ValueError(f"a metrics file can't hold the line break in {found['unwritable']!r}")
+        flow, found = materialize_observing(station_flow(trips).withColumns(name), months=F.collect_set("period"))
         names = flow.select(*OBJECT_NAME).distinct()
         announce(ObjectStore(spark, site.store_root).put_csv(names, flow, METRICS_COLUMNS), site.queue)
     return sorted(found["months"])

@@ -13,9 +13,9 @@ from spokeflow.scratch import materialize, materialize_observing
 from spokeflow.sources.csv_files import column_names, inspect_csv, is_readable, read_fields, read_rows
 
 
-def inspect_exports(files: DataFrame) -> DataFrame:
+def inspect_exports(files: DataFrame, multi_line: bool = False) -> DataFrame:
     """Inspect the listed files of a drop folder. Those that aren't UTF-8 are Latin-1."""
-    return inspect_csv(files.where(is_listed(F.col("file_path"))), latin1_fallback=True)
+    return inspect_csv(files.where(is_listed(F.col("file_path"))), latin1_fallback=True, multi_line=multi_line)
 
 
 def lowercase_headers(files: DataFrame) -> DataFrame:

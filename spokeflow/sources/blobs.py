@@ -54,14 +54,17 @@ def find_files(batches: Batches) -> Batches:
         yield from _entry_batches(_entry(uri, info) for uri, info in found if info.is_file)
 
 
-def read_blocks(batches: Batches, block_bytes: int) -> Batches:
-    """Add ``content``: the whole lines of ``uri`` that begin in the block at ``offset``."""
+def read_blocks(batches: Batches, batch_bytes: int) -> Batches:
+    """Add ``content``: the whole lines of ``uri`` that begin in the ``length`` bytes from ``offset``.
+
+    Rows are passed on whenever their contents add up to ``batch_bytes``.
+    """
     for batch in batches:
         blocks, held, done = [], 0, 0
-        for place in batch.select(["uri", "size", "offset"]).to_pylist():
-            blocks.append(_read_block(**place, length=block_bytes))
+        for place in batch.select(["uri", "size", "offset", "length"]).to_pylist():
+            blocks.append(_read_block(**place))
             held += len(blocks[-1])
-            if held >= block_bytes or done + len(blocks) == len(batch):
+            if held >= batch_bytes or done + len(blocks) == len(batch):
                 content = pa.array(blocks, pa.binary())
                 yield batch.slice(done, len(blocks)).append_column("content", content)
                 blocks, held, done = [], 0, done + len(blocks)

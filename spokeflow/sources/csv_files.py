@@ -29,7 +29,7 @@ SMALL_TABLE_BYTES = LARGE_FILE_BYTES // 4
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
-def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
+def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: bool = False) -> DataFrame:
     """Add to a file frame what is true of each file as a whole.
 
     * ``header``: its column names as written.
@@ -37,8 +37,11 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False) -> DataFrame:
     * ``problem``: null if it is readable, else ``no_header``, ``long_row`` or ``not_utf8``. With
       ``latin1_fallback`` the last is no problem and the whole file is read as Latin-1.
     * ``data_rows``: the number of its non-empty lines after the header, null if it is unreadable.
+
+    A record is one line. ``multi_line`` allows line breaks inside quotes, at the price that no file
+    can be split: a task couldn't tell whether its block starts inside quotes.
     """
-    measured = per_form(files, _measure_packed, _measure_loose)
+    measured = per_form(files.withColumn("multi_line", F.lit(multi_line)), _measure_packed, _measure_loose)
     names = csv_text.split_fields(F.col("header_line"))
     problem = F.when(F.col("header").isNull(), "no_header").when(
         F.col("widest") > F.array_size("header"), "long_row"
@@ -133,7 +136,8 @@ def _with_lines(blocks: DataFrame, starts_file: Column) -> DataFrame:
     content = F.col("content")
     body = F.when(starts_file, csv_text.without_byte_order_mark(content)).otherwise(content)
     text = csv_text.decode_text(body, F.col("is_utf8"))
-    return compute_once(blocks, lines=csv_text.split_lines(text))
+    lines = F.when(F.col("multi_line"), csv_text.split_records(text)).otherwise(csv_text.split_lines(text))
+    return compute_once(blocks, lines=lines)
 
 
 def _measure_blocks(blocks: DataFrame, starts_file: Column) -> DataFrame:
@@ -159,7 +163,7 @@ def _measure_packed(files: DataFrame) -> DataFrame:
 
 def _measure_loose(files: DataFrame) -> DataFrame:
     """Combine the facts of each file's blocks, and keep them so that no reader repeats the pass."""
-    blocks = _measure_blocks(read_blocks(files), F.col("offset") == 0)
+    blocks = _measure_blocks(read_blocks(files, F.col("multi_line")), F.col("offset") == 0)
     filled_offset = F.when(F.col("line_count") > 0, F.col("offset"))
     # A later block can show the file to be Latin-1, so the header travels as bytes.
     header_bytes = csv_text.encode_text(F.col("header_line"), F.col("is_utf8"))
@@ -186,9 +190,9 @@ def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The data lines of each block that has any, and one empty batch for a file that has none."""
-    needed = dict.fromkeys([*keep, "uri", "size", "is_utf8", "header_offset", "problem", "data_rows"])
+    needed = dict.fromkeys([*keep, "uri", "size", "multi_line", "is_utf8", "header_offset", "problem", "data_rows"])
     starts_file = F.col("offset") == 0
-    blocks = _with_lines(read_blocks(files.select(*needed)), starts_file)
+    blocks = _with_lines(read_blocks(files.select(*needed), F.col("multi_line")), starts_file)
     first_line = F.when(F.col("offset") == F.col("header_offset"), 2).otherwise(1)
     lines = F.when(is_readable(), F.slice("lines", first_line, F.array_size("lines")))
     stands_for_file = starts_file & (~is_readable() | (F.col("data_rows") == 0))

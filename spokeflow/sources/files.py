@@ -127,16 +127,17 @@ def relative_path(root: str) -> Column:
     return F.substr(F.col("uri"), F.lit(len(root) + 2))
 
 
-def read_blocks(files: DataFrame) -> DataFrame:
+def read_blocks(files: DataFrame, in_one_piece: Column) -> DataFrame:
     """Cut loose files into blocks of whole lines: one row per block with ``offset`` and ``content``.
 
-    Only byte ranges are shuffled, so a file of any size is read by all tasks together.
+    Only byte ranges are shuffled, so a file of any size is read by all tasks together, unless it
+    has to be read ``in_one_piece``.
     """
-    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    offsets = F.sequence(F.lit(0), last_byte, F.lit(BLOCK_BYTES))
-    ranges = _dealt_out(files.withColumn("offset", F.explode(offsets)), "uri", "offset")
+    length = F.when(in_one_piece, F.col("size") + 1).otherwise(BLOCK_BYTES)
+    offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), length)
+    ranges = _dealt_out(files.withColumns({"offset": F.explode(offsets), "length": length}), "uri", "offset")
     schema = StructType([*ranges.schema]).add("content", BinaryType()).toNullable()
-    return ranges.mapInArrow(partial(blobs.read_blocks, block_bytes=BLOCK_BYTES), schema)
+    return ranges.mapInArrow(partial(blobs.read_blocks, batch_bytes=BLOCK_BYTES), schema)
 
 
 def copy_files(files: DataFrame, target: Column) -> DataFrame:

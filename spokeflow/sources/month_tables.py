@@ -46,10 +46,10 @@ def write_month_csv(trips: DataFrame, path: str) -> list[str]:
     return _write_folders(marked, lambda writer: writer.csv(path, **CSV_OPTIONS))
 
 
-def read_month_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_month_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
     """The leading ``columns`` of the files made by :func:`write_month_csv`, with ``period``."""
     schema = ", ".join(f"{quoted(name)} STRING" for name in [*columns, "period"])
-    texts = spark.read.schema(schema).csv(path, **CSV_OPTIONS)
+    texts = spark.read.schema(schema).csv(path, multiLine=multi_line, **CSV_OPTIONS)
     return texts.withColumn("departure", F.col("departure").cast("timestamp_ntz"))
 
 

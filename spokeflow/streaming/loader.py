@@ -26,17 +26,19 @@ def start_loader(
     dead_letters: str,
     checkpoint: str,
     interval: str | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
     """Upsert every announced metrics file into the keyed table.
 
     A file is read as it is now, once per batch however often it was announced, so an old
     notification can't bring back old counts. What can't be loaded is kept in ``notifications`` and
     ``rows`` under ``dead_letters``. A storage error stops the query; a restart repeats the batch.
+    ``multi_line`` allows station names with line breaks, but has each file read by one task.
     """
     store = ObjectStore(spark, store_root)
 
     def load(entries: DataFrame, batch_id: int) -> None:
-        files = _announced_files(entries, store, f"{dead_letters}/notifications", batch_id)
+        files = _announced_files(entries, store, f"{dead_letters}/notifications", batch_id, multi_line)
         load_metrics_files(files, table, f"{dead_letters}/rows", batch_id)
 
     return start_batches(_entries(spark, queue), load, checkpoint, interval)
@@ -72,10 +74,10 @@ def _entries(spark: SparkSession, queue: str) -> DataFrame:
 
 
 def _announced_files(
-    entries: DataFrame, store: ObjectStore, dead_letters: str, batch_id: int
+    entries: DataFrame, store: ObjectStore, dead_letters: str, batch_id: int, multi_line: bool = False
 ) -> DataFrame:
     """Inspect the files that a batch names, and set aside the entries that lead to no usable one."""
     entries = materialize(entries, store.spark)
-    files = settle(inspect_csv(store.lookup(entries.where(F.col("reason").isNull()))))
+    files = settle(inspect_csv(store.lookup(entries.where(F.col("reason").isNull())), multi_line=multi_line))
     append_batch(notifications.dead_letters(entries, files), dead_letters, batch_id)
     return files

@@ -76,7 +76,7 @@ def _trips() -> list[tuple]:
     ]
     resent = [(*row[:-1], datetime(2024, 9, 1)) for row in rows[:40]]
     apart = trip("2022-01-01", "Island", None, departure_id=99, return_id=None, received_at=NOON)
-    return [*rows, *rows[:60], *resent, apart, trip(speed=0.0), trip(speed=-0.0)]
+    return [*rows, *rows[:60], *resent, apart, trip(start="two\r\n\nlines\n"), trip(speed=0.0), trip(speed=-0.0)]
 
 
 def _trip_csv(seed: int, header=TRIP_HEADER, names=NAMES, **dialect) -> str:

@@ -28,8 +28,8 @@ def test_listing_and_finding_keep_the_callers_scheme(bucket):
 
 
 def test_a_block_holds_the_lines_that_begin_in_it(bucket):
-    places = [{"uri": f"{bucket}/in/a b.csv", "size": 14, "offset": offset} for offset in (0, 5, 10)]
-    blocks = run(blobs.read_blocks, places, block_bytes=5)
+    places = [{"uri": f"{bucket}/in/a b.csv", "size": 14, "offset": offset, "length": 5} for offset in (0, 5, 10)]
+    blocks = run(blobs.read_blocks, places, batch_bytes=5)
     assert [block["content"] for block in blocks] == [b"one\ntwo\n", b"three\n", b""]
 
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PythonException
@@ -96,6 +97,15 @@ def test_stray_quotes_and_very_long_fields(open_files):
     assert_rows(read_rows(inspected, ["a", "b"]), [('5" bolt', "open"), (long_text, "in\rside")])
 
 
+def test_line_breaks_inside_quotes_on_request(open_files):
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product('x,"\r\n', repeat=length)]
+    rows, content = list(zip(texts, reversed(texts))), io.StringIO()
+    csv.writer(content).writerows([("a", "b"), *rows])
+    found = open_files({"x": content.getvalue(), "stray": 'a,b\n\n5" bolt,1\n"open'})
+    expected = [*rows, ('5" bolt', "1"), ("open", None)]
+    assert_rows(read_rows(inspect_csv(found, multi_line=True), ["a", "b"]), expected)
+
+
 def test_other_columns_go_into_a_map(open_files):
     inspected = inspect_csv(open_files({"x": "z,a,y\n1,2\n", "y": "a\n3\n"}))
     assert_rows(read_rows(inspected, ["a"], rest="rest"), [("2", {"y": None, "z": "1"}), ("3", {})])

@@ -81,6 +81,13 @@ def test_any_text_comes_back_from_the_months(spark, tmp_path, layout):
         assert_rows(read_month_csv(spark, output, report.columns).select("return_name", "note"), rows)
 
 
+def test_notes_may_span_lines_on_request(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"x.csv": 'departure,note\n2020-05-01,"flat\r\ntyre, again"\n'})
+    report = ingest_trips(spark, source, f"{tmp_path}/out", multi_line=True)
+    months = read_month_csv(spark, f"{tmp_path}/out", report.columns, multi_line=True)
+    assert_rows(months.select("note"), [("flat\r\ntyre, again",)])
+
+
 def test_one_month_is_read_without_the_others(spark, tmp_path):
     output = str(tmp_path / "out")
     ingest_trips(spark, write_files(tmp_path / "in", DROP_FOLDER), output, layout="parquet")

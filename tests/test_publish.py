@@ -78,11 +78,11 @@ def test_late_trips_republish_only_their_months(spark, tmp_path):
     assert announced(spark, site.queue).count() == 3
 
 
-def test_a_name_that_a_metrics_file_cannot_hold_stops_publishing(spark, tmp_path):
+def test_a_line_break_in_a_name_is_published_inside_quotes(spark, tmp_path):
     site = Site(str(tmp_path / "store"), "b", str(tmp_path / "queue"))
-    with pytest.raises(ValueError, match="line break"):
-        publish_months(clean_trips(frame(spark, [trip(start="two\nlines")])), site)
-    assert not files_below(tmp_path)
+    publish_months(clean_trips(frame(spark, [trip(start="two\nlines")])), site)
+    published = (tmp_path / "store/b/metrics/metrics_2024-05.csv").read_text()
+    assert published == METRICS_HEADER + '"two\nlines",1,0\nB,0,1\n'
 
 
 def test_no_key_leads_out_of_the_store(spark, tmp_path):
