@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,17 +18,17 @@ from spokeflow.sources.month_tables import read_month_csv
 from spokeflow.streaming import files, loader, trips
 
 
-def _run_all(spark: SparkSession, source: str, workspace: str, stop_after: str = "export"):
+def _run_all(spark: SparkSession, source: str, workspace: str, stop_after: str = "export") -> end_to_end.RunReport:
     """Run every stage from a drop folder to the BI export, going on where an earlier run stopped."""
     return end_to_end.run_all_stages(spark, source, end_to_end.Workspace(workspace), stop_after)
 
 
-def _apply_puts(spark: SparkSession, put_log: str, table: str, quarantine: str):
+def _apply_puts(spark: SparkSession, put_log: str, table: str, quarantine: str) -> int:
     """Apply the write requests in a folder of JSON lines to the keyed table."""
     return load.apply_puts(read_put_log(spark, put_log), table, quarantine)
 
 
-def _export_daily(spark: SparkSession, source: str, output: str, from_months: bool = False):
+def _export_daily(spark: SparkSession, source: str, output: str, from_months: bool = False) -> None:
     """Write the dashboard's daily series from a table of reported trips, or from ingested CSV months."""
     if from_months:
         clean = with_numbers(read_month_csv(spark, source, schemas.TRIP_COLUMNS))
@@ -37,7 +37,7 @@ def _export_daily(spark: SparkSession, source: str, output: str, from_months: bo
     export.export_daily_series(clean, output)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None):
+def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder; show its first rows or save it as new Parquet."""
     result = all_queries()[name](spark, data_dir)
     if output:
@@ -96,7 +96,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(outcome)
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, choices) -> None:
+def _add_argument(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, choices: Collection[str] | None
+) -> None:
     option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is inspect.Parameter.empty:
         command.add_argument(parameter.name, choices=choices)

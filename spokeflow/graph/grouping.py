@@ -10,6 +10,8 @@ from spokeflow.graph import EDGES_PER_TASK, kernels
 from spokeflow.scratch import materialize, materialize_counting
 
 _LABELS = "node BIGINT, label BIGINT"
+# Dividing edges into communities takes a task far longer than following them.
+_COMMUNITY_EDGES_PER_TASK = EDGES_PER_TASK // 5
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -20,18 +22,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     constant factor (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     unweighted = edges.select("source", "target", F.lit(1).alias("weight"))
-    return _contract(unweighted, _join_least_neighbour, kernels.label_components, edges_per_task)
+    return _shrink(unweighted, _join_least_neighbour, kernels.label_components, edges_per_task)
 
 
-def communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def communities(edges: DataFrame, edges_per_task: int = _COMMUNITY_EDGES_PER_TASK) -> DataFrame:
     """Divide the nodes into connected groups of high modularity, by whole-numbered ``weight``.
 
     The result is laid out like that of :func:`connected_components` and is the same in every run.
     """
-    return _contract(edges, _join_best_neighbour, kernels.label_communities, edges_per_task)
+    return _shrink(edges, _join_best_neighbour, kernels.label_communities, edges_per_task)
 
 
-def _contract(
+def _shrink(
     edges: DataFrame,
     choose_moves: Callable[[DataFrame, int], DataFrame],
     finish: Callable,
@@ -64,32 +66,43 @@ def _join_least_neighbour(edges: DataFrame, step: int) -> DataFrame:
 def _join_best_neighbour(edges: DataFrame, step: int) -> DataFrame:
     """Moves that raise modularity even when all are made at once; none only if no merge would."""
     total = 2.0 * edges.agg(F.sum("weight")).first()[0]
-    ends = _from_both_ends(edges)
-    degrees = materialize(ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
-    gain = F.col("weight") * total - F.col("degree") * F.col("host_degree")
-    tie_break = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"), F.lit(step))
-    wish = F.struct(gain.alias("gain"), tie_break, "neighbour", "weight", "degree", "host_degree")
-    wishes = materialize(
-        ends.where(F.col("node") != F.col("neighbour"))
-        .join(degrees, "node")
-        .join(degrees.toDF("neighbour", "host_degree"), "neighbour")
-        .where(gain > 0)
-        .groupBy("node")
-        .agg(F.max(wish).alias("wish"))
-        .select("node", "wish.gain", "wish.neighbour", "wish.weight", "wish.degree", "wish.host_degree")
-    )
+    wishes = materialize(_best_neighbours(edges, total, step))
     # A node moves only towards a lower rank, and only to a host that stays where it is.
     leaving = wishes.where(_rank("neighbour", step) < _rank("node", step))
     guests = leaving.join(leaving.select(F.col("node").alias("neighbour")), "neighbour", "left_anti")
     hosts = guests.groupBy("neighbour").agg(
         F.sum("degree").alias("guest_degree"), F.max_by("node", F.struct("gain", "node")).alias("first")
     )
+    # The best guest gets in, and any other that gains even if all the rest get in before it.
     others = F.col("host_degree") + F.col("guest_degree") - F.col("degree")
     gains_anyway = F.col("weight") * total > F.col("degree") * others
     admitted = guests.join(hosts, "neighbour").where(gains_anyway | (F.col("node") == F.col("first")))
     return admitted.select("node", F.col("neighbour").alias("label"))
 
 
+def _best_neighbours(edges: DataFrame, total_degree: float, step: int) -> DataFrame:
+    """For each node that gains by some merge, the ``neighbour`` with the most significant gain.
+
+    By plain gain a hub would draw in too many (Noack and Rotta, "Multi-level algorithms for
+    modularity clustering", 2009).
+    """
+    ends = _from_both_ends(edges)
+    degrees = materialize(ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
+    by_chance = F.col("degree") * F.col("host_degree")
+    gain = (F.col("weight") * total_degree - by_chance) / F.sqrt(by_chance)
+    tie_break = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"), F.lit(step))
+    wish = F.struct(gain.alias("gain"), tie_break.alias("tie_break"), "neighbour", "weight", "degree", "host_degree")
+    return (
+        ends.where(F.col("node") != F.col("neighbour"))
+        .join(degrees, "node")
+        .join(degrees.toDF("neighbour", "host_degree"), "neighbour")
+        .where(gain > 0)
+        .groupBy("node")
+        .agg(F.max(wish).alias("wish"))
+        .select("node", "wish.*")
+    )
+
+
 def _rank(node: str, step: int) -> Column:
     """A strict order of the nodes that is shuffled anew for each step."""
     return F.array(F.xxhash64(node, F.lit(step)), F.col(node))

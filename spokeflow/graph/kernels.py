@@ -10,6 +10,9 @@ from spokeflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_MAX_ORDERS = 20
+_EDGES_TO_TRY = 15_000
+
 
 def label_components(edges: pa.Table) -> pa.Table:
     """Give each node the ``label`` of its connected component."""
@@ -18,26 +21,16 @@ def label_components(edges: pa.Table) -> pa.Table:
 
 
 def label_communities(edges: pa.Table) -> pa.Table:
-    """Give each node the ``label`` of a connected community, by the Louvain method.
+    """Give each node the ``label`` of a connected community.
 
-    See Blondel et al., "Fast unfolding of communities in large networks" (2008). The method is run
-    again from its own result, which frees nodes that an early merge put on the wrong side.
+    In a small graph the result depends much on the order of the nodes, so several are tried.
     """
     nodes, source, target = _numbered(edges)
-    weight = edges["weight"].to_numpy()
-    community = np.arange(len(nodes))
-    for _ in range(2):
-        community = _move_nodes(source, target, weight, community)
-        while True:
-            groups, community = np.unique(community, return_inverse=True)
-            singles = np.arange(len(groups))
-            merged = _move_nodes(community[source], community[target], weight, singles)
-            if np.array_equal(merged, singles):
-                break
-            community = merged[community]
-        inside = community[source] == community[target]
-        community = _component_roots(len(nodes), source[inside], target[inside])
-    return pa.table({"node": nodes, "label": nodes[community]})
+    weight, random = edges["weight"].to_numpy(), np.random.default_rng(0)
+    orders = (random.permutation(len(nodes)) for _ in range(np.clip(_EDGES_TO_TRY // len(edges), 1, _MAX_ORDERS)))
+    divisions = (_louvain(order[source], order[target], weight, len(nodes))[order] for order in orders)
+    best = max(divisions, key=lambda community: _modularity(community[source], community[target], weight))
+    return pa.table({"node": nodes, "label": nodes[best]})
 
 
 def push_visits(edges: pa.Table, sources: pa.Table, damping: float, tolerance: float) -> pa.Table:
@@ -90,7 +83,7 @@ def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, positions[: len(edges)], positions[len(edges) :]
 
 
-def _by_node(nodes: np.ndarray, rows: pa.Table, column: str, default) -> np.ndarray:
+def _by_node(nodes: np.ndarray, rows: pa.Table, column: str, default: float | bool) -> np.ndarray:
     values = np.full(len(nodes), default)
     values[np.searchsorted(nodes, rows["node"].to_numpy())] = rows[column].to_numpy()
     return values
@@ -106,6 +99,31 @@ def _component_roots(count: int, source: np.ndarray, target: np.ndarray) -> np.n
     return root
 
 
+def _modularity(source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> float:
+    volumes = np.bincount(np.concatenate([source, target]), np.tile(weight, 2))
+    return weight[source == target].sum() / weight.sum() - ((volumes / volumes.sum()) ** 2).sum()
+
+
+def _louvain(source: np.ndarray, target: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+    """Each node's community, after Blondel et al., "Fast unfolding of communities in large networks".
+
+    The method is run again from its own result, which frees nodes that an early merge misplaced.
+    """
+    community = np.arange(count)
+    for _ in range(2):
+        community = _move_nodes(source, target, weight, community)
+        while True:
+            groups, community = np.unique(community, return_inverse=True)
+            singles = np.arange(len(groups))
+            merged = _move_nodes(community[source], community[target], weight, singles)
+            if np.array_equal(merged, singles):
+                break
+            community = merged[community]
+        inside = community[source] == community[target]
+        community = _component_roots(count, source[inside], target[inside])
+    return community
+
+
 def _move_nodes(
     source: np.ndarray, target: np.ndarray, weight: np.ndarray, start: np.ndarray
 ) -> np.ndarray:

@@ -32,18 +32,22 @@ class Workspace:
 
     @property
     def site(self) -> Site:
+        """Where metrics are published and announced."""
         return Site(f"{self.root}/store", self.bucket, f"{self.root}/queue")
 
     @property
     def raw_zone(self) -> str:
+        """The monthly trips."""
         return f"{self.site.store_root}/{self.bucket}/{RAW_ZONE}"
 
     @property
     def table(self) -> str:
+        """The keyed table."""
         return f"{self.root}/table"
 
     @property
     def export(self) -> str:
+        """The file for the BI tool."""
         return f"{self.root}/station_metrics.csv"
 
     def load_announced(self, spark: SparkSession) -> None:

@@ -4,7 +4,7 @@ Windows here run over rows that were first reduced to calendar slots, so the bus
 no more room in a task than any other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import hour_start, iso_weekday
@@ -82,6 +82,6 @@ def daily_stock_swing(trips: DataFrame) -> DataFrame:
     )
 
 
-def _count_moves(grouped) -> DataFrame:
+def _count_moves(grouped: GroupedData) -> DataFrame:
     departs = F.col("departs")
     return grouped.agg(F.count_if(departs).alias("departures"), F.count_if(~departs).alias("returns"))

@@ -2,19 +2,23 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``(FileSystem, Path)`` pair for a path or URI."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, which means the same on every machine."""
+    """The absolute URI of a path, with mount points resolved, which means the same to any program."""
     file_system, located = hadoop_path(spark, path)
-    return file_system.makeQualified(located).toString().rstrip("/")
+    existing, rest = file_system.makeQualified(located), []
+    while not (existing.isRoot() or file_system.exists(existing)):
+        existing, rest = existing.getParent(), [existing.getName(), *rest]
+    return "/".join([file_system.resolvePath(existing).toString().rstrip("/"), *rest])
 
 
 def literal_pattern(path: str) -> str:

@@ -29,6 +29,11 @@ def clustered_edges(seed: int, sites: int = 6, size: int = 8) -> list[tuple[int,
     return [(*ends, weight) for ends, weight in weights.items()]
 
 
+def divide(edges) -> dict[int, int]:
+    table = pa.table(list(zip(*edges)), names=["source", "target", "weight"])
+    return dict(zip(*kernels.label_communities(table).to_pydict().values()))
+
+
 def modularity(edges, community) -> float:
     total, inside, volume = sum(weight for *_, weight in edges), 0, Counter()
     for source, target, weight in edges:
@@ -94,13 +99,16 @@ def test_communities_do_not_depend_on_edge_order():
     for seed in range(100):
         rng = random.Random(seed)
         edges = clustered_edges(seed, sites=rng.randint(2, 5), size=rng.randint(2, 8))
-        results = []
-        for _ in range(2):
-            rng.shuffle(edges)
-            table = pa.table(list(zip(*edges)), names=["source", "target", "weight"])
-            results.append(dict(zip(*kernels.label_communities(table).to_pydict().values())))
-        assert results[0] == results[1]
-        assert modularity(edges, results[0]) >= 0.95 * greedy_modularity(edges)
+        assert divide(edges) == divide(rng.sample(edges, len(edges)))
+        assert modularity(edges, divide(edges)) >= 0.95 * greedy_modularity(edges)
+
+
+def test_communities_of_small_graphs_without_structure():
+    for seed in range(300):
+        rng = random.Random(seed)
+        size = rng.randint(3, 20)
+        edges = [(*rng.sample(range(size), 2), rng.randint(1, 5)) for _ in range(size * rng.randint(1, 12))]
+        assert modularity(edges, divide(edges)) >= 0.95 * greedy_modularity(edges) - 1e-12
 
 
 @pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 6])

@@ -30,3 +30,8 @@ def test_a_scope_removes_its_own_folders_only_even_after_a_failure(spark):
         inner = new_folder(spark, "inner")
         raise ZeroDivisionError
     assert exists(spark, outer) and not exists(spark, inner)
+
+
+def test_paths_below_a_mount_point_are_resolved_before_they_exist(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./data", tmp_path.as_uri())
+    assert qualified(spark, "viewfs://made-up/data/new/a b/") == f"file:{tmp_path}/new/a b"
