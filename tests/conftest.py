@@ -13,8 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Short jobs end before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         # Clocks here skip an hour in spring, which would show if any result went through the zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
