@@ -73,6 +73,8 @@ def ingest_trips(
         report, present = IngestReport(found["files"], found["skipped"], found["rows"]), column_names(headers)
         if "departure" not in present:
             log.warning("no readable file in %s has a departure column: %s", source, report)
+            for file_path, problem in skipped_files(headers).toLocalIterator():
+                log.warning("skipped %s: %s", file_path, problem)
             return report
         if report.files_skipped:
             append_batch(skipped_files(headers), f"{output}/{SKIPPED_FILES}", found["fingerprint"])

@@ -1,6 +1,6 @@
 """Raw trip exports: files whose encodings and headers vary from one to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.frames import compute_once, quoted
@@ -126,10 +126,13 @@ def read_inferred(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """Per lower-cased column name: how many inspected files have it, how it varies, how full it is."""
     is_first = F.col("column_no") == 0
+    # Where a file has a name twice, only the fuller column counts, or its rows would count twice.
+    fullest = Window.partitionBy("file_path", F.lower("spelling")).orderBy(F.desc("filled"), "column_no")
     columns, total = materialize_observing(
         _cells(files)
         .groupBy("file_path", "data_rows", "column_no", F.col("column_name").alias("spelling"))
-        .agg(F.count("value").alias("filled")),
+        .agg(F.count("value").alias("filled"))
+        .withColumn("filled", F.when(F.row_number().over(fullest) == 1, F.col("filled"))),
         files=F.count_if(is_first),
         rows=F.sum(F.when(is_first, F.col("data_rows"))),
     )

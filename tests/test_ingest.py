@@ -98,9 +98,10 @@ def test_one_month_is_read_without_the_others(spark, tmp_path):
 
 
 @pytest.mark.parametrize("contents", [{}, {"x.csv": ""}, {"x.csv": "start,departure \n2020-05-01,2020-05-01\n"}])
-def test_nothing_is_written_without_a_departure_column(spark, tmp_path, contents):
+def test_nothing_is_written_without_a_departure_column(spark, tmp_path, caplog, contents):
     report = ingest_trips(spark, write_files(tmp_path / "in", contents), str(tmp_path / "out"))
     assert not report.months
+    assert caplog.text.count("skipped x.csv: no_header") == report.files_skipped
     assert not (tmp_path / "out").exists()
 
 

@@ -115,6 +115,12 @@ def test_inferred_types_fit_every_file(spark, tmp_path):
     assert_rows(rows, [(7, 1.0, "1", None), (None, 2.0, "2", None), (None, 2.5, "NA", None)])
 
 
+def test_a_name_that_one_file_has_twice_fills_its_rows_once(spark, tmp_path):
+    contents = {"a.csv": "Note,NOTE\nx,y\n,y\n,\n", "b.csv": "other\n1\n"}
+    files = trip_files.inspect_exports(open_folder(spark, pack_files(tmp_path / "in", contents)))
+    assert_rows(trip_files.header_drift(files), [("note", 1, 1, 2, 2, 2, 2), ("other", 1, 1, 1, 1, 1, 3)])
+
+
 def test_renames_and_new_ids_chain_into_one_station(spark):
     uses = [(7, "Old"), (7, "New"), (3, "New"), (3, "NEW"), (3, " "), (9, " "), (9, "Other"), (None, "Old")]
     trips = frame(spark, [trip(start=name, departure_id=number, return_id=None) for number, name in uses])
