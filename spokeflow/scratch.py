@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from spokeflow.paths import hadoop_path
 from spokeflow.session import is_local
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +59,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            file_system, located = hadoop_path(spark, folder)
-            file_system.delete(located, True)
+            _remove(spark, folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -64,7 +78,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _table_folders.pop(table))
 
 
 def materialize_observing(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -84,3 +106,8 @@ def observe(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observati
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     return rows.observe(observation, *named), observation
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, located = hadoop_path(spark, own_folder)
+    file_system.delete(located, True)

@@ -31,4 +31,9 @@ def task_count(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, shuffle_width(spark))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

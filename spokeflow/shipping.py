@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions inside each task. They may use no other module of the package."""
+    """Send the functions of a module or subpackage inside each task. They may use only others sent so."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
