@@ -81,6 +81,13 @@ def write_pieces(batches: Batches) -> Batches:
         yield pa.record_batch({"uri": pa.array(written, pa.string())})
 
 
+def write_files(batches: Batches) -> Batches:
+    """Write each row as a file of one piece, and return the targets."""
+    for batch in batches:
+        written = [_write_file(row["target"], [row]) for row in batch.to_pylist()]
+        yield pa.record_batch({"uri": pa.array(written, pa.string())})
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

@@ -147,7 +147,7 @@ def copy_files(files: DataFrame, target: Column) -> DataFrame:
         packed=lambda some: some.select("target", "content"),
         loose=lambda some: _dealt_out(some.select("target", "uri"), "target"),
     )
-    return materialize(pieces.mapInArrow(blobs.write_pieces, "uri STRING"))
+    return materialize(pieces.mapInArrow(blobs.write_files, "uri STRING"))
 
 
 def loose_copies(packed: DataFrame) -> DataFrame | None:
