@@ -1,8 +1,4 @@
 """Graph algorithms over edge tables with ``BIGINT`` columns ``source`` and ``target``.
 
-A Spark job per hop would spend its time on scheduling. So Spark shrinks or divides the graph into
-pieces of at most ``EDGES_PER_TASK`` edges, tasks follow many hops within their piece, and Spark
-shuffles what crosses between pieces.
+Each runs the same distributed procedure on a graph of any size, and frees a pass's table after the next.
 """
-
-EDGES_PER_TASK = 250_000

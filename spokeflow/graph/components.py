@@ -1,6 +1,6 @@
 """Connected components by repeated contraction, and the steps that other contractions share."""
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +21,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor (Bögeholz et al., "In-database connected component analysis", 2020). Finished
     components drop out, so all steps together read a small multiple of the edges.
     """
-    links, steps = materialize(undirected(edges).distinct()), []
-    while True:
-        neighbours = from_both_ends(links)
-        order = len(steps) // _STEPS_PER_ORDER
-        least = F.min_by("neighbour", _rank("neighbour", order)).alias("neighbour")
-        label = F.when(_rank("neighbour", order) < _rank("node", order), F.col("neighbour")).otherwise(F.col("node"))
-        steps.append(materialize(neighbours.groupBy("node").agg(least).select("node", label.alias("label"))))
-        between = contract(links, steps[-1]).where(F.col("source") != F.col("target"))
-        remaining, link_count = materialize_counting(between.distinct())
-        discard(links)
-        links = remaining
-        if not link_count:
-            labels = materialize(compose(steps))
-            discard(links, *steps)
-            return named_groups(labels)
+    steps = _contraction(edges)
+    labels = materialize(reduce(lambda later, earlier: relabel(earlier, "label", later), reversed(steps)))
+    discard(*steps)
+    return named_groups(labels)
+
+
+def locality(edges: DataFrame) -> DataFrame:
+    """Per ``node``, the ``path`` of the groups that it merges into, largest first. Sorting by it keeps neighbours close."""
+
+    def extended(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        joined = earlier.join(later.toDF("label", "path"), "label", "left")
+        return joined.select("node", F.array_append(F.coalesce("path", F.array()), F.col("label")).alias("path"))
+
+    steps = _contraction(edges)
+    paths = materialize(reduce(extended, reversed(steps[:-1]), steps[-1].select("node", F.array("label").alias("path"))))
+    discard(*steps)
+    return paths
 
 
 def undirected(edges: DataFrame, *keep: str) -> DataFrame:
@@ -63,20 +65,28 @@ def contract(edges: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     return undirected(relabel(relabel(edges, "source", labels), "target", labels), *keep)
 
 
-def compose(steps: Sequence[DataFrame]) -> DataFrame:
-    """Each node's label after all steps. Going backwards joins each step's table only once."""
-    labels = steps[-1]
-    for earlier in reversed(steps[:-1]):
-        labels = relabel(earlier, "label", labels)
-    return labels
-
-
 def named_groups(labels: DataFrame) -> DataFrame:
     """Per ``node``, the least node of its label as ``group_id``, and their number as ``group_size``."""
     grouped = with_least_and_count(labels, "label", "node", "group_id", "group_size")
     return grouped.select("node", "group_id", "group_size")
 
 
+def _contraction(edges: DataFrame) -> list[DataFrame]:
+    """For each step until no edge is left, a table of the ``label`` that every remaining ``node`` gets."""
+    links, link_count, steps = materialize(undirected(edges).distinct()), None, []
+    while link_count != 0:
+        order = len(steps) // _STEPS_PER_ORDER
+        lesser = F.when(_rank("neighbour", order) < _rank("node", order), F.col("neighbour")).otherwise(F.col("node"))
+        choices = from_both_ends(links).select("node", lesser.alias("label"))
+        steps.append(materialize(choices.groupBy("node").agg(F.min_by("label", _rank("label", order)).alias("label"))))
+        between = contract(links, steps[-1]).where(F.col("source") != F.col("target"))
+        remaining, link_count = materialize_counting(between.distinct())
+        discard(links)
+        links = remaining
+    discard(links)
+    return steps
+
+
 def _rank(node: str, order: int) -> Column:
     """A strict order of the nodes, since the hash maps 64-bit integers one to one."""
     return F.xxhash64(F.lit(order), node)

@@ -2,7 +2,7 @@
 
 The edges are cut into blocks by source. In each pass, every block works on its own until nothing
 inside it changes. The result doesn't depend on the cut, but the fewer edges cross it the fewer
-passes are needed, and stations of one site tend to have neighbouring ids.
+passes are needed, so blocks follow the groups into which the graph contracts.
 """
 
 import math
@@ -14,9 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.graph import EDGES_PER_TASK, kernels
-from spokeflow.scratch import materialize, materialize_counting, materialize_observing
+from spokeflow.graph import kernels
+from spokeflow.graph.components import locality
+from spokeflow.scratch import discard, materialize, materialize_counting, materialize_observing
+from spokeflow.session import task_count
 
+EDGES_PER_TASK = 250_000
 _MIXED_PASSES = 6
 # Mixing is no longer tried after this many passes, because only plain passes are sure to converge.
 _LAST_MIXING_PASS = 60
@@ -36,9 +39,8 @@ def page_rank(
     blocks = _Blocks(edges, edges_per_task)
     exits = blocks.edges.select(F.col("source").alias("node"), F.col("weight").alias("out_weight"))
     nodes = exits.union(blocks.edges.select("target", F.lit(0))).groupBy("node")
-    history = nodes.agg(F.sum("out_weight").alias("out_weight")).withColumns(
-        {"past_visits": F.lit([1.0]), "past_pending": F.lit([1.0])}
-    )
+    start = {"past_visits": F.lit([1.0]), "past_pending": F.lit([1.0])}
+    history = materialize(nodes.agg(F.sum("out_weight").alias("out_weight")).withColumns(start))
     push, mix = partial(kernels.push_visits, damping=damping, tolerance=tolerance / 1000), [1.0]
     for pass_no in count():
         state = history.withColumns({name: _mixed(f"past_{name}", mix) for name in ("visits", "pending")})
@@ -46,13 +48,16 @@ def page_rank(
         arrivals = blocks.apply(push, sources, "node BIGINT, arrived DOUBLE, not_passed_on DOUBLE")
         depth = min(len(mix) + 1, _MIXED_PASSES) if pass_no < _LAST_MIXING_PASS else 1
         products = (f"sum(past_pending[{i}] * past_pending[{j}])" for i in range(depth) for j in range(depth))
+        previous = history
         history, seen = materialize_observing(
             _with_arrivals(state, arrivals, depth),
             unsettled=F.count_if(F.abs(F.col("past_pending")[0]) > tolerance),
             visits=F.sum(F.col("past_visits")[0]),
             products=F.array(*map(F.expr, products)),
         )
+        discard(previous)
         if not seen["unsettled"]:
+            blocks.discard()
             return history.select("node", (F.col("past_visits")[0] / F.lit(seen["visits"])).alias("score"))
         mix = _shortest_mix(np.reshape(seen["products"], (depth, depth)))
 
@@ -88,11 +93,14 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_task: int = E
         busy = blocks.holding(state.where("is_open"))
         shortened = blocks.apply(kernels.relax_distances, state, "node BIGINT, distance DOUBLE", busy)
         # Other blocks may go on from a shortened node. An offer that only ties leaves it closed.
-        offers = shortened.withColumn("is_open", F.lit(blocks.count > 1))
+        offers = shortened.withColumn("is_open", F.lit(True))
         both = state.withColumn("is_open", F.lit(False)).union(offers)
         best = both.groupBy("node").agg(F.min(F.struct("distance", "is_open")).alias("best"))
+        previous = state
         state, seen = materialize_observing(best.select("node", "best.*"), open_nodes=F.count_if("is_open"))
+        discard(previous)
         if not seen["open_nodes"]:
+            blocks.discard()
             return state.drop("is_open")
 
 
@@ -101,14 +109,13 @@ class _Blocks:
 
     def __init__(self, edges: DataFrame, edges_per_task: int):
         edges, edge_count = materialize_counting(edges.select("source", "target", "weight"))
-        self.count = math.ceil(edge_count / edges_per_task)
-        if self.count > 1:
-            ranges = edges.repartitionByRange(self.count, "source", "target")
-            self.edges = materialize(ranges.withColumn("block", F.spark_partition_id()))
-            self._sources = materialize(self._distinct_sources())
-        else:
-            self.edges = edges.withColumn("block", F.lit(0))
-            self._sources = self._distinct_sources()
+        paths = locality(edges)
+        block_count = max(math.ceil(edge_count / edges_per_task), task_count(edges.sparkSession), 2)
+        placed = edges.join(paths.toDF("source", "path"), "source")
+        ranges = placed.repartitionByRange(block_count, "path", "source", "target").drop("path")
+        self.edges = materialize(ranges.withColumn("block", F.spark_partition_id()))
+        self._sources = materialize(self.edges.select("block", "source").distinct().toDF("block", "node"))
+        discard(edges, paths)
 
     def holding(self, nodes: DataFrame) -> DataFrame:
         """The blocks that have an edge from any of the nodes."""
@@ -117,10 +124,11 @@ class _Blocks:
     def apply(self, kernel: Callable, state: DataFrame, schema: str, only: DataFrame | None = None) -> DataFrame:
         """Call ``kernel`` with each block's edges and the state of their sources."""
         edges, sources = self.edges, self._sources.join(state, "node")
-        if only is not None and self.count > 1:
+        if only is not None:
             edges, sources = (side.join(only, "block", "left_semi") for side in (edges, sources))
         pairs = edges.groupBy("block").cogroup(sources.groupBy("block"))
         return pairs.applyInArrow(lambda block, nodes: kernel(block, nodes), schema)
 
-    def _distinct_sources(self) -> DataFrame:
-        return self.edges.select("block", "source").distinct().toDF("block", "node")
+    def discard(self) -> None:
+        """Free the blocks' tables."""
+        discard(self.edges, self._sources)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import is_positive
+from spokeflow.graph.communities import communities
 from spokeflow.graph.components import connected_components
-from spokeflow.graph.grouping import communities
 from spokeflow.graph.walks import page_rank, shortest_paths
 from spokeflow.operators.medians import lower_medians
 from spokeflow.scratch import materialize
