@@ -19,7 +19,6 @@ SCHEMA = pa.schema(
     ]
 )
 
-MIN_ACTIVE_DAYS = 14
 # A station's correction counts half when it rests on this many moves.
 _PRIOR_MOVES = 50
 _MIN_DISPERSION = 0.01
@@ -28,21 +27,24 @@ _SPELL_MARGIN = 1.0
 
 
 def unusual_days(counts: pa.Table, calendar: dict[str, np.ndarray], threshold: float) -> pa.Table:
-    """The days of one station's life that lie ``threshold`` deviations from what is expected.
+    """From a station's first move on, the days that lie ``threshold`` deviations from what is expected.
 
-    ``calendar`` describes the network's service days in order, and ``counts`` has only such days.
+    ``calendar`` describes every day of the network's service in order, and ``counts`` has only such days.
     """
-    places = np.searchsorted(calendar["day"], counts["day"].to_numpy())
-    if np.count_nonzero(~calendar["is_lost"][places]) < MIN_ACTIVE_DAYS:
-        return SCHEMA.empty_table()
-    life = {name: values[places.min() : places.max() + 1] for name, values in calendar.items()}
+    places = counts["day"].to_numpy() - calendar["day"][0]
+    life = {name: values[places.min() :] for name, values in calendar.items()}
     departures, returns = (
-        np.bincount(places - places.min(), counts[role].to_numpy()) for role in ("departures", "returns")
+        np.bincount(places - places.min(), counts[role].to_numpy(), len(life["day"])) for role in ("departures", "returns")
     )
-    moves, trusted = departures + returns, ~life["is_lost"]
+    moves = departures + returns
+    trusted = ~life["is_lost"] if moves[~life["is_lost"]].any() else np.ones(len(moves), bool)
+    # Long silences are found against the station's plain level, or they would pass for quiet months.
+    plain = _deviance_residual(moves, _scaled_to_station(moves, life, trusted), _MIN_DISPERSION)
+    trusted &= _silent_spells(plain, moves) < 2 * threshold
     expected = _expected_moves(moves, life, trusted)
     score = _deviance_residual(moves, expected, _dispersion(moves[trusted], expected[trusted]))
-    score = _with_silent_spells(score, moves, trusted, threshold + _SPELL_MARGIN)
+    spells = _silent_spells(score, moves)
+    score = np.where(spells >= threshold + _SPELL_MARGIN, -spells, score)
     suggests = np.select([score > 0, life["is_lost"]], ["event", "lost_data"], "outage")
 
     found = np.flatnonzero(np.abs(score) >= threshold)
@@ -51,12 +53,17 @@ def unusual_days(counts: pa.Table, calendar: dict[str, np.ndarray], threshold: f
     return pa.table([names, *[values[found] for values in figures]], SCHEMA.names).cast(SCHEMA)
 
 
+def _scaled_to_station(moves: np.ndarray, days: dict[str, np.ndarray], trusted: np.ndarray) -> np.ndarray:
+    return days["normal_trips"] * moves[trusted].sum() / days["normal_trips"][trusted].sum()
+
+
 def _expected_moves(moves: np.ndarray, days: dict[str, np.ndarray], trusted: np.ndarray) -> np.ndarray:
     """The network's normal days, scaled to the station and corrected by month, weekday and warmth.
 
-    A day is corrected by the station's other days only, so that it can't explain itself away.
+    A day is corrected by the station's other days only, so that it can't explain itself away. A young
+    station has too few to correct anything, and is held against the network's pattern.
     """
-    expected = days["normal_trips"] * moves[trusted].sum() / days["normal_trips"][trusted].sum()
+    expected = _scaled_to_station(moves, days, trusted)
     for circumstance in ("month", "weekday", "warmth_band"):
         alike = days[circumstance] - days[circumstance].min()
         seen, usual = (np.bincount(alike, own)[alike] - own for own in (moves * trusted, expected * trusted))
@@ -70,11 +77,10 @@ def _dispersion(moves: np.ndarray, expected: np.ndarray) -> float:
     return max((excess / expected).sum() / expected.sum(), _MIN_DISPERSION)
 
 
-def _with_silent_spells(score: np.ndarray, moves: np.ndarray, trusted: np.ndarray, threshold: float) -> np.ndarray:
-    """Score successive days without a move together, as a quiet station shows no outage in one day."""
-    spell, is_silent = np.cumsum(moves > 0), (moves == 0) & trusted
-    together = np.sqrt(np.bincount(spell, score**2 * is_silent))[spell]
-    return np.where(is_silent & (together >= threshold), -together, score)
+def _silent_spells(score: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How unusual successive days without a move are together, as a quiet station shows no outage in one day."""
+    spell, is_silent = np.cumsum(moves > 0), moves == 0
+    return np.sqrt(np.bincount(spell, score**2 * is_silent))[spell] * is_silent
 
 
 def _deviance_residual(seen: np.ndarray, expected: np.ndarray, dispersion: float) -> np.ndarray:

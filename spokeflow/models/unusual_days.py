@@ -6,6 +6,8 @@ Each station is then compared with it on its own, from at most one row per date.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,76 +16,65 @@ from spokeflow.frames import empty_frame
 from spokeflow.models.linear import fit_linear, predict_linear
 from spokeflow.models.station_days import SCHEMA, unusual_days
 from spokeflow.operators.daily import plausible_temperature
-from spokeflow.operators.flow import named_stations, trip_ends
-from spokeflow.scratch import materialize, materialize_counting
+from spokeflow.operators.trips import station_moves
 
 # Below this share of its normal trips, the whole network is taken to have lost data.
 LOST_DATA_SHARE = 0.25
-_NEARBY_DAYS = 7
+# Up to so many first or last dates come from unset clocks if they lie over so many days from all others.
+_STRAY_DATES = ((1, 7), (7, 366))
+_USUAL_TEMPERATURE = 10.0
 
 
 def unusual_station_days(trips: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The station days whose departures plus returns lie ``threshold`` deviations from ``expected``.
 
-    Days without any move count too, between a station's first and last, and a spell of them is
-    scored as a whole. ``suggests`` is ``event`` for a surge. A shortfall is ``lost_data`` if the
-    whole network fell short, else ``outage``.
+    Every day from a station's first move to the network's last day is scored, and a spell without any
+    move is scored as a whole, however long. A return counts on its own date. ``suggests`` is ``event``
+    for a surge. A shortfall is ``lost_data`` if the whole network fell short, else ``outage``.
     """
-    schema = from_arrow_schema(SCHEMA)
-    counts = materialize(_daily_counts(trips))
-    service_days, day_count = materialize_counting(_service_days(counts))
-    if not day_count:
-        return empty_frame(trips.sparkSession, schema.toDDL())
-
-    # One row per date, however many trips and stations there are.
-    normal_days = _normal_days(service_days).toArrow().sort_by("day")
+    spark, schema = trips.sparkSession, from_arrow_schema(SCHEMA)
+    reported = _network_days(trips)
+    if not len(reported):
+        return empty_frame(spark, schema.toDDL())
+
+    normal_days = _normal_days(spark.createDataFrame(_service_days(reported)).coalesce(1)).toArrow().sort_by("day")
     calendar = {name: normal_days[name].to_numpy() for name in normal_days.column_names}
     return (
-        named_stations(counts)
-        .join(service_days, "date", "left_semi")
-        .select("station_name", F.unix_date("date").alias("day"), "departures", "returns")
+        station_moves(trips)
+        .groupBy("station_name", F.unix_date(F.to_date("moved_at")).alias("day"))
+        .agg(F.count_if("departs").alias("departures"), F.count_if(~F.col("departs")).alias("returns"))
+        .where(F.col("day").between(*calendar["day"][[0, -1]].tolist()))
         .groupBy("station_name")
         .applyInArrow(lambda own: unusual_days(own, calendar, threshold), schema)
     )
 
 
-def _daily_counts(trips: DataFrame) -> DataFrame:
+def _network_days(trips: DataFrame) -> pa.Table:
+    """One row per date with a departure, however many trips and stations there are."""
     # Decimals add up to the same sum in any order.
-    temperature = F.when(F.col("departs"), plausible_temperature()).cast("decimal(8, 4)")
-    return (
-        trip_ends(trips, ["departure", "temperature"])
-        .groupBy("station_name", F.to_date("departure").alias("date"))
-        .agg(
-            F.count_if("departs").alias("departures"),
-            F.count_if(~F.col("departs")).alias("returns"),
-            F.sum(temperature).alias("temperature_sum"),
-            F.count(temperature).alias("temperature_count"),
-        )
-    )
-
-
-def _service_days(counts: DataFrame) -> DataFrame:
-    """The dates amid days with trips, with their ``trips`` and ``warmth`` in tens of degrees.
-
-    This takes in short spells without any trip and leaves out stray dates from unset clocks.
-    """
-    sums = [F.sum(name).alias(name) for name in ("departures", "temperature_sum", "temperature_count")]
-    shift = F.col("shift")
-    own_temperature = F.max(F.when(shift == 0, F.try_divide("temperature_sum", "temperature_count")))
-    nearby_temperature = F.try_divide(F.sum("temperature_sum"), F.sum("temperature_count"))
-    return (
-        counts.groupBy("date")
-        .agg(*sums)
-        .withColumn("shift", F.explode(F.sequence(F.lit(-_NEARBY_DAYS), F.lit(_NEARBY_DAYS))))
-        .groupBy(F.date_add("date", shift).alias("date"))
-        .agg(
-            F.sum(F.when(shift == 0, F.col("departures")).otherwise(0)).alias("trips"),
-            (F.coalesce(own_temperature, nearby_temperature, F.lit(10)).cast("double") / 10).alias("warmth"),
-            ((F.min(shift) <= 0) & (F.max(shift) >= 0) & (F.count("*") > 1)).alias("in_service"),
-        )
-        .where("in_service")
-        .drop("in_service")
-    )
+    temperature = F.avg(plausible_temperature().cast("decimal(8, 4)")).cast("double")
+    days = trips.groupBy(F.unix_date(F.to_date("departure")).alias("day"))
+    return days.agg(F.count("*").alias("trips"), temperature.alias("temperature")).toArrow().sort_by("day")
+
+
+def _service_days(reported: pa.Table) -> pa.Table:
+    """Every ``date`` from the first to the last that isn't stray, with its ``trips`` and ``warmth`` in tens of degrees."""
+    reported = reported.slice(_leading_strays(reported["day"].to_numpy()))
+    reported = reported.slice(0, len(reported) - _leading_strays(-reported["day"].to_numpy()[::-1]))
+    days, measured = reported["day"].to_numpy(), reported.drop_null()
+    span = np.arange(days[0], days[-1] + 1, dtype=np.int32)
+    readings = (measured["day"], measured["temperature"]) if len(measured) else ([0], [_USUAL_TEMPERATURE])
+    trips = np.bincount(days - days[0], reported["trips"].to_numpy()).astype(np.int64)
+    return pa.table({"date": pa.array(span).cast(pa.date32()), "trips": trips, "warmth": np.interp(span, *readings) / 10})
+
+
+def _leading_strays(days: np.ndarray) -> int:
+    """How many of the first of some ascending days are stray. They never outnumber the rest."""
+    strays = 0
+    for place, gap in enumerate(np.diff(days)[: (len(days) - 1) // 2], 1):
+        if any(place - strays <= dates and gap > distance for dates, distance in _STRAY_DATES):
+            strays = place
+    return strays
 
 
 def _normal_days(service_days: DataFrame) -> DataFrame:

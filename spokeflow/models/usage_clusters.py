@@ -1,22 +1,23 @@
 """Sorting stations into types by the hours at which their bikes leave, with k-means.
 
-Many starts are compared on a bounded, hash-chosen set of profiles. The best is then refined over all
-stations in Spark. Unlike random sampling by partition, this gives the same types in every run.
+Many starts are drawn and refined together, each step one aggregate over all stations, and the best wins.
+Draws go by hash, so unlike random sampling by partition they give the same types in every run.
 """
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.frames import compute_once
 from spokeflow.operators.trips import named_departures
 from spokeflow.scratch import materialize
 
 HOURS = 24
-SEED_PROFILES = 1_000
 STARTS = 20
-_MAX_STEPS = 50
 # Refining stops when a step lowers the total squared distance by less than this share.
 _MIN_IMPROVEMENT = 1e-3
 
@@ -29,6 +30,15 @@ class UsageClusters:
     profiles: DataFrame
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """Centres, the mean of each one's members in the order of their least names, and the distance to those means."""
+
+    centres: list[np.ndarray]
+    means: dict[int, np.ndarray]
+    cost: float
+
+
 def hourly_shares(trips: DataFrame, min_departures: int = 20) -> DataFrame:
     """Per station with enough departures, its ``profile``: their shares by hour of day."""
     counts = (
@@ -53,7 +63,9 @@ def hourly_shares(trips: DataFrame, min_departures: int = 20) -> DataFrame:
 def cluster_stations(shares: DataFrame, clusters: int = 4) -> UsageClusters:
     """Split the stations into non-empty clusters, numbered in the order of their least names."""
     shares = materialize(shares)
-    centres, means = _refine(shares, _best_start(shares, clusters))
+    fits = _refine(shares, _draw_starts(shares, clusters))
+    best = min(fits, key=lambda fit: fit.cost, default=_Fit([np.zeros(HOURS)], {}, 0))
+    centres, means = F.array(*map(F.lit, best.centres)), best.means
     # ``means`` is in the order of the cluster numbers, and so is the position of a centre in it.
     number = F.array_position(F.lit(np.array(list(means), np.int32)), _nearest(centres)).cast("int") - 1
     mean_profiles = F.array(*map(F.lit, means.values())).cast("array<array<double>>")
@@ -66,76 +78,66 @@ def cluster_stations(shares: DataFrame, clusters: int = 4) -> UsageClusters:
     return UsageClusters(stations.drop("profile"), profiles)
 
 
-def _best_start(shares: DataFrame, clusters: int) -> list[np.ndarray]:
-    distinct = shares.groupBy("profile").count()
-    chosen = distinct.orderBy(F.xxhash64("profile"), "profile").take(SEED_PROFILES)
-    if not chosen:
-        return [np.zeros(HOURS)]
-    points, weights = (np.array(values, float) for values in zip(*chosen))
-    random = np.random.default_rng(0)
-    fits = [_fit_points(points, weights, min(clusters, len(points)), random) for _ in range(STARTS)]
-    return list(min(fits, key=lambda fit: fit[0])[1])
-
-
-def _fit_points(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on distinct points; no centre is left alone."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances(centres).min(axis=1)
-
-    nearest = distances(centres).argmin(axis=1)
-    for _ in range(_MAX_STEPS):
-        members = np.eye(clusters)[nearest].T * weights
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        previous, nearest = nearest, distances(moved).argmin(axis=1)
-        if len(set(nearest)) < clusters:
-            break
-        centres = moved
-        if np.array_equal(previous, nearest):
-            break
-    return weights @ distances(centres).min(axis=1), centres
-
-
-def _refine(shares: DataFrame, centres: list[np.ndarray]) -> tuple[list[np.ndarray], dict[int, np.ndarray]]:
-    """Lloyd's steps over all stations. Returns the last centres and the means of their members."""
-    cost, means = _member_means(shares, centres)
-    while cost > 0:
-        moved = list(means.values())
-        moved_cost, moved_means = _member_means(shares, moved)
-        if len(moved_means) < len(means) or moved_cost > cost * (1 - _MIN_IMPROVEMENT):
-            break
-        centres, cost, means = moved, moved_cost, moved_means
-    return centres, means
-
-
-def _member_means(shares: DataFrame, centres: list[np.ndarray]) -> tuple[float, dict[int, np.ndarray]]:
-    """The total squared distance, and per centre its members' mean, in order of their least name."""
+def _draw_starts(shares: DataFrame, clusters: int) -> dict[int, list[np.ndarray]]:
+    """Distinct centres for each start, by k-means++: the next is drawn in proportion to its squared distance."""
+    starts = {start: [] for start in range(STARTS)}
+    for draw in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("station_name", "start", F.lit(draw)), 12) + 0.5) / 2**52
+        odds = F.coalesce(F.array_min(_distances(F.col("centres"))), F.lit(1.0))
+        rows = compute_once(_per_start(shares, starts), odds=odds).where(F.col("odds") > 0)
+        first = F.min_by("profile", F.struct(-F.log(uniform) / F.col("odds"), "station_name"))
+        for start, profile in rows.groupBy("start").agg(first).collect():
+            starts[start].append(np.array(profile))
+    return starts
+
+
+def _refine(shares: DataFrame, starts: dict[int, list[np.ndarray]]) -> list[_Fit]:
+    """Lloyd's steps for all starts at once. A start ends before a step that gains little or empties a cluster."""
+    fits = moving = _assign(shares, starts)
+    while moving:
+        moved = _assign(shares, {start: list(fit.means.values()) for start, fit in moving.items()})
+        moving = {
+            start: fit
+            for start, fit in moved.items()
+            if len(fit.means) == len(fit.centres) and fit.cost < fits[start].cost * (1 - _MIN_IMPROVEMENT)
+        }
+        fits = fits | moving
+    return [fits[start] for start in sorted(fits)]
+
+
+def _assign(shares: DataFrame, starts: dict[int, list[np.ndarray]]) -> dict[int, _Fit]:
+    """Give every station to the nearest centre of each start. One row per centre is collected."""
     # Decimals add up to the same sum in any order.
     sums = ", ".join(f"double(sum(profile[{hour}]::DECIMAL(18, 16)))" for hour in range(HOURS))
-    groups = shares.groupBy(_nearest(centres).alias("centre")).agg(
+    squares = _squared_distance(F.lit(np.zeros(HOURS))).cast("decimal(18, 16)")
+    rows = _per_start(shares.withColumn("squares", squares), starts)
+    groups = rows.groupBy("start", _nearest(F.col("centres")).alias("centre")).agg(
         F.min("station_name").alias("least_name"),
         F.count("*").alias("members"),
         F.expr(f"array({sums})").alias("sums"),
-        F.sum(F.array_min(_distances(centres))).alias("cost"),
+        F.sum("squares").cast("double").alias("squares"),
     )
-    rows = sorted(groups.collect(), key=lambda row: row.least_name)
-    return sum(row.cost for row in rows), {row.centre: np.array(row.sums) / row.members for row in rows}
+    means, costs = defaultdict(dict), defaultdict(float)
+    for group in sorted(groups.collect(), key=lambda group: group.least_name):
+        mean = means[group.start][group.centre] = np.array(group.sums) / group.members
+        costs[group.start] += max(group.squares - group.members * mean @ mean, 0)
+    return {start: _Fit(starts[start], means[start], costs[start]) for start in means}
+
+
+def _per_start(shares: DataFrame, starts: dict[int, list[np.ndarray]]) -> DataFrame:
+    """Each station once for each ``start``, beside that start's ``centres``."""
+    listed = [{"start": start, "centres": np.array(centres).tolist()} for start, centres in starts.items()]
+    constants = F.from_json(F.lit(json.dumps(listed)), "ARRAY<STRUCT<start: INT, centres: ARRAY<ARRAY<DOUBLE>>>>")
+    return shares.select("*", F.inline(constants))
 
 
-def _nearest(centres: list[np.ndarray]) -> Column:
-    distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+def _nearest(centres: Column) -> Column:
+    numbered = F.transform(centres, lambda centre, number: F.struct(_squared_distance(centre), number.alias("number")))
+    return F.array_min(numbered)["number"]
 
 
-def _distances(centres: list[np.ndarray]) -> Column:
-    return F.transform(F.array(*map(F.lit, centres)), _squared_distance)
+def _distances(centres: Column) -> Column:
+    return F.transform(centres, _squared_distance)
 
 
 def _squared_distance(centre: Column) -> Column:

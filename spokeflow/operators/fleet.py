@@ -3,34 +3,32 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.trips import with_return_time
+from spokeflow.functions.times import hour_start
+from spokeflow.operators.trips import clean_trips, count_copies, with_return_time
 
 
-def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
-    """Per date, the most bikes that were out at the start of any minute, and the first such minute.
+def peak_bikes_in_use(raw: DataFrame) -> DataFrame:
+    """For each date on which a ride starts or ends, the most bikes out at once, and when that first was.
 
-    A ride over midnight is counted anew from 00:00, so each date is a window of its own over at
-    most 1440 rows. Bikes kept for more than a day count as lost rather than ridden.
+    A bike is out from its departure until just before its return, however long that is, and a re-sent trip
+    counts once. Changes are added up within each hour and then across hours, of which a year has few.
     """
-    departure, returned_at, midnight = F.col("departure"), F.col("returned_at"), F.col("midnight")
-
-    def change(time: Column, bikes: int) -> Column:
-        seconds = (F.greatest(time, midnight) - midnight).cast("decimal(12, 6)")
-        return F.struct(F.ceil(seconds.cast("double") / 60).alias("minute"), F.lit(bikes).alias("bikes"))
-
-    is_ride = (returned_at > departure) & (returned_at <= departure + F.expr("INTERVAL 24 HOURS"))
-    minutes = (
-        with_return_time(trips)
-        .where(is_ride)
-        .withColumn("date", F.explode(F.array_distinct(F.array(F.to_date(departure), F.to_date(returned_at)))))
-        .withColumn("midnight", F.col("date").cast("timestamp_ntz"))
-        .select("date", F.inline(F.array(change(departure, 1), change(returned_at, -1))))
-        .where(F.col("minute") < 24 * 60)
-        .groupBy("date", "minute")
+    departure, returned_at = F.col("departure"), F.col("returned_at")
+    rides = with_return_time(clean_trips(count_copies(raw))).where(returned_at > departure)
+    midnights = [(F.to_date(time).cast("timestamp_ntz"), 0) for time in (departure, returned_at)]
+    changes = [(departure, 1), (returned_at, -1), *midnights]
+    hours = (
+        rides.select(F.inline(F.array(*[F.struct(at.alias("at"), F.lit(bikes).alias("bikes")) for at, bikes in changes])))
+        .groupBy(hour_start(F.col("at")).alias("hour"), "at")
         .agg(F.sum("bikes").alias("bikes"))
-        .withColumn("in_use", F.sum("bikes").over(Window.partitionBy("date").orderBy("minute")))
+        .withColumn("level", F.sum("bikes").over(Window.partitionBy("hour").orderBy("at")))
+        .groupBy("hour")
+        .agg(F.sum("bikes").alias("bikes"), *_peak("level", "at"))
     )
-    peak_minute = F.min_by("minute", F.struct(-F.col("in_use"), "minute"))
-    peak_at = F.timestamp_add("MINUTE", peak_minute, F.col("date").cast("timestamp_ntz"))
-    busy = minutes.where(F.col("in_use") > 0)
-    return busy.groupBy("date").agg(F.max("in_use").alias("peak_bikes"), peak_at.alias("peak_at"))
+    out_before = F.sum("bikes").over(Window.orderBy("hour")) - F.col("bikes")
+    busy = hours.withColumn("level", out_before + F.col("level")).where(F.col("level") > 0)
+    return busy.groupBy(F.to_date("hour").alias("date")).agg(*_peak("peak_bikes", "peak_at"))
+
+
+def _peak(level: str, time: str) -> list[Column]:
+    return [F.max("level").alias(level), F.min_by("at", F.struct(-F.col("level"), "at")).alias(time)]

@@ -56,7 +56,7 @@ def ridership_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes that were out at once on each day, which bounds the fleet that was needed."""
-    return fleet.peak_bikes_in_use(inputs.trips(spark, data_dir))
+    return fleet.peak_bikes_in_use(read_table(spark, data_dir, "raw_trips"))
 
 
 def _daily_series(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

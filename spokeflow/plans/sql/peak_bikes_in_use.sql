@@ -1,9 +1,10 @@
 -- with: reported_in_table, trips
-SELECT tick::DATE AS date, count(*) AS peak_bikes, tick AS peak_at
-FROM (
-    SELECT departed_at,
-           unnest(range(date_trunc('minute', departed_at), returned_at, INTERVAL 1 MINUTE)) AS tick
-    FROM trips WHERE returned_at > departed_at AND returned_at <= departed_at + INTERVAL 24 HOUR
+WITH rides AS (
+    SELECT DISTINCT * EXCLUDE (received_at) FROM trips WHERE returned_at > departed_at
+),
+instants AS (
+    SELECT DISTINCT unnest([departed_at, returned_at, departed_at::DATE, returned_at::DATE]) AS instant FROM rides
 )
-WHERE tick >= departed_at
-GROUP BY tick QUALIFY row_number() OVER (PARTITION BY date ORDER BY peak_bikes DESC, tick) = 1
+SELECT instant::DATE AS date, count(*) AS peak_bikes, instant AS peak_at
+FROM instants JOIN rides ON departed_at <= instant AND instant < returned_at
+GROUP BY instant QUALIFY row_number() OVER (PARTITION BY instant::DATE ORDER BY peak_bikes DESC, instant) = 1

@@ -102,9 +102,7 @@ def best_of_ten_k_means(points: np.ndarray) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("seed_profiles", [usage_clusters.SEED_PROFILES, 30])
-def test_clusters_rival_repeated_k_means(spark, medium_data, monkeypatch, seed_profiles):
-    monkeypatch.setattr(usage_clusters, "SEED_PROFILES", seed_profiles)
+def test_clusters_rival_repeated_k_means(spark, medium_data):
     shares = usage_clusters.hourly_shares(inputs.trips(spark, medium_data))
     clusters = usage_clusters.cluster_stations(shares)
 
@@ -145,3 +143,21 @@ def test_planted_unusual_days_are_found_and_weather_is_not_mistaken_for_them(spa
         **{("quiet", day): "outage" for day in range(40, 55)},
         **{(f"s{station}", 90): "lost_data" for station in range(6)},
     }
+
+
+def test_long_gaps_final_silences_young_stations_and_late_returns_are_scored(spark):
+    first, rows = date(2024, 3, 1), [trip("1970-01-01"), trip("1970-01-02"), trip("2030-01-01")]
+    for day in (*range(40), *range(60, 150)):
+        counts = {"a": 30, "b": 30, "closing": 8 * (day < 120), "young": {145: 3, 146: 3, 147: 60, 148: 3, 149: 3}.get(day, 0)}
+        rows += [trip(str(first + timedelta(day)), name, None) for name, count in counts.items() for _ in range(count)]
+        rows += [trip(str(first + timedelta(day)), None, None)] * 300
+        rows += [trip(str(first + timedelta(day)), None, "b", return_time=str(first + timedelta(100)))] * (day < 100)
+
+    found = unusual_station_days(clean_trips(frame(spark, rows))).collect()
+    flagged = {(row.station_name, (row.date - first).days): row.suggests for row in found}
+    assert flagged["young", 147] == "event"
+    assert {key: suggests for key, suggests in flagged.items() if key[0] != "young"} == {
+        **{(name, day): "lost_data" for name in ("a", "b", "closing") for day in range(40, 60)},
+        **{("closing", day): "outage" for day in range(120, 150)},
+        ("b", 100): "event",
+    }
