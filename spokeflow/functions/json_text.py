@@ -3,11 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-def parse_object(text: Column) -> Column:
-    """A complete JSON object, else null."""
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    return F.when(bare.startswith("{") & bare.endswith("}"), F.try_parse_json(text))
+
+def parse_object(text: Column, shape: str) -> Column:
+    """A complete JSON object, else null.
+
+    The variant parser refuses repeated keys and very long strings. Such an object is first reduced to
+    the attributes in ``shape``, a schema with ``VARIANT`` leaves, and the last of a repeated key counts.
+    """
+    reduced = F.to_json(F.from_json(text, shape, _STRICT), {"ignoreNullFields": "true"})
+    return F.when(_is_complete_object(text), F.coalesce(F.try_parse_json(text), F.try_parse_json(reduced)))
 
 
 def text_at(value: Column, path: str) -> Column:
@@ -24,3 +30,11 @@ def string_at(value: Column, path: str) -> Column:
 def list_at(value: Column, path: str) -> Column:
     """The elements of the JSON list at the path; null for any other kind of value."""
     return F.try_variant_get(value, path, "array<variant>")
+
+
+def _is_complete_object(text: Column) -> Column:
+    """Parsers stop after the first value. So the text's own hash is put behind it, and must be the second."""
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]}'))
+    parts = F.from_json(wrapped, "parts ARRAY<STRUCT<end_mark: STRING>>", _STRICT)["parts"]
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.get(parts, 1)["end_mark"] == mark)

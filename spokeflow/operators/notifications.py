@@ -22,6 +22,10 @@ TEST_EVENT = "s3:TestEvent"
 
 ENTRY_PLACE = ("delivery_id", "record_no", "entry_no")
 
+# All that is read of a payload, an envelope or a message.
+_ENTRY = "STRUCT<bucket: STRUCT<name: VARIANT>, object: STRUCT<key: VARIANT>>"
+_SHAPE = f"Records ARRAY<STRUCT<body: VARIANT, s3: {_ENTRY}>>, Message VARIANT, Event VARIANT"
+
 
 def first_entries(deliveries: DataFrame) -> DataFrame:
     """Bucket and undecoded key of each body's first entry; envelopes are not opened.
@@ -31,7 +35,7 @@ def first_entries(deliveries: DataFrame) -> DataFrame:
     """
     bodies = _records(deliveries).where(F.col("body").isNotNull())
     message = F.col("message")
-    return compute_once(bodies, message=parse_object(F.col("body"))).select(
+    return compute_once(bodies, message=parse_object(F.col("body"), _SHAPE)).select(
         "delivery_id",
         "record_no",
         text_at(message, "$.Records[0].s3.bucket.name").alias("bucket"),
@@ -128,7 +132,7 @@ def _announces_metrics() -> Column:
 
 def _records(deliveries: DataFrame) -> DataFrame:
     """One row per record with its non-empty ``body``; a broken payload has a null ``record_no``."""
-    parsed = compute_once(deliveries, parsed=parse_object(F.col("payload")))
+    parsed = compute_once(deliveries, parsed=parse_object(F.col("payload"), _SHAPE))
     records = parsed.select(
         "delivery_id",
         "received_at",
@@ -141,9 +145,9 @@ def _records(deliveries: DataFrame) -> DataFrame:
 def _messages(deliveries: DataFrame) -> DataFrame:
     """Each record's ``entries``, or the ``reason`` why it has none."""
     outer, inner, message = F.col("outer"), F.col("inner"), F.col("message")
-    opened = compute_once(_records(deliveries), outer=parse_object(F.col("body")))
+    opened = compute_once(_records(deliveries), outer=parse_object(F.col("body"), _SHAPE))
     opened = compute_once(opened, inner=string_at(outer, "$.Message"))
-    opened = compute_once(opened, message=F.when(inner.isNull(), outer).otherwise(parse_object(inner)))
+    opened = compute_once(opened, message=F.when(inner.isNull(), outer).otherwise(parse_object(inner, _SHAPE)))
 
     has_body = F.col("body").isNotNull()
     listed = (

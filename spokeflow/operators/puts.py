@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.frames import compute_once, latest_per_key
-from spokeflow.functions.json_text import parse_object, text_at
+from spokeflow.functions.json_text import parse_object, string_at
 from spokeflow.functions.names import is_named
 from spokeflow.functions.numbers import whole_number
 from spokeflow.operators.versions import ChangeLog
@@ -18,6 +18,7 @@ TAGS = {
     "departure_count": "N",
     "return_count": "N",
 }
+_ITEM_SHAPE = ", ".join(f"{name} STRUCT<{tag}: VARIANT>" for name, tag in TAGS.items())
 
 # Of several puts for one key, the greatest in these columns wins.
 PUT_VERSION = ("written_at", "put_id")
@@ -40,9 +41,9 @@ def decode_items(puts: DataFrame) -> DataFrame:
     The status is ``bad_json``, ``bad_key``, ``bad_count`` or ``ok``. Attributes are null if they
     are absent or wrongly tagged, and all of them are null unless the item is ok.
     """
-    parsed = compute_once(puts, parsed=parse_object(F.col("item")))
+    parsed = compute_once(puts, parsed=parse_object(F.col("item"), _ITEM_SHAPE))
     texts = compute_once(
-        parsed, **{name: text_at(F.col("parsed"), f"$.{name}.{tag}") for name, tag in TAGS.items()}
+        parsed, **{name: string_at(F.col("parsed"), f"$.{name}.{tag}") for name, tag in TAGS.items()}
     )
     typed = {name: F.col(name) for name in TAGS} | {name: whole_number(F.col(name)) for name in COUNTS}
     bad_departures, bad_returns = (F.col(name).isNotNull() & typed[name].isNull() for name in COUNTS)

@@ -1,11 +1,11 @@
 -- Each put once, with its status, and the good ones with their types.
 puts AS (
     SELECT put_id, sent_at,
-           json_extract_string(item, '$.date.S') AS date,
-           json_extract_string(item, '$.metric_type.S') AS metric_type,
-           json_extract_string(item, '$.station_name.S') AS station_name,
-           json_extract_string(item, '$.departure_count.N') AS departure_text,
-           json_extract_string(item, '$.return_count.N') AS return_text,
+           if(json_type(item, '$.date.S') = 'VARCHAR', item ->> '$.date.S', NULL) AS date,
+           if(json_type(item, '$.metric_type.S') = 'VARCHAR', item ->> '$.metric_type.S', NULL) AS metric_type,
+           if(json_type(item, '$.station_name.S') = 'VARCHAR', item ->> '$.station_name.S', NULL) AS station_name,
+           if(json_type(item, '$.departure_count.N') = 'VARCHAR', item ->> '$.departure_count.N', NULL) AS departure_text,
+           if(json_type(item, '$.return_count.N') = 'VARCHAR', item ->> '$.return_count.N', NULL) AS return_text,
            CASE WHEN item IS NULL THEN 'bad_json'
                 WHEN coalesce(date, '') = '' OR coalesce(metric_type, '') = '' THEN 'bad_key'
                 WHEN NOT regexp_full_match(departure_text, '-?\d{1,15}')
