@@ -1,8 +1,7 @@
 """From reported trips to clean ones, and from trips to the moves at their two ends."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from spokeflow.functions.times import month_period, parse_time, parse_time_as
 from spokeflow.schemas import MEASURES, TRIP_COLUMNS
 
 LATE_AFTER = "INTERVAL 48 HOURS"
+_SALTS = 256
 
 
 def with_departure_time(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
@@ -82,20 +82,18 @@ def count_copies(raw: DataFrame) -> DataFrame:
 
 
 def first_reports(raw: DataFrame) -> DataFrame:
-    """Each distinct trip of a stream once, however far apart its reports arrive."""
-    # Stream state compares keys by their bytes, in which zeros have signs and NaNs payloads.
-    canonical = {
-        name: F.when(F.isnan(name), float("nan")).when(F.col(name) == 0, 0.0).otherwise(F.col(name))
-        for name in MEASURES
-    }
-    trips = raw.select(*TRIP_COLUMNS).withColumns(canonical)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    # Unlike a batch query, a stream would shuffle every copy of a much re-sent trip to one task.
-    return trips.mapInArrow(thin_out, trips.schema.toNullable()).dropDuplicates()
+    """The clean trips of a stream, each once however far apart its reports arrive.
+
+    The state holds digests, and none of a row without a valid departure. Copies are first thinned out
+    under a salt, or all those of a much re-sent trip would go to one task.
+    """
+    # Zeros have signs, which make no other trip.
+    measures = [F.when(F.col(name) == 0, 0.0).otherwise(F.col(name)).alias(name) for name in MEASURES]
+    trip = F.struct(*[name for name in TRIP_COLUMNS if name not in MEASURES], *measures)
+    trips = clean_trips(raw.withColumn("digest", F.unhex(F.sha2(F.to_json(trip), 256))))
+    salted = trips.withColumn("salt", F.spark_partition_id() % _SALTS)
+    thinned = salted.dropDuplicates(["digest", "salt"]).drop("salt")
+    return thinned.dropDuplicates(["digest"]).drop("digest")
 
 
 def station_moves(trips: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +17,7 @@ _STATE_ON_DISK = {
     # Counting the rows of the state costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_changing_settings = Lock()
 
 
 def start_batches(
@@ -50,14 +52,15 @@ def start_appending(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries started in the block keep their state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _scheduled(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """Tables kept current straight from a stream of trips.
 
-Running totals live in the query's state. Each batch upserts the totals that changed, which gives
-the same table if it is repeated after a stop.
+Running totals live in the query's state, on disk. Each batch upserts the totals that changed, which
+gives the same table if it is repeated after a stop.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +51,10 @@ def start_hourly_flow(
 ) -> StreamingQuery:
     """Keep hourly station counts current, counting a re-sent trip once.
 
-    The state remembers every distinct trip, because a copy may arrive at any later time.
+    The state remembers a digest of every distinct trip, because a copy may arrive at any later time.
     """
-    counts = hourly_flow(clean_trips(first_reports(_reported(spark, trips))))
-    with state_on_disk(spark):
-        return _keep_current(counts, hourly_table(spark, table), checkpoint, interval)
+    counts = hourly_flow(first_reports(_reported(spark, trips)))
+    return _keep_current(counts, hourly_table(spark, table), checkpoint, interval)
 
 
 def _reported(spark: SparkSession, trips: str) -> DataFrame:
@@ -68,4 +67,5 @@ def _keep_current(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
 
-    return start_batches(totals, upsert, checkpoint, interval, output_mode="update")
+    with state_on_disk(table.spark):
+        return start_batches(totals, upsert, checkpoint, interval, output_mode="update")
