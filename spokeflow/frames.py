@@ -25,7 +25,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(["*"] if len(kept) == len(present) else kept), F.inline(F.array(computed)))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
     """Keep each key's row with the greatest version; nulls are least.
 
     An aggregate reduces a much rewritten key before the shuffle, which a window would not.
@@ -47,3 +47,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(*nulls).limit(0)
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind a frame, as their file indexes already know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(int(str(table.stats().sizeInBytes())) for table in tables if table.nodeName() == "LogicalRelation")

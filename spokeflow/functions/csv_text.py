@@ -30,11 +30,6 @@ def decode_text(content: Column, is_utf8: Column) -> Column:
     return F.when(is_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
 
-def encode_text(text: Column, is_utf8: Column) -> Column:
-    """The inverse of :func:`decode_text`."""
-    return F.when(is_utf8, text.cast("binary")).otherwise(F.encode(text, "ISO-8859-1"))
-
-
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text with LF or CRLF line ends."""
     uniform = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))

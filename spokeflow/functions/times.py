@@ -43,6 +43,12 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
+def with_microseconds(time: Column) -> Column:
+    """A wall-clock time, or the text that it casts to, as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    text = time.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def parse_date(text: Column) -> Column:
     """An existing ``yyyy-MM-dd`` date, else null."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))

@@ -59,7 +59,7 @@ class Workspace:
             self.table,
             dead_letters=f"{self.root}/dead_letters",
             checkpoint=f"{self.root}/loader_checkpoint",
-            multi_line=True,
+            multi_line=self.site.has_line_breaks(spark),
         ).awaitTermination()
 
 

@@ -4,16 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.frames import quoted
 from spokeflow.operators import trip_files
 from spokeflow.operators.trips import clean_trips
 from spokeflow.paths import require_apart
-from spokeflow.schemas import TRIP_COLUMNS
-from spokeflow.scratch import materialize_observing, scratch_scope
-from spokeflow.sources.csv_files import column_names, read_rows, skipped_files
+from spokeflow.schemas import INGESTED_COLUMNS
+from spokeflow.scratch import scratch_scope
+from spokeflow.sources.csv_files import settle_observing, skipped_files
 from spokeflow.sources.files import listing_fingerprint, open_folder
 from spokeflow.sources.month_tables import write_month_csv, write_month_files, write_months
 from spokeflow.sources.tables import append_batch
@@ -22,6 +21,7 @@ log = logging.getLogger(__name__)
 
 LAYOUTS = {"csv": write_month_csv, "parquet": write_months, "single-csv": write_month_files}
 SKIPPED_FILES = "_skipped_files"
+_MAX_LOGGED_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class IngestReport:
     files_skipped: int
     rows_loaded: int
     months: Sequence[str] = ()
-    columns: Sequence[str] = TRIP_COLUMNS
+    columns: Sequence[str] = INGESTED_COLUMNS
 
 
 def ingest_trips(
@@ -46,7 +46,8 @@ def ingest_trips(
 ) -> IngestReport:
     """Read the CSV files of a drop folder and replace, under ``output``, the months they contain.
 
-    Every column of every file is carried through as text, after the usual trip columns. Rows
+    Every value of every file is carried through as text. Columns beyond the usual ones go by name into
+    the JSON object ``extra``, so the months have one layout however many names turn up. Rows
     whose departure is neither ISO nor in one of the ``formats`` are dropped. Unreadable files are
     skipped whole and listed in ``<output>/_skipped_files``. The ``layout`` is a folder per month
     with ``csv`` or ``parquet`` parts, or ``single-csv``, one file ``yyyy-MM.csv`` per month.
@@ -58,36 +59,28 @@ def ingest_trips(
     """
     require_apart(spark, source, output)
     with scratch_scope(spark):
-        files = _inspect(open_folder(spark, source, deep=False), multi_line)
-        headers, found = materialize_observing(
-            files.select("file_path", "modified_at", "header", "problem", "data_rows"),
+        files, found = settle_observing(
+            trip_files.inspect_exports(open_folder(spark, source, deep=False), multi_line),
             files=F.count("*"),
             skipped=F.count("problem"),
-            rows=F.coalesce(F.sum("data_rows"), F.lit(0)),
+            rows=F.zeroifnull(F.sum("data_rows")),
+            with_departure=F.count_if(trip_files.has_departure_column()),
             ambiguous=F.min(F.when(trip_files.has_repeated_column(), F.col("file_path"))),
             fingerprint=listing_fingerprint(),
         )
         if found["ambiguous"]:
             raise ValueError(f"{found['ambiguous']} has two columns that differ at most in case")
 
-        report, present = IngestReport(found["files"], found["skipped"], found["rows"]), column_names(headers)
-        if "departure" not in present:
+        report = IngestReport(found["files"], found["skipped"], found["rows"])
+        if not found["with_departure"]:
             log.warning("no readable file in %s has a departure column: %s", source, report)
-            for file_path, problem in skipped_files(headers).toLocalIterator():
+            for file_path, problem in skipped_files(files).take(_MAX_LOGGED_FILES):
                 log.warning("skipped %s: %s", file_path, problem)
             return report
         if report.files_skipped:
-            append_batch(skipped_files(headers), f"{output}/{SKIPPED_FILES}", found["fingerprint"])
+            append_batch(skipped_files(files), f"{output}/{SKIPPED_FILES}", found["fingerprint"])
             log.warning("skipped %d unreadable files; see %s/%s", report.files_skipped, output, SKIPPED_FILES)
 
-        columns = [*TRIP_COLUMNS, *sorted(present - set(TRIP_COLUMNS))]
-        texts = read_rows(files, columns, null_values=null_values)
-        trips = clean_trips(texts, formats).select(*map(quoted, columns), "period")
-        return replace(report, months=LAYOUTS[layout](trips, output), columns=columns)
-
-
-def _inspect(files: DataFrame, multi_line: bool) -> DataFrame:
-    """Inspect the exports. An input column named like the month label becomes ``source_period``."""
-    inspected = trip_files.lowercase_headers(trip_files.inspect_exports(files, multi_line))
-    header = F.transform("header", lambda name: F.when(name == "period", "source_period").otherwise(name))
-    return inspected.withColumn("header", header)
+        texts = trip_files.read_whole_trips(files, null_values=null_values)
+        trips = clean_trips(trip_files.with_extra_as_json(texts), formats)
+        return replace(report, months=LAYOUTS[layout](trips.select(*report.columns, "period"), output))

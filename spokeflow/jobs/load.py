@@ -28,7 +28,7 @@ def load_period_direct(spark: SparkSession, store_root: str, table: str) -> int:
     """
     store = ObjectStore(spark, store_root)
     with scratch_scope(spark):
-        files = inspect_csv(store.lookup(store.first_csv(keys.RAW_ZONE)))
+        files = inspect_csv(store.lookup(store.first_csv(keys.RAW_ZONE), keys.RAW_ZONE))
         usable = files.where(has_columns(*STATION_NAMES)).withColumnRenamed("modified_at", "written_at")
         origin = items.FILE_VERSION
         flow = station_flow(read_rows(usable, STATION_NAMES, origin), by=origin)
@@ -48,18 +48,23 @@ def backfill_metrics(
     with scratch_scope(spark):
         files = inspect_csv(ObjectStore(spark, store_root).metrics_zone())
         append_batch(skipped_files(files, OBJECT_NAME), f"{quarantine}/files", batch)
-        return load_metrics_files(files, table, f"{quarantine}/rows", batch)
+        return load_metrics_files(files, table, f"{quarantine}/rows", batch).count()
 
 
-def load_metrics_files(files: DataFrame, table: str, rejected: str, batch: int | str | None) -> int:
-    """Upsert inspected metrics files and set their rejected rows aside; return the number of items.
+def load_metrics_files(files: DataFrame, table: str, rejected: str, batch: int | str | None) -> DataFrame:
+    """Upsert inspected metrics files and set their rejected rows aside; return their items.
 
-    An item from a later file is never replaced, so the order of loading doesn't matter.
+    An item from a later metrics file is never replaced, so the order of loading doesn't matter. An item
+    that any other writer made is always replaced, however new it is.
     """
-    rows, found = materialize_observing(items.versioned_rows(files), rejected=F.count("reason"))
-    if found["rejected"]:
+    target = metrics_table(files.sparkSession, table)
+    extent = target.extent(keys.period_from_metrics_key(F.col("object_key")))
+    rows, found = materialize_observing(items.versioned_rows(files), rejected=F.count("reason"), **extent)
+    if found.pop("rejected"):
         append_batch(items.rejected_rows(rows), rejected, batch)
-    return metrics_table(files.sparkSession, table).upsert(items.latest_items(rows), items.FILE_VERSION)
+    loaded = items.latest_items(rows)
+    target.merge(loaded, [keys.is_metrics_key(F.col("object_key")), *items.FILE_VERSION], **found)
+    return loaded
 
 
 def apply_puts(requests: DataFrame, table: str, quarantine: str, batch: str | None = None) -> int:

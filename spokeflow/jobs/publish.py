@@ -13,15 +13,17 @@ from spokeflow.functions import keys
 from spokeflow.functions.times import utc_wall_clock
 from spokeflow.operators.flow import station_flow
 from spokeflow.operators.notifications import created_messages, queue_payload
-from spokeflow.paths import require_apart
+from spokeflow.paths import exists, require_apart, write_note
 from spokeflow.schemas import METRICS_COLUMNS, OBJECT_NAME, STATION_NAMES
 from spokeflow.scratch import materialize_observing, observe, scratch_scope
-from spokeflow.sources.csv_files import has_columns, inspect_csv, is_readable, read_rows
-from spokeflow.sources.files import open_month_files
+from spokeflow.sources.csv_files import has_columns, inspect_csv, is_readable, read_rows, settle
+from spokeflow.sources.month_files import open_month_files
 from spokeflow.sources.object_store import ObjectStore
 
 log = logging.getLogger(__name__)
 
+_LINE_BREAKS_NOTE = "_line_breaks"
+
 
 @dataclass(frozen=True)
 class Site:
@@ -31,6 +33,14 @@ class Site:
     bucket: str
     queue: str
 
+    def note_line_breaks(self, spark: SparkSession) -> None:
+        """Leave word for the loader that a published station name has a line break."""
+        write_note(spark, f"{self.queue}/{_LINE_BREAKS_NOTE}")
+
+    def has_line_breaks(self, spark: SparkSession) -> bool:
+        """Whether the site's metrics files have to be read in one piece each."""
+        return exists(spark, f"{self.queue}/{_LINE_BREAKS_NOTE}")
+
 
 @dataclass(frozen=True)
 class UploadReport:
@@ -47,6 +57,7 @@ def load_raw_zone(
 
     Each replaces any earlier upload, byte for byte. Unreadable files and left-over metrics files
     replace nothing. ``source`` has a sub-folder per bucket, unless ``bucket`` names the only one.
+    The output of an ingest can be given as it is: each month's parts land as the one file ``yyyy-MM.csv``.
     """
     require_apart(spark, source, store_root)
     with scratch_scope(spark):
@@ -67,7 +78,7 @@ def publish_station_metrics(
     store = ObjectStore(spark, store_root)
     with scratch_scope(spark):
         waiting = open_month_files(spark, source, bucket)
-        files = _readable_csv(waiting).where(has_columns(*STATION_NAMES))
+        files = settle(_readable_csv(waiting).where(has_columns(*STATION_NAMES)))
         landed_name = keys.name_in_zone(F.col("object_key"))
         names = _land(files, store).withColumn("object_key", keys.metrics_key(landed_name))
         destined = files.withColumn("object_key", keys.metrics_key(F.col("file_name")))
@@ -83,7 +94,13 @@ def publish_months(trips: DataFrame, site: Site) -> Sequence[str]:
         "object_key": keys.metrics_key(keys.month_file_name(F.col("period"))),
     }
     with scratch_scope(spark):
-        flow, found = materialize_observing(station_flow(trips).withColumns(name), months=F.collect_set("period"))
+        flow, found = materialize_observing(
+            station_flow(trips).withColumns(name),
+            months=F.collect_set("period"),
+            line_breaks=F.count_if(F.col("station_name").contains("\n")),
+        )
+        if found["line_breaks"]:
+            site.note_line_breaks(spark)
         names = flow.select(*OBJECT_NAME).distinct()
         announce(ObjectStore(spark, site.store_root).put_csv(names, flow, METRICS_COLUMNS), site.queue)
     return sorted(found["months"])

@@ -1,5 +1,7 @@
 """Raw trip exports: files whose encodings and headers vary from one to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from spokeflow.frames import compute_once, quoted
 from spokeflow.functions.csv_text import field_value
 from spokeflow.functions.keys import is_listed
 from spokeflow.functions.numbers import decimal_number, whole_number
-from spokeflow.functions.times import parse_time
-from spokeflow.schemas import TRIP_COLUMNS
+from spokeflow.functions.times import parse_time, with_microseconds
+from spokeflow.hot_keys import salted_lookup
+from spokeflow.operators.trips import clean_trips
+from spokeflow.schemas import INGESTED_COLUMNS, TRIP_COLUMNS
 from spokeflow.scratch import materialize, materialize_observing
-from spokeflow.sources.csv_files import column_names, inspect_csv, is_readable, read_fields, read_rows
+from spokeflow.sources.csv_files import inspect_csv, is_readable, read_fields, read_rows
 
 
 def inspect_exports(files: DataFrame, multi_line: bool = False) -> DataFrame:
@@ -19,17 +23,28 @@ def inspect_exports(files: DataFrame, multi_line: bool = False) -> DataFrame:
 
 
 def lowercase_headers(files: DataFrame) -> DataFrame:
-    """Lower-case the column names of inspected files, untrimmed; an empty one is named by place."""
+    """Lower-case the column names of inspected files, untrimmed, and make them distinct.
+
+    The first column of a name keeps it. A later one is numbered, as in ``note_Column3``, which its capital
+    letter sets apart from all other names.
+    """
 
-    def normal(name: Column, place: Column) -> Column:
-        return F.coalesce(F.lower(name), F.concat(F.lit("unnamed_"), place))
+    def distinct(name: Column, place: Column) -> Column:
+        is_first = F.array_position("header", name) == place + 1
+        return F.when(is_first, name).otherwise(F.concat(name, F.lit("_Column"), place + 1))
 
-    return files.withColumn("header", F.transform("header", normal))
+    lowered = compute_once(files, header=F.transform("header", lambda name: F.coalesce(F.lower(name), F.lit(""))))
+    return compute_once(lowered, header=F.transform("header", distinct))
 
 
 def has_repeated_column() -> Column:
-    """Whether a readable file has one column name twice, so that a read by name would lose data."""
-    return is_readable() & (F.array_size(F.array_distinct("header")) < F.array_size("header"))
+    """Whether two named columns of a readable file differ at most in case."""
+    return is_readable() & (F.array_size(F.array_distinct(_lowered_names())) < F.array_size(_lowered_names()))
+
+
+def has_departure_column() -> Column:
+    """Whether a readable file has a departure column, in any case."""
+    return is_readable() & F.array_contains(_lowered_names(), "departure")
 
 
 def encoding_name() -> Column:
@@ -37,12 +52,28 @@ def encoding_name() -> Column:
     return F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1")
 
 
-def read_whole_trips(files: DataFrame) -> DataFrame:
-    """Trips with their ``file_path``, in a layout that stays the same whatever columns turn up.
+def read_whole_trips(files: DataFrame, keep: Sequence[str] = (), null_values: Sequence[str] = ()) -> DataFrame:
+    """The rows of inspected files by lower-cased header, in one layout whatever columns turn up.
 
     Columns beyond the usual ones are kept in the map ``extra``.
     """
-    return read_rows(files, TRIP_COLUMNS, keep=["file_path"], rest="extra")
+    return read_rows(lowercase_headers(files), TRIP_COLUMNS, keep, rest="extra", null_values=null_values)
+
+
+def with_extra_as_json(trips: DataFrame) -> DataFrame:
+    """Spell the non-null values of ``extra`` as a JSON object, in the order of their names; null if there are none."""
+    filled = F.sort_array(F.map_entries(F.map_filter("extra", lambda _, value: value.isNotNull())))
+    text = F.when(F.size("extra") > 0, F.to_json(F.map_from_entries(filled)))
+    return compute_once(trips, extra=text).withColumn("extra", F.nullif("extra", F.lit("{}")))
+
+
+def column_values(ingested: DataFrame, by: str) -> DataFrame:
+    """How often ingested trips, read back as text, have each value in each of their input columns."""
+    usual = F.map_from_arrays(F.lit(list(TRIP_COLUMNS)), F.array(*TRIP_COLUMNS))
+    others = F.from_json(F.coalesce("extra", F.lit("{}")), "MAP<STRING, STRING>")
+    exact = ingested.withColumn("departure", with_microseconds(F.col("departure")))
+    cells = exact.select(by, F.explode(F.map_concat(usual, others)).alias("column_name", "value"))
+    return cells.where(F.col("value").isNotNull()).groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
 
 
 def file_report(files: DataFrame) -> DataFrame:
@@ -68,25 +99,20 @@ def file_report(files: DataFrame) -> DataFrame:
 
 
 def copied_files(files: DataFrame) -> DataFrame:
-    """The inspected files whose trips an older file already has, though perhaps in another layout.
+    """Per inspected file, its ``trips`` and how many of them an older file has ``already_held``.
 
-    An ingest counts such trips again. Files are compared by the sum of their rows' hashes, which
-    ignores the order of rows and can be taken in parts.
+    An ingest counts those again. Only rows that it would keep are compared, by all their columns and
+    whatever the layout. Of equally old files the least name is the older. A file that adds nothing ``is_copy``.
     """
-    per_file = ["file_path", "modified_at"]
-    row_hash = F.xxhash64(F.to_json(F.array(*TRIP_COLUMNS))).cast("decimal(38, 0)")
-    signatures = materialize(
-        read_rows(lowercase_headers(files), TRIP_COLUMNS, per_file)
-        .groupBy(*per_file)
-        .agg(F.count("*").alias("data_rows"), F.sum(row_hash).alias("signature"))
-    )
-    oldest = F.min_by("file_path", F.struct("modified_at", "file_path")).alias("copy_of")
-    originals = signatures.groupBy("data_rows", "signature").agg(oldest)
-    return (
-        signatures.join(originals, ["data_rows", "signature"])
-        .where(F.col("file_path") != F.col("copy_of"))
-        .select("file_path", "copy_of", "data_rows")
-    )
+    file = ["modified_at", "file_path"]
+    trips = clean_trips(with_extra_as_json(read_whole_trips(files, file)))
+    digest = F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in INGESTED_COLUMNS])), 256)
+    held = materialize(trips.groupBy(F.unhex(digest).alias("digest"), *file).count())
+    oldest = held.groupBy("digest").agg(F.min_by("file_path", F.struct(*file)).alias("oldest"))
+    again = F.when(F.col("file_path") != F.col("oldest"), F.col("count")).otherwise(0)
+    per_file = salted_lookup(held, oldest, "digest", "file_path").groupBy("file_path")
+    counts = per_file.agg(F.sum("count").alias("trips"), F.sum(again).alias("already_held"))
+    return counts.withColumn("is_copy", F.col("already_held") == F.col("trips"))
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
@@ -117,10 +143,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 def read_inferred(files: DataFrame) -> DataFrame:
     """The rows of inspected files, each column with the narrowest type that fits it in all of them."""
     files, kinds = lowercase_headers(files), ["bigint", "double", "string"]
-    names = sorted(column_names(files))
-    widest = F.max_by("inferred_type", F.array_position(F.lit(kinds), F.col("inferred_type")))
-    types = dict(infer_column_types(files).where(F.col("filled") > 0).groupBy("column_name").agg(widest).collect())
-    return read_rows(files, names).select(*[F.col(quoted(name)).cast(types.get(name, "string")) for name in names])
+    width = F.when(F.col("filled") > 0, F.array_position(F.lit(kinds), F.col("inferred_type")))
+    types = dict(sorted(infer_column_types(files).groupBy("column_name").agg(F.max_by("inferred_type", width)).collect()))
+    return read_rows(files, list(types)).select(*[F.col(quoted(name)).cast(types[name] or "string") for name in types])
 
 
 def header_drift(files: DataFrame) -> DataFrame:
@@ -153,3 +178,7 @@ def _cells(files: DataFrame) -> DataFrame:
     records = read_fields(files.where(is_readable()), [*per_file, "header"], keep_empty=True)
     cells = records.select(*per_file, "fields", F.posexplode("header").alias("column_no", "column_name"))
     return cells.withColumn("value", field_value(F.get("fields", "column_no"))).drop("fields")
+
+
+def _lowered_names() -> Column:
+    return F.transform(F.filter("header", lambda name: name.isNotNull()), lambda name: F.lower(name))

@@ -32,12 +32,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, located = hadoop_path(spark, path)
-    return file_system.getFileStatus(located).getLen()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small bookkeeping folder; none if it is missing."""
     file_system, located = hadoop_path(spark, folder)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.keys import is_listed
-from spokeflow.jobs import ingest
+from spokeflow.jobs import ingest, publish
 from spokeflow.jobs.end_to_end import Workspace, run_all_stages
 from spokeflow.jobs.export import read_station_export
 from spokeflow.operators import trip_files
 from spokeflow.plans import inputs
 from spokeflow.schemas import STATION_NAMES, TRIP_COLUMNS
 from spokeflow.scratch import new_folder
-from spokeflow.sources.csv_files import read_rows, skipped_files
+from spokeflow.sources.csv_files import inspect_csv, read_rows, skipped_files
 from spokeflow.sources.month_tables import read_month_csv
+from spokeflow.sources.object_store import ObjectStore
 from spokeflow.sources.tables import read_table, table_path
 
 
@@ -21,7 +22,7 @@ def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "months")
     report = ingest.ingest_trips(spark, table_path(data_dir, "trip_files"), output)
     months = read_month_csv(spark, output, report.columns)
-    note = F.col("note") if "note" in report.columns else F.lit(None).cast("string")
+    note = F.from_json("extra", "note STRING")["note"]
     return months.select("period", *TRIP_COLUMNS, note.alias("note"))
 
 
@@ -32,6 +33,16 @@ def trip_files_to_bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_station_export(spark, workspace.export, include_period=True)
 
 
+def trip_files_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the drop folder, land and publish its months, and count the values that the raw zone then holds."""
+    folder = new_folder(spark, "upload")
+    months, store = f"{folder}/months", ObjectStore(spark, f"{folder}/store")
+    report = ingest.ingest_trips(spark, table_path(data_dir, "trip_files"), months)
+    publish.publish_station_metrics(spark, months, store.root, f"{folder}/queue", bucket="trips")
+    landed = read_rows(inspect_csv(store.raw_zone()), report.columns, ["object_key"])
+    return trip_files.column_values(landed, "object_key")
+
+
 def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that an ingest would try to read, with their age and size."""
     listed = read_table(spark, data_dir, "trip_files").where(is_listed(F.col("file_path")))
@@ -56,13 +67,12 @@ def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the readable files before cleaning, aligned by their lower-cased headers."""
-    files = trip_files.lowercase_headers(inputs.exports(spark, data_dir))
-    return read_rows(files, TRIP_COLUMNS, ["file_path"])
+    """All rows of the readable files before cleaning, by lower-cased header; unusual columns are in ``extra``."""
+    return trip_files.with_extra_as_json(trip_files.read_whole_trips(inputs.exports(spark, data_dir), ["file_path"]))
 
 
 def copied_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that only repeat an older one, and so inflate the counts."""
+    """How many of each export's trips an older export already holds, which inflate the counts."""
     return trip_files.copied_files(inputs.exports(spark, data_dir))
 
 

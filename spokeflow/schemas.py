@@ -11,6 +11,7 @@ TRIP_COLUMNS = (
     "return_name",
     *MEASURES,
 )
+INGESTED_COLUMNS = (*TRIP_COLUMNS, "extra")
 
 COUNTS = ("departure_count", "return_count")
 METRICS_COLUMNS = ("station_name", *COUNTS)

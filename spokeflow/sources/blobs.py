@@ -1,16 +1,14 @@
-"""Task-side byte moving for files that are named by the rows of a DataFrame.
+"""Task-side writing of files under exact names, which Spark's own writers don't offer.
 
-Spark's own readers need their paths before a job starts and its writers choose their own file
-names. These ``mapInArrow`` functions list, fetch and write exactly the named files instead. They
-parse nothing, and hold no more than a block of a file at a time.
+These ``mapInArrow`` functions only move bytes that Spark has formatted, a large piece at a time.
 """
 
-import errno
+import io
 import posixpath
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -22,62 +20,23 @@ ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
-ENTRY_SCHEMA = "uri STRING, size BIGINT, modified_at TIMESTAMP_NTZ"
-_ENTRY_FIELDS = pa.schema(
-    [("uri", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))]
-)
-_ENTRIES_PER_BATCH = 10_000
-_LINE_END_SEARCH_BYTES = 64 * 1024
+UNFINISHED_SUFFIX = ".unfinished"
+_TARGETS_PER_BATCH = 10_000
 _COPY_BYTES = 8 * 1024 * 1024
-_UNFINISHED_SUFFIX = ".unfinished"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def list_entries(batches: Batches, deep: bool, name_prefix: str = "") -> Batches:
-    """Replace each folder (an entry without a size) by those of its children that match a prefix.
-
-    With ``deep``, child folders are in turn replaced by all the files below them.
-    """
-    for batch in batches:
-        is_folder = batch["size"].is_null()
-        yield batch.filter(batch["size"].is_valid()).cast(_ENTRY_FIELDS)
-        for folder in batch["uri"].filter(is_folder).to_pylist():
-            yield from _entry_batches(_children(folder, deep, name_prefix))
-
-
-def find_files(batches: Batches) -> Batches:
-    """An entry for each ``uri`` at which there is a file."""
-    for batch in batches:
-        found = ((uri, _file_info(uri)) for uri in batch["uri"].to_pylist())
-        yield from _entry_batches(_entry(uri, info) for uri, info in found if info.is_file)
-
-
-def read_blocks(batches: Batches, batch_bytes: int) -> Batches:
-    """Add ``content``: the whole lines of ``uri`` that begin in the ``length`` bytes from ``offset``.
-
-    Rows are passed on whenever their contents add up to ``batch_bytes``.
-    """
-    for batch in batches:
-        blocks, held, done = [], 0, 0
-        for place in batch.select(["uri", "size", "offset", "length"]).to_pylist():
-            blocks.append(_read_block(**place))
-            held += len(blocks[-1])
-            if held >= batch_bytes or done + len(blocks) == len(batch):
-                content = pa.array(blocks, pa.binary())
-                yield batch.slice(done, len(blocks)).append_column("content", content)
-                blocks, held, done = [], 0, done + len(blocks)
-
-
-def write_pieces(batches: Batches) -> Batches:
+def write_pieces(batches: Batches, one_header: bool = False) -> Batches:
     """Write each run of rows with one ``target`` as a file, and return the targets.
 
-    A piece is its ``content``, or else the whole file at its ``uri``.
+    A piece is its ``content``, or else the whole file at its ``uri``. With ``one_header`` those are CSV
+    files, of which only the first keeps its header.
     """
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    targets = (_write_file(*run) for run in groupby(pieces, key=lambda piece: piece["target"]))
-    for written in batched(targets, _ENTRIES_PER_BATCH):
+    targets = (_write_file(*run, one_header) for run in groupby(pieces, key=lambda piece: piece["target"]))
+    for written in batched(targets, _TARGETS_PER_BATCH):
         yield pa.record_batch({"uri": pa.array(written, pa.string())})
 
 
@@ -100,84 +59,32 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, f"{base.rstrip('/')}/{path}"
 
 
-def _file_info(uri: str) -> fs.FileInfo:
-    """A name that no file can have counts as missing, so that one bad message can't block a queue."""
-    file_system, path = _locate(uri)
-    try:
-        return file_system.get_file_info(path)
-    except (OSError, pa.ArrowInvalid) as error:
-        if isinstance(error, OSError) and error.errno != errno.ENAMETOOLONG:
-            raise
-        return fs.FileInfo(path, fs.FileType.NotFound)
-
-
-def _children(folder: str, deep: bool, name_prefix: str) -> Iterator[dict]:
-    file_system, path = _locate(folder)
-    for child in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        if not child.base_name.startswith(name_prefix):
-            continue
-        found = [child]
-        if deep and not child.is_file:
-            below = file_system.get_file_info(fs.FileSelector(child.path, recursive=True))
-            found = [info for info in below if info.is_file]
-        for info in found:
-            if not (info.base_name.startswith(".") and info.path.endswith(_UNFINISHED_SUFFIX)):
-                yield _entry(f"{folder}/{info.path[len(path):].lstrip('/')}", info)
-
-
-def _entry(uri: str, info: fs.FileInfo) -> dict:
-    if not info.is_file:
-        return {"uri": uri}
-    return {"uri": uri, "size": info.size, "modified_at": info.mtime_ns // 1000}
-
-
-def _entry_batches(entries: Iterable[dict]) -> Batches:
-    for some in batched(entries, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), _ENTRY_FIELDS)
-
-
-def _read_block(uri: str, size: int, offset: int, length: int) -> bytes:
-    file_system, path = _locate(uri)
-    with file_system.open_input_file(path) as file:
-        if file.size() != size:
-            raise OSError(f"{uri} changed while it was being read; run the job again")
-        start = _next_line_start(file, offset)
-        end = _next_line_start(file, offset + length)
-        return file.read_at(end - start, start)
-
-
-def _next_line_start(file: pa.NativeFile, position: int) -> int:
-    if position == 0:
-        return 0
-    for start in range(position - 1, file.size(), _LINE_END_SEARCH_BYTES):
-        found = file.read_at(_LINE_END_SEARCH_BYTES, start).find(b"\n")
-        if found >= 0:
-            return start + found + 1
-    return file.size()
-
-
-def _write_file(target: str, pieces: Iterable[dict]) -> str:
+def _write_file(target: str, pieces: Iterable[dict], one_header: bool = False) -> str:
     with _replacing(target) as output:
-        for piece in pieces:
+        for number, piece in enumerate(pieces):
             if piece.get("content") is not None:
                 output.write(piece["content"])
                 continue
             file_system, path = _locate(piece["uri"])
-            with file_system.open_input_stream(path, compression=None) as source:
+            with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as source:
+                if one_header and number:
+                    source.readline()
                 shutil.copyfileobj(source, output, _COPY_BYTES)
     return target
 
 
 @contextmanager
 def _replacing(uri: str) -> Iterator[pa.NativeFile]:
-    """An output that readers don't see half-written: object stores publish on close, disks on rename."""
+    """An output under a temporary name, which takes the place of the file only once it is complete."""
     file_system, path = _locate(uri)
-    written = path
-    if isinstance(file_system, fs.LocalFileSystem):
-        folder = posixpath.dirname(path)
-        file_system.create_dir(folder)
-        written = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED_SUFFIX}"
-    with file_system.open_output_stream(written, compression=None, buffer_size=1 << 16) as output:
-        yield output
-    if written != path:
-        file_system.move(written, path)
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+    try:
+        with file_system.open_output_stream(unfinished, compression=None) as output:
+            yield output
+        file_system.move(unfinished, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise

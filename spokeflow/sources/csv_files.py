@@ -3,29 +3,26 @@
 :func:`inspect_csv` settles those facts per file and :func:`read_rows` then picks columns by header
 name. Both are one plan over a file frame, however many layouts there are.
 
-One file may hold much of all data. A loose file is therefore read in blocks, by all tasks. A large
-packed file is made loose first, and the lines of the others are dealt out in batches. Neither is
-needed for a table that keeps the cluster busy anyway: a packed file is at most 2 GB of it.
+One file may hold much of all data. A large file, loose or packed, is therefore read by all tasks
+together through Spark's text source. Any other is one row, whose facts need no shuffle.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.frames import compute_once
+from spokeflow.frames import compute_once, scanned_bytes
 from spokeflow.functions import csv_text
-from spokeflow.scratch import materialize
+from spokeflow.scratch import materialize, materialize_observing
 from spokeflow.session import task_count
-from spokeflow.sources.files import loose_copies, per_form, read_blocks, scans_more_than
+from spokeflow.sources.files import per_form, read_lines, split_by_size
 
-MAX_COLUMNS = 2_000
 LINES_PER_BATCH = 5_000
-# From about this size on, making a packed file loose takes less time than inspecting it in place.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-# A table below this size is unlikely to unpack to such a file, and gets no pass to look for one.
-SMALL_TABLE_BYTES = LARGE_FILE_BYTES // 4
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+_MAX_VALUE_BYTES = 2**31 - 1
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
@@ -41,7 +38,12 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: boo
     A record is one line. ``multi_line`` allows line breaks inside quotes, at the price that no file
     can be split: a task couldn't tell whether its block starts inside quotes.
     """
-    measured = per_form(files.withColumn("multi_line", F.lit(multi_line)), _measure_packed, _measure_loose)
+    small, large = split_by_size(files, _MAX_VALUE_BYTES if multi_line else LARGE_FILE_BYTES)
+    measured = _measure_packed(small.withColumn("multi_line", F.lit(multi_line)))
+    if large is not None:
+        if multi_line:
+            raise ValueError(f"{large.first()['uri']} is too large to be read in one piece")
+        measured = measured.unionByName(_measure_loose(large), allowMissingColumns=True)
     names = csv_text.split_fields(F.col("header_line"))
     problem = F.when(F.col("header").isNull(), "no_header").when(
         F.col("widest") > F.array_size("header"), "long_row"
@@ -57,10 +59,14 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: boo
 
 
 def settle(files: DataFrame) -> DataFrame:
-    """Make inspected files cheap to read again. Loose ones are; of packed ones the lines are kept."""
-    if "content" not in files.columns:
-        return files
-    return materialize(files.withColumn("content", F.lit(None).cast("binary")))
+    """Store inspected files, so that reading them again repeats neither their search nor their checks."""
+    return _with_lines(materialize(files.drop("lines")))
+
+
+def settle_observing(files: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Settle inspected files and take aggregates over them in the same pass."""
+    stored, seen = materialize_observing(files.drop("lines"), **figures)
+    return _with_lines(stored), seen
 
 
 def is_readable() -> Column:
@@ -78,14 +84,6 @@ def has_columns(*names: str) -> Column:
     return F.array_size(F.array_except(F.lit(list(names)), "header")) == 0
 
 
-def column_names(files: DataFrame) -> set[str]:
-    """All names in the headers of the readable files."""
-    names = files.where(is_readable()).select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"over {MAX_COLUMNS} column names: do some files lack their header?")
-    return {name for (name,) in names}
-
-
 def read_fields(files: DataFrame, keep: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per data row of the readable files: the ``keep`` columns and its ``fields``.
 
@@ -132,50 +130,44 @@ def read_rows(
     return records.select(*keep, *values)
 
 
-def _with_lines(blocks: DataFrame, starts_file: Column) -> DataFrame:
-    content = F.col("content")
-    body = F.when(starts_file, csv_text.without_byte_order_mark(content)).otherwise(content)
-    text = csv_text.decode_text(body, F.col("is_utf8"))
+def _with_lines(packed: DataFrame) -> DataFrame:
+    text = csv_text.decode_text(csv_text.without_byte_order_mark(F.col("content")), F.col("is_utf8"))
     lines = F.when(F.col("multi_line"), csv_text.split_records(text)).otherwise(csv_text.split_lines(text))
-    return compute_once(blocks, lines=lines)
+    return compute_once(packed, lines=lines)
 
 
-def _measure_blocks(blocks: DataFrame, starts_file: Column) -> DataFrame:
-    checked = compute_once(blocks, is_utf8=F.is_valid_utf8(F.col("content").cast("string")))
+def _measure_packed(files: DataFrame) -> DataFrame:
+    checked = compute_once(files, is_utf8=F.is_valid_utf8(F.col("content").cast("string")))
     return compute_once(
-        _with_lines(checked, starts_file),
+        _with_lines(checked),
         header_line=F.get("lines", 0),
         line_count=F.array_size("lines"),
         widest=F.array_max(F.transform("lines", csv_text.field_count)),
     )
 
 
-def _measure_packed(files: DataFrame) -> DataFrame:
-    """A packed file counts as one block, whose facts need no shuffle, unless it would hold up the job."""
-    may_straggle = scans_more_than(files, SMALL_TABLE_BYTES) and not _fills_cluster(files)
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    large = loose_copies(files.where(is_large)) if may_straggle else None
-    if large is None:
-        return _measure_blocks(files, F.lit(True))
-    small = _measure_blocks(files.where(~is_large), F.lit(True))
-    return small.unionByName(_measure_loose(large), allowMissingColumns=True)
-
-
 def _measure_loose(files: DataFrame) -> DataFrame:
-    """Combine the facts of each file's blocks, and keep them so that no reader repeats the pass."""
-    blocks = _measure_blocks(read_blocks(files, F.col("multi_line")), F.col("offset") == 0)
-    filled_offset = F.when(F.col("line_count") > 0, F.col("offset"))
-    # A later block can show the file to be Latin-1, so the header travels as bytes.
-    header_bytes = csv_text.encode_text(F.col("header_line"), F.col("is_utf8"))
-    whole_files = blocks.groupBy(*files.columns).agg(
+    """Combine the facts of each file's lines, and keep them so that no reader repeats the pass.
+
+    Lines are first grouped by their looks, which also tells whether the header may recur as a data row.
+    """
+    line = F.col("line")
+    alike = read_lines(files.select("uri", "size")).groupBy("uri", F.octet_length(line), F.substring(line, 1, 3))
+    groups = alike.agg(
+        F.bool_and(F.is_valid_utf8(line.cast("string"))).alias("is_utf8"),
+        F.min(F.struct("position", "line")).alias("first"),
+        F.count("*").alias("line_count"),
+        F.max(csv_text.field_count(csv_text.decode_text(line, F.lit(False)))).alias("widest"),
+    )
+    facts = groups.groupBy("uri").agg(
         F.bool_and("is_utf8").alias("is_utf8"),
-        F.min(filled_offset).alias("header_offset"),
-        F.min_by(header_bytes, filled_offset).alias("header_line"),
+        F.min("first")["line"].alias("header_bytes"),
+        F.min_by(F.col("line_count") > 1, "first").alias("header_may_recur"),
         F.sum("line_count").alias("line_count"),
         F.max("widest").alias("widest"),
     )
-    header_line = csv_text.decode_text(F.col("header_line"), F.col("is_utf8"))
-    return materialize(whole_files.withColumn("header_line", header_line))
+    header_line = csv_text.decode_text(F.col("header_bytes"), F.col("is_utf8"))
+    return materialize(files.join(facts.withColumn("header_line", header_line), "uri", "left").fillna({"is_utf8": True}))
 
 
 def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -184,21 +176,24 @@ def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     starts = F.sequence(F.lit(2), last_line.cast("int"), F.lit(LINES_PER_BATCH))
     some_lines = F.when(is_readable(), F.slice("lines", F.col("first_line"), LINES_PER_BATCH))
     starting = files.withColumn("first_line", F.explode(starts))
-    batches = compute_once(starting, lines=some_lines).select(*keep, "lines")
-    return batches if _fills_cluster(files) else batches.repartition(task_count(files.sparkSession))
+    batches, tasks = compute_once(starting, lines=some_lines).select(*keep, "lines"), task_count(files.sparkSession)
+    return batches if scanned_bytes(files) > tasks * _BYTES_PER_SCAN_TASK else batches.repartition(tasks)
 
 
 def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The data lines of each block that has any, and one empty batch for a file that has none."""
-    needed = dict.fromkeys([*keep, "uri", "size", "multi_line", "is_utf8", "header_offset", "problem", "data_rows"])
-    starts_file = F.col("offset") == 0
-    blocks = _with_lines(read_blocks(files.select(*needed), F.col("multi_line")), starts_file)
-    first_line = F.when(F.col("offset") == F.col("header_offset"), 2).otherwise(1)
-    lines = F.when(is_readable(), F.slice("lines", first_line, F.array_size("lines")))
-    stands_for_file = starts_file & (~is_readable() | (F.col("data_rows") == 0))
-    return compute_once(blocks, lines=lines).where((F.array_size("lines") > 0) | stands_for_file)
-
-
-def _fills_cluster(files: DataFrame) -> bool:
-    """Whether the scan has more than one wave of tasks, which evens out large files unaided."""
-    return scans_more_than(files, task_count(files.sparkSession) * _BYTES_PER_SCAN_TASK)
+    """Each data line as a batch of its own, and one empty batch for a file that has none.
+
+    A task can't tell which line is its file's first. So all that equal the header are left out, and where
+    there may be several they are counted and all but one put back.
+    """
+    needed = dict.fromkeys([*keep, "uri", "size", "is_utf8", "header_bytes", "header_may_recur"])
+    has_rows, is_header = F.zeroifnull("data_rows") > 0, F.col("line") == F.col("header_bytes")
+    filled = files.where(has_rows).select(*needed)
+    headers = read_lines(filled.where("header_may_recur")).where(is_header).groupBy("uri").count()
+    repeats = filled.join(headers.where(F.col("count") > 1), "uri").select("*", F.explode(F.sequence(F.lit(2), "count")))
+
+    def batches(rows: DataFrame, line: str) -> DataFrame:
+        return rows.select(*keep, F.array(csv_text.decode_text(F.col(line), F.col("is_utf8"))).alias("lines"))
+
+    data = batches(read_lines(filled).where(~is_header), "line").union(batches(repeats, "header_bytes"))
+    return data.unionByName(files.where(~has_rows).select(*keep), allowMissingColumns=True)

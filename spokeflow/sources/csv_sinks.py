@@ -11,7 +11,10 @@ from spokeflow.frames import quoted
 from spokeflow.functions.csv_text import BYTE_ORDER_MARK, format_line
 from spokeflow.paths import qualified
 from spokeflow.scratch import new_folder, scratch_scope
-from spokeflow.sources.files import assemble_files, list_files
+from spokeflow.sources.files import assemble_files
+from spokeflow.sources.listing import list_files
+
+LINES_PER_PIECE = 20_000
 
 # Make Spark's CSV source double quotes and keep padding and NUL characters; by default it doesn't.
 CSV_OPTIONS = {
@@ -53,12 +56,17 @@ def write_csv_files(
 ) -> DataFrame:
     """Write each of the files with the rows that have its ``target`` URI; return the written ``uri``.
 
-    A file without rows gets just the header. Lines are sorted, so a rerun gives the same bytes.
+    A file without rows gets just the header. All tasks sort ranges of the lines, so that a rerun gives
+    the same bytes, and join them into large pieces. Only the copying of a file's pieces is left to one task.
     """
     line = F.concat(format_line(F.col(quoted(name)) for name in columns), F.lit("\n"))
-    headers = files.select(target, F.lit(0), F.lit(_header(columns, byte_order_mark)))
-    lines = rows.select(target, F.lit(1), line.cast("binary"))
-    return assemble_files(headers.union(lines).toDF("target", "piece_no", "content"))
+    lines = rows.select(target.alias("target"), line.alias("line"))
+    in_order = lines.repartitionByRange("target", "line").sortWithinPartitions("target", "line")
+    numbered = in_order.withColumn("serial", F.monotonically_increasing_id())
+    pieces = numbered.groupBy("target", F.expr(f"serial div {LINES_PER_PIECE}").alias("piece_no")).agg(
+        F.array_join(F.sort_array(F.collect_list("line")), "").cast("binary").alias("content")
+    )
+    return assemble_files(pieces.union(files.select(target, F.lit(-1), F.lit(_header(columns, byte_order_mark)))))
 
 
 def _header(columns: Sequence[str], byte_order_mark: bool) -> bytes:

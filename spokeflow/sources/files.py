@@ -2,32 +2,33 @@
 
 Files come in two forms, and every job takes both:
 
-* *loose* in a folder: the row has ``uri`` and ``size``, and the bytes are fetched when needed;
+* *loose* in a folder: the row has ``uri`` and ``size``, and Spark's sources read the bytes when needed;
 * *packed* in a Parquet table, as many small files are best kept: the row has ``content``.
 
 A location that ends in ``.parquet`` is a packed table. Any other is a folder.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 from spokeflow import schemas
 from spokeflow.functions.times import utc_wall_clock
-from spokeflow.paths import file_size, literal_pattern, qualified
-from spokeflow.scratch import materialize, materialize_counting, new_folder
+from spokeflow.paths import literal_pattern, qualified
+from spokeflow.scratch import materialize, new_folder
 from spokeflow.session import task_count
 from spokeflow.sources import blobs
+from spokeflow.sources.listing import list_files
 from spokeflow.sources.tables import file_stream, stream_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BLOCK_BYTES = 8 * 1024 * 1024
+_MAX_BROADCAST_FILES = 200_000
+# Names that Spark's sources take for hidden, or that Hadoop's paths can't hold.
+_UNREACHABLE_NAME = r"/([._][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)$"
 
 
 def is_packed_location(location: str) -> bool:
@@ -58,21 +59,6 @@ def open_folder(spark: SparkSession, location: str, deep: bool = True) -> DataFr
     return list_files(spark, root, deep).withColumn("file_path", relative_path(root))
 
 
-def open_month_files(spark: SparkSession, location: str, bucket: str | None = None) -> DataFrame:
-    """The monthly files that wait for upload, named by ``bucket`` and ``file_name``.
-
-    A folder has one sub-folder per bucket, unless ``bucket`` says where all its files go.
-    """
-    if is_packed_location(location):
-        return spark.read.schema(schemas.PACKED_MONTH_FILES).parquet(location)
-    if bucket is not None:
-        files = open_folder(spark, location, deep=False)
-        return files.withColumn("bucket", F.lit(bucket)).withColumnRenamed("file_path", "file_name")
-    parts = F.split("file_path", "/")
-    files = open_folder(spark, location).where(F.array_size(parts) == 2)
-    return files.withColumns({"bucket": F.get(parts, 0), "file_name": F.get(parts, 1)}).drop("file_path")
-
-
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     """A stream of the files that appear at the location, named by their relative ``file_path``."""
     if is_packed_location(location):
@@ -100,44 +86,49 @@ def listing_fingerprint() -> Column:
     return F.hex(F.coalesce(F.bit_xor(F.xxhash64("file_path", "modified_at")), F.lit(0)))
 
 
-def list_files(spark: SparkSession, root: str, deep: bool = True, zone: str = "") -> DataFrame:
-    """A fixed listing of the files under a qualified root; its sub-folders are walked in parallel.
-
-    Within each sub-folder, only the entries whose name starts with ``zone`` are visited.
-    """
-    top = spark.range(1, numPartitions=1).select(
-        F.lit(root).alias("uri"),
-        F.lit(None).cast("bigint").alias("size"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-    )
-    entries = top.mapInArrow(partial(blobs.list_entries, deep=False), blobs.ENTRY_SCHEMA)
-    if deep:
-        walk = partial(blobs.list_entries, deep=True, name_prefix=zone)
-        entries = _dealt_out(entries, "uri").mapInArrow(walk, blobs.ENTRY_SCHEMA)
-    return materialize(entries.where(F.col("size").isNotNull()))
-
-
-def find_files(uris: DataFrame) -> DataFrame:
-    """The files that exist among the given ``uri`` values, found without listing any folder."""
-    return _dealt_out(uris.select("uri"), "uri").mapInArrow(blobs.find_files, blobs.ENTRY_SCHEMA)
-
-
 def relative_path(root: str) -> Column:
     """The part of ``uri`` below a qualified root."""
     return F.substr(F.col("uri"), F.lit(len(root) + 2))
 
 
-def read_blocks(files: DataFrame, in_one_piece: Column) -> DataFrame:
-    """Cut loose files into blocks of whole lines: one row per block with ``offset`` and ``content``.
-
-    Only byte ranges are shuffled, so a file of any size is read by all tasks together, unless it
-    has to be read ``in_one_piece``.
+def split_by_size(files: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The files of up to ``max_bytes`` in packed form, and the larger ones, if there are any, loose."""
+    if "content" in files.columns:
+        is_large = F.octet_length("content") > max_bytes
+        if files.where(is_large).isEmpty():
+            return files, None
+        large = files.where(is_large).withColumn("size", F.octet_length("content").cast("bigint"))
+        return files.where(~is_large), _scratch_copies(large)
+
+    sizes = _sizes(files)
+    if any(re.search(_UNREACHABLE_NAME, uri) for uri in sizes):
+        is_unreachable = F.col("uri").rlike(_UNREACHABLE_NAME)
+        files = files.where(~is_unreachable).unionByName(_scratch_copies(files.where(is_unreachable)))
+        sizes = _sizes(files)
+    names = F.broadcast(files) if len(sizes) <= _MAX_BROADCAST_FILES else files
+    scan = _scan(files.sparkSession, "binaryFile", [uri for uri, size in sizes.items() if 0 < size <= max_bytes])
+    filled = scan.select(F.col("path").alias("uri"), "length", "content").join(names, "uri")
+    filled = filled.withColumn("content", _if_unchanged(F.col("content"))).drop("length")
+    small = filled.unionByName(files.where(F.col("size") == 0).withColumn("content", F.lit(b""))).drop("uri", "size")
+    return small, files.where(F.col("size") > max_bytes) if max(sizes.values(), default=0) > max_bytes else None
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """One row per non-empty ``line`` of large loose files, as bytes, with its file's columns.
+
+    Spark splits each file among its tasks. ``position`` sorts the lines of a file, within one query.
     """
-    length = F.when(in_one_piece, F.col("size") + 1).otherwise(BLOCK_BYTES)
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), length)
-    ranges = _dealt_out(files.withColumns({"offset": F.explode(offsets), "length": length}), "uri", "offset")
-    schema = StructType([*ranges.schema]).add("content", BinaryType()).toNullable()
-    return ranges.mapInArrow(partial(blobs.read_blocks, batch_bytes=BLOCK_BYTES), schema)
+    sizes = _sizes(files)
+    line = F.col("value").cast("binary")
+    has_carriage_return = (F.substring(line, -1, 1) == b"\r").cast("int")
+    lines = _scan(files.sparkSession, "text", list(sizes)).select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("uri"),
+        F.col("_metadata.file_size").alias("length"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.substring(line, 1, F.octet_length(line) - has_carriage_return).alias("line"),
+    )
+    names = F.broadcast(files) if len(sizes) <= _MAX_BROADCAST_FILES else files
+    return lines.where(F.col("line") != b"").join(names, "uri").withColumn("line", _if_unchanged(F.col("line")))
 
 
 def copy_files(files: DataFrame, target: Column) -> DataFrame:
@@ -150,34 +141,40 @@ def copy_files(files: DataFrame, target: Column) -> DataFrame:
     return materialize(pieces.mapInArrow(blobs.write_files, "uri STRING"))
 
 
-def loose_copies(packed: DataFrame) -> DataFrame | None:
-    """The same files under the same names, but loose in scratch space; None if there are none."""
-    spark, names = packed.sparkSession, packed.drop("content").columns
-    folder = qualified(spark, new_folder(spark, "unpacked"))
-    uri = F.concat(F.lit(f"{folder}/"), F.sha2(F.to_json(F.struct(*names)), 256))
-    size = F.octet_length("content").cast("bigint")
-    copies, copy_count = materialize_counting(packed.select(*names, uri.alias("uri"), size.alias("size")))
-    if not copy_count:
-        return None
-    copy_files(packed, uri)
-    return copies
+def assemble_files(pieces: DataFrame, one_header: bool = False) -> DataFrame:
+    """Write one file per ``target`` from pieces in ``piece_no`` order; return the written ``uri``.
 
+    A piece is its ``content`` or else the file at its ``uri``; with ``one_header``, only the first such file
+    keeps its first line. One file is one stream of bytes, so callers aggregate and format beforehand and
+    leave only the copying to this step.
+    """
+    order = [name for name in ("target", "piece_no", "uri") if name in pieces.columns]
+    ordered = _dealt_out(pieces, "target").sortWithinPartitions(*order).drop("piece_no")
+    return materialize(ordered.mapInArrow(partial(blobs.write_pieces, one_header=one_header), "uri STRING"))
 
-def scans_more_than(files: DataFrame, byte_count: int) -> bool:
-    """Whether the tables behind a frame take up more than so many bytes."""
-    sizes = (file_size(files.sparkSession, unquote(uri)) for uri in files.inputFiles())
-    return any(total > byte_count for total in accumulate(sizes))
 
+def _sizes(files: DataFrame) -> dict[str, int]:
+    """Spark's sources need the paths before a job starts."""
+    return dict(files.select("uri", "size").collect())
 
-def assemble_files(pieces: DataFrame) -> DataFrame:
-    """Write one file per ``target`` from pieces in ``piece_no`` order; return the written ``uri``.
 
-    A piece is its ``content`` or else the file at its ``uri``. One file is one stream of bytes,
-    so callers aggregate and format beforehand and leave only the copying to this step.
-    """
-    order = ["target", "piece_no", *[name for name in ("uri", "content") if name in pieces.columns]]
-    ordered = _dealt_out(pieces, "target").sortWithinPartitions(*order).drop("piece_no")
-    return materialize(ordered.mapInArrow(blobs.write_pieces, "uri STRING"))
+def _scan(spark: SparkSession, source: str, uris: Sequence[str]) -> DataFrame:
+    reader = spark.read.format(source).options(recursiveFileLookup=True, lineSep="\n")
+    return reader.load([literal_pattern(uri) for uri in uris])
+
+
+def _if_unchanged(value: Column) -> Column:
+    message = F.concat("uri", F.lit(" changed while it was being read; run the job again"))
+    return F.when(F.col("length") == F.col("size"), value).otherwise(F.raise_error(message))
+
+
+def _scratch_copies(files: DataFrame) -> DataFrame:
+    """The same files with the same other columns, but loose in scratch space."""
+    spark, names = files.sparkSession, files.drop("content")
+    folder = qualified(spark, new_folder(spark, "copies"))
+    uri = F.concat(F.lit(f"{folder}/"), F.sha2(F.to_json(F.struct(*names.columns)), 256))
+    copy_files(files, uri)
+    return materialize(names.withColumn("uri", uri))
 
 
 def _dealt_out(rows: DataFrame, *key: str) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow import schemas
-from spokeflow.frames import empty_frame, latest_per_key
+from spokeflow.frames import empty_frame, latest_per_key, scanned_bytes
 from spokeflow.paths import child_names, hadoop_path, read_note, write_note
 from spokeflow.scratch import materialize_observing, scratch_scope
 from spokeflow.session import task_count
 from spokeflow.sources.tables import read_if_present, replacing_partitions
 
+Version = Sequence[Column | str]
+
 _ROWS_PER_TASK = 1_000_000
+_STORED_ROW_BYTES = 20
 _PENDING = "_pending"
 _MONTHS_NOTE = "_months"
 _END_OF_NOTE = "end"
@@ -47,35 +50,38 @@ class KeyedTable:
             rows = rows.where(F.col("month").isin(*months))
         return rows.drop("month")
 
-    def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> int:
+    def upsert(self, rows: DataFrame, version: Version = ()) -> int:
         """Add or wholly replace rows, given one per key, and return their number. Nothing is deleted.
 
         Columns that the rows lack are null. A stored row stays only if its ``version`` columns are
         greater than the new row's, so neither repeats nor the order of upserts matter.
         """
+        with scratch_scope(self.spark):
+            changes, extent = materialize_observing(rows, **self.extent(F.col(self.time)))
+            self.merge(changes, version, **extent)
+        return extent["row_count"]
+
+    def extent(self, time: Column) -> dict[str, Column]:
+        """The aggregates that :meth:`merge` needs to know of changes at these times."""
+        return {"months": F.collect_set(_month(time)), "row_count": F.count("*")}
+
+    def merge(self, rows: DataFrame, version: Version, months: Sequence[str], row_count: int) -> None:
+        """Upsert rows that are cheap to compute again, given their ``months`` and about their number."""
         self._finish_interrupted()
-        stored_months = self._stored_months()
+        stored_months, months = self._stored_months(), sorted(months)
         layout = empty_frame(self.spark, self.schema)
         aligned = layout.unionByName(rows, allowMissingColumns=True).select(*layout.columns)
-        with scratch_scope(self.spark):
-            changes, seen = materialize_observing(
-                aligned.withColumn("month", self._month()),
-                row_count=F.count("*"),
-                months=F.collect_set("month"),
-            )
-            months = sorted(seen["months"])
-            if stored_months.intersection(months):
-                self._save_and_replace(self._merged(changes, seen["row_count"], months, version), months)
-            elif months:
-                self._replace_months(self._arranged(changes, seen["row_count"]))
-        return seen["row_count"]
-
-    def _merged(self, changes: DataFrame, change_count: int, months: list[str], version: Sequence[str]) -> DataFrame:
-        """The months with the changes applied. One shuffle both matches keys and lays out files."""
-        stored = self._scan(self.path).where(F.col("month").isin(months))
-        both = stored.withColumn("is_new", F.lit(False)).union(changes.select("*", F.lit(True)))
-        arranged = self._arranged(both, stored.count() + change_count)
-        return latest_per_key(arranged, ["month", *self.key], [*version, "is_new"]).drop("is_new")
+        changes = aligned.withColumn("month", _month(F.col(self.time)))
+        if touched := stored_months.intersection(months):
+            # One shuffle both matches keys and lays out files.
+            stored = self._scan(self.path).where(F.col("month").isin(months))
+            stored_rows = scanned_bytes(stored) * len(touched) // len(stored_months) // _STORED_ROW_BYTES
+            both = stored.withColumn("is_new", F.lit(False)).union(changes.select("*", F.lit(True)))
+            arranged = self._arranged(both, stored_rows + row_count)
+            merged = latest_per_key(arranged, ["month", *self.key], [*version, "is_new"])
+            self._save_and_replace(merged.drop("is_new"), months)
+        elif months:
+            self._replace_months(self._arranged(changes, row_count))
 
     def _save_and_replace(self, rows: DataFrame, months: list[str]) -> None:
         folder = f"{self.path}/{_PENDING}/{uuid.uuid4().hex}"
@@ -119,11 +125,6 @@ class KeyedTable:
     def _replace_months(self, arranged: DataFrame) -> None:
         replacing_partitions(arranged.sortWithinPartitions("month", *self.key), "month").parquet(self.path)
 
-    def _month(self) -> Column:
-        """Labels that are no month share one folder, which bounds the number of folders."""
-        month = F.substring(F.col(self.time).cast("string"), 1, 7)
-        return F.when(month.rlike(r"\d{4}-(0[1-9]|1[0-2])"), month).otherwise("other")
-
     def _scan(self, folder: str) -> DataFrame:
         return read_if_present(self.spark, folder, f"{self.schema}, month STRING")
 
@@ -132,3 +133,9 @@ def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of monthly station counts. An item also records the file or put that wrote it."""
     origin = "written_at TIMESTAMP_NTZ, bucket STRING, object_key STRING, put_id BIGINT"
     return KeyedTable(spark, path, f"{schemas.ITEMS}, {origin}", schemas.ITEM_KEY, "date")
+
+
+def _month(time: Column) -> Column:
+    """Labels that are no month share one folder, which bounds the number of folders."""
+    month = F.substring(time.cast("string"), 1, 7)
+    return F.when(month.rlike(r"\d{4}-(0[1-9]|1[0-2])"), month).otherwise("other")

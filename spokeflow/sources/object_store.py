@@ -10,20 +10,15 @@ from spokeflow.functions.keys import METRICS_ZONE, RAW_ZONE, is_csv, is_metrics_
 from spokeflow.paths import literal_pattern, qualified
 from spokeflow.schemas import OBJECT_NAME
 from spokeflow.sources.csv_sinks import write_csv_files
-from spokeflow.sources.files import (
-    copy_files,
-    find_files,
-    is_packed_location,
-    list_files,
-    relative_path,
-    watch_files,
-)
+from spokeflow.sources.files import copy_files, is_packed_location, relative_path, watch_files
+from spokeflow.sources.listing import find_files, list_files
 from spokeflow.sources.tables import stream_table
 
 # In a key, the segments "", "." and ".." are ordinary names. In a path they get a "%" appended, as
 # do those that would then look alike, so no key from a message can lead out of the store.
 _SPECIAL_SEGMENT = r"(?<![^/])(\.{0,2}%*)(?![^/])"
 _ESCAPED_SEGMENT = r"(?<![^/])(\.{0,2}%*)%(?![^/])"
+_SIEVE_BUCKETS = 1 << 23
 
 
 class ObjectStore:
@@ -70,12 +65,19 @@ class ObjectStore:
             files = self._named(watch_files(self.spark, zones))
         return files.where(is_metrics_key(F.col("object_key")))
 
-    def lookup(self, names: DataFrame) -> DataFrame:
-        """Those of the named objects that exist, each once. A folder is not listed for this."""
-        names = names.select(*OBJECT_NAME).distinct()
+    def lookup(self, names: DataFrame, prefix: str = "") -> DataFrame:
+        """Those of the named objects that exist and whose key starts with the prefix, each once.
+
+        A folder is not listed for this. A packed store's scan is sieved by the names' hash buckets, which are
+        few enough to broadcast however many names there are, so that other content isn't shuffled.
+        """
+        names = names.where(F.col("object_key").startswith(prefix)).select(*OBJECT_NAME).distinct()
         if is_packed_location(self.root):
-            return self.objects().join(names, list(OBJECT_NAME), "left_semi")
-        return self._named(find_files(names.select(self._uri().alias("uri"))))
+            name_hash = F.pmod(F.xxhash64(*OBJECT_NAME), _SIEVE_BUCKETS)
+            sieve = F.broadcast(names.select(name_hash.alias("wanted")).distinct())
+            sieved = self.objects(prefix).join(sieve, name_hash == F.col("wanted"), "left_semi")
+            return sieved.join(names, list(OBJECT_NAME), "left_semi")
+        return self._named(find_files(self.spark, self.root, [uri for (uri,) in names.select(self._uri()).collect()]))
 
     def put(self, files: DataFrame) -> DataFrame:
         """Store each file under its bucket and key, replacing what is there; return the names."""

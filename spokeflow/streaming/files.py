@@ -10,7 +10,7 @@ from spokeflow.jobs.ingest import SKIPPED_FILES
 from spokeflow.operators import trip_files
 from spokeflow.operators.items import labelled_rows
 from spokeflow.operators.trips import clean_trips
-from spokeflow.sources.csv_files import inspect_csv, skipped_files
+from spokeflow.sources.csv_files import inspect_csv, settle, skipped_files
 from spokeflow.sources.files import watch_folder
 from spokeflow.sources.month_tables import by_month
 from spokeflow.sources.object_store import ObjectStore
@@ -33,15 +33,14 @@ def start_trip_ingest(
     """Add the clean trips of each new export in a drop folder to a Parquet table by month.
 
     Every trip keeps its ``file_path``. Each batch has its own folder within a month, which a retry
-    replaces, so no file is added twice. Unusable files are listed in ``<table>/_skipped_files``.
+    replaces, so no file is added twice. Unreadable files are listed in ``<table>/_skipped_files``.
+    Of columns with one name the first counts, and the others are kept in ``extra`` under numbered names.
     """
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
-        ambiguous = F.when(trip_files.has_repeated_column(), "repeated_column")
-        files = trip_files.lowercase_headers(trip_files.inspect_exports(arrived))
-        files = files.withColumn("problem", F.coalesce("problem", ambiguous))
+        files = settle(trip_files.inspect_exports(arrived))
         append_batch(skipped_files(files), f"{table}/{SKIPPED_FILES}", batch_id)
-        trips = clean_trips(trip_files.read_whole_trips(files)).withColumn("batch", F.lit(batch_id))
+        trips = clean_trips(trip_files.read_whole_trips(files, ["file_path"])).withColumn("batch", F.lit(batch_id))
         replacing_partitions(by_month(trips), "period", "batch").parquet(table)
 
     return start_batches(watch_folder(spark, source), ingest, checkpoint, interval)

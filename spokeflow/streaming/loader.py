@@ -1,10 +1,10 @@
 """The loader: from a queue of notifications to the keyed table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
+from spokeflow.functions.keys import METRICS_ZONE
 from spokeflow.jobs.load import load_metrics_files
 from spokeflow.operators import notifications
 from spokeflow.scratch import materialize
@@ -78,6 +78,6 @@ def _announced_files(
 ) -> DataFrame:
     """Inspect the files that a batch names, and set aside the entries that lead to no usable one."""
     entries = materialize(entries, store.spark)
-    files = settle(inspect_csv(store.lookup(entries.where(F.col("reason").isNull())), multi_line=multi_line))
+    files = settle(inspect_csv(store.lookup(entries, f"{METRICS_ZONE}/"), multi_line=multi_line))
     append_batch(notifications.dead_letters(entries, files), dead_letters, batch_id)
     return files

@@ -12,7 +12,7 @@ from tests.builders import files_below, write_files
 def bucket(tmp_path, monkeypatch):
     stand_in = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setitem(blobs._connections, "s3://made-up/", (stand_in, "made-up"))
-    write_files(tmp_path / "made-up", {"in/a b.csv": "one\ntwo\nthree\n", "in/sub/c": "", "in/.0.unfinished": ""})
+    write_files(tmp_path / "made-up", {"in/a b.csv": "one\ntwo\nthree\n"})
     return "s3a://made-up"
 
 
@@ -21,18 +21,6 @@ def run(function, rows: list[dict], **options) -> list[dict]:
     return [row for batch in batches for row in batch.to_pylist()]
 
 
-def test_listing_and_finding_keep_the_callers_scheme(bucket):
-    listed = run(blobs.list_entries, [{"uri": f"{bucket}/in", "size": None, "modified_at": None}], deep=True)
-    assert {row["uri"]: row["size"] for row in listed} == {f"{bucket}/in/a b.csv": 14, f"{bucket}/in/sub/c": 0}
-    assert run(blobs.find_files, [*listed, {"uri": f"{bucket}/in/sub"}, {"uri": f"{bucket}/gone"}]) == listed
-
-
-def test_a_block_holds_the_lines_that_begin_in_it(bucket):
-    places = [{"uri": f"{bucket}/in/a b.csv", "size": 14, "offset": offset, "length": 5} for offset in (0, 5, 10)]
-    blocks = run(blobs.read_blocks, places, batch_bytes=5)
-    assert [block["content"] for block in blocks] == [b"one\ntwo\n", b"three\n", b""]
-
-
 def test_pieces_are_joined_from_bytes_and_files(bucket, tmp_path):
     pieces = [
         {"target": f"{bucket}/out.gz", "content": b"zero\n", "uri": None},
@@ -40,3 +28,16 @@ def test_pieces_are_joined_from_bytes_and_files(bucket, tmp_path):
     ]
     assert run(blobs.write_pieces, pieces) == [{"uri": f"{bucket}/out.gz"}]
     assert files_below(tmp_path / "made-up")["out.gz"] == b"zero\none\ntwo\nthree\n"
+
+
+def test_a_failed_upload_leaves_the_earlier_file_whole_and_a_rerun_completes_it(bucket, tmp_path):
+    write_files(tmp_path / "made-up", {"raw/may.csv": "earlier"})
+    before = files_below(tmp_path)
+    pieces = [{"target": f"{bucket}/raw/may.csv", "uri": f"{bucket}/in/{name}"} for name in ("a b.csv", "late.csv")]
+    with pytest.raises(FileNotFoundError):
+        run(blobs.write_pieces, pieces, one_header=True)
+    assert files_below(tmp_path) == before
+
+    write_files(tmp_path / "made-up", {"in/late.csv": "one\nfour\n"})
+    run(blobs.write_pieces, pieces, one_header=True)
+    assert files_below(tmp_path / "made-up" / "raw") == {"may.csv": b"one\ntwo\nthree\nfour\n"}

@@ -1,4 +1,4 @@
-"""The CSV reader against Python's own, for packed and loose files, whole and cut into tiny blocks."""
+"""The CSV reader against Python's own, for packed and loose files, read whole and line by line."""
 
 import csv
 import io
@@ -6,7 +6,7 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spokeflow.sources import csv_files, files
@@ -18,13 +18,11 @@ from tests.compare import assert_rows
 COLUMNS = ["a", "b", "ä", "d.e"]
 
 
-@pytest.fixture(params=["packed", "loose", "packed in tiny blocks", "loose in tiny blocks"])
+@pytest.fixture(params=["packed", "loose", "packed and large", "loose and large"])
 def open_files(request, spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_BATCH", 3)
-    if request.param.endswith("tiny blocks"):
-        monkeypatch.setattr(files, "BLOCK_BYTES", 7)
+    if request.param.endswith("large"):
         monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 10)
-        monkeypatch.setattr(csv_files, "SMALL_TABLE_BYTES", 0)
     store = pack_files if request.param.startswith("packed") else write_files
     return lambda contents: open_folder(spark, store(tmp_path / "in", contents))
 
@@ -130,5 +128,23 @@ def test_listing_shows_hidden_empty_and_nested_files(spark, tmp_path):
 def test_a_file_that_changes_under_a_job_fails_it(spark, tmp_path):
     inspected = inspect_csv(open_folder(spark, write_files(tmp_path, {"x": "a\n1\n"})))
     write_files(tmp_path, {"x": "a\n1,2\n"})
-    with pytest.raises(PythonException, match="changed while it was being read"):
+    with pytest.raises(SparkRuntimeException, match="changed while it was being read"):
         read_rows(inspected, ["a"]).collect()
+
+
+@pytest.mark.parametrize("store", [write_files, pack_files])
+def test_a_large_file_is_split_among_tasks_and_may_repeat_its_header(spark, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    values = ["a" if number % 50 == 0 else f"ö{number}" for number in range(200)]
+    content = "\ufeff" + "\r\n" * 100 + "\r\n".join(["a", *values])
+    found = open_folder(session, store(tmp_path / "in", {"100% + [1] ä.csv": content, "small": "a\nlast"}))
+    rows = read_rows(inspect_csv(found), ["a"])
+    assert_rows(rows, zip([*values, "last"]))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+    assert "Arrow" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_half_written_file_is_not_listed(spark, tmp_path):
+    assert open_folder(spark, write_files(tmp_path, {".0.unfinished": "x"})).isEmpty()

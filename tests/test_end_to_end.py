@@ -47,9 +47,10 @@ def test_months_ingested_before_a_stop_are_published_even_if_their_files_are_gon
 
 
 @pytest.mark.usefixtures("spark")
-def test_the_commands_chain_from_drop_folder_to_export(tmp_path):
+@pytest.mark.parametrize("options", [[], ["--layout", "single-csv"]])
+def test_the_commands_chain_from_drop_folder_to_export(tmp_path, options):
     months, store, queue, table = (str(tmp_path / name) for name in ("months", "store", "queue", "table"))
-    cli.main(["ingest", write_files(tmp_path / "in", DROP_FOLDER), months, "--layout", "single-csv"])
+    cli.main(["ingest", write_files(tmp_path / "in", DROP_FOLDER), months, *options])
     cli.main(["publish", months, store, queue, "--bucket", "city"])
     cli.main(["load", queue, store, table, f"{tmp_path}/dead", f"{tmp_path}/checkpoint"])
     cli.main(["export", table, f"{tmp_path}/bi.csv", "--include-period"])

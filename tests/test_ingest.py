@@ -1,9 +1,11 @@
 import csv
 import io
+import json
 import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.jobs.ingest import ingest_trips
 from spokeflow.operators.flow import station_flow
@@ -11,10 +13,14 @@ from spokeflow.schemas import TRIP_COLUMNS
 from spokeflow.sources.csv_files import inspect_csv, read_rows
 from spokeflow.sources.files import open_folder
 from spokeflow.sources.month_tables import read_month, read_month_csv
-from tests.builders import DROP_FOLDER, files_below, write_files
+from tests.builders import DROP_FOLDER, files_below, pack_files, write_files
 from tests.compare import assert_rows
 
 
+def note():
+    return F.from_json("extra", "note STRING")["note"]
+
+
 def test_mixed_files_become_clean_months(spark, tmp_path):
     output = str(tmp_path / "out")
     report = ingest_trips(spark, write_files(tmp_path / "in", DROP_FOLDER), output)
@@ -61,10 +67,20 @@ def test_unknown_columns_are_carried_through_unchanged(spark, tmp_path, layout):
 
     [written] = (tmp_path / "out").rglob("*.csv")
     assert (written.name == "2020-05.csv") == (layout == "single-csv")
-    assert written.read_text("utf-8").splitlines() == [
-        "\ufeff" + ",".join(TRIP_COLUMNS) + ",bike type (v2.1),padded ,source_period,unnamed_0",
-        '2020-05-01 08:00:00,,,,,,,,,," 007, ""NA""", ,am,0',
-    ]
+    header, (*usual, extra) = csv.reader(written.read_text("utf-8").splitlines())
+    assert header == ["\ufeffdeparture", *TRIP_COLUMNS[1:], "extra"]
+    assert usual == ["2020-05-01 08:00:00", *[""] * 9]
+    assert json.loads(extra) == {"": "0", "bike type (v2.1)": ' 007, "NA"', "padded ": " ", "period": "am"}
+
+
+def test_thousands_of_column_names_lose_no_value(spark, tmp_path):
+    names = [*(f"own {number}" for number in range(3000)), "extra"]
+    contents = {f"{name}.csv": f"departure,{name}\n2020-05-01,{name}!\n" for name in names}
+    contents["both.csv"] = "departure,period,source_period\n2020-05-01,period!,source_period!\n"
+    report = ingest_trips(spark, pack_files(tmp_path / "in", contents), f"{tmp_path}/out")
+    extras = read_month_csv(spark, f"{tmp_path}/out", report.columns).select("extra").collect()
+    values = [pair for (extra,) in extras for pair in json.loads(extra).items()]
+    assert_rows(values, [(name, f"{name}!") for name in [*names, "period", "source_period"]])
 
 
 @pytest.mark.parametrize("layout", ["csv", "single-csv"])
@@ -76,16 +92,16 @@ def test_any_text_comes_back_from_the_months(spark, tmp_path, layout):
     report = ingest_trips(spark, write_files(tmp_path / "in", {"x.csv": text.getvalue()}), output, layout=layout)
 
     written = inspect_csv(open_folder(spark, output).where("file_path LIKE '%.csv'"))
-    assert_rows(read_rows(written, ["return_name", "note"]), rows)
+    assert_rows(read_rows(written, ["return_name", "extra"]).select("return_name", note()), rows)
     if layout == "csv":
-        assert_rows(read_month_csv(spark, output, report.columns).select("return_name", "note"), rows)
+        assert_rows(read_month_csv(spark, output, report.columns).select("return_name", note()), rows)
 
 
 def test_notes_may_span_lines_on_request(spark, tmp_path):
     source = write_files(tmp_path / "in", {"x.csv": 'departure,note\n2020-05-01,"flat\r\ntyre, again"\n'})
     report = ingest_trips(spark, source, f"{tmp_path}/out", multi_line=True)
     months = read_month_csv(spark, f"{tmp_path}/out", report.columns, multi_line=True)
-    assert_rows(months.select("note"), [("flat\r\ntyre, again",)])
+    assert_rows(months.select(note()), [("flat\r\ntyre, again",)])
 
 
 def test_one_month_is_read_without_the_others(spark, tmp_path):
@@ -94,7 +110,7 @@ def test_one_month_is_read_without_the_others(spark, tmp_path):
     june = read_month(spark, output, "2020-06")
     for part in (tmp_path / "out" / "period=2020-05").glob("*.parquet"):
         part.write_text("made-up damage that any read of May would trip over")
-    assert_rows(june.select("departure", "note"), [(datetime(2020, 6, 1), "x")] * 2)
+    assert_rows(june.select("departure", note()), [(datetime(2020, 6, 1), "x")] * 2)
 
 
 @pytest.mark.parametrize("contents", [{}, {"x.csv": ""}, {"x.csv": "start,departure \n2020-05-01,2020-05-01\n"}])

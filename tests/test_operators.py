@@ -85,10 +85,12 @@ def test_moving_averages_weigh_trips_not_days(clean):
     assert_rows(smoothed.select("trips", "trips_7d", "distance_7d"), [(2, 2, 100.0), (1, 3, 200.0), (1, 2, 400.0)])
 
 
-def test_a_ride_over_midnight_keeps_a_bike_busy_on_both_days(clean):
-    rides = [("01 23:00:00", "02 00:30:00"), ("01 23:10:01", "01 23:20:00"), ("01 08:00:00", "09 08:00:00")]
-    peaks = fleet.peak_bikes_in_use(clean(*[trip(f"2024-05-{a}", return_time=f"2024-05-{b}") for a, b in rides]))
-    assert_rows(peaks.drop("date"), [(2, datetime(2024, 5, 1, 23, 11)), (1, datetime(2024, 5, 2))])
+def test_brief_overnight_and_long_rides_all_keep_one_bike_busy(spark):
+    rides = [("01 23:00:00", "02 00:30:00"), ("01 23:10:01", "01 23:10:02"), ("01 08:00:00", "09 08:00:00")]
+    rides += [rides[1], ("01 23:10:02", "01 23:20:00"), ("03 10:00:00", "03 09:00:00")]
+    peaks = fleet.peak_bikes_in_use(frame(spark, [trip(f"2024-05-{a}", return_time=f"2024-05-{b}") for a, b in rides]))
+    expected = [(3, datetime(2024, 5, 1, 23, 10, 1)), (2, datetime(2024, 5, 2)), (1, datetime(2024, 5, 9))]
+    assert_rows(peaks.drop("date"), expected)
 
 
 def test_a_month_is_complete_when_its_last_trip_arrives(clean):
@@ -97,14 +99,16 @@ def test_a_month_is_complete_when_its_last_trip_arrives(clean):
     assert_rows(completeness, [("2024-05", 4, 0.5, 0.75, 0.75, 40)])
 
 
-def test_a_copy_is_recognized_in_another_layout_and_encoding(spark, tmp_path):
-    pack_files(tmp_path / "in", {"z.csv": "departure_name,return_name\nTörö,\nA,B\n"}, modified=1)
+def test_held_trips_are_recognized_in_any_layout_and_by_all_their_columns(spark, tmp_path):
+    pack_files(tmp_path / "in", {"z.csv": "departure,return_name\n2024-05-01,Törö\n2024-05-02,B\n"}, modified=1)
     later = {
-        "copy.csv": 'Return_Name,Departure_Name\r\n"B",A\r\n,Törö\r\n'.encode("latin-1"),
-        "swapped.csv": "departure_name,return_name\n,Törö\nA,B\n",
+        "subset.csv": 'Return_Name,Departure,Note\r\n"Törö",2024-05-01T00:00:00\r\nC,junk\r\n'.encode("latin-1"),
+        "noted.csv": "departure,return_name,note\n2024-05-01,Törö,new\n2024-05-02,B\n",
+        **{f"padded {day}.csv": f"departure \n2024-05-0{day}\n" for day in (1, 2)},
     }
     files = trip_files.inspect_exports(open_folder(spark, pack_files(tmp_path / "in", later, modified=2)))
-    assert_rows(trip_files.copied_files(files), [("copy.csv", "z.csv", 2)])
+    expected = [("z.csv", 2, 0, False), ("subset.csv", 1, 1, True), ("noted.csv", 2, 1, False)]
+    assert_rows(trip_files.copied_files(files), expected)
 
 
 def test_inferred_types_fit_every_file(spark, tmp_path):

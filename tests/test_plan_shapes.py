@@ -78,3 +78,15 @@ def test_listing_a_packed_store_reads_no_content(plan_of):
     plan = plan_of("first_csv_under_prefix", "formatted")
     assert "ReadSchema: struct<bucket:string,object_key:string>" in plan
     assert "StringStartsWith(object_key,raw)" in plan
+
+
+def test_a_lookup_sieves_its_zone_before_any_content_is_shuffled(spark, small_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    store = inputs.store(session, small_data)
+    names = session.range(3).selectExpr("string(id) AS bucket", "'metrics/' || id AS object_key")
+    plan = store.lookup(names, "metrics/")._jdf.queryExecution().executedPlan().toString()
+    above_scan, _, scan = plan.partition("FileScan")
+    assert "StringStartsWith(object_key,metrics/)" in scan
+    assert above_scan.rindex("Exchange") < above_scan.rindex("BroadcastHashJoin")

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow import schemas
 from spokeflow.jobs.publish import (
@@ -13,6 +14,7 @@ from spokeflow.jobs.publish import (
 )
 from spokeflow.operators.notifications import metrics_announcements
 from spokeflow.operators.trips import clean_trips
+from spokeflow.sources import csv_sinks
 from spokeflow.sources.object_store import ObjectStore
 from tests.builders import EPOCH, METRICS_HEADER, files_below, frame, trip, write_files
 from tests.compare import assert_rows
@@ -76,6 +78,7 @@ def test_late_trips_republish_only_their_months(spark, tmp_path):
     assert (zone / "metrics_2024-05.csv").read_text() == METRICS_HEADER + "A,2,0\nB,0,2\n"
     assert (zone / "metrics_2024-04.csv").stat().st_mtime_ns == april_written
     assert announced(spark, site.queue).count() == 3
+    assert not site.has_line_breaks(spark)
 
 
 def test_a_line_break_in_a_name_is_published_inside_quotes(spark, tmp_path):
@@ -83,6 +86,22 @@ def test_a_line_break_in_a_name_is_published_inside_quotes(spark, tmp_path):
     publish_months(clean_trips(frame(spark, [trip(start="two\nlines")])), site)
     published = (tmp_path / "store/b/metrics/metrics_2024-05.csv").read_text()
     assert published == METRICS_HEADER + '"two\nlines",1,0\nB,0,1\n'
+    assert site.has_line_breaks(spark)
+
+
+def test_a_months_parts_land_as_one_file_with_one_header(spark, tmp_path):
+    parts = {f"b/period=2024-05/part-{number}.csv": f"\ufeff{HEADER_ONLY}A,{number}\n" for number in range(3)}
+    source = write_files(tmp_path / "in", parts | {"b/_skipped_files/batch=1/part-0.parquet": "x"})
+    assert load_raw_zone(spark, source, f"{tmp_path}/store") == UploadReport(files_taken=1, files_skipped=0)
+    assert files_below(tmp_path / "store") == {"b/raw/2024-05.csv": f"\ufeff{HEADER_ONLY}A,0\nA,1\nA,2\n".encode()}
+
+
+def test_a_long_file_is_joined_from_pieces_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_sinks, "LINES_PER_PIECE", 7)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    csv_sinks.write_csv_files(session.range(1), session.range(300), F.lit(f"file:{tmp_path}/ids.csv"), ["id"])
+    assert (tmp_path / "ids.csv").read_text().split() == ["id", *sorted(map(str, range(300)))]
 
 
 def test_no_key_leads_out_of_the_store(spark, tmp_path):

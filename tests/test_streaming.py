@@ -114,17 +114,22 @@ def test_each_export_is_ingested_once_however_old(spark, tmp_path, run, drop):
     first = {"a 100%.csv": "Departure,Colour\n2024-05-01,röd\n".encode("latin-1"), "sub/x.csv": "departure\n2024-05-01"}
     source = drop(tmp_path / "in", first, 1_700_000_000)
     run(files.start_trip_ingest, source, tmp_path / "table")
-    second = {"b.csv": "departure\n2024-05-02\njunk\n", "long.csv": "departure\n1,2\n", "twice.csv": "a,A\n1,2"}
+    second = {"b.csv": "departure\n2024-05-02\njunk\n", "long.csv": "departure\n1,2\n"}
+    second["twice.csv"] = "departure,note,Note,DEPARTURE\n2024-06-01,1,2,3"
     drop(tmp_path / "in", second, 1_000_000_000)
     run(files.start_trip_ingest, source, tmp_path / "table")
 
     ingested = read_if_present(spark, str(tmp_path / "table"), files.INGESTED_TRIPS)
     assert_rows(
         ingested.select("file_path", "period", "extra"),
-        [("a 100%.csv", "2024-05", {"colour": "röd"}), ("b.csv", "2024-05", {})],
+        [
+            ("a 100%.csv", "2024-05", {"colour": "röd"}),
+            ("b.csv", "2024-05", {}),
+            ("twice.csv", "2024-06", {"note": "1", "note_Column3": "2", "departure_Column4": "3"}),
+        ],
     )
     skipped = spark.read.parquet(str(tmp_path / "table" / "_skipped_files")).drop("batch")
-    assert_rows(skipped, [("long.csv", "long_row"), ("twice.csv", "repeated_column")])
+    assert_rows(skipped, [("long.csv", "long_row")])
 
 
 def test_new_metrics_files_are_appended_also_from_new_buckets(spark, tmp_path, run):
@@ -148,6 +153,7 @@ def feed_trips(run, start, tmp_path) -> str:
     ]
     for rows in deliveries:
         run(start, add_parquet(tmp_path / "trips", rows), tmp_path / "table")
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     return str(tmp_path / "table")
 
 
@@ -177,3 +183,10 @@ def test_hourly_flow_remembers_trips_across_restarts(spark, tmp_path, run):
         ],
     )
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_rows_without_a_valid_departure_leave_no_state(spark, tmp_path):
+    source = add_parquet(tmp_path / "trips", [trip("junk"), trip(None)])
+    query = trips.start_hourly_flow(spark, source, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert {state.numRowsUpdated for state in query.lastProgress.stateOperators} == {0}
