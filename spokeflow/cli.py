@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeflow import schemas
-from spokeflow.jobs import end_to_end, export, ingest, load, publish, restore
+from spokeflow.jobs import compact, end_to_end, export, ingest, load, publish, repair, restore
+from spokeflow.operators.gaps import fill_gaps
 from spokeflow.operators.trips import clean_trips, with_numbers
 from spokeflow.plans.catalog import all_queries
 from spokeflow.session import get_session
 from spokeflow.sources.json_lines import read_put_log
-from spokeflow.sources.month_tables import read_month_csv
+from spokeflow.sources.month_tables import read_month_csv, write_months
 from spokeflow.streaming import files, loader, trips
 
 
@@ -37,6 +38,11 @@ def _export_daily(spark: SparkSession, source: str, output: str, from_months: bo
     export.export_daily_series(clean, output)
 
 
+def _fill_gaps(spark: SparkSession, source: str, output: str) -> list[str]:
+    """Store a table of reported trips by month, with missing names and temperatures recovered."""
+    return write_months(fill_gaps(clean_trips(spark.read.parquet(source))), output)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder; show its first rows or save it as new Parquet."""
     result = all_queries()[name](spark, data_dir)
@@ -56,6 +62,10 @@ COMMANDS: dict[str, Callable] = {
     "backfill": load.backfill_metrics,
     "apply-puts": _apply_puts,
     "replay": load.replay_metrics,
+    "recount": repair.recount_metrics,
+    "repair": repair.repair_by_reload,
+    "fill-gaps": _fill_gaps,
+    "compact": compact.compact_months,
     "restore-table": restore.restore_table,
     "restore-store": restore.restore_store,
     "export": export.export_station_metrics,
@@ -106,4 +116,5 @@ def _add_argument(
         command.add_argument(option, action="store_true")
     else:
         count = "+" if isinstance(default, tuple) else None
-        command.add_argument(option, default=default, choices=choices, nargs=count)
+        kind = int if isinstance(default, int) else str
+        command.add_argument(option, default=default, choices=choices, nargs=count, type=kind)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.keys import base_name, is_csv, metrics_key, period_from_raw_key, raw_key
+from spokeflow.functions.names import or_unknown
 from spokeflow.functions.times import month_period, parse_time, whole_seconds
 from spokeflow.operators.items import read_metric_rows
-from spokeflow.schemas import COUNTS, ITEM_KEY, OBJECT_NAME, STATION_NAMES
+from spokeflow.schemas import COUNTS, ITEM_COLUMNS, ITEM_KEY, METRICS_COLUMNS, OBJECT_NAME, STATION_NAMES
+from spokeflow.scratch import materialize
 from spokeflow.sources.csv_files import has_columns, inspect_csv, is_readable, read_rows
 
 _MONTH_FILE_NAME = r"\A\d{4}-(0[1-9]|1[0-2])\.csv\z"
@@ -132,3 +134,34 @@ def reconcile_items(expected: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*ITEM_KEY, status.alias("status"), "file.*", "stored.*")
         .where(F.col("status").isNotNull())
     )
+
+
+def compare_recount(flow: DataFrame, published: DataFrame) -> DataFrame:
+    """Per metrics file and station, the recounted flow beside the sums of the file's accepted rows.
+
+    Those sums are null for a station that the file lacks. A file is ``republished`` if any count differs.
+    """
+    sums = {"published_departures": "departure_count", "published_returns": "return_count"}
+    accepted = published.where(F.col("reason").isNull())
+    claimed = accepted.select(*OBJECT_NAME, "station_name", *[F.zeroifnull(own).alias(name) for name, own in sums.items()])
+    both = flow.unionByName(claimed, allowMissingColumns=True)
+    stations = materialize(
+        both.groupBy(*OBJECT_NAME, or_unknown(F.col("station_name")).alias("station_name")).agg(
+            *[F.zeroifnull(F.sum(count)).alias(count) for count in COUNTS], *[F.sum(name).alias(name) for name in sums]
+        )
+    )
+    differing = stations.where(F.array(*sums) != F.array(*COUNTS)).select(*OBJECT_NAME, F.lit(True).alias("republished"))
+    return stations.join(materialize(differing.distinct()), list(OBJECT_NAME), "left").fillna({"republished": False})
+
+
+def reload_outcomes(before: DataFrame, after: DataFrame, files: DataFrame) -> DataFrame:
+    """Each item after a reload of these file versions, as ``no_file``, ``added``, ``repaired`` or ``confirmed``."""
+    old = before.select(*ITEM_KEY, F.struct(*METRICS_COLUMNS).alias("old"))
+    reloaded = after.join(files.withColumn("has_file", F.lit(True)), files.columns, "left")
+    outcome = (
+        F.when(F.col("has_file").isNull(), "no_file")
+        .when(F.col("old").isNull(), "added")
+        .when(F.col("old") == F.struct(*METRICS_COLUMNS), "confirmed")
+        .otherwise("repaired")
+    )
+    return reloaded.join(old, list(ITEM_KEY), "left").select(*ITEM_COLUMNS, outcome.alias("outcome"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.jobs import export, load
+from spokeflow.jobs import export, load, repair
 from spokeflow.operators import audits, items, puts
 from spokeflow.operators.flow import station_flow
 from spokeflow.plans import inputs
@@ -11,7 +11,7 @@ from spokeflow.schemas import ITEM_COLUMNS, OBJECT_NAME
 from spokeflow.scratch import new_folder
 from spokeflow.sources import json_lines
 from spokeflow.sources.keyed_table import metrics_table
-from spokeflow.sources.tables import read_table, table_path
+from spokeflow.sources.tables import read_if_present, read_table, table_path
 
 
 def scan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,17 @@ def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*ITEM_COLUMNS, *OBJECT_NAME)
 
 
+def repair_store_by_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the write requests, reload all metrics files over them, and tell what that did to each item."""
+    folder, store = new_folder(spark, "repair"), table_path(data_dir, "bucket_objects")
+    table, audit = inputs.working_table(spark, data_dir, f"{folder}/table"), f"{folder}/audit"
+    load.apply_puts(read_table(spark, data_dir, "item_puts"), table.path, f"{folder}/quarantine")
+    repair.repair_by_reload(
+        spark, f"{folder}/queue", store, table.path, f"{folder}/dead_letters", f"{folder}/checkpoint", audit
+    )
+    return read_if_present(spark, audit, repair.RELOAD_AUDIT)
+
+
 def reconcile_store_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items on which the keyed table and the metrics files disagree."""
     expected = items.latest_items(items.versioned_rows(inputs.metrics_files(spark, data_dir)))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.operators import monthly, trip_files, trips
+from spokeflow.jobs import compact
+from spokeflow.operators import gaps, monthly, trip_files, trips
 from spokeflow.plans import inputs
 from spokeflow.schemas import TRIP_COLUMNS
-from spokeflow.scratch import new_folder
+from spokeflow.scratch import materialize, new_folder
 from spokeflow.sources import month_tables
 from spokeflow.sources.csv_files import read_rows
 from spokeflow.sources.tables import append_batch, read_table
@@ -49,6 +50,28 @@ def replace_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_trip_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips by month with missing names and temperatures recovered, and read those fields back."""
+    table, repaired = new_folder(spark, "repaired"), gaps.fill_gaps(inputs.trips(spark, data_dir))
+    month_tables.write_months(repaired, table)
+    return month_tables.read_months(spark, table, repaired.schema).select(
+        "departure", "departure_id", "departure_name", "return_id", "return_name", "temperature", "filled"
+    )
+
+
+def compact_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips as their nightly deliveries, compact the table, and tell what became of each month's files."""
+    table, clean = new_folder(spark, "months"), inputs.trips(spark, data_dir)
+    compact.append_deliveries(clean, table)
+    before = materialize(compact.month_sizes(spark, table).toDF("period", "files_before", "bytes_before"))
+    compact.compact_months(spark, table)
+    after = compact.month_sizes(spark, table).select("period", F.col("files").alias("files_after"))
+    contents = month_tables.read_months(spark, table, clean.schema).groupBy("period").agg(
+        F.count("*").alias("trips"), F.count_distinct(F.to_date("received_at")).alias("deliveries")
+    )
+    return contents.join(before, "period").join(after, "period")
+
+
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that have trips, with their size and coverage."""
     return monthly.month_coverage(inputs.trips(spark, data_dir))

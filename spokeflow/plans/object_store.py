@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions import keys
-from spokeflow.jobs import publish
+from spokeflow.jobs import publish, repair
 from spokeflow.jobs.end_to_end import Workspace
 from spokeflow.jobs.restore import restore_store
 from spokeflow.operators import audits, items
@@ -82,6 +82,14 @@ def refresh_late_months(spark: SparkSession, data_dir: str, cutoff: datetime = d
     )
 
 
+def recount_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the raw zone of a copy of the store, republish the months that disagree, and show the comparison."""
+    folder = new_folder(spark, "recount")
+    restore_store(spark, table_path(data_dir, "bucket_objects"), f"{folder}/store")
+    repair.recount_metrics(spark, f"{folder}/store", f"{folder}/queue", f"{folder}/audit")
+    return read_if_present(spark, f"{folder}/audit", repair.RECOUNT_AUDIT)
+
+
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the metrics zone, labelled with the month in their file's name."""
     return items.labelled_rows(inputs.metrics_files(spark, data_dir))
