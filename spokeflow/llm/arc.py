@@ -73,8 +73,10 @@ class ArcRecord:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive} {self.offset} {self.date} {self.url}').urn}>"
 
 
-def convert_arc(files: DataFrame, folder: str, precedence: Column | None = None, min_revisit_bytes: int = 0) -> DataFrame:
-    """Write a WARC file into ``folder`` for each row of ``archive`` and ``content``; ``x.arc.gz`` gives ``x.arc.gz.warc.gz``.
+def convert_arc(
+    files: DataFrame, folder: str, precedence: Column | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Write the file ``<folder>/<archive>.warc.gz`` for each row of ``archive`` and ``content``.
 
     An HTTP capture becomes a ``response``, any other a ``resource``, and the version block ``metadata``. Of responses
     with equal payloads of at least ``min_revisit_bytes``, the first stays and the others become ``revisit`` records.

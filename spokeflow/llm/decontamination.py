@@ -126,7 +126,8 @@ def _search_shard(block: Broadcast, texts: list[bytes]) -> pa.Array:
     test, words = block.value, Words(texts, ALPHANUMERIC_LOWERED)
     numbers = pc.index_in(words.to_arrow(), test["vocabulary"]).fill_null(-1).to_numpy() + 1
     index = SuffixArray(np.insert(numbers, words.bounds[1:], 0))
-    found = np.hstack([np.zeros((3, 0), np.int64), *_maximal_matches(index, test["tokens"], test["starts"], test["least"])])
+    in_parts = _maximal_matches(index, test["tokens"], test["starts"], test["least"])
+    found = np.hstack([np.zeros((3, 0), np.int64), *in_parts])
     place, length, suffix = found[:, np.argsort(found[0])]
 
     text_starts = words.bounds + np.arange(len(words.bounds))
@@ -154,6 +155,7 @@ def _maximal_matches(
         suffix, place = suffix[begins], place[begins]
         start, length, growing = starts[suffix], least[suffix], np.arange(len(suffix))
         while growing.size:
-            growing = growing[tokens[start[growing] + length[growing]] == index.tokens[place[growing] + length[growing]]]
+            so_far = length[growing]
+            growing = growing[tokens[start[growing] + so_far] == index.tokens[place[growing] + so_far]]
             length[growing] += 1
         yield np.stack([place, length, suffix])

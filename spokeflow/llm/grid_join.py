@@ -88,7 +88,8 @@ def _principal_axes(vectors: DataFrame, components: int, count: int) -> np.ndarr
         extended[:, : units.shape[1]], extended[:, -1] = units, 1
         moments += (extended.T @ extended).ravel()
 
-    moments = sum_vectors(vectors.select("vector"), add_moments, (components + 1) ** 2, float).reshape(components + 1, -1)
+    side = components + 1
+    moments = sum_vectors(vectors.select("vector"), add_moments, side * side, float).reshape(side, side)
     scatter = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]) / max(moments[-1, -1], 1)
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :count].copy()
 
@@ -99,7 +100,8 @@ def near_blocks(boxes: DataFrame, count: int, reach: float) -> DataFrame:
         return boxes.select("interval", "interval").toDF("one", "other")
 
     def bound(corner: str, extreme: Callable[[Column, Column], Column]) -> Column:
-        widest = F.aggregate(F.collect_list(corner), F.first(corner), lambda so_far, own: F.zip_with(so_far, own, extreme))
+        corners = F.collect_list(corner)
+        widest = F.aggregate(corners, F.first(corner), lambda so_far, own: F.zip_with(so_far, own, extreme))
         return widest.alias(corner)
 
     parents = boxes.groupBy(F.expr(f"`interval` div {_BRANCHES}").alias("interval")).agg(
@@ -198,14 +200,18 @@ def _links(one: _Block, left: slice, other: _Block, right: slice, threshold: flo
     width = min(one.matrix.shape[1], other.matrix.shape[1])
     margin = (width + 2) * np.finfo(np.float32).eps
     is_close = one.rough_units[left, :width] @ other.rough_units[right, :width].T >= threshold - margin
-    rows, columns = left.start + np.flatnonzero(is_close.any(axis=1)), right.start + np.flatnonzero(is_close.any(axis=0))
-    cosines = one.matrix[rows, :width] @ other.matrix[columns, :width].T / np.outer(one.norms[rows], other.norms[columns])
+    rows = left.start + np.flatnonzero(is_close.any(axis=1))
+    columns = right.start + np.flatnonzero(is_close.any(axis=0))
+    products = one.matrix[rows, :width] @ other.matrix[columns, :width].T
+    cosines = products / np.outer(one.norms[rows], other.norms[columns])
     comparable = (one.ranks[rows, None] < other.ranks[columns]) & (one.lengths[rows, None] == other.lengths[columns])
     row, column = np.nonzero((cosines >= threshold) & comparable)
     return rows[row], columns[column]
 
 
-def _join_blocks(axes: np.ndarray, threshold: float, reach: float, one_packed: bytes, other_packed: bytes) -> Iterator[dict]:
+def _join_blocks(
+    axes: np.ndarray, threshold: float, reach: float, one_packed: bytes, other_packed: bytes
+) -> Iterator[dict]:
     """Per linked vector of two blocks: how many rows it links with there, and an edge to the least of its group."""
     one, other = _Block(axes, one_packed), _Block(axes, other_packed)
     ranks, nodes = np.concatenate([one.ranks, other.ranks]), np.concatenate([one.nodes, other.nodes])

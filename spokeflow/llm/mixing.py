@@ -137,7 +137,8 @@ def _cutoffs(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
     """
 
     def with_sum_before(rows: DataFrame, order: str) -> DataFrame:
-        return rows.withColumn("before", F.sum("size").over(Window.partitionBy("pattern").orderBy(order)) - F.col("size"))
+        so_far = F.sum("size").over(Window.partitionBy("pattern").orderBy(order))
+        return rows.withColumn("before", so_far - F.col("size"))
 
     drawn = sized.select(F.to_json("sources").alias("pattern"), "size", _draw(seed).alias("draw"))
     sliced = drawn.join(F.broadcast(wanted), "pattern").withColumn("slice", F.expr("draw div slice_width"))

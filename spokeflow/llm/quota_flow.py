@@ -42,7 +42,9 @@ def route_quotas(
     return flows
 
 
-def _augment(goal: int, wanted: int, spare: list[int], flows: list[dict[int, int]], patterns_of: list[list[int]]) -> int:
+def _augment(
+    goal: int, wanted: int, spare: list[int], flows: list[dict[int, int]], patterns_of: list[list[int]]
+) -> int:
     """Send words to ``goal`` along the paths of one breadth-first search of the residual graph.
 
     A source that gets words from a pattern with some to spare can leave as many of a shared pattern to the next.

@@ -117,7 +117,8 @@ def redact_secrets(documents: DataFrame, ownership: Ownership = Ownership(), mas
 
 def _with_findings(documents: DataFrame, ownership: Ownership) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"))
-    is_suspect = F.coalesce(reduce(or_, (detector.may_match(F.col("row.text")) for detector in DETECTORS)), F.lit(False))
+    may_match = reduce(or_, (detector.may_match(F.col("row.text")) for detector in DETECTORS))
+    is_suspect = F.coalesce(may_match, F.lit(False))
     suspects = materialize(rows.where(is_suspect).withColumn("row_no", F.monotonically_increasing_id()))
     findings = _findings(materialize(_candidates(suspects, ownership)), ownership)
     both = suspects.join(findings, "row_no", "left").unionByName(rows.where(~is_suspect), allowMissingColumns=True)
@@ -166,7 +167,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def skip(so_far: Column, span: Column) -> Column:
         before = F.substr(text, so_far["end"] + 1, span["start"] - so_far["end"])
         more = F.when(span["start"] >= so_far["end"], F.concat(before, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(so_far["text"], more).alias("text"), F.greatest(so_far["end"], span["end"]).alias("end"))
+        end = F.greatest(so_far["end"], span["end"])
+        return F.struct(F.concat(so_far["text"], more).alias("text"), end.alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
     return F.aggregate(spans, nothing, skip, lambda so_far: F.concat(so_far["text"], F.substr(text, so_far["end"] + 1)))

@@ -66,7 +66,9 @@ def per_shard(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition("shard").groupBy("shard").agg(F.collect_list(column).alias(column))
 
 
-def find_repeats(rows: DataFrame, keys_of: Callable[..., np.ndarray], key_count: int, crowd: float = math.inf) -> DataFrame:
+def find_repeats(
+    rows: DataFrame, keys_of: Callable[..., np.ndarray], key_count: int, crowd: float = math.inf
+) -> DataFrame:
     """Tell each ``shard`` which of its 64-bit keys recur anywhere, as ``repeats`` for :func:`look_up_repeats`.
 
     ``keys_of`` gets the other columns of a shard's row, and ``key_count`` estimates all keys. Keys that

@@ -102,7 +102,7 @@ class _Tables:
     def ball(self) -> Column:
         """The bit flips that lead from ``key`` to each key within its table's radius."""
         balls = (
-            [sum(1 << bit for bit in flips) for count in range(radius + 1) for flips in combinations(range(bits), count)]
+            [sum(1 << bit for bit in flips) for size in range(radius + 1) for flips in combinations(range(bits), size)]
             for (_, bits), radius in zip(self._fields, self._radii)
         )
         return F.array(*(F.lit(np.array(ball)) for ball in balls))[F.shiftright("key", 32).cast("int")]

@@ -16,7 +16,7 @@ class SuffixArray:
         self.order = _sort_suffixes(tokens)
 
     def search(self, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the ``starts`` in ``patterns``, the range of ``order`` that begins with its ``lengths`` tokens."""
+        """For the ``lengths`` tokens at each of the ``starts`` in ``patterns``, their range of ``order``."""
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
         for depth in range(lengths.max(initial=0)):
             alive = np.flatnonzero((low < high) & (depth < lengths))

@@ -57,7 +57,9 @@ def map_blocks(blocks: DataFrame, function: Callable[..., Iterable[dict]], schem
     return map_batches(blocks, over_partition, schema)
 
 
-def sum_vectors(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], length: int, kind: type) -> np.ndarray:
+def sum_vectors(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], length: int, kind: type
+) -> np.ndarray:
     """The vector of a fixed ``length`` to which ``add`` has added every batch of the rows.
 
     Each task sums its own batches. Slices of these sums meet in a shuffle, so only one vector is collected.

@@ -115,5 +115,5 @@ def _records(archive: str, content: bytes | None) -> Iterator[dict]:
             "headers": headers,
             "http_headers": parse_fields(http_head),
             "payload": payload,
-            "is_intact": declared == str(len(block)) and (not digest.startswith("sha1:") or digest == sha1_label(block)),
+            "is_intact": declared == str(len(block)) and (digest[:5] != "sha1:" or digest == sha1_label(block)),
         }

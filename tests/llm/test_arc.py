@@ -13,7 +13,8 @@ def arc(version: int, *captures: tuple[str, str, bytes]) -> list[bytes]:
     """The records of a made-up ARC file, from each capture's URL, date and bytes."""
     more = " 200 - - 0 made-up.arc" if version == 2 else ""
     entries = [("filedesc://made-up.arc", "19960923142103", f"{version} 0 Test\nURL ...\n".encode()), *captures]
-    return [f"{url} 10.0.0.1 {date} text/html{more} {len(data)}\n".encode() + data + b"\n" for url, date, data in entries]
+    line = "{} 10.0.0.1 {} text/html{} {}\n"
+    return [line.format(url, date, more, len(data)).encode() + data + b"\n" for url, date, data in entries]
 
 
 def test_declared_lengths_decide_and_versions_may_change_within_a_file():
@@ -33,7 +34,8 @@ def test_reading_goes_on_after_damage():
     records = parse_arc(first + too_long + good + no_such_day + good)
     expected = ["metadata", "wrong_length", "response", "bad_header", "response"]
     assert [record.problem or record.record_type for record in records] == expected
-    assert [record.problem for record in parse_arc(gzip.compress(first) + gzip.compress(good)[:30])][-1] == "bad_compression"
+    *_, cut_off = parse_arc(gzip.compress(first) + gzip.compress(good)[:30])
+    assert cut_off.problem == "bad_compression"
 
 
 def test_round_trip_with_revisits_across_files(spark, tmp_path):
@@ -46,7 +48,9 @@ def test_round_trip_with_revisits_across_files(spark, tmp_path):
 
     assert_rows(convert_arc(files, str(folder)), [("junk.arc", 0, "bad_header")])
     records = read_warc(open_archives(spark, str(folder))).collect()
-    by_url = {record.headers["warc-target-uri"]: record for record in records if record.headers["warc-type"] != "metadata"}
+    by_url = {
+        record.headers["warc-target-uri"]: record for record in records if record.headers["warc-type"] != "metadata"
+    }
     assert {url: (record.headers["warc-type"], record.payload) for url, record in by_url.items()} == {
         "http://early/": ("response", page),
         "http://late/": ("revisit", b""),

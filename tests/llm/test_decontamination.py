@@ -24,8 +24,10 @@ def test_suffixes_are_sorted_up_to_their_stops(tokens):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
 def test_matches_brute_force_in_one_block_or_several(spark, block_bytes):
     rng = random.Random(0)
-    items = [*enumerate([*(prose(rng, rng.randint(4, 25), 4) for _ in range(25)), *ODD_TEXTS, "la " * 30]), (3, "w9 w9")]
-    texts = [*(prose(rng, rng.randrange(60), 4) for _ in range(80)), *ODD_TEXTS, "LA, " * 50_000 + "w9-W9", "zwei wörter"]
+    questions = [prose(rng, rng.randint(4, 25), 4) for _ in range(25)]
+    items = [*enumerate([*questions, *ODD_TEXTS, "la " * 30]), (3, "w9 w9")]
+    texts = [prose(rng, rng.randrange(60), 4) for _ in range(80)]
+    texts += [*ODD_TEXTS, "LA, " * 50_000 + "w9-W9", "zwei wörter"]
     documents = [*enumerate(texts), (0, texts[0]), (None, "One!")]
     found = find_contamination(frame(spark, documents), frame(spark, items + items[:2], ITEMS), 6, block_bytes)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), contamination(documents, items, 6))

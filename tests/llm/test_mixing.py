@@ -22,7 +22,9 @@ def test_the_excess_over_a_cap_is_shared_anew():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 4]), min_size=3, max_size=3), st.lists(st.integers(0, 9), min_size=2, max_size=2))
+@given(
+    st.lists(st.sampled_from([0, 1, 2, 4]), min_size=3, max_size=3), st.lists(st.integers(0, 9), min_size=2, max_size=2)
+)
 def test_the_flow_is_largest_and_then_cheapest(sizes, quotas):
     def rating(own_a: int, shared_a: int, shared_b: int, own_b: int) -> tuple:
         given = [own_a, shared_a + shared_b, own_b]
@@ -33,12 +35,16 @@ def test_the_flow_is_largest_and_then_cheapest(sizes, quotas):
 
     flows = route_quotas(sizes, [[0], [0, 1], [1]], quotas, 2)
     choices = product(*(range(2 * sizes[pattern] + 1) for pattern in (0, 1, 1, 2)))
-    assert rating(*(amount for given in flows for amount in given.values())) == max(rating(*choice) for choice in choices)
+    best = max(rating(*choice) for choice in choices)
+    assert rating(*(amount for given in flows for amount in given.values())) == best
 
 
 def test_sources_come_near_their_targets_whatever_the_partitioning(spark):
     rng = random.Random(0)
-    rows = [(at, "w " * rng.randrange(40), rng.choices(["hot", "b", "tiny", None], [60, 20, 1, 19])[0]) for at in range(3000)]
+    rows = [
+        (at, "w " * rng.randrange(40), rng.choices(["hot", "b", "tiny", None], [60, 20, 1, 19])[0])
+        for at in range(3000)
+    ]
     rows += [rows[0], (None, "no id", "b"), (-1, "w " * 9_000, "long"), *((-2, text, "odd") for text in ODD_TEXTS)]
     documents, weights = frame(spark, rows, SOURCED), {"hot": 1, "b": 3, "tiny": 2, None: 2, "odd": 1}
     mix = plan_mix(take_inventory(documents), weights)
@@ -52,7 +58,9 @@ def test_sources_come_near_their_targets_whatever_the_partitioning(spark):
 
     again = plan_mix(take_inventory(documents.repartition(7)), weights).apply(documents)
     assert again.columns == [*documents.columns, "copy_no"]
-    assert_rows(again.select("doc_id", "copy_no"), [(row.doc_id, at + 1) for row in selection for at in range(row.copies)])
+    assert_rows(
+        again.select("doc_id", "copy_no"), [(row.doc_id, at + 1) for row in selection for at in range(row.copies)]
+    )
 
 
 def test_shared_documents_go_to_the_source_that_has_no_others(spark):

@@ -68,7 +68,8 @@ def test_source_mix(spark, medium_data):
 
 
 @pytest.mark.parametrize(
-    "report, is_right", [(queries.toxicity_scores, "predicted = toxic"), (queries.quality_sample, "kept = (quality = 1)")]
+    "report, is_right",
+    [(queries.toxicity_scores, "predicted = toxic"), (queries.quality_sample, "kept = (quality = 1)")],
 )
 def test_held_out_accuracy(spark, medium_data, report, is_right):
     held_out = read_corpus_table(spark, medium_data, "labels").where(is_held_out())

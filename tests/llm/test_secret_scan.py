@@ -13,7 +13,8 @@ COPIED, OWNED = "Zq81mmVx03Lp", "Kd93nnWy14Mq"
 
 def test_base_spans_match_brute_force(spark):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "ABCDEF123456", HEX, HEX[:16], "short", " ", "\n", "😀"]
+    parts = ["token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "ABCDEF123456", HEX, HEX[:16]]
+    parts += ["short", " ", "\n", "😀"]
     texts = [*("".join(rng.choices(parts, k=40)) for _ in range(200)), *ODD_TEXTS, "é " * 300_000 + f"{HEX} " * 2_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, HEX)]
     scanned = scan_secrets(frame(spark, rows, SOURCED)).collect()

@@ -12,7 +12,9 @@ PRINTS = "doc_id BIGINT, fingerprint BIGINT"
 
 
 def grouped(prints: dict[int, int], max_distance: int) -> list[tuple]:
-    links = [pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= max_distance]
+    links = [
+        pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= max_distance
+    ]
     least = brute_force.least_reachable(prints, links)
     return [(doc_id, value - (value >> 63 << 64), least[doc_id]) for doc_id, value in prints.items()]
 
@@ -46,7 +48,9 @@ def test_rows_without_an_id_make_no_links(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(random.Random(1), 100), prose(random.Random(2), 100)
-    documents = frame(spark, [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (9, other), (8, None), (7, "")])
+    documents = frame(
+        spark, [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (9, other), (8, None), (7, "")]
+    )
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), [(3, text.upper()), (9, other), (7, "")])

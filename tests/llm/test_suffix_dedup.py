@@ -20,7 +20,9 @@ def test_merging_runs_gives_the_order_and_its_common_prefixes(runs):
     merged = list(merge_runs([front_code(run) for run in runs]))
     strings = [runs[run][place] for run, place, _ in merged]
     assert strings == sorted(string for run in runs for string in run)
-    assert [shared for *_, shared in merged] == [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
+    assert [shared for *_, shared in merged] == [
+        len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)
+    ]
 
 
 def test_a_known_prefix_is_never_compared_again(monkeypatch):

@@ -16,7 +16,9 @@ INSULTS = ["grobnik", "snärvel", "plontz"]
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(1)
-    texts = [f"{prose(rng, 30)} {rng.choice(INSULTS) if number % 5 == 0 else ''} {prose(rng, 5)}" for number in range(500)]
+    texts = [
+        f"{prose(rng, 30)} {rng.choice(INSULTS) if number % 5 == 0 else ''} {prose(rng, 5)}" for number in range(500)
+    ]
     return [*enumerate(texts), (7, texts[7]), (None, "no id"), *enumerate(ODD_TEXTS, 501)]
 
 
