@@ -28,14 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def locality(edges: DataFrame) -> DataFrame:
-    """Per ``node``, the ``path`` of the groups that it merges into, largest first. Sorting by it keeps neighbours close."""
+    """Per ``node``, the ``path`` of the groups that it merges into, largest first. Neighbours sort close by it."""
 
     def extended(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("label", "path"), "label", "left")
         return joined.select("node", F.array_append(F.coalesce("path", F.array()), F.col("label")).alias("path"))
 
     steps = _contraction(edges)
-    paths = materialize(reduce(extended, reversed(steps[:-1]), steps[-1].select("node", F.array("label").alias("path"))))
+    roots = steps[-1].select("node", F.array("label").alias("path"))
+    paths = materialize(reduce(extended, reversed(steps[:-1]), roots))
     discard(*steps)
     return paths
 

@@ -29,7 +29,8 @@ def append_deliveries(trips: DataFrame, table: str) -> None:
     delivery = F.coalesce(F.to_date("received_at").cast("string"), F.lit(""))
     tasks = {day: math.ceil(rows / _ROWS_PER_APPENDED_FILE) for day, rows in trips.groupBy(delivery).count().collect()}
     if tasks:
-        _dealt_out(trips, delivery, tasks, F.spark_partition_id()).write.partitionBy("period").mode("append").parquet(table)
+        by_delivery = _dealt_out(trips, delivery, tasks, F.spark_partition_id())
+        by_delivery.write.partitionBy("period").mode("append").parquet(table)
 
 
 def month_sizes(spark: SparkSession, table: str) -> DataFrame:

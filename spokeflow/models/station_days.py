@@ -34,7 +34,8 @@ def unusual_days(counts: pa.Table, calendar: dict[str, np.ndarray], threshold: f
     places = counts["day"].to_numpy() - calendar["day"][0]
     life = {name: values[places.min() :] for name, values in calendar.items()}
     departures, returns = (
-        np.bincount(places - places.min(), counts[role].to_numpy(), len(life["day"])) for role in ("departures", "returns")
+        np.bincount(places - places.min(), counts[role].to_numpy(), len(life["day"]))
+        for role in ("departures", "returns")
     )
     moves = departures + returns
     trusted = ~life["is_lost"] if moves[~life["is_lost"]].any() else np.ones(len(moves), bool)

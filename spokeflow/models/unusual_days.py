@@ -58,14 +58,15 @@ def _network_days(trips: DataFrame) -> pa.Table:
 
 
 def _service_days(reported: pa.Table) -> pa.Table:
-    """Every ``date`` from the first to the last that isn't stray, with its ``trips`` and ``warmth`` in tens of degrees."""
+    """Every ``date`` of the span without strays, with its ``trips`` and ``warmth`` in tens of degrees."""
     reported = reported.slice(_leading_strays(reported["day"].to_numpy()))
     reported = reported.slice(0, len(reported) - _leading_strays(-reported["day"].to_numpy()[::-1]))
     days, measured = reported["day"].to_numpy(), reported.drop_null()
     span = np.arange(days[0], days[-1] + 1, dtype=np.int32)
     readings = (measured["day"], measured["temperature"]) if len(measured) else ([0], [_USUAL_TEMPERATURE])
     trips = np.bincount(days - days[0], reported["trips"].to_numpy()).astype(np.int64)
-    return pa.table({"date": pa.array(span).cast(pa.date32()), "trips": trips, "warmth": np.interp(span, *readings) / 10})
+    warmth = np.interp(span, *readings) / 10
+    return pa.table({"date": pa.array(span).cast(pa.date32()), "trips": trips, "warmth": warmth})
 
 
 def _leading_strays(days: np.ndarray) -> int:

@@ -143,14 +143,16 @@ def compare_recount(flow: DataFrame, published: DataFrame) -> DataFrame:
     """
     sums = {"published_departures": "departure_count", "published_returns": "return_count"}
     accepted = published.where(F.col("reason").isNull())
-    claimed = accepted.select(*OBJECT_NAME, "station_name", *[F.zeroifnull(own).alias(name) for name, own in sums.items()])
+    claims = [F.zeroifnull(count).alias(name) for name, count in sums.items()]
+    claimed = accepted.select(*OBJECT_NAME, "station_name", *claims)
     both = flow.unionByName(claimed, allowMissingColumns=True)
     stations = materialize(
         both.groupBy(*OBJECT_NAME, or_unknown(F.col("station_name")).alias("station_name")).agg(
             *[F.zeroifnull(F.sum(count)).alias(count) for count in COUNTS], *[F.sum(name).alias(name) for name in sums]
         )
     )
-    differing = stations.where(F.array(*sums) != F.array(*COUNTS)).select(*OBJECT_NAME, F.lit(True).alias("republished"))
+    disputed = stations.where(F.array(*sums) != F.array(*COUNTS))
+    differing = disputed.select(*OBJECT_NAME, F.lit(True).alias("republished"))
     return stations.join(materialize(differing.distinct()), list(OBJECT_NAME), "left").fillna({"republished": False})
 
 

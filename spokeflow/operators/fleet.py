@@ -18,7 +18,7 @@ def peak_bikes_in_use(raw: DataFrame) -> DataFrame:
     midnights = [(F.to_date(time).cast("timestamp_ntz"), 0) for time in (departure, returned_at)]
     changes = [(departure, 1), (returned_at, -1), *midnights]
     hours = (
-        rides.select(F.inline(F.array(*[F.struct(at.alias("at"), F.lit(bikes).alias("bikes")) for at, bikes in changes])))
+        rides.select(F.inline(F.array(*[F.struct(at.alias("at"), F.lit(by).alias("bikes")) for at, by in changes])))
         .groupBy(hour_start(F.col("at")).alias("hour"), "at")
         .agg(F.sum("bikes").alias("bikes"))
         .withColumn("level", F.sum("bikes").over(Window.partitionBy("hour").orderBy("at")))

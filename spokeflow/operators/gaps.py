@@ -25,7 +25,8 @@ def fill_gaps(trips: DataFrame) -> DataFrame:
     ends = [F.struct(F.col(f"{end}_id").alias("station_id"), F.col(f"{end}_name").alias("value")) for end in _ENDS]
     uses = trips.select("departure", F.inline(F.array(*ends))).where(F.col("station_id").isNotNull())
     found_names = materialize(_nearest_values(uses, ["station_id"]))
-    found_temperatures = materialize(_nearest_values(trips.select("departure", F.col("temperature").alias("value")), []))
+    temperatures = trips.select("departure", F.col("temperature").alias("value"))
+    found_temperatures = materialize(_nearest_values(temperatures, []))
 
     broken = trips.withColumn("gaps", _gap_count()).where(F.col("gaps") > 0)
     for end in _ENDS:
@@ -44,12 +45,16 @@ def _nearest_values(readings: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     read_at = F.when(F.col("value").isNotNull(), F.col("departure"))
     hours = instants.groupBy(*key, "hour").agg(
-        F.min_by("value", read_at).alias("first"), F.max_by("value", read_at).alias("last"), F.max("has_gap").alias("any_gap")
+        F.min_by("value", read_at).alias("first"),
+        F.max_by("value", read_at).alias("last"),
+        F.max("has_gap").alias("any_gap"),
     )
     across = Window.partitionBy(*key).orderBy("hour")
     opening = F.coalesce(
         F.last("last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first("first", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        F.first("first", ignorenulls=True).over(
+            across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
     )
     openings = hours.withColumn("opening", opening).where("any_gap").select(*key, "hour", "opening")
     within = F.last("value", ignorenulls=True).over(Window.partitionBy(*key, "hour").orderBy("departure"))

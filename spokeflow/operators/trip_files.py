@@ -144,7 +144,8 @@ def read_inferred(files: DataFrame) -> DataFrame:
     """The rows of inspected files, each column with the narrowest type that fits it in all of them."""
     files, kinds = lowercase_headers(files), ["bigint", "double", "string"]
     width = F.when(F.col("filled") > 0, F.array_position(F.lit(kinds), F.col("inferred_type")))
-    types = dict(sorted(infer_column_types(files).groupBy("column_name").agg(F.max_by("inferred_type", width)).collect()))
+    widest = infer_column_types(files).groupBy("column_name").agg(F.max_by("inferred_type", width))
+    types = dict(sorted(widest.collect()))
     return read_rows(files, list(types)).select(*[F.col(quoted(name)).cast(types[name] or "string") for name in types])
 
 

@@ -167,7 +167,8 @@ def _measure_loose(files: DataFrame) -> DataFrame:
         F.max("widest").alias("widest"),
     )
     header_line = csv_text.decode_text(F.col("header_bytes"), F.col("is_utf8"))
-    return materialize(files.join(facts.withColumn("header_line", header_line), "uri", "left").fillna({"is_utf8": True}))
+    measured = files.join(facts.withColumn("header_line", header_line), "uri", "left")
+    return materialize(measured.fillna({"is_utf8": True}))
 
 
 def _packed_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -190,7 +191,7 @@ def _loose_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     has_rows, is_header = F.zeroifnull("data_rows") > 0, F.col("line") == F.col("header_bytes")
     filled = files.where(has_rows).select(*needed)
     headers = read_lines(filled.where("header_may_recur")).where(is_header).groupBy("uri").count()
-    repeats = filled.join(headers.where(F.col("count") > 1), "uri").select("*", F.explode(F.sequence(F.lit(2), "count")))
+    repeats = filled.join(headers.where("count > 1"), "uri").select("*", F.explode(F.sequence(F.lit(2), "count")))
 
     def batches(rows: DataFrame, line: str) -> DataFrame:
         return rows.select(*keep, F.array(csv_text.decode_text(F.col(line), F.col("is_utf8"))).alias("lines"))

@@ -38,4 +38,5 @@ def _joined(parts: DataFrame) -> DataFrame:
     folder = qualified(spark, new_folder(spark, "months"))
     parts = parts.withColumn("target", F.concat_ws("/", F.lit(folder), F.sha2("bucket", 256), "file_name"))
     assemble_files(parts.select("target", "uri"), one_header=True)
-    return list_files(spark, folder).join(parts.select(F.col("target").alias("uri"), "bucket", "file_name").distinct(), "uri")
+    names = parts.select(F.col("target").alias("uri"), "bucket", "file_name").distinct()
+    return list_files(spark, folder).join(names, "uri")

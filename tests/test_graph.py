@@ -130,7 +130,8 @@ def test_shortest_paths(spark, edges_per_task):
 def test_a_long_chain_of_scattered_ids_takes_few_passes_and_frees_their_tables(spark, monkeypatch):
     ids, passes = random.Random(0).sample(range(10**15), 1000), []
     monkeypatch.setattr(walks, "discard", lambda *tables: passes.append(discard(*tables)))
-    edges, before = frame(spark, [(*pair, 1) for pair in zip(ids, ids[1:])], EDGES), child_names(spark, shared_folder(spark))
+    edges = frame(spark, [(*pair, 1) for pair in zip(ids, ids[1:])], EDGES)
+    before = child_names(spark, shared_folder(spark))
     assert_rows(shortest_paths(edges, frame(spark, [(ids[0],)], "node BIGINT")), zip(ids, map(float, range(1000))))
     assert len(passes) < 30
     assert len(child_names(spark, shared_folder(spark))) == len(before) + 1

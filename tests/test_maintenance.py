@@ -20,16 +20,21 @@ def test_a_recount_republishes_just_the_months_that_disagree_and_only_once(spark
     right = METRICS_HEADER + ",0,1\nA,2,1\n"
     published = {"1": METRICS_HEADER + "A,1,1\nA,1,0\nunknown,0,1\nB,nan,1\n", "2": right + "B,0,1\n", "3": ""}
     objects = {f"b/metrics/metrics_{name}.csv": text for name, text in published.items()}
-    store = write_files(tmp_path / "store", objects | {f"b/raw/{name}.csv": TRIPS for name in ("1", "2", "3", "4", "x/5")})
+    store = write_files(
+        tmp_path / "store", objects | {f"b/raw/{name}.csv": TRIPS for name in ("1", "2", "3", "4", "x/5")}
+    )
     before = files_below(tmp_path / "store")
 
     assert repair.recount_metrics(spark, store, f"{tmp_path}/queue", f"{tmp_path}/audit") == 3
     audit = read_if_present(spark, f"{tmp_path}/audit", repair.RECOUNT_AUDIT).where("station_name != 'unknown'")
     assert_rows(
         audit.drop("bucket", "metrics_key"),
-        [("A", 2, 1, 2, 1, False), ("A", 2, 1, 2, 1, True), ("B", 0, 0, 0, 1, True), *[("A", 2, 1, None, None, True)] * 2],
+        [("A", 2, 1, 2, 1, False), ("A", 2, 1, 2, 1, True), ("B", 0, 0, 0, 1, True)]
+        + [("A", 2, 1, None, None, True)] * 2,
     )
-    assert files_below(tmp_path / "store") == before | {f"b/metrics/metrics_{name}.csv": right.encode() for name in "234"}
+    assert files_below(tmp_path / "store") == before | {
+        f"b/metrics/metrics_{name}.csv": right.encode() for name in "234"
+    }
     assert repair.recount_metrics(spark, store, f"{tmp_path}/queue", f"{tmp_path}/audit") == 0
     assert spark.read.parquet(f"{tmp_path}/queue").count() == 3
 
@@ -39,13 +44,21 @@ def test_a_reload_overrules_newer_direct_loads_and_puts_every_time(spark, tmp_pa
     store, table = write_files(tmp_path / "store", {"b/raw/2024-05.csv": TRIPS}, 2_000), f"{tmp_path}/table"
 
     def reload(audit: str):
-        repair.repair_by_reload(spark, f"{tmp_path}/queue", store, table, f"{tmp_path}/dead", f"{tmp_path}/state", audit)
+        repair.repair_by_reload(
+            spark, f"{tmp_path}/queue", store, table, f"{tmp_path}/dead", f"{tmp_path}/state", audit
+        )
         return read_if_present(spark, audit, repair.RELOAD_AUDIT).drop(*schemas.ITEM_KEY)
 
     load.load_period_direct(spark, store, table)
-    assert_rows(reload(f"{tmp_path}/first"), [("A", 1, 1, "repaired"), ("B", 1, 1, "added"), ("unknown", 0, 1, "no_file")])
-    load.apply_puts(frame(spark, [(1, datetime(2030, 1, 1), tagged(return_count=None))], schemas.PUTS), table, f"{tmp_path}/q")
-    assert_rows(reload(f"{tmp_path}/again"), [("A", 1, 1, "repaired"), ("B", 1, 1, "confirmed"), ("unknown", 0, 1, "no_file")])
+    assert_rows(
+        reload(f"{tmp_path}/first"), [("A", 1, 1, "repaired"), ("B", 1, 1, "added"), ("unknown", 0, 1, "no_file")]
+    )
+    load.apply_puts(
+        frame(spark, [(1, datetime(2030, 1, 1), tagged(return_count=None))], schemas.PUTS), table, f"{tmp_path}/q"
+    )
+    assert_rows(
+        reload(f"{tmp_path}/again"), [("A", 1, 1, "repaired"), ("B", 1, 1, "confirmed"), ("unknown", 0, 1, "no_file")]
+    )
 
 
 def test_gaps_take_the_last_value_up_to_their_departure_or_else_the_first(spark):

@@ -148,7 +148,8 @@ def test_planted_unusual_days_are_found_and_weather_is_not_mistaken_for_them(spa
 def test_long_gaps_final_silences_young_stations_and_late_returns_are_scored(spark):
     first, rows = date(2024, 3, 1), [trip("1970-01-01"), trip("1970-01-02"), trip("2030-01-01")]
     for day in (*range(40), *range(60, 150)):
-        counts = {"a": 30, "b": 30, "closing": 8 * (day < 120), "young": {145: 3, 146: 3, 147: 60, 148: 3, 149: 3}.get(day, 0)}
+        young = {145: 3, 146: 3, 147: 60, 148: 3, 149: 3}.get(day, 0)
+        counts = {"a": 30, "b": 30, "closing": 8 * (day < 120), "young": young}
         rows += [trip(str(first + timedelta(day)), name, None) for name, count in counts.items() for _ in range(count)]
         rows += [trip(str(first + timedelta(day)), None, None)] * 300
         rows += [trip(str(first + timedelta(day)), None, "b", return_time=str(first + timedelta(100)))] * (day < 100)

@@ -53,11 +53,15 @@ def test_validate_month_files(query):
         "2024-06.csv": (TRIP_HEADER + "2024-06-30T23:59:59-05:00", "ok", 1, 0),
     }
     waiting = files({name: case[0] for name, case in cases.items()}, "b")
-    assert_rows(query("validate_month_files", month_files=waiting), [("b", name, *case[1:]) for name, case in cases.items()])
+    assert_rows(
+        query("validate_month_files", month_files=waiting), [("b", name, *case[1:]) for name, case in cases.items()]
+    )
 
 
 def test_metrics_balance_audit(query):
-    contents = {"metrics/a": METRICS_HEADER + "A,2,0\n,0,2\nB,3.0,9\nC,1", "metrics/b": "return_count\n4", "metrics/bad": ""}
+    contents = {
+        "metrics/a": METRICS_HEADER + "A,2,0\n,0,2\nB,3.0,9\nC,1", "metrics/b": "return_count\n4", "metrics/bad": ""
+    }
     contents |= {"metrics/c": METRICS_HEADER, "Metrics/d": METRICS_HEADER}
     expected = [("metrics/a", 4, 2, 2, 2, True), ("metrics/b", 1, 0, 0, 4, False), ("metrics/c", 0, 0, 0, 0, True)]
     assert_rows(query("metrics_balance_audit", bucket_objects=files(contents, "b")).drop("bucket"), expected)
@@ -69,7 +73,12 @@ def test_months_awaiting_metrics(query):
     objects += files({"metrics/metrics_2.csv": "", "metrics/metrics_3.csv": "a"}, "b", modified=NOON - SECOND)
     assert_rows(
         query("months_awaiting_metrics", bucket_objects=objects).drop("bucket", "metrics_key"),
-        [("raw/1.csv", "missing", 2), ("raw/2.csv", "unreadable", 2), ("raw/3.csv", "stale", 2), ("raw/4.csv", "current", None)],
+        [
+            ("raw/1.csv", "missing", 2),
+            ("raw/2.csv", "unreadable", 2),
+            ("raw/3.csv", "stale", 2),
+            ("raw/4.csv", "current", None),
+        ],
     )
 
 
@@ -96,7 +105,9 @@ def test_metrics_delivery_audit(query):
 def test_reconcile_store_with_files(query):
     objects = files({"metrics/metrics_m.csv": METRICS_HEADER + "A,9,9\nB,1,0\n,1,1"}, "a")
     objects += files({"metrics/metrics_m.csv": METRICS_HEADER + "A,1,1\nA,1,1"}, "b")
-    stored = [("m", f"STATION_STATS_{name}", "x", *counts) for name, *counts in [("A", 2, 2), ("B", 1, None), ("C", 0, 0)]]
+    stored = [
+        ("m", f"STATION_STATS_{name}", "x", *counts) for name, *counts in [("A", 2, 2), ("B", 1, None), ("C", 0, 0)]
+    ]
     assert_rows(
         query("reconcile_store_with_files", bucket_objects=objects, stored_metrics=stored).drop("date"),
         [
@@ -117,16 +128,21 @@ def test_trip_quality_profile(query):
     two_days_on = datetime(2024, 5, 3, 8)
     trips = [trip(distance=NAN, received_at=two_days_on), trip(distance=NAN, received_at=two_days_on + SECOND)]
     trips += [trip(start=" ", return_time="2024-05-01 07:59:59"), trip(end="", duration=0.0), trip(None)]
-    assert_rows(query("trip_quality_profile", raw_trips=trips), [("2024-05", 4, 1, 1, 1, 1, 3), (None, 1, 0, 0, 0, 1, 0)])
+    assert_rows(
+        query("trip_quality_profile", raw_trips=trips), [("2024-05", 4, 1, 1, 1, 1, 3), (None, 1, 0, 0, 0, 1, 0)]
+    )
 
 
 def test_station_totals(query):
-    items = [("m", "1", "A", 1, None), ("m", "2", "A", 1, 4), ("n", "1", "A", 0, 0), ("m", "3", " ", 2, 0), ("m", "4", "", 9, 9)]
+    items = [("m", "1", "A", 1, None), ("m", "2", "A", 1, 4), ("n", "1", "A", 0, 0)]
+    items += [("m", "3", " ", 2, 0), ("m", "4", "", 9, 9)]
     assert_rows(query("station_totals", stored_metrics=items), [("A", 2, 2, 4, 2, 0.75), (" ", 1, 2, 0, -2, 0.25)])
 
 
 def test_top_stations_monthly(query):
-    trips = [trip(start="z", end="z"), *(trip(start=name, end=None) for name in "jihgfedcbaZ"), *[trip(start="", end="")] * 3]
+    trips = [
+        trip(start="z", end="z"), *(trip(start=name, end=None) for name in "jihgfedcbaZ"), *[trip(start="", end="")] * 3
+    ]
     expected = [(1, "z", 1, 1), *((place, name, 1, 0) for place, name in enumerate("Zabcdefgh", 2))]
     assert_rows(query("top_stations_monthly", raw_trips=trips).drop("period"), expected)
 
@@ -144,9 +160,13 @@ def test_ridership_by_temperature(query):
 
 
 def test_speed_temperature_fit(query):
-    readings = [(5, -60.0, 20.0), (5, 60.0, 50.0), (5, 0.0, 0.0), (5, 0.0, 50.1), (5, NAN, 9.0), (6, 1.0, 5.0), (6, 1.0, 7.0)]
+    readings = [
+        (5, -60.0, 20.0), (5, 60.0, 50.0), (5, 0.0, 0.0), (5, 0.0, 50.1), (5, NAN, 9.0), (6, 1.0, 5.0), (6, 1.0, 7.0)
+    ]
     trips = [trip(f"2024-0{month}-01", temperature=degrees, speed=speed) for month, degrees, speed in readings]
-    assert_rows(query("speed_temperature_fit", raw_trips=trips), [("2024-05", 2, 0.25, 35.0), ("2024-06", 2, None, None)])
+    assert_rows(
+        query("speed_temperature_fit", raw_trips=trips), [("2024-05", 2, 0.25, 35.0), ("2024-06", 2, None, None)]
+    )
 
 
 def test_station_flow_without_repeats(query):
@@ -179,7 +199,8 @@ def test_build_notifications(query):
 
 
 def test_approx_frequent_routes(query):
-    trips = [trip("junk", str(number), "0") for number in range(100)] * 5 + [trip(start="0", end="1"), *[trip(end="")] * 9]
+    trips = [trip("junk", str(number), "0") for number in range(100)] * 5
+    trips += [trip(start="0", end="1"), *[trip(end="")] * 9]
     assert_rows(query("approx_frequent_routes", raw_trips=trips), [(str(number), "0", 5) for number in range(100)])
 
 
@@ -190,7 +211,9 @@ def test_daily_metrics_scan(query):
 
 
 def test_replace_trip_months(query):
-    arrived = files({"a.csv": "Departure\n2024-05-09\n2024-06-01\n2024-06-01\n2024-04-31", "b.txt": "departure\n2024-04-02"})
+    arrived = files(
+        {"a.csv": "Departure\n2024-05-09\n2024-06-01\n2024-06-01\n2024-04-31", "b.txt": "departure\n2024-04-02"}
+    )
     months = query("replace_trip_months", raw_trips=[trip("2024-04-01"), trip(), trip()], trip_files=arrived)
     assert_rows(
         months.drop("period", "last_departure"),
