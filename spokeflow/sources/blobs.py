@@ -47,6 +47,13 @@ def write_files(batches: Batches) -> Batches:
         yield pa.record_batch({"uri": pa.array(written, pa.string())})
 
 
+def read_back(uri: str) -> bytes:
+    """The bytes of a small file that an earlier stage wrote for the task that knows its name."""
+    file_system, path = _locate(uri)
+    with file_system.open_input_stream(path, compression=None) as source:
+        return source.readall()
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
