@@ -24,6 +24,8 @@ from spokeflow.scratch import materialize
 
 Source = str | None
 
+_MIN_SLICE_ROWS = 500
+
 
 @dataclass(frozen=True)
 class Inventory:
@@ -70,8 +72,8 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         ruled = rows.withColumn("pattern", F.to_json("sources")).join(F.broadcast(self.rules), "pattern")
-        copies = F.col("epochs") + (_draw(self.seed) < F.col("cutoff")).cast("int")
-        return ruled.select(*rows.columns, copies.alias("copies"))
+        once_more = (_draw(self.seed) < F.col("cutoff")) | F.array_contains("top_ups", _draw(self.seed))
+        return ruled.select(*rows.columns, (F.col("epochs") + F.when(once_more, 1).otherwise(0)).alias("copies"))
 
 
 def word_count(text: str = "text") -> Column:
@@ -120,20 +122,20 @@ def plan_mix(
     routed, shares = Counter(), []
     for (pattern, (words, count)), given in zip(inventory.patterns.items(), flows):
         routed.update(given)
-        shares.append((pattern, *divmod(sum(given.values()), max(words, 1)), 2**DRAW_BITS // math.isqrt(count)))
+        slices = min(math.isqrt(count), math.ceil(count / _MIN_SLICE_ROWS))
+        shares.append((pattern, *divmod(sum(given.values()), max(words, 1)), 2**DRAW_BITS // slices))
     report = [(source, sizes[source], targets[number], routed[number]) for source, number in numbers.items()]
     sources = _small_table(spark, report, "source STRING, source_size BIGINT, target DOUBLE, routed BIGINT")
     wanted = _small_table(spark, shares, "pattern STRING, epochs INT, remainder BIGINT, slice_width BIGINT")
-    rules = wanted.join(_cutoffs(inventory.sized, wanted, seed), "pattern", "left")
-    rules = materialize(rules.select("pattern", "epochs", F.zeroifnull("cutoff").alias("cutoff")))
-    return Mix(inventory, sources, rules, seed)
+    rules = wanted.select("pattern", "epochs").join(_remainders(inventory.sized, wanted, seed), "pattern", "left")
+    return Mix(inventory, sources, materialize(rules), seed)
 
 
-def _cutoffs(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
-    """Per pattern, the draw below which its documents add up most nearly to its ``remainder``.
+def _remainders(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
+    """Per pattern, the ``cutoff`` below which all draws fit in its ``remainder``, and ``top_ups`` for what is left.
 
     The draws are cut into as many slices as each has documents. A running sum over slices finds the one in which
-    the remainder ends and a second runs within it, so each covers about the square root of a pattern's rows.
+    the remainder ends, and a second covers it and the next, so each has about the square root of a pattern's rows.
     """
 
     def with_sum_before(rows: DataFrame, order: str) -> DataFrame:
@@ -144,12 +146,35 @@ def _cutoffs(sized: DataFrame, wanted: DataFrame, seed: int) -> DataFrame:
     sliced = drawn.join(F.broadcast(wanted), "pattern").withColumn("slice", F.expr("draw div slice_width"))
     slices = with_sum_before(sliced.groupBy("pattern", "remainder", "slice").agg(F.sum("size").alias("size")), "slice")
     lacking = slices.withColumn("lacking", F.col("remainder") - F.col("before"))
-    last = lacking.where("lacking > 0 AND lacking <= size").select("pattern", "slice", "lacking")
+    with_next = F.explode(F.array("slice", F.col("slice") + 1)).alias("slice")
+    last = lacking.where("lacking > 0 AND lacking <= size").select("pattern", with_next, "lacking")
     in_last = sliced.join(F.broadcast(last), ["pattern", "slice"]).groupBy("pattern", "lacking", "draw")
     draws = with_sum_before(in_last.agg(F.sum("size").alias("size")), "draw")
-    is_taken = F.col("before") + F.col("size") / 2 < F.col("lacking")
-    cutoff = F.coalesce(F.max(F.when(is_taken, F.col("draw") + 1)), F.min("draw"))
-    return draws.groupBy("pattern").agg(cutoff.alias("cutoff"))
+    fits = F.col("before") + F.col("size") <= F.col("lacking")
+    filled = draws.groupBy("pattern", "lacking").agg(
+        F.coalesce(F.max(F.when(fits, F.col("draw") + 1)), F.min("draw")).alias("cutoff"),
+        (F.col("lacking") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("room"),
+        F.sort_array(F.collect_list(F.when(~fits & (F.col("size") > 0), F.struct("draw", "size")))).alias("rest"),
+    )
+    return filled.select("pattern", "cutoff", _top_ups(F.col("rest"), F.col("room")).alias("top_ups"))
+
+
+def _top_ups(rest: Column, room: Column) -> Column:
+    """The draws of the next documents that still fit, and of the shortest other one if that comes nearer."""
+
+    def left(taken: Column) -> Column:
+        return F.aggregate(taken, room, lambda words, document: words - document["size"])
+
+    def take_if_it_fits(taken: Column, document: Column) -> Column:
+        return F.when(document["size"] <= left(taken), F.array_append(taken, document)).otherwise(taken)
+
+    def round_off(taken: Column) -> Column:
+        others = F.array_except(rest, taken)
+        shortest = F.array_min(F.arrays_zip(others["size"].alias("size"), others["draw"].alias("draw")))
+        last = F.when(shortest["size"] < 2 * left(taken), F.array(shortest["draw"])).otherwise(F.array())
+        return F.concat(taken["draw"], last)
+
+    return F.aggregate(rest, F.slice(rest, 1, 0), take_if_it_fits, round_off)
 
 
 def _sources(documents: DataFrame, membership: str) -> Column:

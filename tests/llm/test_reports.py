@@ -64,7 +64,8 @@ def test_source_mix(spark, medium_data):
     targets = by_source["target"].first()
     assert list(targets[:4] / targets.iloc[0]) == pytest.approx([1, 2, 3, 1])
     assert targets.sum() == pytest.approx(by_source["size"].sum().sum())
-    assert (abs(by_source["taken"].sum() - targets) <= by_source["size"].max() / 2 + 1).all()
+    misses = abs(by_source["taken"].sum() - targets)
+    assert (misses <= by_source["size"].max() / 2 + 1).all() and (misses / targets).max() < 0.02
 
 
 @pytest.mark.parametrize(
