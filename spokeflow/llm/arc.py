@@ -5,17 +5,20 @@ record says which version's fields the lines have. Each record becomes a WARC re
 identifier, timestamp, type and digests.
 
 The files are read twice. The first pass indexes the records so that Spark can find equal payloads among
-all of them, and the second writes each file's WARC, with a revisit record for each later copy.
+all of them, and the second writes each file's WARC, with a revisit record for each later copy. The
+list of an archive's revisits waits for it in shared scratch space, so no archive is ever shuffled.
 """
 
 import hashlib
 import ipaddress
+import json
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 from gzip import BadGzipFile
 from typing import BinaryIO
 from urllib.parse import quote
@@ -36,7 +39,8 @@ from spokeflow.llm.warc import (
     split_http,
 )
 from spokeflow.paths import qualified
-from spokeflow.scratch import discard, materialize
+from spokeflow.scratch import discard, materialize, new_folder
+from spokeflow.sources.blobs import read_back
 from spokeflow.sources.files import copy_files
 
 # Both versions start with URL, IP address, date and content type, and end with the length. Version 2 has result
@@ -87,16 +91,17 @@ def convert_arc(
     header line. Null or empty content gives an empty file, a row without a name is named by its content's digest,
     and rows with one name must be copies.
     """
-    name = F.coalesce("archive", F.sha2("content", 256), F.lit("empty"))
+    spark, name = files.sparkSession, F.coalesce("archive", F.sha2("content", 256), F.lit("empty"))
     files = files.select(name.alias("archive"), "content")
     indexed = map_blocks(files, lambda **file: in_batches(_index_rows(**file)), _INDEX)
     ranked = indexed.withColumn("precedence", F.col("date") if precedence is None else precedence)
     index = materialize(ranked.drop("http_headers"))
 
-    with_revisits = files.join(_revisits(index, min_revisit_bytes), "archive", "left")
-    converted = map_blocks(with_revisits, _convert, "archive STRING, content BINARY")
+    own_list = F.concat(F.lit(f"{qualified(spark, new_folder(spark, 'revisits'))}/"), F.sha2("archive", 256))
+    discard(copy_files(_revisit_lists(index, min_revisit_bytes), own_list))
+    converted = map_blocks(files.withColumn("revisit_list", own_list), _convert, "archive STRING, content BINARY")
     inside_folder = F.regexp_replace("archive", r"(?<![^/])\.\.(?=/)", "%2E%2E")
-    target = F.concat(F.lit(f"{qualified(files.sparkSession, folder)}/"), inside_folder, F.lit(".warc.gz"))
+    target = F.concat(F.lit(f"{qualified(spark, folder)}/"), inside_folder, F.lit(".warc.gz"))
     discard(copy_files(converted, target))
     return index.where(F.col("problem").isNotNull()).select("archive", "offset", "problem")
 
@@ -168,21 +173,26 @@ def _index_rows(archive: str, content: bytes | None) -> Iterator[dict]:
         }
 
 
-def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
-    """Per archive, the offsets of its later copies with the original of each. SHA-1 isn't trusted for this."""
+def _revisit_lists(index: DataFrame, min_bytes: int) -> DataFrame:
+    """Per archive, as JSON, the offsets of its later copies with the original of each. Copies go by SHA-256."""
     responses = index.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes))
     first = F.min_by(F.struct("record_id", "url", "date"), F.struct("precedence", "archive", "offset"))
     groups = responses.groupBy("payload_sha256").agg(first.alias("original"), F.count("*").alias("copies"))
     places = responses.select("payload_sha256", "record_id", "archive", "offset")
     copies = salted_lookup(places, groups.where(F.col("copies") > 1), "payload_sha256", "record_id")
     later = copies.where(F.col("record_id") != F.col("original.record_id"))
-    return later.groupBy("archive").agg(F.collect_list(F.struct("offset", "original.*")).alias("revisits"))
+    revisits = later.select("archive", F.struct("offset", "original.*").alias("revisit"))
+    per_archive = revisits.unionByName(index.select("archive"), allowMissingColumns=True).groupBy("archive")
+    return per_archive.agg(F.to_json(F.collect_list("revisit")).cast("binary").alias("content"))
 
 
-def _convert(archive: str, content: bytes | None, revisits: list[dict] | None) -> Iterator[dict]:
-    originals = {revisit["offset"]: revisit for revisit in revisits or []}
+def _convert(archive: str, content: bytes | None, revisit_list: str) -> Iterator[dict]:
+    @cache
+    def originals() -> dict[int, dict]:
+        return {revisit["offset"]: revisit for revisit in json.loads(read_back(revisit_list))}
+
     sound = (record for record in parse_arc(content) if not record.problem)
-    records = (_warc_record(archive, record, originals.get(record.offset)) for record in sound)
+    records = (_warc_record(archive, record, originals().get(record.offset)) for record in sound)
     yield {"archive": [archive], "content": [b"".join(records)]}
 
 
