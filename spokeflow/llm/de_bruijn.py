@@ -21,11 +21,10 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.arrays import is_among, offsets, owners, pack, runs, unpack
+from spokeflow.llm.arrays import is_among, owners, pack, runs, unpack
 from spokeflow.llm.shards import (
     SHARD_BYTES,
     SPANS,
@@ -47,7 +46,7 @@ from spokeflow.scratch import discard, freeing_shuffles, materialize
 _BYTES_PER_WORD = 6
 _SEVERAL_TURNS = 0
 _LAST_ID = np.iinfo(np.int64).max
-_UNITIGS = "shard BIGINT, digest BINARY, doc_id BIGINT, start INT, firsts ARRAY<INT>, laters ARRAY<INT>"
+_UNITIGS = "shard BIGINT, unitigs ARRAY<STRUCT<digest: BINARY, doc_id: BIGINT, start: BIGINT>>, occurrences BINARY"
 _RESULT = f"doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed {SPANS}, text BINARY"
 
 
@@ -69,9 +68,10 @@ def remove_repeated_passages(
         corpus = store_shards(documents, shard_bytes)
         walks = materialize(_repeated_walks(corpus, window))
         unitigs = materialize(_unitigs(walks, window))
-        later = materialize(_later_occurrences(unitigs))
-        discard(walks, unitigs)
-    cut = map_blocks(corpus.rows.join(later, "shard", "left").drop("shard"), _cut_out, _RESULT)
+        beaten = materialize(_seen_earlier(unitigs))
+        discard(walks)
+    judged = corpus.rows.join(unitigs.drop("unitigs"), "shard", "left").join(beaten, "shard", "left")
+    cut = map_blocks(judged.drop("shard"), _cut_out, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -87,7 +87,7 @@ def _repeated_walks(corpus: Shards, window: int) -> DataFrame:
 
 
 def _unitigs(walks: DataFrame, window: int) -> DataFrame:
-    """Per shard and unitig: where it first occurs in the shard, and the spans of all occurrences there."""
+    """Per shard its distinct ``unitigs``, each with where the shard first has it, and all their ``occurrences``."""
     turns = map_blocks(walks.drop("coordinates"), partial(_turns, window), "shard BIGINT, node BIGINT, turn BIGINT")
     least, most = (extreme("turn").over(Window.partitionBy("node")) for extreme in (F.min, F.max))
     branching = turns.withColumn("branches", (least != most) | (least == _SEVERAL_TURNS)).where("branches")
@@ -95,13 +95,12 @@ def _unitigs(walks: DataFrame, window: int) -> DataFrame:
     return map_blocks(walks.join(junctions, "shard", "left"), partial(_compact, window), _UNITIGS)
 
 
-def _later_occurrences(unitigs: DataFrame) -> DataFrame:
-    """Per shard, the starts and ends of the ``spans`` that repeat an earlier occurrence."""
-    place = F.struct("doc_id", "start")
-    earliest = unitigs.groupBy("digest").agg(F.min(place).alias("earliest"))
-    spans = F.when(place == F.col("earliest"), F.col("laters")).otherwise(F.concat("firsts", "laters"))
-    later = unitigs.join(earliest, "digest").select("shard", spans.alias("spans"))
-    return per_shard(later.where(F.size("spans") > 0), "spans").withColumn("spans", F.flatten("spans"))
+def _seen_earlier(unitigs: DataFrame) -> DataFrame:
+    """Per shard, the numbers of its unitigs that another shard has earlier. Their occurrences stay where they are."""
+    listed = unitigs.select("shard", F.posexplode("unitigs").alias("seen_earlier", "unitig"))
+    claims, place = listed.select("shard", "seen_earlier", "unitig.*"), F.struct("doc_id", "start")
+    earliest = claims.groupBy("digest").agg(F.min(place).alias("earliest"))
+    return per_shard(claims.join(earliest, "digest").where(place != F.col("earliest")), "seen_earlier")
 
 
 def _edges(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,28 +162,24 @@ def _compact(window: int, shard: int, words: bytes, coordinates: bytes, junction
     unitig = np.array([numbers[spelled] for spelled in walks.joined(first, end)], np.int64)
     doc_id, document_start, walk_start = (values[walk_of] for values in unpack(coordinates))
     spans = np.column_stack([first, end]) + (walk_start - walks.bounds[walk_of])[:, None]
-    digests = [hashlib.sha256(spelled).digest() for spelled in numbers]
-    occurrences = _by_unitig(unitig, doc_id, spans[:, 0] - document_start, spans)
-    yield {"shard": np.full(len(digests), shard), "digest": digests, **occurrences}
-
-
-def _by_unitig(unitig: np.ndarray, doc_id: np.ndarray, start: np.ndarray, spans: np.ndarray) -> dict:
-    """Per unitig its least coordinates, the spans found there, and the spans found later."""
+    start = spans[:, 0] - document_start
     order = np.lexsort([start, doc_id, unitig])
-    unitig, doc_id, start, spans = unitig[order], doc_id[order], start[order], spans[order].astype(np.int32)
-    least, _ = runs(unitig)
-    is_first = (doc_id == doc_id[least][unitig]) & (start == start[least][unitig])
-
-    def listed(chosen: np.ndarray) -> pa.Array:
-        counts = np.bincount(unitig[chosen], minlength=len(least))
-        return pa.ListArray.from_arrays(2 * offsets(counts), spans[chosen].ravel())
-
-    return {"doc_id": doc_id[least], "start": start[least], "firsts": listed(is_first), "laters": listed(~is_first)}
+    least = order[runs(unitig[order])[0]]
+    is_later = (doc_id != doc_id[least][unitig]) | (start != start[least][unitig])
+    digests = (hashlib.sha256(spelled).digest() for spelled in numbers)
+    yield {
+        "shard": [shard],
+        "unitigs": [list(zip(digests, doc_id[least].tolist(), start[least].tolist()))],
+        "occurrences": [pack(unitig, is_later, spans.ravel())],
+    }
 
 
-def _cut_out(doc_ids: list, texts: bytes, spans: list[int] | None) -> Iterator[dict]:
-    words = Words(unpack_texts(texts))
-    removed, kept = merged_spans(np.array(spans or [], np.int64).reshape(-1, 2), words.bounds), []
+def _cut_out(doc_ids: list, texts: bytes, occurrences: bytes | None, seen_earlier: list[int] | None) -> Iterator[dict]:
+    words, repeats = Words(unpack_texts(texts)), np.zeros((0, 2), np.int64)
+    if occurrences:
+        unitig, is_later, spans = unpack(occurrences)
+        repeats = spans.reshape(-1, 2)[is_later | np.isin(unitig, seen_earlier or [])]
+    removed, kept = merged_spans(repeats, words.bounds), []
     for gone, first, count in zip(removed, words.bounds.tolist(), words.counts.tolist()):
         at = words.starts[first:]
         kept.append(b"".join(words.data[at[start] : at[end]] for start, end in gaps(gone, count))[:-1])
