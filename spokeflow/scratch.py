@@ -73,11 +73,11 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **parquet_options: str) -> DataFrame:
     """Compute the rows once, now, and return a scan of the written table, by default in their session."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**parquet_options).mode("append").parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table

@@ -6,7 +6,9 @@ from itertools import groupby
 from statistics import median_low
 
 import pytest
+from pyspark.sql import functions as F
 
+from spokeflow.hot_keys import salted_lookup, with_least_and_count
 from spokeflow.operators import versions
 from spokeflow.operators.medians import lower_medians
 from tests.builders import frame
@@ -46,3 +48,18 @@ def test_medians_are_exact(spark, max_sorted):
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "k STRING, v DOUBLE")
     found = dict(lower_medians(rows, ["k"], "v", max_sorted).collect())
     assert found == {key: median_low(values) for key, values in groups.items()}
+
+
+def test_salted_joins_are_exact_and_spread_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(2000).selectExpr("id", "least(id, 100) AS key")
+    looked_up = salted_lookup(rows, session.range(1, 101).selectExpr("id AS key", "-id AS found"), "key", "id", "left")
+    summed_up = with_least_and_count(rows, "key", "id", "first", "size")
+
+    keys = [min(number, 100) for number in range(2000)]
+    assert_rows(looked_up, [(key, number, -key or None) for number, key in enumerate(keys)])
+    assert_rows(summed_up, [(key, number, key, keys.count(key)) for number, key in enumerate(keys)])
+    for joined in (looked_up, summed_up):
+        assert joined.where("key = 100").select(F.spark_partition_id()).distinct().count() > 2
