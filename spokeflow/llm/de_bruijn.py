@@ -36,6 +36,7 @@ from spokeflow.llm.shards import (
     merged_spans,
     pack_texts,
     per_shard,
+    store_packed,
     store_shards,
     unpack_texts,
 )
@@ -66,8 +67,8 @@ def remove_repeated_passages(
         raise ValueError("a window has at least two words")
     with freeing_shuffles(documents.sparkSession):
         corpus = store_shards(documents, shard_bytes)
-        walks = materialize(_repeated_walks(corpus, window))
-        unitigs = materialize(_unitigs(walks, window))
+        walks = store_packed(_repeated_walks(corpus, window))
+        unitigs = store_packed(_unitigs(walks, window))
         beaten = materialize(_seen_earlier(unitigs))
         discard(walks)
     judged = corpus.rows.join(unitigs.drop("unitigs"), "shard", "left").join(beaten, "shard", "left")

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import is_among, offsets, pack, runs, starts_run, unpack
 from spokeflow.llm.tasks import Batches, map_batches, map_blocks, text_bytes, text_pieces
-from spokeflow.scratch import materialize_observing
+from spokeflow.scratch import materialize, observe
 
 SHARD_BYTES = 4 << 20
 SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 VARIANT_BITS = 16
 _KEYS_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 16
+# Packed rows are large and already compressed. Parquet would buffer a hundred of them and compress them again.
+_FOR_PACKED_ROWS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,19 @@ def store_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards
     """Pack the documents where they are read, without a shuffle. A longer document is a shard by itself."""
     schema = "shard BIGINT, doc_ids ARRAY<BIGINT>, texts BINARY, byte_count BIGINT"
     packed = map_batches(documents.select("doc_id", text_bytes()), partial(_pack_shards, shard_bytes), schema)
-    rows, seen = materialize_observing(packed, byte_count=F.sum("byte_count"))
-    return Shards(rows.drop("byte_count"), seen["byte_count"] or 0)
+    rows, byte_count = store_summing(packed, "byte_count")
+    return Shards(rows.drop("byte_count"), byte_count)
+
+
+def store_packed(rows: DataFrame) -> DataFrame:
+    """Materialize rows that each hold much packed data."""
+    return materialize(rows, **_FOR_PACKED_ROWS)
+
+
+def store_summing(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Store packed rows, and add up one of their columns in the same pass."""
+    observed, seen = observe(rows, total=F.zeroifnull(F.sum(column)))
+    return store_packed(observed), seen.get["total"]
 
 
 def pack_texts(texts: Sequence[bytes]) -> bytes:

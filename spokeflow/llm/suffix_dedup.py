@@ -43,12 +43,13 @@ from spokeflow.llm.shards import (
     pack_texts,
     per_shard,
     store_shards,
+    store_summing,
     unpack_joined,
     unpack_texts,
 )
 from spokeflow.llm.string_merge import Run, common_prefix, front_code, merge_runs
 from spokeflow.llm.tasks import map_blocks
-from spokeflow.scratch import discard, freeing_shuffles, materialize, materialize_observing
+from spokeflow.scratch import discard, freeing_shuffles, materialize
 
 _MAX_WIDTH = 512
 _NARROWING = 8
@@ -97,10 +98,11 @@ def remove_repeated_bytes(
     with freeing_shuffles(documents.sparkSession):
         corpus = store_shards(documents, shard_bytes)
         texts = corpus.rows.select("shard", "texts")
-        pieces, count = _store_pieces(map_blocks(texts, partial(_anchor, shape), _PIECES))
+        pieces, count = store_summing(map_blocks(texts, partial(_anchor, shape), _PIECES), "piece_count")
         found = []
         while count or not found:
-            sorted_runs, crowded = _store_pieces(_sorted_runs(texts, pieces, count, shape, suffixes_per_merge))
+            sorted_runs = _sorted_runs(texts, pieces, count, shape, suffixes_per_merge)
+            sorted_runs, crowded = store_summing(sorted_runs, "piece_count")
             found.append(materialize(_repeated_spans(sorted_runs, shape)))
             discard(pieces)
             pieces, count, shape = sorted_runs, crowded, shape.narrowed()
@@ -109,11 +111,6 @@ def remove_repeated_bytes(
     return map_blocks(corpus.rows.join(spans, "shard", "left").drop("shard"), _cut_out, _RESULT)
 
 
-def _store_pieces(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, seen = materialize_observing(rows, pieces=F.sum("piece_count"))
-    return stored, seen["pieces"] or 0
-
-
 def _sorted_runs(texts: DataFrame, pieces: DataFrame, count: int, shape: _Shape, per_merge: int) -> DataFrame:
     """Per shard its ``runs``, the ``places`` of their suffixes, and the crowded pieces for the next pass."""
     crowd = min(per_merge // 10, 1 << VARIANT_BITS - 1) if shape.width > 1 else math.inf
