@@ -38,6 +38,8 @@ def month_sizes(spark: SparkSession, table: str) -> DataFrame:
     if not _periods(spark, table):
         return empty_frame(spark, "period STRING, files BIGINT, bytes BIGINT")
     listed = spark.read.format("binaryFile").load(literal_pattern(table))
+    if listed.columns[-1] != "period":
+        raise ValueError(f"{table} is also divided by {listed.columns[-1]}, which merging a month's files would undo")
     return listed.groupBy("period").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

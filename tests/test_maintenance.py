@@ -110,3 +110,10 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, deliver
     compact.compact_months(spark, str(tmp_path))
     assert_rows(compact.month_sizes(spark, str(tmp_path)).drop("bytes"), [("2024-05", 1), ("2024-06", 1)])
     assert_rows(read_months(spark, str(tmp_path)).select(*delivered.columns), delivered)
+
+
+def test_a_table_with_folders_inside_its_months_is_not_compacted(spark, tmp_path):
+    batches = spark.range(2).selectExpr("id", "'2024-05' AS period", "id AS batch")
+    batches.write.partitionBy("period", "batch").parquet(f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="also divided by batch"):
+        compact.compact_months(spark, f"{tmp_path}/table")
