@@ -54,6 +54,60 @@ def relax_distances(edges: pa.Table, sources: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[shortened], "distance": np.array(best)[shortened]})
 
 
+def reroute(links: pa.Table) -> pa.Table:
+    """Add the cheapest signed ``flow`` with the net effect of what was ``moved``, and the prices of both ends.
+
+    Surplus goes to the nearest shortage again and again (successive shortest paths). Prices start at 0 and rise
+    only as far as needed; they differ by at most a link's length, and by just that where it carries flow.
+    """
+    links = links.sort_by([("source", "ascending"), ("target", "ascending")])
+    nodes, source, target = _numbered(links)
+    exits, surplus = [[] for _ in nodes], [0] * len(nodes)
+    columns = source.tolist(), target.tolist(), links["length"].to_pylist(), links["moved"].to_pylist()
+    for link, (one, other, length, moved) in enumerate(zip(*columns)):
+        for start, end, sign in ((one, other, 1), (other, one, -1)):
+            exits[start].append((end, link, sign, length))
+            surplus[start] += sign * moved
+
+    flow, price = [0] * len(links), [0.0] * len(nodes)
+    for origin in range(len(nodes)):
+        while surplus[origin] > 0:
+            end, path = _nearest_shortage(origin, exits, surplus, flow, price)
+            undone = (abs(flow[link]) for link, sign in path if sign * flow[link] < 0)
+            units = min(surplus[origin], -surplus[end], *undone)
+            for link, sign in path:
+                flow[link] += sign * units
+            surplus[origin] -= units
+            surplus[end] += units
+    solution = {"flow": flow, "source_price": np.take(price, source), "target_price": np.take(price, target)}
+    return pa.table(dict(zip(links.column_names, links.columns)) | solution)
+
+
+def _nearest_shortage(
+    origin: int, exits: list[list[tuple]], surplus: list[int], flow: list[int], price: list[float]
+) -> tuple[int, list[tuple[int, int]]]:
+    """That node and the signed links to it, where undoing flow pays back. Raises the prices of nearer nodes."""
+    reached, queue = {}, [(0.0, origin, None)]
+    while True:
+        distance, node, step = heapq.heappop(queue)
+        if node in reached:
+            continue
+        reached[node] = distance, step
+        if surplus[node] < 0:
+            break
+        for end, link, sign, length in exits[node]:
+            if end not in reached:
+                detour = (-length if sign * flow[link] < 0 else length) - price[node] + price[end]
+                heapq.heappush(queue, (distance + max(0.0, detour), end, (node, link, sign)))
+    for nearer, (own_distance, _) in reached.items():
+        price[nearer] += distance - own_distance
+    path = []
+    while step:
+        path.append(step[1:])
+        step = reached[step[0]][1]
+    return node, path
+
+
 def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted node ids, and each edge's two ends as positions among them."""
     ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])

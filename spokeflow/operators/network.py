@@ -1,13 +1,15 @@
-"""The stations as a graph whose edges are trips. Times play no part here."""
+"""The stations as a graph whose edges are trips, whatever their times."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.numbers import is_positive
 from spokeflow.graph.communities import communities
-from spokeflow.graph.components import connected_components
+from spokeflow.graph.components import connected_components, undirected
+from spokeflow.graph.transport import cheapest_flows
 from spokeflow.graph.walks import page_rank, shortest_paths
 from spokeflow.operators.medians import lower_medians
+from spokeflow.operators.trips import clean_trips
 from spokeflow.scratch import materialize
 
 
@@ -68,6 +70,20 @@ def ride_times_from_hub(trips: DataFrame) -> DataFrame:
     return shortest_paths(legs, hub).toDF("station_id", "ride_seconds")
 
 
+def rebalancing_moves(trips: DataFrame, factor: float = 1.1) -> DataFrame:
+    """Per date, hauls that undo its trips' imbalance over at most ``factor`` times the least total distance.
+
+    Hauls follow links: pairs of stations with a measured ride between them, as long as the lower median of those
+    rides. Every trip along a link moves a bike on the date of its departure, if that is valid. Repeated rows count.
+    """
+    measured = _with_both_ids(trips).where((F.col("source") != F.col("target")) & is_positive(F.col("distance")))
+    rides = undirected(measured, "distance").withColumnRenamed("distance", "length")
+    links = lower_medians(rides, ["source", "target"], "length")
+    ways_back = clean_trips(trips).select(F.to_date("departure"), "return_id", "departure_id")
+    hauls = cheapest_flows(links, ways_back.toDF("case", "source", "target").dropna(), factor)
+    return hauls.toDF("date", "from_id", "to_id", "bikes", "link_length")
+
+
 def _with_both_ids(trips: DataFrame) -> DataFrame:
     edges = trips.withColumnsRenamed({"departure_id": "source", "return_id": "target"})
     return edges.where(F.col("source").isNotNull() & F.col("target").isNotNull())

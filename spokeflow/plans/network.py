@@ -37,3 +37,8 @@ def ride_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service areas within which most trips stay."""
     return network.service_areas(read_table(spark, data_dir, "raw_trips"))
+
+
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's hauls that restore every station's morning stock, within a tenth of the least distance."""
+    return network.rebalancing_moves(read_table(spark, data_dir, "raw_trips"))
