@@ -1,7 +1,7 @@
 """Logistic regression on a bounded sample of sparse examples."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -17,22 +17,29 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    example: np.ndarray, feature: np.ndarray, scale: np.ndarray, labels: np.ndarray, penalty: float
+    example: np.ndarray,
+    feature: np.ndarray,
+    scale: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    forms: Sequence[np.ndarray | float] = (1.0,),
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of least log loss plus ``penalty / 2`` times the squared weights.
 
-    Entry ``i`` says that ``example[i]`` has ``feature[i]``, whose value is then its ``scale``.
+    Entry ``i`` says that ``example[i]`` has ``feature[i]``, whose value is then its ``scale``. Each of the
+    ``forms`` multiplies the entries' values and has weights of its own, which are returned one form after another.
     """
     positives = labels.sum()
     prior = np.log((positives + 0.5) / (len(labels) - positives + 1))
-    penalties = np.append(np.full(len(scale), penalty), _BIAS_PENALTY)
+    penalties = np.append(np.full(len(forms) * len(scale), penalty), _BIAS_PENALTY)
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = prior + point[-1] + np.bincount(example, (point[:-1] * scale)[feature], len(labels))
+        effects = ((weights * scale)[feature] * form for weights, form in zip(np.split(point[:-1], len(forms)), forms))
+        log_odds = prior + point[-1] + np.bincount(example, sum(effects), len(labels))
         error = sigmoid(log_odds) - labels
         loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + np.sum(penalties * point**2) / 2
-        gradient = np.append(scale * np.bincount(feature, error[example], len(scale)), error.sum())
-        return loss, gradient + penalties * point
+        slopes = [scale * np.bincount(feature, error[example] * form, len(scale)) for form in forms]
+        return loss, np.append(slopes, error.sum()) + penalties * point
 
     best = _minimise(loss_and_gradient, np.zeros(len(penalties)))
     return best[:-1], float(prior + best[-1])

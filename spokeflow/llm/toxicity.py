@@ -3,6 +3,10 @@
 A feature is the presence of a hashed n-gram, scaled by its naive Bayes log-count ratio. Regularised
 logistic regression on such features trusts the n-grams that naive Bayes finds telling and corrects
 it where they overlap (Wang and Manning, "Baselines and bigrams", 2012).
+
+A long text holds many rare n-grams by chance. An n-gram therefore counts towards the ratios by how densely
+its text uses it, and has a second feature that says how thinly it is spread. Thin use is discounted only
+as far as the labels show it to be harmless.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.arrays import offsets, owners, starts_run
+from spokeflow.llm.arrays import offsets, owners
 from spokeflow.llm.logistic import fit_logistic, sigmoid
 from spokeflow.llm.ranking import DRAW_BITS, draw
 from spokeflow.llm.tasks import per_text, sum_vectors, text_bytes, text_pieces
@@ -26,13 +30,16 @@ _HASH_BITS = 22
 _BUCKETS = 1 << _HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PRIOR_COUNT = 2.0
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.8
+# The G statistic that chance exceeds once in twenty times.
+_SIGNIFICANT = 3.84
+# One use in so many bytes is full density. Densities are whole steps, so their sums don't depend on the order.
+_PASSAGE_BYTES = 300
+_DENSITY_STEPS = 256
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hash buckets that count, and what the presence of each adds to the log-odds."""
+    """The ascending hash buckets that count, and in two rows what their presence and thinness add to the log-odds."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -49,7 +56,7 @@ def train_toxicity(
     max_examples: int = 100_000,
     max_features: int = 1 << 15,
     max_entries: int = 5_000_000,
-    regularisation: float = 10.0,
+    regularisation: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -66,7 +73,7 @@ def train_toxicity(
     sample = materialize(one_each.orderBy(draw(seed, "doc_id"), "doc_id").limit(max_examples))
     examples = documents.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id")
 
-    clean, toxic = sum_vectors(examples, _count_presence, 2 * _BUCKETS, np.int32).reshape(2, -1)
+    clean, toxic = sum_vectors(examples, _add_densities, 2 * _BUCKETS, np.int64).reshape(2, -1) / _DENSITY_STEPS
     buckets, ratios = log_count_ratios(toxic, clean, max_features)
     features = per_text(partial(_feature_lists, buckets), "text", "array<int>").alias("features")
     rows, seen = materialize_observing(examples.select("doc_id", "toxic", features), entries=F.sum(F.size("features")))
@@ -75,9 +82,11 @@ def train_toxicity(
     discard(sample, rows)
 
     lists = table["features"].combine_chunks()
-    example, feature = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-    weights, bias = fit_logistic(example, feature, ratios, table["toxic"].to_numpy(), regularisation)
-    return ToxicityModel(buckets, weights * ratios, bias)
+    example, entries = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    feature, density = np.divmod(entries, _DENSITY_STEPS + 1)
+    forms = (1.0, _thinness(density))
+    weights, bias = fit_logistic(example, feature, ratios, table["toxic"].to_numpy(), regularisation, forms)
+    return ToxicityModel(buckets, weights.reshape(len(forms), len(buckets)) * ratios, bias)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -93,7 +102,7 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, max_features: int) ->
     both, toxic_share = toxic[seen] + clean[seen], toxic.sum() / (toxic.sum() + clean.sum())
     g_statistic, log_rates = np.zeros(len(seen)), []
     for counts, share in ((toxic[seen], toxic_share), (clean[seen], 1 - toxic_share)):
-        g_statistic += 2 * counts * np.log(np.maximum(counts, 1) / (both * share))
+        g_statistic += 2 * counts * np.log(np.where(counts > 0, counts, 1) / (both * share))
         log_rates.append(np.log(counts / share + _PRIOR_COUNT))
     telling = np.flatnonzero(g_statistic > _SIGNIFICANT)
     chosen = np.sort(telling[np.argsort(-g_statistic[telling], kind="stable")[:max_features]])
@@ -118,31 +127,39 @@ def _hashed_grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray,
             yield text_of[: len(hashes)], hashes >> (32 - _HASH_BITS), in_word
 
 
-def _presence(texts: list[bytes], only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text and the bucket of one of its n-grams, among ``only`` if given."""
+def _densities(texts: list[bytes], only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a text and the bucket of one of its n-grams, among ``only`` if given, and its density."""
     is_wanted, pairs = np.zeros(_BUCKETS, bool), []
     if only is not None:
         is_wanted[only] = True
     for text_of, bucket, in_word in _hashed_grams(texts):
         found = np.flatnonzero(in_word if only is None else in_word & is_wanted.take(bucket))
         pairs.append(text_of[found] << _HASH_BITS | bucket[found])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[starts_run(ordered)]
-    return distinct >> _HASH_BITS, distinct & (_BUCKETS - 1)
+    distinct, uses = np.unique(np.concatenate(pairs), return_counts=True)
+    text_of = distinct >> _HASH_BITS
+    steps_per_use = _DENSITY_STEPS * _PASSAGE_BYTES / np.maximum([len(text) for text in texts], 1)
+    density = np.minimum(np.ceil(uses * steps_per_use[text_of]), _DENSITY_STEPS).astype(np.int64)
+    return text_of, distinct & (_BUCKETS - 1), density
+
+
+def _thinness(density: np.ndarray) -> np.ndarray:
+    return 1 - np.sqrt(density / _DENSITY_STEPS)
 
 
-def _count_presence(counts: np.ndarray, examples: pa.RecordBatch) -> None:
+def _add_densities(totals: np.ndarray, examples: pa.RecordBatch) -> None:
     for rows, texts in text_pieces(examples["text"]):
-        text_of, bucket = _presence(texts)
-        np.add.at(counts, examples["toxic"][rows].to_numpy()[text_of] * _BUCKETS + bucket, np.int32(1))
+        text_of, bucket, density = _densities(texts)
+        np.add.at(totals, examples["toxic"][rows].to_numpy()[text_of] * _BUCKETS + bucket, density)
 
 
 def _feature_lists(buckets: np.ndarray, texts: list[bytes]) -> pa.Array:
-    text_of, bucket = _presence(texts, buckets)
-    features = np.searchsorted(buckets, bucket).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets(np.bincount(text_of, minlength=len(texts))), features)
+    """Per text its features, each in one number with its density."""
+    text_of, bucket, density = _densities(texts, buckets)
+    entries = (np.searchsorted(buckets, bucket) * (_DENSITY_STEPS + 1) + density).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets(np.bincount(text_of, minlength=len(texts))), entries)
 
 
 def _probabilities(buckets: np.ndarray, weights: np.ndarray, bias: float, texts: list[bytes]) -> pa.Array:
-    text_of, bucket = _presence(texts, buckets)
-    return pa.array(sigmoid(bias + np.bincount(text_of, weights[np.searchsorted(buckets, bucket)], len(texts))))
+    text_of, bucket, density = _densities(texts, buckets)
+    if_present, if_thin = weights[:, np.searchsorted(buckets, bucket)]
+    return pa.array(sigmoid(bias + np.bincount(text_of, if_present + if_thin * _thinness(density), len(texts))))

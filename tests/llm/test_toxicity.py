@@ -48,6 +48,19 @@ def test_an_insult_counts_in_any_case_and_at_the_end_of_a_very_long_text(spark,
     assert 0 < scores[-1] == scores[-2] < 0.5
 
 
+def test_a_passing_mention_in_a_long_text_is_harmless_if_the_labels_say_so(spark):
+    rng = random.Random(3)
+
+    def text(number: int) -> str:
+        passages = [prose(rng, 30) for _ in range(rng.randint(20, 60))]
+        return " plontz ".join(passages) if number % 4 == 0 else " ".join([*passages, "plontz"])
+
+    documents = frame(spark, [(number, text(number)) for number in range(200)])
+    labels = spark.createDataFrame([(number, int(number % 4 == 0)) for number in range(160)], LABELS)
+    kept = drop_toxic(documents.where("doc_id >= 160"), train_toxicity(documents, labels))
+    assert {row["doc_id"] for row in kept.collect()} == {number for number in range(160, 200) if number % 4}
+
+
 def test_a_bounded_sample_is_enough(spark, corpus, labels):
     small = train_toxicity(frame(spark, corpus), labels, max_examples=300, max_features=80, max_entries=900)
     held_out = frame(spark, corpus[400:500]).select(F.col("doc_id") % 5 == 0, small.score() >= 0.5)
