@@ -72,6 +72,7 @@ DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 
 _PLACEHOLDER = "(?i)example|sample|placeholder|changeme|your[-_]|x{6}"
 _MIN_DISTINCT_CHARACTERS = 5
+_CHUNK_CHARACTERS = 512
 
 
 @dataclass(frozen=True)
@@ -164,11 +165,18 @@ def _text() -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def skip(so_far: Column, span: Column) -> Column:
-        before = F.substr(text, so_far["end"] + 1, span["start"] - so_far["end"])
-        more = F.when(span["start"] >= so_far["end"], F.concat(before, F.lit(mask))).otherwise("")
-        end = F.greatest(so_far["end"], span["end"])
-        return F.struct(F.concat(so_far["text"], more).alias("text"), end.alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return F.aggregate(spans, nothing, skip, lambda so_far: F.concat(so_far["text"], F.substr(text, so_far["end"] + 1)))
+    """The stretches that no span covers, joined by the mask. Each runs from the n-th least end to the next start."""
+    firsts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    stops = F.array_append(spans["start"], F.length(text))
+    between = F.filter(F.arrays_zip(firsts.alias("first"), stops.alias("stop")), lambda at: at["first"] <= at["stop"])
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}"), 0)
+    # As a lambda's argument, the chunks are cut once and not once per stretch.
+    stretches = F.transform(F.array(chunks), lambda cut: F.transform(between, lambda at: _stretch(cut, at)))[0]
+    return F.array_join(stretches, mask)
+
+
+def _stretch(chunks: Column, at: Column) -> Column:
+    """A substring from just the chunks that hold it; one of the whole text would count characters from its start."""
+    first_chunk, last_chunk = (F.floor(at[end] / _CHUNK_CHARACTERS).cast("int") for end in ("first", "stop"))
+    around = F.array_join(F.slice(chunks, first_chunk + 1, last_chunk - first_chunk + 1), "")
+    return F.substr(around, at["first"] % _CHUNK_CHARACTERS + 1, at["stop"] - at["first"])

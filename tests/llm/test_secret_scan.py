@@ -46,5 +46,13 @@ def test_only_live_values_are_masked(spark):
     assert "Python" not in redacted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_every_secret_of_a_very_long_text_is_masked_wherever_it_lies(spark):
+    rng = random.Random(1)
+    fillers = ["".join(rng.choices("é😀 \r\n", k=rng.choice([1, 40, 480, 512, 1100]))) for _ in range(3_000)]
+    texts = [HEX.join(["", *fillers, ""]), *(" " * padding + HEX for padding in (479, 480, 481, 511, 512))]
+    redacted = redact_secrets(frame(spark, [(at, text, "a", 0) for at, text in enumerate(texts)], SOURCED))
+    assert [row["text"] for row in sorted(redacted.collect())] == [text.replace(HEX, "<SECRET>") for text in texts]
+
+
 def test_no_documents(spark):
     assert redact_secrets(frame(spark, [], SOURCED)).count() == 0
