@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.graph.components import connected_components
-from spokeflow.hot_keys import salted_lookup
+from spokeflow.hot_keys import salted_lookup, with_least_and_count
 from spokeflow.llm.arrays import bounded_slices, least_linked, offsets, owners, ranges
 from spokeflow.llm.tasks import Batches, map_batches, per_text
 from spokeflow.llm.words import BY_WHITESPACE_LOWERED, Words
 from spokeflow.scratch import discard, materialize
 
 _HASH_SEED = 42
+_BLOCK_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -47,39 +48,40 @@ def near_duplicate_groups(
     return group_fingerprints(prints, max_distance, segments)
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the least id of each group, with all its columns.
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, segments: int = 3
+) -> DataFrame:
+    """Exactly one row of each group, with all its columns: the least id, and of its texts the one of least hash.
 
-    Of rows that repeat an id and a text, one stays. Rows without an id lead no group, so they go.
+    Rows that share an id stay or go by their own text. Rows without an id lead no group, so they go.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(leaders, "doc_id", "left_semi")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
-    return rows.withColumn("copy_no", F.row_number().over(repeats)).where(F.col("copy_no") == 1).select("row.*")
+    tables, identity = _Tables(max_distance, segments), ["doc_id", "text_hash"]
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    rows = rows.where(F.col("doc_id").isNotNull())
+    prints = rows.withColumns({"first": F.struct(*identity), "fingerprint": fingerprint("row.text", shingle_words)})
+    first = F.min("first").alias("first")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first))
+    leaders = _with_groups(distinct, tables, _BLOCK_ROWS).groupBy("group_id").agg(first).select("first.*")
+    # Repeats of a row go before the shuffle. A semi join would be pushed below the window and get them all.
+    numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy(*identity).orderBy("doc_id")))
+    return numbered.where(F.col("copy_no") == 1).join(leaders, identity).select("row.*")
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = 4, segments: int = 3, block_rows: int = 1024
+    prints: DataFrame, max_distance: int = 4, segments: int = 3, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
     """Add ``component_id``: the least ``doc_id`` reachable over links of at most ``max_distance`` bits.
 
     ``segments`` affects only the cost, which is least near ``64 / log2(distinct fingerprints)``. Every row
-    comes back, and rows with one id are one node. A row without an id makes no links; it has the component
+    comes back, and sharing an id is no link. A row without an id makes no links; it has the component
     of its fingerprint if a row with an id shares that, else null.
     """
-    if not 2 <= segments <= 64:
-        raise ValueError("segments must lie between 2 and 64")
-    prints = prints.select("doc_id", "fingerprint")
-    distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    tables = _Tables(max_distance, segments)
-    blocks = materialize(_blocks(distinct.withColumn("key", F.explode(tables.keys())), block_rows))
-    verify = partial(_spanning_links, max_distance)
-    components = connected_components(map_batches(_matches(blocks, tables), verify, "source BIGINT, target BIGINT"))
-    discard(blocks)
-    labelled = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("group_id", "node").alias("component_id")
-    )
+    tables, prints = _Tables(max_distance, segments), prints.select("doc_id", "fingerprint")
+    distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    grouped = materialize(_with_groups(distinct, tables, block_rows))
+    discard(distinct)
+    named = with_least_and_count(grouped, "group_id", "first_id", "component_id", "group_size")
+    labelled = named.select("fingerprint", "component_id")
     return salted_lookup(prints, labelled, "fingerprint", "doc_id", "left").select(*prints.columns, "component_id")
 
 
@@ -90,6 +92,9 @@ class _Tables:
     """
 
     def __init__(self, max_distance: int, segments: int):
+        if not 2 <= segments <= 64:
+            raise ValueError("segments must lie between 2 and 64")
+        self.max_distance = max_distance
         cuts = [64 * number // segments for number in range(segments + 1)]
         self._fields = [(low, high - low) for low, high in zip(cuts, cuts[1:])][: max_distance + 1]
         self._radii = [(max_distance - number) // segments for number in range(len(self._fields))]
@@ -108,12 +113,22 @@ class _Tables:
         return F.array(*(F.lit(np.array(ball)) for ball in balls))[F.shiftright("key", 32).cast("int")]
 
 
+def _with_groups(distinct: DataFrame, tables: _Tables, block_rows: int) -> DataFrame:
+    """Add to each distinct ``fingerprint`` the least one that is reachable from it, as ``group_id``."""
+    blocks = materialize(_blocks(distinct.select("fingerprint", F.explode(tables.keys()).alias("key")), block_rows))
+    verify = partial(_spanning_links, tables.max_distance)
+    components = connected_components(map_batches(_matches(blocks, tables), verify, "source BIGINT, target BIGINT"))
+    discard(blocks)
+    groups = components.select(F.col("node").alias("fingerprint"), "group_id")
+    return distinct.join(groups, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", "fingerprint"))
+
+
 def _blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     """The buckets in blocks of at most ``block_rows``. Ranges cut across a crowded bucket, so no task gets it whole."""
     in_order = entries.repartitionByRange("key", "fingerprint").sortWithinPartitions("key", "fingerprint")
     numbered = in_order.withColumn("serial", F.monotonically_increasing_id())
     return numbered.groupBy("key", (F.col("serial") - F.col("serial") % block_rows).alias("block")).agg(
-        F.count("*").alias("size"), F.collect_list(F.struct("fingerprint", "node")).alias("entries")
+        F.count("*").alias("size"), F.collect_list("fingerprint").alias("entries")
     )
 
 
@@ -130,17 +145,16 @@ def _matches(blocks: DataFrame, tables: _Tables) -> DataFrame:
 
 
 def _spanning_links(max_distance: int, matches: Batches) -> Iterator[dict]:
-    """Verify the full distances between matching blocks, and tie what is linked to its least node."""
+    """Verify the full distances between matching blocks, and tie what is linked to its least fingerprint."""
     for batch in matches:
         one, other = batch["one_entries"], batch["other_entries"]
-        one_prints, one_nodes = (field.to_numpy() for field in one.flatten().flatten())
-        other_prints, other_nodes = (field.to_numpy() for field in other.flatten().flatten())
+        one_prints, other_prints = one.flatten().to_numpy(), other.flatten().to_numpy()
         match_of, other_sizes = owners(one.value_lengths().to_numpy()), other.value_lengths().to_numpy()
         first_partner, partners = offsets(other_sizes)[match_of], other_sizes[match_of]
         for some in bounded_slices(partners, _PAIRS_AT_ONCE):
             left, right = some.start + owners(partners[some]), ranges(first_partner[some], partners[some])
             is_near = np.bitwise_count((one_prints[left] ^ other_prints[right]).view(np.uint64)) <= max_distance
-            nodes, least = least_linked(one_nodes[left[is_near]], other_nodes[right[is_near]])
+            nodes, least = least_linked(one_prints[left[is_near]], other_prints[right[is_near]])
             yield {"source": nodes[nodes != least], "target": least[nodes != least]}
 
 

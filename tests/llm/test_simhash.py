@@ -56,5 +56,26 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [(3, text.upper()), (9, other), (7, "")])
 
 
+def test_a_shared_id_is_no_link(spark):
+    rows = [(1, 0), (5, 1), (5, -1), (7, -2)]
+    assert_rows(group_fingerprints(frame(spark, rows, PRINTS)), [(1, 0, 1), (5, 1, 1), (5, -1, 5), (7, -2, 5)])
+
+
+def test_rows_that_share_an_id_stay_or_go_by_their_own_text(spark):
+    text, other, third = (prose(random.Random(seed), 100) for seed in range(3))
+    documents = frame(spark, [(1, text), (5, text), (5, other), (8, third), (8, third.upper())])
+    kept = drop_near_duplicates(documents).selectExpr("doc_id", "lower(text)")
+    assert_rows(kept, [(1, text), (5, other), (8, third)])
+
+
+def test_a_repeated_row_is_thinned_out_before_its_text_is_shuffled(spark, capsys):
+    drop_near_duplicates(spark.range(100).selectExpr("id % 2 AS doc_id", "string(id % 2) AS text")).explain()
+    steps = capsys.readouterr().out.splitlines()
+    thinning = next(at for at, step in enumerate(steps) if "WindowGroupLimit" in step and "Partial" in step)
+    scan = next(at for at, step in enumerate(steps) if "Range (0, 100" in step)
+    assert thinning < scan
+    assert not any("Exchange" in step or "Join" in step for step in steps[thinning:scan])
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(frame(spark, [])).count() == 0
