@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.graph.components import connected_components
-from spokeflow.hot_keys import salted_lookup
+from spokeflow.hot_keys import salted_lookup, with_least_and_count
 from spokeflow.llm.arrays import least_linked, pack, unpack
 from spokeflow.llm.ranking import with_rank
 from spokeflow.llm.tasks import map_blocks, sum_vectors
@@ -44,17 +44,14 @@ def similarity_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors
     of different lengths don't link. A row without an id links with nothing and isn't kept. Rows with one id
-    count separately in ``n_links`` but are one node of the components.
+    count separately, and only their vectors can link them.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = materialize(_with_digests(embeddings))
-    one_each = rows.where(F.col("digest").isNotNull()).groupBy("digest")
-    distinct, seen = materialize_observing(
-        one_each.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
-        count=F.count("*"),
-        length=F.max(F.size("vector")),
-    )
+    facts = F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    one_each = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(*facts)
+    distinct, seen = materialize_observing(one_each, count=F.count("*"), length=F.max(F.size("vector")))
     reach = 2 - 2 * threshold + _ROUNDING
     axes = _principal_axes(distinct, min(seen["length"] or 1, _MAX_AXIS_COMPONENTS), grid_dimensions)
     cells = F.arrow_udf(lambda vectors: _cells(axes, math.sqrt(reach), vectors), "array<int>")("vector")
@@ -65,7 +62,7 @@ def similarity_groups(
     pairs = near_blocks(blocks.drop("packed"), math.ceil(seen["count"] / block_rows), reach)
     for side in ("one", "other"):
         pairs = pairs.join(blocks.select("interval", "packed").toDF(side, f"{side}_packed"), side).drop(side)
-    schema = "rank BIGINT, links BIGINT, source BIGINT, target BIGINT"
+    schema = "source BIGINT, target BIGINT, links BIGINT"
     linked = materialize(map_blocks(pairs, partial(_join_blocks, axes, threshold, reach), schema))
     discard(distinct, blocks)
     return _per_row(rows, ordered, linked)
@@ -122,13 +119,16 @@ def near_blocks(boxes: DataFrame, count: int, reach: float) -> DataFrame:
 def _per_row(rows: DataFrame, ordered: DataFrame, linked: DataFrame) -> DataFrame:
     """Pass the links and components of the distinct vectors on to the rows that have them."""
     components = connected_components(linked.where(F.col("source") != F.col("target")))
-    link_counts = linked.groupBy("rank").agg(F.sum("links").alias("links"))
-    per_vector = ordered.join(link_counts, "rank", "left").join(components, "node", "left")
-    per_vector = per_vector.select(
+    link_counts = linked.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
+    nodes = ordered.withColumnRenamed("rank", "node").join(link_counts, "node", "left").join(components, "node", "left")
+    grouped = nodes.select(
         "digest",
+        "first_id",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("group_id", "node").alias("component_id"),
+        F.coalesce("group_id", "node").alias("group_id"),
     )
+    named = with_least_and_count(materialize(grouped), "group_id", "first_id", "component_id", "group_size")
+    per_vector = named.select("digest", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id").cast("bigint")
     return salted_lookup(rows.drop("vector"), per_vector, "digest", "vec_id", "left").select(
         "vec_id",
@@ -162,7 +162,7 @@ def _cells(axes: np.ndarray, epsilon: float, vectors: pa.Array) -> pa.Array:
 def _pack_block(axes: np.ndarray, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("rank")
     vectors = rows["vector"].combine_chunks()
-    matrix, facts = _matrix(vectors), (rows[name].to_numpy() for name in ("rank", "node", "copies"))
+    matrix, facts = _matrix(vectors), (rows[name].to_numpy() for name in ("rank", "copies"))
     points, packed = _project(axes, matrix), pack(*facts, vectors.value_lengths().to_numpy(), matrix.ravel())
     box = {"low": [points.min(axis=0)], "high": [points.max(axis=0)]}
     return pa.table({"interval": rows["interval"][:1], **box, "packed": [packed]})
@@ -172,7 +172,7 @@ class _Block:
     """A stretch of the sorted sequence inside a task."""
 
     def __init__(self, axes: np.ndarray, packed: bytes):
-        self.ranks, self.nodes, self.copies, self.lengths, values = unpack(packed)
+        self.ranks, self.copies, self.lengths, values = unpack(packed)
         self.matrix = values.reshape(len(self.ranks), -1)
         self.norms = np.linalg.norm(self.matrix, axis=1)
         self.points = _project(axes, self.matrix)
@@ -214,7 +214,7 @@ def _join_blocks(
 ) -> Iterator[dict]:
     """Per linked vector of two blocks: how many rows it links with there, and an edge to the least of its group."""
     one, other = _Block(axes, one_packed), _Block(axes, other_packed)
-    ranks, nodes = np.concatenate([one.ranks, other.ranks]), np.concatenate([one.nodes, other.nodes])
+    ranks = np.concatenate([one.ranks, other.ranks])
     links, forest = np.zeros(len(ranks), np.int64), [np.zeros((2, 0), np.int64)]
     for left, right in _near_leaves(one, slice(0, len(one.ranks)), other, slice(0, len(other.ranks)), reach):
         row, column = _links(one, left, other, right, threshold)
@@ -222,4 +222,4 @@ def _join_blocks(
         np.add.at(links, len(one.ranks) + column, one.copies[row])
         forest.append(np.stack(least_linked(row, len(one.ranks) + column)))
     member, least = least_linked(*np.hstack(forest))
-    yield {"rank": ranks[member], "links": links[member], "source": nodes[member], "target": nodes[least]}
+    yield {"source": ranks[member], "target": ranks[least], "links": links[member]}

@@ -34,6 +34,12 @@ def test_odd_vectors_and_a_cosine_of_just_the_threshold(spark):
     assert_rows(similarity_groups(frame(spark, rows, VECTORS), block_rows=2), expected)
 
 
+def test_a_shared_id_is_no_link(spark):
+    rows = [(1, [1.0, 0.0]), (5, [1.0, 0.1]), (5, [0.0, 1.0]), (7, [0.1, 1.0])]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False)]
+    assert_rows(similarity_groups(frame(spark, rows, VECTORS)), expected)
+
+
 def test_distant_blocks_are_never_paired(spark):
     boxes = spark.range(100).selectExpr("id AS interval", "array(double(id)) AS low", "array(id + 0.9d) AS high")
     assert_rows(near_blocks(boxes, 100, 0.1), [(at, at) for at in range(100)] + [(at, at + 1) for at in range(99)])
