@@ -5,6 +5,7 @@ projected on their leading principal axes. The projections are put in a grid of
 sorted by cell. The sequence is then joined with itself by recursion over its intervals, skipping each
 pair of intervals whose bounding boxes are more than epsilon apart (Böhm et al., "Epsilon grid order",
 2001). Spark runs the recursion down to blocks, and tasks continue it inside each pair of blocks.
+Neighbouring pairs form a square tile for one task, so that a block is sent once per tile, not per pair.
 
 No link is missed. How much is skipped depends on the data: vectors that spread evenly over many
 dimensions share their cells, and then nearly all pairs are compared, in blocks, by matrix products.
@@ -12,7 +13,6 @@ dimensions share their cells, and then nearly all pairs are compared, in blocks,
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,17 @@ from spokeflow.graph.components import connected_components
 from spokeflow.hot_keys import salted_lookup, with_least_and_count
 from spokeflow.llm.arrays import least_linked, pack, unpack
 from spokeflow.llm.ranking import with_rank
-from spokeflow.llm.tasks import map_blocks, sum_vectors
+from spokeflow.llm.tasks import sum_vectors
 from spokeflow.scratch import discard, materialize, materialize_observing
+from spokeflow.session import task_count
 
 # The axes are sought among so many leading components; any orthonormal axes give the same links.
 _MAX_AXIS_COMPONENTS = 1024
 _BRANCHES = 8
 _LEAF_ROWS = 512
 _ROUNDING = 1e-9
+_TILE_BYTES = 64 << 20
+_MAX_TILE_SIDE = 16
 _BLOCKS = "interval BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, packed BINARY"
 
 
@@ -59,11 +62,12 @@ def similarity_groups(
 
     in_blocks = ordered.withColumn("interval", F.expr(f"rank div {block_rows}")).drop("digest", "cell")
     blocks = materialize(in_blocks.groupBy("interval").applyInArrow(lambda table: _pack_block(axes, table), _BLOCKS))
-    pairs = near_blocks(blocks.drop("packed"), math.ceil(seen["count"] / block_rows), reach)
-    for side in ("one", "other"):
-        pairs = pairs.join(blocks.select("interval", "packed").toDF(side, f"{side}_packed"), side).drop(side)
+    block_count, block_bytes = math.ceil(seen["count"] / block_rows), 8 * block_rows * (seen["length"] or 1)
+    pairs = near_blocks(blocks.drop("packed"), block_count, reach)
+    needed = tiled(pairs, tile_side(block_count, block_bytes, task_count(rows.sparkSession)))
+    tiles = needed.join(blocks.select("interval", "packed"), "interval").groupBy("tile_row", "tile_column")
     schema = "source BIGINT, target BIGINT, links BIGINT"
-    linked = materialize(map_blocks(pairs, partial(_join_blocks, axes, threshold, reach), schema))
+    linked = materialize(tiles.applyInArrow(lambda tile: _join_tile(axes, threshold, reach, tile), schema))
     discard(distinct, blocks)
     return _per_row(rows, ordered, linked)
 
@@ -116,6 +120,21 @@ def near_blocks(boxes: DataFrame, count: int, reach: float) -> DataFrame:
     return pairs.where((F.col("one") <= F.col("other")) & (squared_gap <= reach)).select("one", "other")
 
 
+def tile_side(block_count: int, block_bytes: int, tasks: int) -> int:
+    """The most blocks along a tile's side at which it fits in memory and every task can still get one."""
+    fitting, shared_out = _TILE_BYTES // (2 * block_bytes), block_count // math.ceil(math.sqrt(2 * tasks))
+    return max(1, min(fitting, shared_out, _MAX_TILE_SIDE))
+
+
+def tiled(pairs: DataFrame, side: int) -> DataFrame:
+    """Per tile, each ``interval`` that its pairs need, once, with the ``partners`` from itself on."""
+    first = F.struct(F.col("one").alias("interval"), F.col("other").alias("partner"))
+    second = F.struct(F.col("other").alias("interval"), F.lit(None).cast("bigint").alias("partner"))
+    tile = F.expr(f"one div {side}").alias("tile_row"), F.expr(f"other div {side}").alias("tile_column")
+    ends = pairs.select(*tile, F.inline(F.array(first, second)))
+    return ends.groupBy("tile_row", "tile_column", "interval").agg(F.collect_list("partner").alias("partners"))
+
+
 def _per_row(rows: DataFrame, ordered: DataFrame, linked: DataFrame) -> DataFrame:
     """Pass the links and components of the distinct vectors on to the rows that have them."""
     components = connected_components(linked.where(F.col("source") != F.col("target")))
@@ -169,7 +188,7 @@ def _pack_block(axes: np.ndarray, rows: pa.Table) -> pa.Table:
 
 
 class _Block:
-    """A stretch of the sorted sequence inside a task."""
+    """A stretch of the sorted sequence inside a task, with the ``links`` found so far for each vector."""
 
     def __init__(self, axes: np.ndarray, packed: bytes):
         self.ranks, self.copies, self.lengths, values = unpack(packed)
@@ -177,6 +196,7 @@ class _Block:
         self.norms = np.linalg.norm(self.matrix, axis=1)
         self.points = _project(axes, self.matrix)
         self.rough_units = _units(self.matrix).astype(np.float32)
+        self.links = np.zeros(len(self.ranks), np.int64)
 
 
 def _near_leaves(one: _Block, left: slice, other: _Block, right: slice, reach: float) -> Iterator[tuple[slice, slice]]:
@@ -209,17 +229,22 @@ def _links(one: _Block, left: slice, other: _Block, right: slice, threshold: flo
     return rows[row], columns[column]
 
 
-def _join_blocks(
-    axes: np.ndarray, threshold: float, reach: float, one_packed: bytes, other_packed: bytes
-) -> Iterator[dict]:
-    """Per linked vector of two blocks: how many rows it links with there, and an edge to the least of its group."""
-    one, other = _Block(axes, one_packed), _Block(axes, other_packed)
-    ranks = np.concatenate([one.ranks, other.ranks])
-    links, forest = np.zeros(len(ranks), np.int64), [np.zeros((2, 0), np.int64)]
+def _join_blocks(one: _Block, other: _Block, threshold: float, reach: float) -> np.ndarray:
+    """Count the links between two blocks in both, and tie each linked rank to the least of its group there."""
+    forest = [np.zeros((2, 0), np.int64)]
     for left, right in _near_leaves(one, slice(0, len(one.ranks)), other, slice(0, len(other.ranks)), reach):
         row, column = _links(one, left, other, right, threshold)
-        np.add.at(links, row, other.copies[column])
-        np.add.at(links, len(one.ranks) + column, one.copies[row])
-        forest.append(np.stack(least_linked(row, len(one.ranks) + column)))
-    member, least = least_linked(*np.hstack(forest))
-    yield {"source": ranks[member], "target": ranks[least], "links": links[member]}
+        np.add.at(one.links, row, other.copies[column])
+        np.add.at(other.links, column, one.copies[row])
+        forest.append(np.stack(least_linked(one.ranks[row], other.ranks[column])))
+    return np.stack(least_linked(*np.hstack(forest)))
+
+
+def _join_tile(axes: np.ndarray, threshold: float, reach: float, tile: pa.Table) -> pa.Table:
+    """Per linked vector of a tile: how many rows it links with there, and an edge to the least of its group."""
+    rows = tile.sort_by("interval").to_pylist()
+    blocks = {row["interval"]: _Block(axes, row.pop("packed")) for row in rows}
+    pairs = [(blocks[row["interval"]], blocks[partner]) for row in rows for partner in row["partners"]]
+    member, least = least_linked(*np.hstack([_join_blocks(*pair, threshold, reach) for pair in pairs]))
+    ranks, links = np.hstack([(block.ranks, block.links) for block in blocks.values()])
+    return pa.table({"source": member, "target": least, "links": links[np.searchsorted(ranks, member)]})

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from spokeflow.llm.grid_join import near_blocks, similarity_groups
+from spokeflow.llm.grid_join import near_blocks, similarity_groups, tile_side, tiled
 from tests.compare import assert_rows
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpora import frame
@@ -45,5 +45,18 @@ def test_distant_blocks_are_never_paired(spark):
     assert_rows(near_blocks(boxes, 100, 0.1), [(at, at) for at in range(100)] + [(at, at + 1) for at in range(99)])
 
 
+def test_tiles_hold_every_pair_once_and_each_of_their_blocks_once(spark):
+    pairs = [(one, other) for other in range(12) for one in range(other + 1)]
+    needed = tiled(frame(spark, pairs, "one BIGINT, other BIGINT"), 4)
+    assert_rows(needed.selectExpr("`interval`", "explode(partners)"), pairs)
+    assert needed.count() == 3 * 4 + 3 * 8
+
+
+def test_a_tile_is_limited_by_memory_and_by_the_tasks_to_fill():
+    assert tile_side(block_count=10**6, block_bytes=8 << 20, tasks=1000) == 4
+    assert tile_side(block_count=12, block_bytes=1, tasks=8) == 3
+    assert tile_side(block_count=0, block_bytes=1 << 30, tasks=8) == 1
+
+
 def test_no_vectors(spark):
     assert similarity_groups(frame(spark, [], VECTORS)).count() == 0
