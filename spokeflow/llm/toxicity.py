@@ -35,6 +35,8 @@ _SIGNIFICANT = 3.84
 # One use in so many bytes is full density. Densities are whole steps, so their sums don't depend on the order.
 _PASSAGE_BYTES = 300
 _DENSITY_STEPS = 256
+# Hashing takes about a hundred bytes of memory per byte of text, so fewer texts than usual are taken at once.
+_PIECE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class ToxicityModel:
 
     def score(self, text: str = "text") -> Column:
         """The probability that a whole text is toxic. A null or empty one gets that of the bias alone."""
-        return per_text(partial(_probabilities, self.buckets, self.weights, self.bias), text, "double")
+        return per_text(partial(_probabilities, self.buckets, self.weights, self.bias), text, "double", _PIECE_BYTES)
 
 
 def train_toxicity(
@@ -75,7 +77,7 @@ def train_toxicity(
 
     clean, toxic = sum_vectors(examples, _add_densities, 2 * _BUCKETS, np.int64).reshape(2, -1) / _DENSITY_STEPS
     buckets, ratios = log_count_ratios(toxic, clean, max_features)
-    features = per_text(partial(_feature_lists, buckets), "text", "array<int>").alias("features")
+    features = per_text(partial(_feature_lists, buckets), "text", "array<int>", _PIECE_BYTES).alias("features")
     rows, seen = materialize_observing(examples.select("doc_id", "toxic", features), entries=F.sum(F.size("features")))
     share = max_entries / (seen["entries"] or 1)
     table = rows.where(draw(seed + 1, "doc_id") < share * 2**DRAW_BITS).toArrow().sort_by("doc_id")
@@ -147,7 +149,7 @@ def _thinness(density: np.ndarray) -> np.ndarray:
 
 
 def _add_densities(totals: np.ndarray, examples: pa.RecordBatch) -> None:
-    for rows, texts in text_pieces(examples["text"]):
+    for rows, texts in text_pieces(examples["text"], _PIECE_BYTES):
         text_of, bucket, density = _densities(texts)
         np.add.at(totals, examples["toxic"][rows].to_numpy()[text_of] * _BUCKETS + bucket, density)
 
