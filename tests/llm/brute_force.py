@@ -81,14 +81,14 @@ def contamination(documents: list[tuple], benchmark: list[tuple], window: int) -
     return result
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     rules = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         ("access", "AKIA[A-Z0-9]+", 0, 16),
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -52,12 +52,28 @@ def test_benchmark_overlap(spark, small_data, documents):
 def test_secret_spans(spark, small_data, documents):
     expected = []
     for doc_id, text in documents:
-        found = brute_force.base_secrets(text)
+        found = brute_force.base_secrets(text, whole_matches=True)
         kinds, listed = Counter(span[0] for span in found), ",".join(":".join(map(str, span)) for span in found)
         expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed)))
     assert_rows(queries.secret_spans(spark, small_data).drop("spans", "n_live", "n_example"), expected)
 
 
+def test_an_assignment_spans_its_name_and_sorts_by_it(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        f'😀 Token = "{"0123456789abcdef" * 2}"': "assign:2:43,hex:11:43",
+        "api_key:AKIA0123456789AB secret=short": "assign:0:24,access:8:24",
+        f"token=ghp_{'Zq81m' * 4}": "assign:0:30,vendor:6:30",
+        "db://token:Zq81mmVx@host": "assign:5:19,url:11:19",
+        None: "",
+    }
+    rows = [{"doc_id": at, "text": text, "source": "a"} for at, text in enumerate(spans)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    base = ["assign:2:43,hex:11:43", "assign:0:24,access:8:24", "assign:0:30", "assign:5:19", ""]
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    assert_rows(found, zip(range(len(rows)), map(sha256, base), spans.values()))
+
+
 def test_source_mix(spark, medium_data):
     source_of, mix = dict(rows_of(medium_data, "documents", "doc_id", "source")), queries.source_mix(spark, medium_data)
     by_source = mix.toPandas().assign(source=lambda rows: rows.doc_id.map(source_of)).groupby("source")
