@@ -1,4 +1,4 @@
-"""What one task does with its bounded piece of a graph."""
+"""What one task does with its piece of a graph."""
 
 import heapq
 from collections import defaultdict
@@ -10,6 +10,10 @@ from spokeflow.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The cases of a small network are solved together, in arrays that still fit the processor's cache.
+_LINKS_AT_ONCE = 100_000
+_UNLIMITED = 2**62
+
 
 def push_visits(edges: pa.Table, sources: pa.Table, damping: float, tolerance: float) -> pa.Table:
     """Pass each source's ``pending`` visits along its edges, and on while they stay in the block.
@@ -54,58 +58,114 @@ def relax_distances(edges: pa.Table, sources: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[shortened], "distance": np.array(best)[shortened]})
 
 
-def reroute(links: pa.Table) -> pa.Table:
-    """Add the cheapest signed ``flow`` with the net effect of what was ``moved``, and the prices of both ends.
-
-    Surplus goes to the nearest shortage again and again (successive shortest paths). Prices start at 0 and rise
-    only as far as needed; they differ by at most a link's length, and by just that where it carries flow.
-    """
+def balance(links: pa.Table, surpluses: pa.Table, factor: float) -> pa.Table:
+    """Per ``case``, the ``units`` along links that level every ``surplus`` within ``factor`` of the least cost."""
     links = links.sort_by([("source", "ascending"), ("target", "ascending")])
     nodes, source, target = _numbered(links)
-    exits, surplus = [[] for _ in nodes], [0] * len(nodes)
-    columns = source.tolist(), target.tolist(), links["length"].to_pylist(), links["moved"].to_pylist()
-    for link, (one, other, length, moved) in enumerate(zip(*columns)):
-        for start, end, sign in ((one, other, 1), (other, one, -1)):
-            exits[start].append((end, link, sign, length))
-            surplus[start] += sign * moved
-
-    flow, price = [0] * len(links), [0.0] * len(nodes)
-    for origin in range(len(nodes)):
-        while surplus[origin] > 0:
-            end, path = _nearest_shortage(origin, exits, surplus, flow, price)
-            undone = (abs(flow[link]) for link, sign in path if sign * flow[link] < 0)
-            units = min(surplus[origin], -surplus[end], *undone)
-            for link, sign in path:
-                flow[link] += sign * units
-            surplus[origin] -= units
-            surplus[end] += units
-    solution = {"flow": flow, "source_price": np.take(price, source), "target_price": np.take(price, target)}
-    return pa.table(dict(zip(links.column_names, links.columns)) | solution)
-
-
-def _nearest_shortage(
-    origin: int, exits: list[list[tuple]], surplus: list[int], flow: list[int], price: list[float]
-) -> tuple[int, list[tuple[int, int]]]:
-    """That node and the signed links to it, where undoing flow pays back. Raises the prices of nearer nodes."""
-    reached, queue = {}, [(0.0, origin, None)]
-    while True:
-        distance, node, step = heapq.heappop(queue)
-        if node in reached:
-            continue
-        reached[node] = distance, step
-        if surplus[node] < 0:
-            break
-        for end, link, sign, length in exits[node]:
-            if end not in reached:
-                detour = (-length if sign * flow[link] < 0 else length) - price[node] + price[end]
-                heapq.heappush(queue, (distance + max(0.0, detour), end, (node, link, sign)))
-    for nearer, (own_distance, _) in reached.items():
-        price[nearer] += distance - own_distance
-    path = []
-    while step:
-        path.append(step[1:])
-        step = reached[step[0]][1]
-    return node, path
+    cases = surpluses["case"].combine_chunks().dictionary_encode(null_encoding="encode")
+    case, node = cases.indices.to_numpy(), np.searchsorted(nodes, surpluses["node"].to_numpy())
+    amount, at_once, found = surpluses["surplus"].to_numpy(), max(1, _LINKS_AT_ONCE // len(links)), []
+    network = _Network(source, target, links["length"].to_numpy(), min(at_once, len(cases.dictionary)))
+    for first in range(0, len(cases.dictionary), at_once):
+        surplus, taken = np.zeros((network.copies, len(nodes)), np.int64), (case >= first) & (case < first + at_once)
+        surplus[case[taken] - first, node[taken]] = amount[taken]
+        flow = network.cheapest_flow(surplus.ravel(), factor)
+        used = np.flatnonzero(flow > 0)
+        copy, start = np.divmod(network.tail[used], len(nodes))
+        ends = nodes[start], nodes[network.head[used] % len(nodes)]
+        columns = [cases.dictionary.take(first + copy), *ends, flow[used], network.length[used]]
+        found.append(pa.table(columns, ["case", "source", "target", "units", "length"]))
+    return pa.concat_tables(found)
+
+
+class _Network:
+    """Copies of a connected graph side by side, one per case. A link is two arcs, each the other's ``twin``."""
+
+    def __init__(self, source: np.ndarray, target: np.ndarray, length: np.ndarray, copies: int):
+        size = max(source.max(), target.max()) + 1
+        offsets = np.arange(copies) * size
+        tail = np.concatenate([np.add.outer(offsets, end).ravel() for end in (source, target)])
+        order = np.argsort(tail, kind="stable")
+        self.copies, self.tail, self.length = copies, tail[order], length[order % len(length)]
+        self.twin = np.argsort(order)[(order + len(order) // 2) % len(order)]
+        self.head, self.degree = self.tail[self.twin], np.bincount(tail)
+        self.arcs_end = np.cumsum(self.degree)
+        # Scaled so that no sum of finite lengths overflows.
+        self.cost = self.length / np.sqrt(length.max())
+        # The shortest paths from the node with the most links.
+        _, self.spokes = self._forest(offsets + self.degree.argmax(), self.cost)
+
+    def cheapest_flow(self, surplus: np.ndarray, factor: float) -> np.ndarray:
+        """The flow on each arc, which is minus that on its twin."""
+        flow, price, side = np.zeros(len(self.tail), np.int64), np.zeros(len(surplus)), 1
+        while surplus.any():
+            self._serve_nearest(side, flow, surplus, price)
+            self._finish_if_proven(factor, flow, surplus, price)
+            side = -side
+        return flow
+
+    def _serve_nearest(self, side: int, flow: np.ndarray, surplus: np.ndarray, price: np.ndarray) -> None:
+        """Let every shortage draw on its nearest surplus, or the reverse for ``side`` -1. Undoing flow pays back.
+
+        Afterwards prices still differ by at most a link's length, and by just that where it carries flow.
+        """
+        undoes, level = flow < 0 if side > 0 else flow > 0, side * price
+        detour = np.where(undoes, -self.cost, self.cost) + (level[self.head] - np.repeat(level, self.degree))
+        distance, entry = self._forest(np.flatnonzero(side * surplus > 0), np.maximum(detour, 0, out=detour))
+        price -= side * np.where(entry < 0, 0, distance)
+        room = np.where(undoes[entry], np.abs(flow[entry]), _UNLIMITED)
+        arcs, units = self._draw(np.maximum(-side * surplus, 0), entry, room)
+        self._send(arcs, side * units, flow, surplus)
+
+    def _finish_if_proven(self, factor: float, flow: np.ndarray, surplus: np.ndarray, price: np.ndarray) -> None:
+        """Level the rest over the spokes, in the copies that then cost at most ``factor`` times the lower bound."""
+        arcs, units = self._draw(-surplus, self.spokes, np.full(len(surplus), _UNLIMITED))
+        used = np.flatnonzero(flow > 0)
+        spent = self._per_copy(used, flow[used])
+        rest = self._per_copy(arcs, np.abs(flow[arcs] + units) - np.abs(flow[arcs]))
+        bound = spent + (surplus * price).reshape(self.copies, -1).sum(axis=1)
+        is_proven = (spent + rest <= factor * bound)[self._copy(arcs)]
+        self._send(arcs[is_proven], units[is_proven], flow, surplus)
+
+    def _forest(self, roots: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's distance from the nearest root, and the arc by which that path enters it, or -1."""
+        distance, entry, front = np.full(len(self.degree), np.inf), np.full(len(self.degree), -1), roots
+        distance[roots] = 0
+        while len(front):
+            degree = self.degree[front]
+            arcs = np.repeat(self.arcs_end[front] - np.cumsum(degree), degree)
+            arcs += np.arange(len(arcs))
+            head, offer = self.head[arcs], np.repeat(distance[front], degree) + cost[arcs]
+            shorter = np.flatnonzero(offer < distance[head])
+            arcs, head, offer = arcs[shorter], head[shorter], offer[shorter]
+            np.minimum.at(distance, head, offer)
+            is_best = offer == distance[head]
+            entry[head[is_best]] = arcs[is_best]
+            front = np.sort(head[entry[head] == arcs])
+        return distance, entry
+
+    def _draw(self, wanted: np.ndarray, entry: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs of a forest and their units, if nodes draw on their roots as far as each entry has room."""
+        drawn, front = np.zeros_like(wanted), np.flatnonzero(wanted)
+        while len(front := front[entry[front] >= 0]):
+            units, parent = np.minimum(wanted[front], room[front] - drawn[front]), self.tail[entry[front]]
+            drawn[front] += units
+            wanted[front] = 0
+            np.add.at(wanted, parent, units)
+            front = np.unique(parent[units != 0])
+        return entry[drawn != 0], drawn[drawn != 0]
+
+    def _send(self, arcs: np.ndarray, units: np.ndarray, flow: np.ndarray, surplus: np.ndarray) -> None:
+        flow[arcs] += units
+        flow[self.twin[arcs]] -= units
+        np.subtract.at(surplus, self.tail[arcs], units)
+        surplus[self.head[arcs]] += units
+
+    def _per_copy(self, arcs: np.ndarray, units: np.ndarray) -> np.ndarray:
+        return np.bincount(self._copy(arcs), units * self.cost[arcs], self.copies)
+
+    def _copy(self, arcs: np.ndarray) -> np.ndarray:
+        return arcs // (len(self.tail) // self.copies)
 
 
 def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

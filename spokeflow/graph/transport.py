@@ -1,27 +1,28 @@
-"""Nearly cheapest flows for many cases on one graph, by column generation.
+"""Nearly cheapest flows for many cases on one graph, by the primal-dual method.
 
-The graph stays a table and is only ever joined. A task gets one case in one component, with a working
-set of links: at first those that the case's own moves used. It solves that small problem exactly,
-which also puts a price on each node. A join then finds the links of the whole graph that are much
-shorter than the price difference of their ends, and the best of them enter the working set.
+Joins reduce the moves to a surplus per case and node, and split the graph into its components. A task gets
+the links of one component and a batch of its cases, so the number of jobs doesn't depend on how hard they are.
 
-Once no difference exceeds ``factor`` times its link's length, the prices divided by ``factor`` are a
-feasible dual solution on the whole graph. That proves the flow to cost at most ``factor`` times the least.
+It levels the surpluses along shortest paths, which also puts a price on each node. Prices never differ by more
+than a link's length, so they bound the least cost from below. A case is done once its whole flow is proven to
+cost at most ``factor`` times that bound.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.graph import kernels
-from spokeflow.graph.components import connected_components, from_both_ends, undirected
-from spokeflow.scratch import discard, materialize, materialize_counting
+from spokeflow.graph.components import connected_components, undirected
+from spokeflow.graph.kernels import balance
+from spokeflow.scratch import discard, materialize
 from spokeflow.session import task_count
 
-_PROBLEM = ["case", "component"]
+_BATCH = ["component", "batch"]
 _LINK = ["source", "target"]
-_SOLUTION = "flow BIGINT, source_price DOUBLE, target_price DOUBLE"
+# Every batch gets its own copy of the links, so it takes enough cases, and cases times links, to be worth that.
+_CASES_PER_BATCH = 32
+_WORK_PER_BATCH = 1_000_000
+# Batches differ much in size. With spare partitions, few large ones share a task.
+_PARTITIONS_PER_TASK = 4
 
 
 def cheapest_flows(links: DataFrame, moves: DataFrame, factor: float = 1.1) -> DataFrame:
@@ -34,52 +35,38 @@ def cheapest_flows(links: DataFrame, moves: DataFrame, factor: float = 1.1) -> D
     if factor < 1:
         raise ValueError("factor must be at least 1")
     links = materialize(links.select(*_LINK, "length"))
-    working = _moved_links(links, moves)
-    schema, tasks = f"{working.schema.toDDL()}, {_SOLUTION}", task_count(links.sparkSession)
-    proven, stored, shortcut_count = [], [links], None
-    while shortcut_count != 0:
-        problems = working.repartition(tasks, *_PROBLEM).groupBy(*_PROBLEM)
-        solved = materialize(problems.applyInArrow(kernels.reroute, schema))
-        shortcuts, shortcut_count = materialize_counting(_shortcuts(solved, links, factor))
-        stored += [solved, shortcuts]
-        unproven = shortcuts.select(*_PROBLEM).distinct()
-        proven.append(solved.where(F.col("flow") != 0).join(unproven, _PROBLEM, "left_anti"))
-        kept = solved.join(unproven, _PROBLEM, "left_semi").select(*working.columns)
-        working = kept.unionByName(shortcuts.withColumn("moved", F.lit(0)))
-    flows = materialize(_directed(reduce(DataFrame.unionByName, proven)))
-    discard(*stored)
+    components = connected_components(links).select("node", "group_id").toDF("source", "component")
+    placed = materialize(links.join(components, "source"))
+    surpluses = materialize(_surpluses(placed, moves))
+    counts = materialize(_batch_counts(placed, surpluses))
+
+    copied = placed.join(counts, "component").withColumn("batch", F.explode(F.sequence(F.lit(1), "batches")))
+    dealt = surpluses.join(counts, "component").withColumn("batch", F.pmod(F.xxhash64("case"), "batches") + 1)
+    sides = copied.select(*_BATCH, *_LINK, "length"), dealt.select(*_BATCH, "case", "node", "surplus")
+    partitions = _PARTITIONS_PER_TASK * task_count(links.sparkSession)
+    networks, cases = (side.repartition(partitions, *_BATCH).groupBy(*_BATCH) for side in sides)
+    types = dict(moves.dtypes) | dict(links.dtypes)
+    schema = "case {case}, source {source}, target {target}, units BIGINT, length {length}".format_map(types)
+    flows = materialize(networks.cogroup(cases).applyInArrow(lambda one, other: balance(one, other, factor), schema))
+    discard(links, placed, surpluses, counts)
     return flows
 
 
-def _moved_links(links: DataFrame, moves: DataFrame) -> DataFrame:
-    """The first working sets: per case, the links along which anything was ``moved`` on balance."""
+def _surpluses(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per case and ``node``, how many more of the moves along links leave it than reach it, unless that is 0."""
     signed = moves.withColumn("moved", F.when(F.col("source") < F.col("target"), 1).otherwise(-1))
-    net = undirected(signed, "case", "moved").groupBy("case", *_LINK).agg(F.sum("moved").alias("moved"))
-    components = connected_components(links).select("node", "group_id").toDF("source", "component")
-    placed = net.where(F.col("moved") != 0).join(links.join(components, "source"), _LINK)
-    return placed.select(*_PROBLEM, *_LINK, "length", "moved")
-
-
-def _shortcuts(solved: DataFrame, links: DataFrame, factor: float) -> DataFrame:
-    """Per problem and node, the new link into it that most undercuts the prices. A node without a price has 0."""
-    ends = (F.struct(F.col(end).alias("node"), F.col(f"{end}_price").alias("price")) for end in _LINK)
-    prices = solved.select(*_PROBLEM, F.inline(F.array(*ends))).where(F.col("price") > 0)
-    prices = prices.repartition(task_count(solved.sparkSession), *_PROBLEM, "node").distinct()
-    allowed = F.col("length") * factor
-    in_reach = prices.join(from_both_ends(links, "length", *_LINK), "node").where(F.col("price") > allowed)
-    compared = in_reach.join(prices.toDF(*_PROBLEM, "neighbour", "far_price"), [*_PROBLEM, "neighbour"], "left")
-    undercutting = compared.where(F.col("price") - F.zeroifnull("far_price") > allowed)
-    new = undercutting.join(solved, [*_PROBLEM, *_LINK], "left_anti")
-    best = F.max(F.struct((F.col("price") - F.col("length")).alias("gain"), *_LINK, "length"))
-    return new.groupBy(*_PROBLEM, "neighbour").agg(best.alias("best")).select(*_PROBLEM, "best.*").drop("gain")
+    linked = undirected(signed, "case", "moved").join(links, _LINK)
+    ends = [
+        F.struct(F.col(end).alias("node"), (sign * F.col("moved")).alias("surplus"))
+        for end, sign in zip(_LINK, (1, -1))
+    ]
+    by_node = linked.select("component", "case", F.inline(F.array(*ends))).groupBy("component", "case", "node")
+    return by_node.agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)
 
 
-def _directed(flows: DataFrame) -> DataFrame:
-    forward = F.col("flow") > 0
-    return flows.select(
-        "case",
-        F.when(forward, F.col("source")).otherwise(F.col("target")).alias("source"),
-        F.when(forward, F.col("target")).otherwise(F.col("source")).alias("target"),
-        F.abs("flow").alias("units"),
-        "length",
-    )
+def _batch_counts(links: DataFrame, surpluses: DataFrame) -> DataFrame:
+    """Per component that has any surplus, into how many ``batches`` its cases are dealt."""
+    cases = surpluses.select("component", "case").distinct().groupBy("component").agg(F.count("*").alias("cases"))
+    sizes = links.groupBy("component").agg(F.count("*").alias("links"))
+    per_batch = F.greatest(F.lit(_CASES_PER_BATCH), _WORK_PER_BATCH / F.col("links"))
+    return cases.join(sizes, "component").select("component", F.ceil(F.col("cases") / per_batch).alias("batches"))

@@ -8,12 +8,15 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from spokeflow.graph import transport
 from spokeflow.graph.transport import cheapest_flows
 from spokeflow.operators.network import rebalancing_moves
+from spokeflow.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_rows
 
 NODES = 20
+LINKS, MOVES = "source INT, target INT, length DOUBLE", "case INT, source INT, target INT"
 TRIPS = "departure STRING, departure_id BIGINT, return_id BIGINT, distance DOUBLE"
 
 
@@ -53,6 +56,36 @@ def test_flows_keep_the_net_effect_within_the_factor_of_the_best_assignment(spar
         assert sum(row.units * row.length for row in flows) <= factor * least + 1e-6
 
 
+def test_a_long_cheap_way_round_takes_no_further_passes(spark, monkeypatch):
+    stored = []
+
+    def store_few(rows):
+        stored.append(rows)
+        assert len(stored) <= 5
+        return materialize(rows)
+
+    monkeypatch.setattr(transport, "materialize", store_few)
+    links = frame(spark, [(0, 60, 1000.0), *((node, node + 1, 1.0) for node in range(60))], LINKS)
+    found = cheapest_flows(links, frame(spark, [(7, 0, 60)] * 3, MOVES))
+    assert_rows(found, [(7, node, node + 1, 3, 1.0) for node in range(60)])
+
+
+def test_every_case_of_a_network_with_several_batches_is_planned_once(spark):
+    links = frame(spark, [(0, leaf, 1.0) for leaf in range(1, 5001)], LINKS)
+    moves = [(case, *ends) for case in range(1, 601) for ends in [(case, 0), (0, case + 1000)]]
+    assert_rows(cheapest_flows(links, frame(spark, moves, MOVES)), [(*move, 1, 1.0) for move in moves])
+
+
+def test_huge_lengths_neither_overflow_nor_hide_short_ways(spark):
+    links = frame(spark, [(0, 1, 1.0), (1, 2, 1.0), (0, 2, 9.0), (2, 3, 1.7e308), (3, 4, 1.7e308)], LINKS)
+    found = cheapest_flows(links, frame(spark, [(0, 0, 2), (1, 2, 3), (1, 3, 4)], MOVES))
+    assert_rows(found.drop("length"), [(0, 0, 1, 1), (0, 1, 2, 1), (1, 2, 3, 1), (1, 3, 4, 1)])
+
+
+def test_no_trips_need_no_hauls(spark):
+    assert rebalancing_moves(frame(spark, [], TRIPS)).count() == 0
+
+
 def test_hauls_undo_each_date_over_the_shortest_links(spark):
     rides = [
         # Two bikes go the long way from 1 to 3, one of them unmeasured, and come back through 2.
