@@ -5,6 +5,7 @@ run side by side, on copies of the graph whose nodes are pairs of ``trial`` and
 """
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from spokeflow.session import task_count
 TRIALS = 8
 # Moving nodes stops after a pass that raises the trials' modularity by less than this on average.
 _MIN_IMPROVEMENT = 1e-4
+# A task holds a hash table for every broadcast join of its plan, and a larger graph takes more steps to merge.
+_STEPS_AT_ONCE = 3
 
 
 def communities(edges: DataFrame, trials: int = TRIALS) -> DataFrame:
@@ -47,12 +50,21 @@ def _merged(ties: DataFrame, degrees: DataFrame, total: float) -> DataFrame:
         edges = materialize(_summed(contract(edges, steps[-1], "weight")))
         discard(wishes, *spent)
         spent = [edges]
-    singles = degrees.select("node", F.col("node").alias("label"))
-    labels = materialize(reduce(lambda so_far, merges: relabel(so_far, "label", merges), steps, singles))
+    labels = _followed(degrees.select("node"), steps)
     discard(wishes, *spent, *steps)
     return labels
 
 
+def _followed(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """Each node's ``label`` after the merges of all steps in turn."""
+    labels = materialize(nodes.withColumn("label", F.col("node")))
+    for some in batched(steps, _STEPS_AT_ONCE):
+        merged = reduce(lambda so_far, merges: relabel(so_far, "label", merges), some, labels)
+        previous, labels = labels, materialize(merged)
+        discard(previous)
+    return labels
+
+
 def _best_neighbours(edges: DataFrame, total: float) -> DataFrame:
     """For each node that gains by some merge, the ``neighbour`` with the most significant gain.
 

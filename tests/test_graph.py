@@ -13,7 +13,7 @@ from spokeflow.graph.components import connected_components
 from spokeflow.graph.walks import EDGES_PER_TASK, page_rank, shortest_paths
 from spokeflow.paths import child_names
 from spokeflow.plans import network
-from spokeflow.scratch import discard, shared_folder
+from spokeflow.scratch import discard, materialize, shared_folder
 from tests.builders import frame
 from tests.compare import assert_rows, duckdb_over
 
@@ -96,6 +96,21 @@ def test_communities_rival_greedy_merging_in_any_edge_order(spark):
     assert all((node >= 500) == (label >= 500) for node, label in found.items())
 
 
+def test_many_merging_steps_do_not_pile_up_joins_in_one_plan(spark, monkeypatch):
+    joins = []
+
+    def store_counting_joins(rows):
+        joins.append(rows._jdf.queryExecution().analyzed().toString().count("Join "))
+        return materialize(rows)
+
+    monkeypatch.setattr("spokeflow.graph.communities.materialize", store_counting_joins)
+    # Each link of the chain outweighs the one before, so a step merges just one more node.
+    chain = [(node, node + 1, 3**node) for node in range(10)]
+    found = divide(spark, [*chain, (100, 101, 10**9)])
+    assert max(joins) <= 3
+    assert found == dict.fromkeys(range(11), 0) | {100: 100, 101: 100}
+
+
 def test_communities_of_small_graphs_without_structure(spark):
     def shortfall(seed: int) -> float:
         rng = random.Random(seed)
