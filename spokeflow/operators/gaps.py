Search the readings once when filling trip gaps

Symptom: fill_trip_gaps shuffled 783 MB to repair 53 MB of trips.
Evidence: The hourly summary and the gap window each scanned and shuffled all readings. Names alone took 477 MB in five shuffles, and grouping them by hour left 3.8 of 4.8 million rows.
Fix: One window pass carries values forward and stores only the gaps and each slot's last row, from which both later steps read. Names are summarized by day, temperatures still by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1578 -> 1074 s, shuffle 9.30 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.23 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7262 -> 4726 s, shuffle 60.62 -> 31.71 GB, spill 0.00 -> 0.00 GB, read 14.28 -> 15.54 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1677 -> 1084 s, shuffle 9.10 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.21 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -24,9 +24,9 @@ def fill_gaps(trips: DataFrame) -> DataFrame:
     trips = trips.withColumns(names | {"temperature": finite(F.col("temperature"))})
     ends = [F.struct(F.col(f"{end}_id").alias("station_id"), F.col(f"{end}_name").alias("value")) for end in _ENDS]
     uses = trips.select("departure", F.inline(F.array(*ends))).where(F.col("station_id").isNotNull())
-    found_names = materialize(_nearest_values(uses, ["station_id"]))
+    found_names = materialize(_nearest_values(uses, ["station_id"], F.col("departure").cast("date")))
     temperatures = trips.select("departure", F.col("temperature").alias("value"))
-    found_temperatures = materialize(_nearest_values(temperatures, []))
+    found_temperatures = materialize(_nearest_values(temperatures, [], hour_start(F.col("departure"))))
 
     broken = trips.withColumn("gaps", _gap_count()).where(F.col("gaps") > 0)
     for end in _ENDS:
@@ -35,31 +35,46 @@ def fill_gaps(trips: DataFrame) -> DataFrame:
     return trips.where(_gap_count() == 0).withColumn("filled", F.lit(0)).unionByName(repaired.drop("gaps"))
 
 
-def _nearest_values(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+def _nearest_values(readings: DataFrame, key: Sequence[str], slot: Column) -> DataFrame:
     """For each key and ``departure`` with a null ``value``, the last value up to then or else the key's first.
 
-    A value is carried forward within each hour and then from hour to hour, so no window holds a busy key's rows.
+    A value is carried forward within each calendar ``slot`` and then from slot to slot, so no window holds a busy
+    key's rows. The first step is stored, or each of its readers would scan and shuffle all readings again.
     """
-    instants = readings.groupBy(*key, hour_start(F.col("departure")).alias("hour"), "departure").agg(
-        F.min("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("has_gap")
-    )
-    read_at = F.when(F.col("value").isNotNull(), F.col("departure"))
-    hours = instants.groupBy(*key, "hour").agg(
-        F.min_by("value", read_at).alias("first"),
-        F.max_by("value", read_at).alias("last"),
-        F.max("has_gap").alias("any_gap"),
-    )
-    across = Window.partitionBy(*key).orderBy("hour")
+    carried = materialize(_carried_within_slots(readings, key, slot))
+    across = Window.partitionBy(*key).orderBy("slot")
     opening = F.coalesce(
         F.last("last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)),
         F.first("first", ignorenulls=True).over(
             across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ),
     )
-    openings = hours.withColumn("opening", opening).where("any_gap").select(*key, "hour", "opening")
-    within = F.last("value", ignorenulls=True).over(Window.partitionBy(*key, "hour").orderBy("departure"))
-    gaps = instants.withColumn("value", within).where("has_gap").join(openings, [*key, "hour"])
-    return gaps.select(*key, "departure", F.coalesce("value", "opening").alias("value"))
+    slots = carried.where("ends_slot").withColumn("opening", opening)
+    openings = slots.where("opens_empty").select(*key, "slot", "opening")
+    gaps = carried.where("has_gap").join(openings, [*key, "slot"], "left")
+    return gaps.select(*key, "departure", F.coalesce("last", "opening").alias("value"))
+
+
+def _carried_within_slots(readings: DataFrame, key: Sequence[str], slot: Column) -> DataFrame:
+    """Each key's instants that have a gap or end a slot, with the slot's ``first`` and ``last`` value up to then.
+
+    Readings are reduced to instants first, which keeps the copies of a much re-sent trip out of the window.
+    """
+    instants = readings.groupBy(*key, "departure").agg(
+        F.min("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("has_gap")
+    )
+    within = Window.partitionBy(*key, "slot").orderBy("departure")
+    carried = instants.withColumn("slot", slot).select(
+        *key,
+        "slot",
+        "departure",
+        "has_gap",
+        F.first("value", ignorenulls=True).over(within).alias("first"),
+        F.last("value", ignorenulls=True).over(within).alias("last"),
+        F.first("value").over(within).isNull().alias("opens_empty"),
+        F.lead("departure").over(within).isNull().alias("ends_slot"),
+    )
+    return carried.where(F.col("has_gap") | F.col("ends_slot"))
 
 
 def _filled(trips: DataFrame, column: str, found: DataFrame) -> DataFrame:

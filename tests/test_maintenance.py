@@ -1,13 +1,16 @@
 """The jobs that repair and tidy what is already stored."""
 
+import random
 from datetime import datetime
 
 import pytest
 
 from spokeflow import schemas
 from spokeflow.jobs import compact, load, repair
+from spokeflow.operators import gaps
 from spokeflow.operators.gaps import fill_gaps
 from spokeflow.operators.trips import clean_trips
+from spokeflow.scratch import materialize
 from spokeflow.sources.month_tables import read_months
 from spokeflow.sources.tables import read_if_present
 from tests.builders import METRICS_HEADER, files_below, frame, tagged, trip, write_files
@@ -75,6 +78,43 @@ def test_gaps_take_the_last_value_up_to_their_departure_or_else_the_first(spark)
     assert_rows(repaired, expected + [("d", "x", 9.0, 3)] * 2)
 
 
+@pytest.mark.parametrize("count", [0, 8, 200])
+def test_gaps_are_filled_as_by_a_search_through_all_trips(spark, count):
+    rng, ids, names = random.Random(count), [None, 1, 1, 1, *range(2, 12)], [None, None, "a", "b", "c"]
+    times = [f"2024-03-{day} {hour:02}:{past:02}:00" for day in (29, 30, 31) for hour in (0, 2, 23) for past in (0, 59)]
+    columns = ["departure", "departure_id", "departure_name", "return_id", "return_name", "temperature"]
+    rows = [tuple(map(rng.choice, [times, ids, names, ids, names, [*[None] * 20, 1.0, 2.0]])) for _ in range(count)]
+    rows += rows[:5]
+
+    def nearest(time: str, readings: list[tuple]):
+        known = [reading for reading in readings if reading[1] is not None]
+        latest = max((at for at, _ in known if at <= time), default="")
+        return min((reading for reading in known if reading[0] >= latest), default=(None, None))[1]
+
+    def name_of(station: int | None, time: str) -> str | None:
+        return station and nearest(time, [(row[0], row[at + 1]) for row in rows for at in (1, 3) if row[at] == station])
+
+    weather = [(row[0], row[5]) for row in rows]
+    expected = [
+        (start_name or name_of(start, time), end_name or name_of(end, time), degrees or nearest(time, weather))
+        for time, start, start_name, end, end_name, degrees in rows
+    ]
+    repaired = fill_gaps(clean_trips(frame(spark, [trip(**dict(zip(columns, row))) for row in rows])))
+    assert_rows(repaired.select(*schemas.STATION_NAMES, "temperature"), expected)
+
+
+def test_names_and_temperatures_are_each_searched_in_one_pass_over_the_trips(spark, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(gaps, "materialize", note_plan)
+    fill_gaps(clean_trips(frame(spark, [trip(), trip(start=None, temperature=None)])))
+    assert "".join(plans).count("LocalTableScan") == 2
+
+
 @pytest.fixture
 def delivered(spark, tmp_path):
     """A table with May in eight files and June in one, and its rows."""
