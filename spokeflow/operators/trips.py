@@ -1,7 +1,9 @@
 """From reported trips to clean ones, and from trips to the moves at their two ends."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from spokeflow.frames import compute_once, require_columns
 from spokeflow.functions.names import is_named
 from spokeflow.functions.numbers import is_positive, whole_number
 from spokeflow.functions.times import month_period, parse_time, parse_time_as
-from spokeflow.schemas import MEASURES, TRIP_COLUMNS
+from spokeflow.schemas import MEASURES, STATION_NAMES, TRIP_COLUMNS
 
 LATE_AFTER = "INTERVAL 48 HOURS"
-_SALTS = 256
+# What station_moves reads of a clean trip.
+MOVE_COLUMNS = ("departure", "return_time", *STATION_NAMES)
 
 
 def with_departure_time(raw: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
@@ -81,18 +84,17 @@ def count_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def first_reports(raw: DataFrame) -> DataFrame:
-    """The clean trips of a stream, each once however far apart its reports arrive.
+def first_reports(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The clean trips of a stream, or just these ``columns`` of them, each once however far apart its reports arrive.
 
     The state holds digests, and none of a row without a valid departure. Copies are first thinned out
-    under a salt, or all those of a much re-sent trip would go to one task.
+    where they are read, or all those of a much re-sent trip would go to one task.
     """
     # Zeros have signs, which make no other trip.
     measures = [F.when(F.col(name) == 0, 0.0).otherwise(F.col(name)).alias(name) for name in MEASURES]
     trip = F.struct(*[name for name in TRIP_COLUMNS if name not in MEASURES], *measures)
     trips = clean_trips(raw.withColumn("digest", F.unhex(F.sha2(F.to_json(trip), 256))))
-    salted = trips.withColumn("salt", F.spark_partition_id() % _SALTS)
-    thinned = salted.dropDuplicates(["digest", "salt"]).drop("salt")
+    thinned = _without_nearby_copies(trips.select("digest", *columns) if columns else trips)
     return thinned.dropDuplicates(["digest"]).drop("digest")
 
 
@@ -153,5 +155,16 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def _without_nearby_copies(trips: DataFrame) -> DataFrame:
+    """One row per ``digest`` of each Arrow batch. On a stream, Spark's own ways to this need a shuffle and a state."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["digest"]
+            yield batch.take(pc.index_in(pc.unique(digests), digests))
+
+    return trips.mapInArrow(thin_out, trips.schema)
+
+
 def _has_both_names() -> Column:
     return is_named(F.col("departure_name")) & is_named(F.col("return_name"))

@@ -12,7 +12,7 @@ from spokeflow.operators.daily import daily_means
 from spokeflow.operators.flow import name_unknown_stations, station_flow
 from spokeflow.operators.items import with_metric_type
 from spokeflow.operators.stations import hourly_flow
-from spokeflow.operators.trips import clean_trips, first_reports
+from spokeflow.operators.trips import MOVE_COLUMNS, clean_trips, first_reports
 from spokeflow.sources.keyed_table import KeyedTable, metrics_table
 from spokeflow.sources.tables import stream_table
 from spokeflow.streaming.runner import start_batches, state_on_disk
@@ -53,7 +53,7 @@ def start_hourly_flow(
 
     The state remembers a digest of every distinct trip, because a copy may arrive at any later time.
     """
-    counts = hourly_flow(first_reports(_reported(spark, trips)))
+    counts = hourly_flow(first_reports(_reported(spark, trips), MOVE_COLUMNS))
     return _keep_current(counts, hourly_table(spark, table), checkpoint, interval)
 
 

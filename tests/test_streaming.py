@@ -190,3 +190,25 @@ def test_rows_without_a_valid_departure_leave_no_state(spark, tmp_path):
     query = trips.start_hourly_flow(spark, source, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
     query.awaitTermination()
     assert {state.numRowsUpdated for state in query.lastProgress.stateOperators} == {0}
+
+
+def test_a_trip_is_remembered_once_and_its_copies_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    for _ in range(3):
+        source = add_parquet(tmp_path / "trips", [trip(), trip(distance=1.0)] * 500)
+    query = trips.start_hourly_flow(spark, source, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+
+    seen = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert [state.numRowsUpdated for state in seen] == [2]
+    assert seen[0].customMetrics["numDroppedDuplicateRows"] <= 4
+    counts = trips.hourly_table(spark, f"{tmp_path}/table").read()
+    assert_rows(counts.drop("hour_start"), [("A", 2, 0), ("B", 0, 2)])
+
+
+def test_hourly_flow_tells_trips_apart_by_every_column_and_takes_nulls_as_equal(spark, tmp_path, run):
+    each_column_null = [trip(**{name: None}) for name in schemas.TRIP_COLUMNS]
+    rows = [trip(), trip(start=""), trip(return_time="junk"), trip(speed=float("nan")), *each_column_null]
+    run(trips.start_hourly_flow, add_parquet(tmp_path / "trips", sorted(rows * 2, key=str)), tmp_path / "table")
+
+    counts = trips.hourly_table(spark, f"{tmp_path}/table").read()
+    assert_rows(counts.drop("hour_start"), [("A", 11, 0), ("B", 0, 10)])
