@@ -12,7 +12,7 @@ from spokeflow.operators.trips import clean_trips
 from spokeflow.paths import require_apart
 from spokeflow.schemas import INGESTED_COLUMNS
 from spokeflow.scratch import scratch_scope
-from spokeflow.sources.csv_files import settle_observing, skipped_files
+from spokeflow.sources.csv_files import skipped_files
 from spokeflow.sources.files import listing_fingerprint, open_folder
 from spokeflow.sources.month_tables import write_month_csv, write_month_files, write_months
 from spokeflow.sources.tables import append_batch
@@ -59,8 +59,9 @@ def ingest_trips(
     """
     require_apart(spark, source, output)
     with scratch_scope(spark):
-        files, found = settle_observing(
-            trip_files.inspect_exports(open_folder(spark, source, deep=False), multi_line),
+        files, found = trip_files.settle_exports(
+            open_folder(spark, source, deep=False),
+            multi_line,
             files=F.count("*"),
             skipped=F.count("problem"),
             rows=F.zeroifnull(F.sum("data_rows")),

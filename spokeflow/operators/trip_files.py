@@ -1,6 +1,7 @@
 """Raw trip exports: files whose encodings and headers vary from one to the next."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,42 @@ from spokeflow.functions.times import parse_time, with_microseconds
 from spokeflow.hot_keys import salted_lookup
 from spokeflow.operators.trips import clean_trips
 from spokeflow.schemas import INGESTED_COLUMNS, TRIP_COLUMNS
-from spokeflow.scratch import materialize, materialize_observing
-from spokeflow.sources.csv_files import inspect_csv, is_readable, read_fields, read_rows
+from spokeflow.scratch import materialize, materialize_observing, observe
+from spokeflow.sources.csv_files import (
+    inspect_csv,
+    is_readable,
+    read_fields,
+    read_rows,
+    settle,
+    settle_observing,
+    small_file_limit,
+)
+from spokeflow.sources.files import split_by_size
+
+
+def inspect_exports(files: DataFrame, multi_line: bool = False, all_small: bool = False) -> DataFrame:
+    """Inspect the listed files of a drop folder. Those that aren't UTF-8 are Latin-1."""
+    listed = files.where(is_listed(F.col("file_path")))
+    return inspect_csv(listed, latin1_fallback=True, multi_line=multi_line, all_small=all_small)
 
 
-def inspect_exports(files: DataFrame, multi_line: bool = False) -> DataFrame:
-    """Inspect the listed files of a drop folder. Those that aren't UTF-8 are Latin-1."""
-    return inspect_csv(files.where(is_listed(F.col("file_path"))), latin1_fallback=True, multi_line=multi_line)
+def settle_exports(files: DataFrame, multi_line: bool, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Inspect and settle the listed files of a drop folder, and take aggregates over them.
+
+    Searching a packed table for large files reads all its content. So they are counted in the pass that
+    settles the others, and the table is read again only if there are any.
+    """
+    if "content" not in files.columns:
+        return settle_observing(inspect_exports(files, multi_line), **figures)
+    listed, limit = files.where(is_listed(F.col("file_path"))), small_file_limit(multi_line)
+    is_large = F.zeroifnull(F.octet_length("content")) > limit
+    counted, sizes = observe(listed, large=F.count_if(is_large))
+    small, found = settle_observing(inspect_exports(counted.where(~is_large), multi_line, all_small=True), **figures)
+    if not sizes.get["large"]:
+        return small, found
+    _, large = split_by_size(listed, limit)
+    both = small.unionByName(settle(inspect_exports(large, multi_line)), allowMissingColumns=True)
+    return both, dict(zip(figures, both.agg(*figures.values()).first()))
 
 
 def lowercase_headers(files: DataFrame) -> DataFrame:

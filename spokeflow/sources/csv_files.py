@@ -26,7 +26,9 @@ _MAX_VALUE_BYTES = 2**31 - 1
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
-def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: bool = False) -> DataFrame:
+def inspect_csv(
+    files: DataFrame, latin1_fallback: bool = False, multi_line: bool = False, all_small: bool = False
+) -> DataFrame:
     """Add to a file frame what is true of each file as a whole.
 
     * ``header``: its column names as written.
@@ -37,8 +39,10 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: boo
 
     A record is one line. ``multi_line`` allows line breaks inside quotes, at the price that no file
     can be split: a task couldn't tell whether its block starts inside quotes.
+
+    ``all_small`` says that the files are packed and within :func:`small_file_limit`, which saves a search.
     """
-    small, large = split_by_size(files, _MAX_VALUE_BYTES if multi_line else LARGE_FILE_BYTES)
+    small, large = (files, None) if all_small else split_by_size(files, small_file_limit(multi_line))
     measured = _measure_packed(small.withColumn("multi_line", F.lit(multi_line)))
     if large is not None:
         if multi_line:
@@ -58,6 +62,11 @@ def inspect_csv(files: DataFrame, latin1_fallback: bool = False, multi_line: boo
     )
 
 
+def small_file_limit(multi_line: bool) -> int:
+    """Up to how many bytes a file is read in one piece."""
+    return _MAX_VALUE_BYTES if multi_line else LARGE_FILE_BYTES
+
+
 def settle(files: DataFrame) -> DataFrame:
     """Store inspected files, so that reading them again repeats neither their search nor their checks."""
     return _with_lines(materialize(files.drop("lines")))

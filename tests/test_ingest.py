@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.jobs import ingest
 from spokeflow.jobs.ingest import ingest_trips
 from spokeflow.operators.flow import station_flow
-from spokeflow.schemas import TRIP_COLUMNS
+from spokeflow.schemas import PACKED_FOLDER, TRIP_COLUMNS
+from spokeflow.sources import csv_files
 from spokeflow.sources.csv_files import inspect_csv, read_rows
 from spokeflow.sources.files import open_folder
 from spokeflow.sources.month_tables import read_month, read_month_csv
-from tests.builders import DROP_FOLDER, files_below, pack_files, write_files
+from tests.builders import DROP_FOLDER, EPOCH, add_parquet, files_below, pack_files, write_files
 from tests.compare import assert_rows
 
 
@@ -46,6 +48,39 @@ def test_mixed_files_become_clean_months(spark, tmp_path):
     assert parts and all(part.read_bytes().startswith(b"\xef\xbb\xbfdeparture,") for part in parts)
 
 
+def test_a_packed_drop_folder_is_read_once(spark, tmp_path, monkeypatch):
+    source, files_read = pack_files(tmp_path / "in", DROP_FOLDER), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            files_read.add(batch.num_rows)
+            yield batch
+
+    counted = open_folder(spark, source).mapInArrow(count, PACKED_FOLDER)
+    monkeypatch.setattr(ingest, "open_folder", lambda *_, **__: counted)
+    assert ingest_trips(spark, source, f"{tmp_path}/out").rows_loaded == 9
+    assert files_read.value == len(DROP_FOLDER)
+
+
+@pytest.mark.parametrize("large_file_bytes", [10, 150, 10_000])
+def test_packed_files_count_alike_whether_large_or_small(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_file_bytes)
+    source = pack_files(tmp_path / "in", DROP_FOLDER | {"b (copy).csv": DROP_FOLDER["b.csv"]})
+    report = ingest_trips(spark, source, f"{tmp_path}/out")
+
+    assert (report.files, report.files_skipped, report.rows_loaded) == (5, 2, 11)
+    months = read_month_csv(spark, f"{tmp_path}/out", report.columns).groupBy("period").count()
+    assert_rows(months, [("2020-05", 5), ("2020-06", 4)])
+    skipped = spark.read.parquet(f"{tmp_path}/out/_skipped_files").drop("batch")
+    assert_rows(skipped, [("c.csv", "no_header"), ("d.csv", "long_row")])
+
+
+@pytest.mark.parametrize("rows", [[], [("x.csv", EPOCH, None)]])
+def test_a_packed_folder_may_be_empty_or_hold_null_content(spark, tmp_path, rows):
+    report = ingest_trips(spark, add_parquet(tmp_path / "in.parquet", rows, PACKED_FOLDER), f"{tmp_path}/out")
+    assert (report.files, report.files_skipped, report.rows_loaded) == (len(rows), len(rows), 0)
+
+
 def test_only_the_months_present_are_replaced_and_a_rerun_changes_nothing(spark, tmp_path):
     output = str(tmp_path / "out")
     ingest_trips(spark, write_files(tmp_path / "first", DROP_FOLDER), output)
